@@ -88,13 +88,23 @@ def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
 
 
-def utc_instant(value: str | _dt.datetime) -> Column:
-    """A timestamp literal for a UTC wall-clock time such as '2025-06-01 00:00:00'."""
+def utc_datetime(value: str | _dt.datetime) -> _dt.datetime:
+    """A timezone-aware datetime; naive values and strings are read as UTC."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
     if value.tzinfo is None:
         value = value.replace(tzinfo=_dt.timezone.utc)
-    return F.lit(value).cast("timestamp")
+    return value
+
+
+def epoch_seconds(value: str | _dt.datetime) -> int:
+    """Whole seconds since the epoch of a UTC wall-clock time."""
+    return int(utc_datetime(value).timestamp())
+
+
+def utc_instant(value: str | _dt.datetime) -> Column:
+    """A timestamp literal for a UTC wall-clock time such as '2025-06-01 00:00:00'."""
+    return F.timestamp_micros(F.lit(epoch_seconds(value) * 1_000_000 + utc_datetime(value).microsecond))
 
 
 def in_window(c: str | Column, start, end) -> Column:

@@ -109,7 +109,7 @@ def product_performance(
     ).orderBy(F.desc_nulls_last("gross_revenue"), "product_id")
 
 
-def _profit_columns(df: DataFrame) -> list:
+def profit_columns(df: DataFrame) -> list:
     cost = (F.col("manufacturing_price") * F.col("items_sold")).cast(MONEY)
     revenue = F.col("revenue").cast(MONEY)
     return [
@@ -136,7 +136,7 @@ def variant_profitability(
         "variant_id",
         "variant_sku",
         "product_id",
-        *_profit_columns(joined),
+        *profit_columns(joined),
         (F.col("selling_price") < F.col("manufacturing_price")).alias("selling_price_below_cost"),
     ).orderBy(F.desc_nulls_last("profit"), "variant_id")
 
