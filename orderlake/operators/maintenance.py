@@ -212,7 +212,8 @@ def reload_window(
 
     * orders dated in the window and their lines are removed;
     * batch orders dated in the window are appended with new ids above every
-      existing order id; batch orders outside the window are rejected;
+      existing order id and every order id referenced by a line; batch orders
+      outside the window are rejected;
     * batch lines of accepted batch orders are appended under the new order
       ids, with new line ids and derived totals; other batch lines are rejected;
     * appended orders with lines get the sum of their line totals.
@@ -221,7 +222,10 @@ def reload_window(
     to it.
     """
     accepted = batch_orders.filter(in_window("order_date", start, end))
-    order_base = _scalar(orders, F.max("id"))
+    # New order ids go above every order id in use, including ids that old
+    # lines reference without a matching order, so no appended order adopts
+    # an old line.
+    order_base = max(_scalar(orders, F.max("id")), _scalar(order_items, F.max("order_id")))
     item_base = _scalar(order_items, F.max("id"))
     batch_min = _scalar(accepted, F.min("batch_order_id"))
     id_map = accepted.select(
@@ -374,3 +378,169 @@ def merge_by_key(current: DataFrame, incoming: DataFrame, key: str = "id", order
         .select("_row.*")
     )
     return current.join(latest.select(key), key, "left_anti").unionByName(latest.select(*current.columns))
+
+
+# -- reference SQL (DuckDB, source tables under their own names) ---------------------
+# The reload window of the shop's re-delivered batch, both ends included.
+_IN_WINDOW = "{col} BETWEEN TIMESTAMPTZ '2025-06-01 00:00:00+00' AND TIMESTAMPTZ '2025-06-30 23:59:59+00'"
+
+
+def _in_window_sql(col: str) -> str:
+    return _IN_WINDOW.format(col=col)
+
+
+UPSERT_CUSTOMERS_SQL = """
+WITH c AS (
+  SELECT email, arg_max({{'full_name': full_name, 'country': country, 'age': age, 'updated_at': updated_at}}, feed_seq) AS l,
+         arg_min(created_at, feed_seq) AS first_created, MIN(feed_seq) AS first_seq
+  FROM customer_updates WHERE email IS NOT NULL GROUP BY email),
+base AS (SELECT COALESCE(MAX(id), 0) AS m FROM customers),
+smin AS (SELECT MIN(first_seq) AS s FROM c)
+SELECT t.id,
+       CASE WHEN c.email IS NULL THEN t.full_name ELSE c.l.full_name END AS full_name, t.email,
+       CASE WHEN c.email IS NULL THEN t.country ELSE c.l.country END AS country,
+       CASE WHEN c.email IS NULL THEN t.age ELSE c.l.age END AS age, t.created_at,
+       CASE WHEN c.email IS NULL THEN t.updated_at ELSE c.l.updated_at END AS updated_at
+FROM customers t LEFT JOIN c ON c.email = t.email
+UNION ALL
+SELECT base.m + 1 + c.first_seq - smin.s, c.l.full_name, c.email, c.l.country, c.l.age, c.first_created, c.l.updated_at
+FROM c, base, smin WHERE NOT EXISTS (SELECT 1 FROM customers t WHERE t.email = c.email)
+""".format()
+
+UPSERT_PRODUCTS_SQL = """
+WITH c AS (
+  SELECT sku, arg_max({{'name': name, 'category': category, 'updated_at': updated_at}}, feed_seq) AS l,
+         arg_min(created_at, feed_seq) AS first_created, MIN(feed_seq) AS first_seq
+  FROM product_updates WHERE sku IS NOT NULL GROUP BY sku),
+base AS (SELECT COALESCE(MAX(id), 0) AS m FROM products),
+smin AS (SELECT MIN(first_seq) AS s FROM c)
+SELECT t.id,
+       CASE WHEN c.sku IS NULL THEN t.name ELSE c.l.name END AS name,
+       CASE WHEN c.sku IS NULL THEN t.category ELSE c.l.category END AS category, t.sku, t.created_at,
+       CASE WHEN c.sku IS NULL THEN t.updated_at ELSE c.l.updated_at END AS updated_at
+FROM products t LEFT JOIN c ON c.sku = t.sku
+UNION ALL
+SELECT base.m + 1 + c.first_seq - smin.s, c.l.name, c.l.category, c.sku, c.first_created, c.l.updated_at
+FROM c, base, smin WHERE NOT EXISTS (SELECT 1 FROM products t WHERE t.sku = c.sku)
+""".format()
+
+UPSERT_VARIANTS_SQL = """
+WITH c AS (
+  SELECT variant_sku,
+         arg_max({{'color': color, 'size': size, 'mp': manufacturing_price, 'sp': selling_price,
+                   'stock': stock_quantity, 'updated_at': updated_at}}, feed_seq) AS l,
+         arg_min({{'product_id': product_id, 'is_active': is_active, 'created_at': created_at}}, feed_seq) AS f,
+         MIN(feed_seq) AS first_seq
+  FROM variant_updates WHERE variant_sku IS NOT NULL GROUP BY variant_sku),
+base AS (SELECT COALESCE(MAX(id), 0) AS m FROM product_variants),
+smin AS (SELECT MIN(first_seq) AS s FROM c)
+SELECT t.id, t.product_id, t.variant_sku,
+       CASE WHEN c.variant_sku IS NULL THEN t.color ELSE c.l.color END AS color,
+       CASE WHEN c.variant_sku IS NULL THEN t.size ELSE c.l.size END AS size,
+       CASE WHEN c.variant_sku IS NULL THEN t.manufacturing_price ELSE c.l.mp END AS manufacturing_price,
+       CASE WHEN c.variant_sku IS NULL THEN t.selling_price ELSE c.l.sp END AS selling_price,
+       CASE WHEN c.variant_sku IS NULL THEN t.stock_quantity ELSE c.l.stock END AS stock_quantity,
+       t.is_active, t.created_at,
+       CASE WHEN c.variant_sku IS NULL THEN t.updated_at ELSE c.l.updated_at END AS updated_at
+FROM product_variants t LEFT JOIN c ON c.variant_sku = t.variant_sku
+UNION ALL
+SELECT base.m + 1 + c.first_seq - smin.s, c.f.product_id, c.variant_sku, c.l.color, c.l.size, c.l.mp, c.l.sp, c.l.stock,
+       COALESCE(c.f.is_active, TRUE), c.f.created_at, c.l.updated_at
+FROM c, base, smin WHERE NOT EXISTS (SELECT 1 FROM product_variants t WHERE t.variant_sku = c.variant_sku)
+""".format()
+
+DELETE_WINDOW_ORDERS_SQL = f"SELECT * FROM shop_orders WHERE NOT COALESCE({_in_window_sql('order_date')}, FALSE)"
+
+DELETE_WINDOW_ITEMS_SQL = f"""
+SELECT * FROM order_items i
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = i.order_id AND {_in_window_sql('o.order_date')})
+"""
+
+BACKFILL_ORDER_TOTALS_SQL = f"""
+WITH w AS (SELECT id FROM shop_orders WHERE {_in_window_sql('order_date')}),
+s AS (SELECT order_id, COALESCE(SUM(total_price), 0) AS s FROM order_items
+      WHERE order_id IN (SELECT id FROM w) GROUP BY order_id)
+SELECT o.id, o.customer_id, o.order_date, o.status,
+       CASE WHEN s.order_id IS NOT NULL THEN CAST(s.s AS DECIMAL(12,2)) ELSE o.total_amount END AS total_amount,
+       o.created_at, o.updated_at
+FROM shop_orders o LEFT JOIN s ON s.order_id = o.id
+"""
+
+_RELOAD_CTES_SQL = f"""
+acc AS (SELECT * FROM reload_orders WHERE {_in_window_sql('order_date')}),
+ob AS (SELECT GREATEST((SELECT COALESCE(MAX(id), 0) FROM shop_orders),
+                       (SELECT COALESCE(MAX(order_id), 0) FROM order_items)) AS m),
+ib AS (SELECT COALESCE(MAX(id), 0) AS m FROM order_items),
+bm AS (SELECT MIN(batch_order_id) AS s FROM acc),
+idmap AS (SELECT acc.batch_order_id, ob.m + 1 + acc.batch_order_id - bm.s AS order_id FROM acc, ob, bm),
+lines AS (SELECT i.batch_item_id, m.order_id, i.variant_id, i.quantity, i.unit_price,
+                 CAST(i.quantity * i.unit_price AS DECIMAL(12,2)) AS total_price, i.created_at
+          FROM reload_items i JOIN idmap m ON m.batch_order_id = i.batch_order_id),
+lm AS (SELECT MIN(batch_item_id) AS s FROM lines),
+tot AS (SELECT order_id, COUNT(*) AS n, COALESCE(SUM(total_price), 0) AS s FROM lines GROUP BY order_id)
+"""
+
+RELOAD_WINDOW_ORDERS_SQL = f"""
+WITH {_RELOAD_CTES_SQL}
+SELECT * FROM shop_orders WHERE NOT COALESCE({_in_window_sql('order_date')}, FALSE)
+UNION ALL
+SELECT m.order_id, a.customer_id, a.order_date, a.status,
+       CASE WHEN t.n > 0 THEN CAST(t.s AS DECIMAL(12,2)) ELSE a.total_amount END, a.created_at, a.updated_at
+FROM acc a JOIN idmap m ON m.batch_order_id = a.batch_order_id LEFT JOIN tot t ON t.order_id = m.order_id
+"""
+
+RELOAD_WINDOW_ITEMS_SQL = f"""
+WITH {_RELOAD_CTES_SQL}
+SELECT * FROM order_items i
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = i.order_id AND {_in_window_sql('o.order_date')})
+UNION ALL
+SELECT ib.m + 1 + l.batch_item_id - lm.s, l.order_id, l.variant_id, l.quantity, l.unit_price, l.total_price, l.created_at
+FROM lines l, ib, lm
+"""
+
+CASCADE_DELETE_PRODUCTS_SQL = """
+WITH cand AS (SELECT id AS product_id FROM products WHERE category = 'bags'),
+cv AS (SELECT id AS variant_id, product_id FROM product_variants WHERE product_id IN (SELECT product_id FROM cand)),
+nv AS (SELECT product_id, COUNT(*) AS n FROM cv GROUP BY product_id),
+bl AS (SELECT cv.product_id, COUNT(*) AS n FROM order_items i JOIN cv ON cv.variant_id = i.variant_id GROUP BY cv.product_id)
+SELECT c.product_id, COALESCE(bl.n, 0) = 0 AS deleted,
+       CAST(CASE WHEN COALESCE(bl.n, 0) = 0 THEN COALESCE(nv.n, 0) ELSE 0 END AS BIGINT) AS variants_removed,
+       CAST(COALESCE(bl.n, 0) AS BIGINT) AS blocking_lines
+FROM cand c LEFT JOIN nv ON nv.product_id = c.product_id LEFT JOIN bl ON bl.product_id = c.product_id
+ORDER BY c.product_id
+"""
+
+APPEND_RELOAD_ORDERS_SQL = """
+SELECT * FROM shop_orders
+UNION ALL
+SELECT (SELECT COALESCE(MAX(id), 0) FROM shop_orders) + 1 + batch_order_id - (SELECT MIN(batch_order_id) FROM reload_orders),
+       customer_id, order_date, status, total_amount, created_at, updated_at
+FROM reload_orders
+"""
+
+ASSIGN_RELOAD_ORDER_IDS_SQL = """
+SELECT batch_order_id,
+       (SELECT COALESCE(MAX(id), 0) FROM shop_orders) + 1 + batch_order_id - (SELECT MIN(batch_order_id) FROM reload_orders)
+         AS order_id
+FROM reload_orders
+"""
+
+DERIVE_LINE_TOTALS_SQL = """
+SELECT batch_item_id, batch_order_id, variant_id, quantity, unit_price,
+       CAST(quantity * unit_price AS DECIMAL(12,2)) AS total_price, created_at
+FROM reload_items
+"""
+
+CONFORM_VARIANT_UPDATES_SQL = """
+SELECT feed_seq, product_id, variant_sku, color, size, manufacturing_price, selling_price, stock_quantity,
+       COALESCE(is_active, TRUE) AS is_active,
+       COALESCE(created_at, TIMESTAMPTZ '2026-01-06 00:00:00+00') AS created_at,
+       COALESCE(updated_at, TIMESTAMPTZ '2026-01-06 00:00:00+00') AS updated_at
+FROM variant_updates
+WHERE product_id IS NOT NULL AND variant_sku IS NOT NULL AND manufacturing_price IS NOT NULL
+  AND selling_price IS NOT NULL AND stock_quantity IS NOT NULL
+"""
+
+ORDERS_IN_INTERVAL_SQL = f"SELECT * FROM shop_orders WHERE {_in_window_sql('order_date')}"
+
+INCREMENTAL_INGEST_ORDERS_SQL = "SELECT * FROM shop_orders"

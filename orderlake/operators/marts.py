@@ -275,3 +275,16 @@ SELECT country, CAST(COUNT(*) AS BIGINT) AS total_customers
 FROM stg_customers GROUP BY 1 ORDER BY total_customers DESC, country
 """
 )
+
+PREVIEW_SALES_DAILY_SQL = f"SELECT * FROM ({SALES_DAILY_SQL}) ORDER BY sale_date NULLS LAST LIMIT 10"
+
+CHECK_SALES_NON_NEGATIVE_SQL = f"""
+SELECT CAST(COUNT(*) FILTER (WHERE revenue < 0) AS BIGINT) AS observed, COUNT(*) FILTER (WHERE revenue < 0) = 0 AS passed
+FROM ({SALES_DAILY_SQL})
+"""
+
+CHECK_PRODUCT_NON_NEGATIVE_SQL = f"""
+SELECT CAST(COUNT(*) FILTER (WHERE avg_item_price < 0 OR gross_revenue < 0) AS BIGINT) AS observed,
+       COUNT(*) FILTER (WHERE avg_item_price < 0 OR gross_revenue < 0) = 0 AS passed
+FROM ({PRODUCT_PERFORMANCE_SQL})
+"""

@@ -495,3 +495,235 @@ def check_custom(spark, check_name: str, sql: str, expected) -> DataFrame:
         F.lit(str(expected)).alias("expected"),
         F.coalesce(F.col(first).cast("string") == F.lit(str(expected)), F.lit(False)).alias("passed"),
     )
+
+
+# -- reference SQL (DuckDB, source tables under their own names) ---------------------
+
+
+def _source_columns(table: str) -> list[str]:
+    from orderlake import schemas
+
+    return [f.name for f in schemas.SOURCE_SCHEMAS[table].fields]
+
+
+_CORE_SOURCES = ["customers", "products", "product_variants", "shop_orders", "order_items"]
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(COUNT(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS observed, "
+    f"COUNT(*) FILTER (WHERE \"{c}\" IS NULL) = 0 AS passed FROM {t}"
+    for t in _CORE_SOURCES
+    for c in _source_columns(t)
+)
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(COUNT({c}) - COUNT(DISTINCT {c}) AS BIGINT) AS observed, "
+    f"COUNT({c}) = COUNT(DISTINCT {c}) AS passed FROM {t}"
+    for t, cols in SOURCE_UNIQUE_COLUMNS.items()
+    for c in cols
+)
+
+CHECK_POSITIVE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(COUNT(*) FILTER (WHERE {c} <= 0) AS BIGINT) AS observed, "
+    f"COUNT(*) FILTER (WHERE {c} <= 0) = 0 AS passed FROM {t}"
+    for t, cols in SOURCE_POSITIVE_COLUMNS.items()
+    for c in cols
+)
+
+CHECK_RANGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({b} AS DOUBLE) AS min_value, "
+    f"CAST(COUNT(*) FILTER (WHERE {c} < {b}) AS BIGINT) AS observed, COUNT(*) FILTER (WHERE {c} < {b}) = 0 AS passed FROM {t}"
+    for t, bounds in SOURCE_MINIMUMS.items()
+    for c, b in bounds.items()
+)
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT status, CAST(COUNT(*) AS BIGINT) AS row_count FROM shop_orders
+WHERE status IS NOT NULL AND status NOT IN ('pending', 'paid', 'cancelled', 'shipped')
+GROUP BY status ORDER BY row_count DESC, status
+"""
+
+CHECK_EMAIL_FORMAT_SQL = r"""
+SELECT CAST(COUNT(*) FILTER (WHERE email IS NOT NULL
+         AND NOT regexp_full_match(email, '[^@\s\x{00A0}\x{000B}]+@[^@\s\x{00A0}\x{000B}]+\.[^@\s\x{00A0}\x{000B}]+')) AS BIGINT) AS observed,
+       CAST(COUNT(*) FILTER (WHERE email IS NULL) AS BIGINT) AS null_emails,
+       COUNT(*) FILTER (WHERE email IS NOT NULL
+         AND NOT regexp_full_match(email, '[^@\s\x{00A0}\x{000B}]+@[^@\s\x{00A0}\x{000B}]+\.[^@\s\x{00A0}\x{000B}]+')) = 0 AS passed
+FROM customers
+"""
+
+CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(COUNT(*) FILTER (WHERE id IS NULL) AS BIGINT) AS null_count, "
+    f"CAST(COUNT(id) - COUNT(DISTINCT id) AS BIGINT) AS duplicate_count, "
+    f"COUNT(*) FILTER (WHERE id IS NULL) = 0 AND COUNT(id) = COUNT(DISTINCT id) AS passed FROM {t}"
+    for t in _CORE_SOURCES
+)
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS child_table, '{fk}' AS child_column, '{parent}' AS parent_table, "
+    f"CAST(COUNT(*) AS BIGINT) AS orphans, COUNT(*) = 0 AS passed FROM {child} c "
+    f"WHERE c.{fk} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pk} = c.{fk})"
+    for child, fk, parent, pk in FOREIGN_KEYS
+)
+
+DUPLICATE_LINE_REPORT_SQL = """
+WITH versions AS (
+  SELECT id, order_id, variant_id, quantity, unit_price, total_price, created_at, COUNT(*) AS n
+  FROM order_items GROUP BY ALL)
+SELECT id, CAST(SUM(n) AS BIGINT) AS copies, COUNT(*) = 1 AS identical
+FROM versions WHERE id IS NOT NULL GROUP BY id HAVING SUM(n) > 1 ORDER BY id
+"""
+
+_SIZE_PAIRS_SQL = r"""
+SELECT p.category,
+       COALESCE(v.size IS NOT NULL AND p.category IS NOT NULL AND
+         CASE WHEN p.category = 'shoes' THEN NOT regexp_full_match(v.size, '[0-9]+')
+              ELSE v.size NOT IN ('S', 'M', 'L', 'XL') END, FALSE) AS invalid
+FROM product_variants v JOIN products p ON p.id = v.product_id
+"""
+
+CHECK_VARIANT_SIZES_SQL = f"""
+WITH pairs AS ({_SIZE_PAIRS_SQL})
+SELECT CAST(COUNT(*) FILTER (WHERE invalid) AS BIGINT) AS invalid_count,
+       COUNT(*) FILTER (WHERE invalid) = 0 AS passed
+FROM pairs
+"""
+
+INVALID_SIZES_BY_CATEGORY_SQL = f"""
+WITH pairs AS ({_SIZE_PAIRS_SQL})
+SELECT category, CAST(COUNT(*) FILTER (WHERE invalid) AS BIGINT) AS invalid
+FROM pairs GROUP BY category ORDER BY category NULLS LAST
+"""
+
+LOAD_SUMMARY_SQL = """
+WITH w AS (SELECT id FROM shop_orders
+           WHERE order_date BETWEEN TIMESTAMPTZ '2025-06-01 00:00:00+00' AND TIMESTAMPTZ '2025-06-30 23:59:59+00')
+SELECT 'customers' AS metric, CAST(COUNT(*) AS BIGINT) AS row_count FROM customers
+UNION ALL SELECT 'products', COUNT(*) FROM products
+UNION ALL SELECT 'variants', COUNT(*) FROM product_variants
+UNION ALL SELECT 'orders', COUNT(*) FROM w
+UNION ALL SELECT 'items', COUNT(*) FROM order_items WHERE order_id IN (SELECT id FROM w)
+"""
+
+CHECK_TOTALS_MATCH_ITEMS_SQL = """
+WITH s AS (SELECT order_id, SUM(total_price) AS s FROM order_items GROUP BY order_id)
+SELECT o.id AS order_id, o.total_amount, CAST(COALESCE(s.s, 0) AS DECIMAL(38,2)) AS items_total
+FROM shop_orders o LEFT JOIN s ON s.order_id = o.id
+WHERE o.total_amount IS NULL OR o.total_amount <> COALESCE(s.s, 0)
+ORDER BY order_id
+"""
+
+CHECK_CANCELLED_ZERO_TOTAL_SQL = """
+SELECT CAST(COUNT(*) FILTER (WHERE status = 'cancelled') AS BIGINT) AS cancelled_orders,
+       CAST(COUNT(*) FILTER (WHERE status = 'cancelled' AND (total_amount IS NULL OR total_amount <> 0)) AS BIGINT) AS observed,
+       COUNT(*) FILTER (WHERE status = 'cancelled' AND (total_amount IS NULL OR total_amount <> 0)) = 0 AS passed
+FROM shop_orders
+"""
+
+
+def _staging_report_specs() -> list[tuple[str, str, str, str]]:
+    """(table, check, column, offending-row predicate or 'unique') per staging check."""
+    specs = [
+        *[("customers", "not_null", c, f"{c} IS NULL") for c in ("customer_id", "email", "created_at", "updated_at")],
+        ("customers", "unique", "customer_id", "unique"),
+        ("customers", "min_value", "age", "age < 0"),
+        *[
+            ("products", "not_null", c, f"{c} IS NULL")
+            for c in ("product_id", "name", "category", "sku", "created_at", "updated_at")
+        ],
+        ("products", "unique", "product_id", "unique"),
+        ("products", "unique", "sku", "unique"),
+        *[
+            ("product_variants", "not_null", c, f"{c} IS NULL")
+            for c in (
+                "variant_id", "product_id", "variant_sku", "manufacturing_price", "selling_price",
+                "stock_quantity", "is_active", "created_at", "updated_at",
+            )
+        ],
+        ("product_variants", "unique", "variant_id", "unique"),
+        ("product_variants", "unique", "variant_sku", "unique"),
+        ("product_variants", "positive", "product_id", "product_id <= 0"),
+        *[("orders", "not_null", c, f"{c} IS NULL") for c in ("order_id", "customer_id", "order_date", "status", "total_amount")],
+        ("orders", "unique", "order_id", "unique"),
+        ("orders", "positive", "customer_id", "customer_id <= 0"),
+        ("orders", "accepted_values", "status", "status NOT IN ('pending', 'paid', 'cancelled', 'shipped')"),
+        ("orders", "min_value", "total_amount", "total_amount < 0"),
+        *[
+            ("order_items", "not_null", c, f"{c} IS NULL")
+            for c in ("order_item_id", "order_id", "variant_id", "quantity", "unit_price", "total_price", "created_at")
+        ],
+        ("order_items", "unique", "order_item_id", "unique"),
+        ("order_items", "positive", "order_id", "order_id <= 0"),
+        ("order_items", "positive", "variant_id", "variant_id <= 0"),
+        ("order_items", "min_value", "quantity", "quantity < 1"),
+        ("order_items", "min_value", "unit_price", "unit_price < 0"),
+        ("order_items", "min_value", "total_price", "total_price < 0"),
+    ]
+    return specs
+
+
+def _check_select(table_sql: str, table: str, check: str, column: str, predicate: str) -> str:
+    observed = (
+        f"COUNT({column}) - COUNT(DISTINCT {column})"
+        if predicate == "unique"
+        else f"COUNT(*) FILTER (WHERE {predicate})"
+    )
+    return (
+        f"SELECT '{table}' AS table_name, '{check}' AS check_name, '{column}' AS column_name, "
+        f"CAST({observed} AS BIGINT) AS observed, ({observed}) = 0 AS passed FROM {table_sql}"
+    )
+
+
+def _staging_report_sql() -> str:
+    from orderlake.operators.staging import STAGED_TABLES_SQL
+
+    rows = [_check_select(f"stg_{t}", t, chk, c, p) for t, chk, c, p in _staging_report_specs()]
+    rows.append(
+        f"SELECT 'product_variants', 'variant_sizes', 'size', CAST(COUNT(*) FILTER (WHERE invalid) AS BIGINT), "
+        f"COUNT(*) FILTER (WHERE invalid) = 0 FROM ({_SIZE_PAIRS_SQL})"
+    )
+    return f"WITH {STAGED_TABLES_SQL}\n" + "\nUNION ALL\n".join(rows)
+
+
+STAGING_CONTRACT_REPORT_SQL = _staging_report_sql()
+
+_GATE_MARTS_SQL = " ".join(
+    f"WHEN '{table}' THEN [{', '.join(repr(m) for m in sorted(ms))}]" for table, ms in MARTS_OF_STAGING_TABLE.items()
+)
+
+QUALITY_GATE_SQL = f"""
+SELECT table_name, check_name, column_name, observed,
+       CASE table_name {_GATE_MARTS_SQL} END AS blocked_marts
+FROM ({STAGING_CONTRACT_REPORT_SQL}) WHERE NOT passed
+"""
+
+
+def _mart_report_sql() -> str:
+    from orderlake.operators.marts import (
+        PRODUCT_PERFORMANCE_SQL,
+        SALES_DAILY_SQL,
+        VARIANT_PROFITABILITY_SQL,
+    )
+
+    specs = [
+        *[("sales_daily", "not_null", c, f"{c} IS NULL") for c in ("sale_date", "orders_count", "items_count", "revenue")],
+        ("sales_daily", "non_negative_revenue", "revenue", "revenue < 0"),
+        *[
+            ("product_performance", "not_null", c, f"{c} IS NULL")
+            for c in ("product_id", "product_name", "category", "items_sold", "gross_revenue", "avg_item_price")
+        ],
+        ("product_performance", "non_negative_price", "avg_item_price", "avg_item_price < 0 OR gross_revenue < 0"),
+        *[
+            ("variant_profitability", "not_null", c, f"{c} IS NULL")
+            for c in ("variant_id", "variant_sku", "product_id", "items_sold", "revenue", "cost", "profit", "margin_pct")
+        ],
+        ("variant_profitability", "unique", "variant_id", "unique"),
+    ]
+    sources = {
+        "sales_daily": SALES_DAILY_SQL,
+        "product_performance": PRODUCT_PERFORMANCE_SQL,
+        "variant_profitability": VARIANT_PROFITABILITY_SQL,
+    }
+    return "\nUNION ALL\n".join(_check_select(f"({sources[t]})", t, chk, c, p) for t, chk, c, p in specs)
+
+
+MART_CONTRACT_REPORT_SQL = _mart_report_sql()

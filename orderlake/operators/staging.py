@@ -110,3 +110,47 @@ class Staged:
             "orders": self.orders,
             "order_items": self.order_items,
         }
+
+
+# Reference SQL (DuckDB, source tables under their own names) for each staging table.
+STG_CUSTOMERS_SQL = """
+SELECT CAST(id AS INTEGER) AS customer_id,
+       trim(email, ' ' || chr(160)) AS email,
+       COALESCE(trim(country, ' ' || chr(160)), 'Unknown') AS country,
+       COALESCE(age, 0) AS age, created_at, updated_at
+FROM customers WHERE email IS NOT NULL
+"""
+
+STG_PRODUCTS_SQL = """
+SELECT id AS product_id, name, category, sku, created_at, updated_at FROM products
+"""
+
+STG_PRODUCT_VARIANTS_SQL = """
+SELECT id AS variant_id, product_id, variant_sku, color, size,
+       CAST(CASE WHEN manufacturing_price < 0 THEN 0 ELSE manufacturing_price END AS DECIMAL(10,2)) AS manufacturing_price,
+       CAST(CASE WHEN selling_price < 0 THEN 0 ELSE selling_price END AS DECIMAL(10,2)) AS selling_price,
+       CAST(CASE WHEN stock_quantity < 0 THEN 0 ELSE stock_quantity END AS INTEGER) AS stock_quantity,
+       COALESCE(is_active, TRUE) AS is_active, created_at, updated_at
+FROM product_variants WHERE product_id IN (SELECT id FROM products)
+"""
+
+STG_ORDERS_SQL = """
+SELECT id AS order_id, customer_id, order_date, status,
+       CAST(CASE WHEN total_amount < 0 THEN 0 ELSE total_amount END AS DECIMAL(12,2)) AS total_amount
+FROM shop_orders
+"""
+
+STG_ORDER_ITEMS_SQL = """
+SELECT id AS order_item_id, order_id, variant_id, quantity,
+       CAST(CASE WHEN unit_price < 0 THEN 0 ELSE unit_price END AS DECIMAL(10,2)) AS unit_price,
+       CAST(CASE WHEN total_price < 0 THEN 0 ELSE total_price END AS DECIMAL(12,2)) AS total_price,
+       created_at
+FROM order_items
+"""
+
+# All five staging tables as common table expressions, for composing reference SQL.
+STAGED_TABLES_SQL = (
+    f"stg_customers AS ({STG_CUSTOMERS_SQL}), stg_products AS ({STG_PRODUCTS_SQL}), "
+    f"stg_product_variants AS ({STG_PRODUCT_VARIANTS_SQL}), stg_orders AS ({STG_ORDERS_SQL}), "
+    f"stg_order_items AS ({STG_ORDER_ITEMS_SQL})"
+)

@@ -178,3 +178,7 @@ def stream_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = read_table_stream(spark, source_dir, schemas.ORDER_ITEMS, "order_items.parquet")
     maintain_sales_daily(orders, lines, lake, lake.path("_streams", "sales_daily"))
     return sales_daily_view(lake)
+
+
+# Reference SQL (DuckDB): the raw lines table after the whole source was streamed.
+STREAM_INGEST_ORDER_ITEMS_SQL = "SELECT DISTINCT * FROM order_items"
