@@ -93,10 +93,7 @@ def gen_variants(products: DataFrame, seed: int = DEFAULT_SEED, created_at="2026
     cost_cents = uniform_int(draw(seed, vid, "cost"), 1000, 8000)
     cost = (cost_cents / 100).cast("decimal(10,2)")
     markup = F.lit(1.2) + F.lit(0.8) * uniform_unit(draw(seed, vid, "markup"))
-    letters = F.concat(
-        pick([chr(c) for c in range(ord("A"), ord("Z") + 1)], draw(seed, vid, "sku1")),
-        pick([chr(c) for c in range(ord("A"), ord("Z") + 1)], draw(seed, vid, "sku2")),
-    )
+    letters = _letters(draw(seed, vid, "sku"), 2)
     size = F.when(F.col("category") == SHOE_CATEGORY, pick(SHOE_SIZES, draw(seed, vid, "size"))).otherwise(
         pick(LETTER_SIZES, draw(seed, vid, "size"))
     )
@@ -115,6 +112,58 @@ def gen_variants(products: DataFrame, seed: int = DEFAULT_SEED, created_at="2026
     )
 
 
+# Made-up name parts and countries for generated customers and products.
+FIRST_NAMES = ("Ada", "Ben", "Cleo", "Dev", "Eli", "Fay", "Gus", "Hana", "Ivo", "Jun", "Kai", "Lea")
+LAST_NAMES = ("Berg", "Costa", "Dietz", "Ekman", "Fujita", "Gomez", "Haas", "Ivanova", "Jansen", "Kowal")
+COUNTRIES = ("Germany", "France", "Spain", "Italy", "Poland", "Sweden", "Portugal", "Austria", "Netherlands")
+PRODUCT_WORDS = ("Aurora", "Breeze", "Cobalt", "Drift", "Ember", "Fjord", "Granite", "Harbor", "Indigo", "Juniper")
+
+
+def _letters(h: Column, n: int) -> Column:
+    alphabet = [chr(c) for c in range(ord("A"), ord("Z") + 1)]
+    return F.concat(*[pick(alphabet, F.xxhash64(h, F.lit(i))) for i in range(n)])
+
+
+def gen_customers(
+    spark, n: int, seed: int = DEFAULT_SEED, created_at="2026-01-01 00:00:00", first_id: int = 1
+) -> DataFrame:
+    """``n`` customers with ids ``first_id``.., a name, a unique email built
+    from the id, a country and an age uniform in 18..70."""
+    t = utc_instant(created_at)
+    i = F.col("id")
+    return spark.range(first_id, first_id + n).select(
+        i.alias("id"),
+        F.concat_ws(" ", pick(FIRST_NAMES, draw(seed, i, "first")), pick(LAST_NAMES, draw(seed, i, "last"))).alias(
+            "full_name"
+        ),
+        F.format_string("customer%d@example.com", i).alias("email"),
+        pick(COUNTRIES, draw(seed, i, "country")).alias("country"),
+        uniform_int(draw(seed, i, "age"), 18, 70).cast("int").alias("age"),
+        t.alias("created_at"),
+        t.alias("updated_at"),
+    )
+
+
+def gen_products(
+    spark, n: int, seed: int = DEFAULT_SEED, created_at="2026-01-01 00:00:00", first_id: int = 1
+) -> DataFrame:
+    """``n`` products: one of the five categories, a name '<Word> <category>'
+    and a unique sku 'SKU-<id>-<two letters>'."""
+    from orderlake.functions.columns import CATEGORIES
+
+    t = utc_instant(created_at)
+    i = F.col("id")
+    category = pick(CATEGORIES, draw(seed, i, "category"))
+    return spark.range(first_id, first_id + n).select(
+        i.alias("id"),
+        F.concat_ws(" ", pick(PRODUCT_WORDS, draw(seed, i, "word")), category).alias("name"),
+        category.alias("category"),
+        F.format_string("SKU-%d-%s", i, _letters(draw(seed, i, "sku"), 2)).alias("sku"),
+        t.alias("created_at"),
+        t.alias("updated_at"),
+    )
+
+
 # Order status mix: (status, probability), in cumulative order.
 STATUS_MIX = (("pending", 0.2), ("paid", 0.5), ("cancelled", 0.1), ("shipped", 0.2))
 

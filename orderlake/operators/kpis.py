@@ -149,12 +149,15 @@ def profitability_over_time(stg_orders: DataFrame, stg_items: DataFrame, stg_var
     )
 
 
-def approx_daily_buyers(orders: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_daily_buyers(orders: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Exact paid/shipped orders and an estimate of distinct buyers per UTC day.
 
     HyperLogLog++ keeps a fixed-size sketch per day, so the distinct count
-    needs no shuffle of customer ids however many orders a day holds. The
-    estimate is capped by the exact order count, which bounds it from above.
+    needs no shuffle of customer ids however many orders a day holds. With a
+    relative standard deviation of 2%, a 5% error is 2.5 standard deviations,
+    so about 99% of days fall within it; a finer sketch costs four times the
+    aggregation buffer per halving of the error. The estimate is capped by the
+    exact order count, which bounds it from above.
     """
     paid = orders.filter(is_revenue_status("status") & F.col("order_date").isNotNull())
     per_day = paid.groupBy(utc_date("order_date").alias("order_day")).agg(

@@ -27,6 +27,13 @@ def _scalar(df: DataFrame, expr: Column, default: int = 0) -> int:
     return default if value is None else int(value)
 
 
+def _scalars(queries: dict[str, tuple[DataFrame, Column]], default: int = 0) -> dict[str, int]:
+    """Several independent bounds, computed by concurrent jobs."""
+    from orderlake.plans.concurrent import run_together
+
+    return run_together({name: (lambda d=d, e=e: _scalar(d, e, default)) for name, (d, e) in queries.items()})
+
+
 def ids_from_sequence(seq: str | Column, base: int, seq_min: int) -> Column:
     """Ids above ``base`` derived from a unique sequence whose minimum is ``seq_min``."""
     seq = F.col(seq) if isinstance(seq, str) else seq
@@ -98,8 +105,10 @@ def upsert(
     )
 
     fresh = collapsed.join(target.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
-    base = _scalar(target, F.max(id_col))
-    seq_min = _scalar(collapsed, F.min("_first_seq"))
+    bounds = _scalars(
+        {"base": (target, F.max(id_col)), "seq_min": (feed.filter(F.col(key).isNotNull()), F.min(seq))}
+    )
+    base, seq_min = bounds["base"], bounds["seq_min"]
 
     def insert_value(c: str) -> Column:
         if c == id_col:
@@ -222,18 +231,26 @@ def reload_window(
     to it.
     """
     accepted = batch_orders.filter(in_window("order_date", start, end))
+    accepted_lines = batch_items.join(accepted.select("batch_order_id"), "batch_order_id", "left_semi")
     # New order ids go above every order id in use, including ids that old
     # lines reference without a matching order, so no appended order adopts
     # an old line.
-    order_base = max(_scalar(orders, F.max("id")), _scalar(order_items, F.max("order_id")))
-    item_base = _scalar(order_items, F.max("id"))
-    batch_min = _scalar(accepted, F.min("batch_order_id"))
+    bounds = _scalars(
+        {
+            "orders": (orders, F.max("id")),
+            "referenced": (order_items, F.max("order_id")),
+            "items": (order_items, F.max("id")),
+            "batch": (accepted, F.min("batch_order_id")),
+            "lines": (accepted_lines, F.min("batch_item_id")),
+        }
+    )
+    order_base, item_base = max(bounds["orders"], bounds["referenced"]), bounds["items"]
+    batch_min, line_min = bounds["batch"], bounds["lines"]
     id_map = accepted.select(
         "batch_order_id", ids_from_sequence("batch_order_id", order_base, batch_min).alias("order_id")
     )
 
     lines = batch_items.join(id_map, "batch_order_id")
-    line_min = _scalar(lines, F.min("batch_item_id"))
     new_lines = derive_line_totals(lines).select(
         ids_from_sequence("batch_item_id", item_base, line_min).alias("id"),
         "order_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import datagen, kpis, maintenance, marts, quality
 from orderlake.plans import pipeline, views
+from orderlake.plans.concurrent import run_together
 from orderlake.plans.context import RELOAD_WINDOW, JobContext
 from orderlake.sources import ingest
 
@@ -336,8 +337,14 @@ def _reload(ctx: JobContext):
     orders, items, id_map = maintenance.reload_window(
         s.orders, s.order_items, s.reload_orders, s.reload_items, *RELOAD_WINDOW
     )
-    ctx.publish("source", "reload_id_map", id_map)
-    return ctx.publish("source", "orders", orders).table, ctx.publish("source", "order_items", items).table
+    written = run_together(
+        {
+            "id_map": lambda: ctx.publish("source", "reload_id_map", id_map).table,
+            "orders": lambda: ctx.publish("source", "orders", orders).table,
+            "items": lambda: ctx.publish("source", "order_items", items).table,
+        }
+    )
+    return written["orders"], written["items"]
 
 
 def reload_window_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -410,6 +417,20 @@ def orders_in_interval(spark: SparkSession, source_dir: str) -> DataFrame:
 GENERATED_AT = "2026-01-01 00:00:00"
 
 
+def gen_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many seeded customers as the shop has, with ids above its largest id."""
+    s = JobContext(spark, source_dir).source
+    bounds = s.customers.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
+    return datagen.gen_customers(spark, bounds["n"], 42, GENERATED_AT, first_id=(bounds["m"] or 0) + 1)
+
+
+def gen_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many seeded products as the catalogue has, with ids above its largest id."""
+    s = JobContext(spark, source_dir).source
+    bounds = s.products.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
+    return datagen.gen_products(spark, bounds["n"], 42, GENERATED_AT, first_id=(bounds["m"] or 0) + 1)
+
+
 def gen_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seeded variants for every product of the catalogue."""
     return datagen.gen_variants(JobContext(spark, source_dir).source.products, 42, GENERATED_AT)

@@ -14,11 +14,11 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from orderlake import schemas
 from orderlake.operators import maintenance, marts, quality
 from orderlake.operators.staging import Staged
+from orderlake.plans.concurrent import run_together
 from orderlake.plans.context import RELOAD_WINDOW, JobContext
 from orderlake.sources.lake import Lake
 
@@ -26,17 +26,6 @@ RAW_TABLES = list(schemas.RAW_TABLE_OF_SOURCE.values())
 MART_TABLES = ["sales_daily", "product_performance", "variant_profitability", "customers_by_age", "customers_by_country"]
 GATED_MARTS = ("product_performance", "variant_profitability")
 
-RUN_LOG = T.StructType(
-    [
-        T.StructField("layer", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("failed_checks", T.LongType()),
-    ]
-)
-
-
 def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
@@ -49,7 +38,7 @@ class RunLog:
         self.run_id = run_id
         self.done = {}
         if run_id:
-            for row in lake.logged_steps(run_id, RUN_LOG):
+            for row in lake.logged_steps(run_id):
                 self.done[(row["layer"], row["table_name"])] = row
 
     def get(self, layer: str, name: str) -> dict | None:
@@ -58,7 +47,7 @@ class RunLog:
     def record(self, layer: str, name: str, state: str, row_count, failed_checks=None) -> dict:
         row = {"layer": layer, "table_name": name, "state": state, "row_count": row_count, "failed_checks": failed_checks}
         if self.run_id:
-            self.lake.log_step(self.run_id, row, RUN_LOG)
+            self.lake.log_step(self.run_id, row)
         self.done[(layer, name)] = row
         return row
 
@@ -77,14 +66,17 @@ def ingest_table(ctx: JobContext, source_name: str) -> DataFrame:
 def build_raw_layer(ctx: JobContext, log: RunLog | None = None) -> list[dict]:
     """Copy the five source tables unchanged into raw tables."""
     log = log or RunLog(ctx.lake, None)
-    out = []
-    for source_name, raw_name in schemas.RAW_TABLE_OF_SOURCE.items():
-        row = log.get("raw", raw_name)
-        if row is None:
-            written = ctx.publish("raw", raw_name, ctx.source.table(source_name))
-            row = log.record("raw", raw_name, "built", written.rows)
-        out.append(row)
-    return out
+
+    def copy(source_name: str, raw_name: str):
+        return lambda: log.record("raw", raw_name, "built", ctx.publish("raw", raw_name, ctx.source.table(source_name)).rows)
+
+    todo = {
+        raw_name: copy(source_name, raw_name)
+        for source_name, raw_name in schemas.RAW_TABLE_OF_SOURCE.items()
+        if log.get("raw", raw_name) is None
+    }
+    run_together(todo)
+    return [log.get("raw", raw_name) for raw_name in RAW_TABLES]
 
 
 def build_staging_layer(ctx: JobContext, raw: dict[str, DataFrame], log: RunLog | None = None) -> list[dict]:
@@ -95,10 +87,12 @@ def build_staging_layer(ctx: JobContext, raw: dict[str, DataFrame], log: RunLog
     """
     log = log or RunLog(ctx.lake, None)
     staged = Staged.from_raw(**raw).items()
-    counts = {}
-    for name, df in staged.items():
-        row = log.get("stg", name)
-        counts[name] = row["row_count"] if row else ctx.publish("stg", name, df).rows
+
+    def write(name: str, df: DataFrame):
+        return lambda: ctx.publish("stg", name, df).rows
+
+    counts = {name: row["row_count"] for name in staged if (row := log.get("stg", name))}
+    counts.update(run_together({name: write(name, df) for name, df in staged.items() if name not in counts}))
     written = {name: ctx.lake.read("stg", name) for name in staged}
     report = quality.staging_report(written, raw["product_variants"], raw["products"])
     stored = ctx.publish("checks", f"staging_report_{log.run_id}" if log.run_id else "staging_report", report).table
@@ -132,21 +126,22 @@ def build_mart_layer(
         "customers_by_country": lambda: marts.customers_by_country(staged.customers),
     }
     suites = quality.mart_suites()
-    out = []
-    for name in MART_TABLES:
-        row = log.get("mart", name)
-        if row is None:
+
+    def build(name: str):
+        def run() -> dict:
             if name in GATED_MARTS and invalid > 0:
-                row = log.record("mart", name, "skipped", None, None)
-            else:
-                written = ctx.publish("mart", name, builders[name]())
-                failed = 0
-                if name in suites:
-                    report = ctx.publish("checks", f"mart_{name}", quality.mart_report({name: written.table})).table
-                    failed = report.filter("NOT passed").count()
-                row = log.record("mart", name, "built", written.rows, failed)
-        out.append(row)
-    return out
+                return log.record("mart", name, "skipped", None, None)
+            written = ctx.publish("mart", name, builders[name]())
+            failed = 0
+            if name in suites:
+                report = ctx.publish("checks", f"mart_{name}", quality.mart_report({name: written.table})).table
+                failed = report.filter("NOT passed").count()
+            return log.record("mart", name, "built", written.rows, failed)
+
+        return run
+
+    run_together({name: build(name) for name in MART_TABLES if log.get("mart", name) is None})
+    return [log.get("mart", name) for name in MART_TABLES]
 
 
 def full_refresh_run(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
@@ -179,16 +174,30 @@ def refresh_source_data(spark: SparkSession, source_dir: str, start=RELOAD_WINDO
     """
     ctx = JobContext(spark, source_dir)
     s = ctx.source
-    customers = ctx.publish("refreshed", "customers", maintenance.upsert_customers(s.customers, s.customer_updates)).table
-    products = ctx.publish("refreshed", "products", maintenance.upsert_products(s.products, s.product_updates)).table
-    variants = ctx.publish(
-        "refreshed", "product_variants", maintenance.upsert_variants(s.product_variants, s.variant_updates)
-    ).table
+    upserts = run_together(
+        {
+            "customers": lambda: ctx.publish(
+                "refreshed", "customers", maintenance.upsert_customers(s.customers, s.customer_updates)
+            ).table,
+            "products": lambda: ctx.publish(
+                "refreshed", "products", maintenance.upsert_products(s.products, s.product_updates)
+            ).table,
+            "product_variants": lambda: ctx.publish(
+                "refreshed", "product_variants", maintenance.upsert_variants(s.product_variants, s.variant_updates)
+            ).table,
+        }
+    )
+    customers, products, variants = upserts["customers"], upserts["products"], upserts["product_variants"]
     orders, items, id_map = maintenance.reload_window(s.orders, s.order_items, s.reload_orders, s.reload_items, start, end)
-    ctx.publish("refreshed", "reload_id_map", id_map)
-    orders = ctx.publish("refreshed", "orders_reloaded", orders).table
-    items = ctx.publish("refreshed", "order_items", items).table
-    orders = ctx.publish("refreshed", "orders", maintenance.backfill_order_totals(orders, items, start, end)).table
+    reloaded = run_together(
+        {
+            "id_map": lambda: ctx.publish("refreshed", "reload_id_map", id_map).table,
+            "orders": lambda: ctx.publish("refreshed", "orders_reloaded", orders).table,
+            "items": lambda: ctx.publish("refreshed", "order_items", items).table,
+        }
+    )
+    items = reloaded["items"]
+    orders = ctx.publish("refreshed", "orders", maintenance.backfill_order_totals(reloaded["orders"], items, start, end)).table
     summary = quality.load_summary(customers, products, variants, orders, items, start, end)
     return ctx.publish("reports", "load_summary", summary).table
 

@@ -19,12 +19,12 @@ smallest layout that keeps replaces safe on any Hadoop-compatible store.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 LAKE_ROOT_CONF = "orderlake.lake.root"
 _SLOTS = ("a", "b")
@@ -49,6 +49,8 @@ class Written:
 
 
 class Lake:
+    """The layered tables under one root folder (``<root>/<layer>/<name>``)."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -151,19 +153,22 @@ class Lake:
         return Written(self.spark.read.parquet(target), rows)
 
     # -- run log ----------------------------------------------------------------
-    def log_step(self, run_id: str, row: dict, schema: T.StructType) -> None:
-        """Record a finished step of a run (an append-only table per run)."""
-        df = self.spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/runs/{run_id}")
-
-    def logged_steps(self, run_id: str, schema: T.StructType) -> list[dict]:
-        path = f"{self.root}/runs/{run_id}"
-        if not self._exists(path):
+    def log_step(self, run_id: str, row: dict) -> None:
+        """Record a finished step of a run: one small JSON file per step,
+        written from the driver (no Spark job)."""
+        name = f"{row['layer']}.{row['table_name']}.json"
+        self._write_text(f"{self.root}/runs/{run_id}/{name}", json.dumps(row, sort_keys=True))
+
+    def logged_steps(self, run_id: str) -> list[dict]:
+        fs, p = self._path(f"{self.root}/runs/{run_id}")
+        if not fs.exists(p):
             return []
-        return [r.asDict() for r in self.spark.read.schema(schema).parquet(path).collect()]
-
-    def scratch(self, name: str) -> str:
-        return f"{self.root}/scratch/{name}"
+        steps = []
+        for status in fs.listStatus(p):
+            text = self._read_text(status.getPath().toString())
+            if text:
+                steps.append(json.loads(text))
+        return steps
 
 
 def _write_counted(df: DataFrame, path: str, mode: str) -> int:

@@ -108,3 +108,20 @@ def test_dense_index_is_a_rank(spark):
     idx = datagen.dense_index(df, "k")
     got = sorted((r["k"], r["idx"]) for r in idx.collect())
     assert got == [(k, i) for i, k in enumerate(range(0, 1000, 7))]
+
+
+def test_gen_customers_and_products(spark, sf001):
+    s = SourceTables(spark, sf001)
+    c = jobs.gen_customers(spark, sf001)
+    assert c.count() == s.customers.count() == c.select("email").distinct().count()
+    assert c.columns == s.customers.columns
+    assert c.agg(F.min("id")).first()[0] > s.customers.agg(F.max("id")).first()[0]
+    assert c.filter((F.col("age") < 18) | (F.col("age") > 70)).count() == 0
+    p = jobs.gen_products(spark, sf001)
+    assert p.columns == s.products.columns
+    assert p.count() == s.products.count() == p.select("sku").distinct().count()
+    assert p.filter(~F.col("category").isin("t-shirts", "hoodies", "shoes", "accessories", "jackets")).count() == 0
+    assert p.filter(~F.col("name").endswith(F.col("category"))).count() == 0
+    # Generated products feed the variant generator, which passes the size check.
+    v = datagen.gen_variants(p)
+    assert quality.check_variant_sizes(v, p).first()["invalid_count"] == 0
