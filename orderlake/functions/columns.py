@@ -108,8 +108,15 @@ def utc_instant(value: str | _dt.datetime) -> Column:
 
 
 def in_window(c: str | Column, start, end) -> Column:
-    """Closed interval test that is never NULL: a NULL value is outside."""
-    return F.coalesce(col(c).between(utc_instant(start), utc_instant(end)), F.lit(False))
+    """Closed interval test; NULL for a NULL value, which a filter treats as
+    outside. Kept as a plain range so Parquet scans can skip row groups."""
+    return col(c).between(utc_instant(start), utc_instant(end))
+
+
+def outside_window(c: str | Column, start, end) -> Column:
+    """Complement of ``in_window`` that keeps NULL values (never NULL itself)."""
+    x = col(c)
+    return x.isNull() | (x < utc_instant(start)) | (x > utc_instant(end))
 
 
 def size_is_invalid(category: str | Column, size: str | Column) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import in_window, utc_instant
+from orderlake.functions.columns import in_window, outside_window, utc_instant
 
 
 def _scalar(df: DataFrame, expr: Column, default: int = 0) -> int:
@@ -165,7 +165,7 @@ def upsert_variants(variants: DataFrame, feed: DataFrame) -> DataFrame:
 
 def delete_window(orders: DataFrame, start, end, column: str = "order_date") -> DataFrame:
     """Orders after deleting those dated inside the closed window; NULL dates stay."""
-    return orders.filter(~in_window(column, start, end))
+    return orders.filter(outside_window(column, start, end))
 
 
 def window_order_ids(orders: DataFrame, start, end) -> DataFrame:
@@ -193,7 +193,8 @@ def backfill_order_totals(orders: DataFrame, order_items: DataFrame, start, end)
     )
     joined = orders.join(sums, orders["id"] == sums["order_id"], "left")
     new_total = F.when(
-        in_window("order_date", start, end) & F.col("_sum").isNotNull(), F.col("_sum").cast("decimal(12,2)")
+        F.coalesce(in_window("order_date", start, end), F.lit(False)) & F.col("_sum").isNotNull(),
+        F.col("_sum").cast("decimal(12,2)"),
     ).otherwise(F.col("total_amount"))
     return joined.select(*[new_total.alias(c) if c == "total_amount" else orders[c] for c in orders.columns])
 

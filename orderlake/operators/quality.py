@@ -87,91 +87,91 @@ def evaluate(df: DataFrame, table_name: str, checks: list[Check]) -> DataFrame:
 def staging_suites() -> dict[str, list[Check]]:
     """Declared and inherited column checks of each staging table."""
     return {
-    "customers": [
-        *[not_null(c) for c in ("customer_id", "email", "created_at", "updated_at")],
-        unique("customer_id"),
-        min_value("age", 0),
-    ],
-    "products": [
-        *[not_null(c) for c in ("product_id", "name", "category", "sku", "created_at", "updated_at")],
-        unique("product_id"),
-        unique("sku"),
-    ],
-    "product_variants": [
-        *[
-            not_null(c)
-            for c in (
-                "variant_id",
-                "product_id",
-                "variant_sku",
-                "manufacturing_price",
-                "selling_price",
-                "stock_quantity",
-                "is_active",
-                "created_at",
-                "updated_at",
-            )
+        "customers": [
+            *[not_null(c) for c in ("customer_id", "email", "created_at", "updated_at")],
+            unique("customer_id"),
+            min_value("age", 0),
         ],
-        unique("variant_id"),
-        unique("variant_sku"),
-        positive("product_id"),
-    ],
-    "orders": [
-        *[not_null(c) for c in ("order_id", "customer_id", "order_date", "status", "total_amount")],
-        unique("order_id"),
-        positive("customer_id"),
-        accepted_values("status", ACCEPTED_STATUSES),
-        min_value("total_amount", 0),
-    ],
-    "order_items": [
-        *[
-            not_null(c)
-            for c in ("order_item_id", "order_id", "variant_id", "quantity", "unit_price", "total_price", "created_at")
+        "products": [
+            *[not_null(c) for c in ("product_id", "name", "category", "sku", "created_at", "updated_at")],
+            unique("product_id"),
+            unique("sku"),
+        ],
+        "product_variants": [
+            *[
+                not_null(c)
+                for c in (
+                    "variant_id",
+                    "product_id",
+                    "variant_sku",
+                    "manufacturing_price",
+                    "selling_price",
+                    "stock_quantity",
+                    "is_active",
+                    "created_at",
+                    "updated_at",
+                )
+            ],
+            unique("variant_id"),
+            unique("variant_sku"),
+            positive("product_id"),
+        ],
+        "orders": [
+            *[not_null(c) for c in ("order_id", "customer_id", "order_date", "status", "total_amount")],
+            unique("order_id"),
+            positive("customer_id"),
+            accepted_values("status", ACCEPTED_STATUSES),
+            min_value("total_amount", 0),
+        ],
+        "order_items": [
+            *[
+                not_null(c)
+                for c in ("order_item_id", "order_id", "variant_id", "quantity", "unit_price", "total_price", "created_at")
+            ],
+            unique("order_item_id"),
+            positive("order_id"),
+            positive("variant_id"),
+            min_value("quantity", 1),
+            min_value("unit_price", 0),
+            min_value("total_price", 0),
         ],
-        unique("order_item_id"),
-        positive("order_id"),
-        positive("variant_id"),
-        min_value("quantity", 1),
-        min_value("unit_price", 0),
-        min_value("total_price", 0),
-    ],
     }
 
 
 def mart_suites() -> dict[str, list[Check]]:
     """Declared checks of the three checked marts."""
     return {
-    "sales_daily": [
-        *[not_null(c) for c in ("sale_date", "orders_count", "items_count", "revenue")],
-        Check("non_negative_revenue", "revenue", F.count_if(F.col("revenue") < 0)),
-    ],
-    "product_performance": [
-        *[
-            not_null(c)
-            for c in ("product_id", "product_name", "category", "items_sold", "gross_revenue", "avg_item_price")
+        "sales_daily": [
+            *[not_null(c) for c in ("sale_date", "orders_count", "items_count", "revenue")],
+            Check("non_negative_revenue", "revenue", F.count_if(F.col("revenue") < 0)),
         ],
-        Check(
-            "non_negative_price",
-            "avg_item_price",
-            F.count_if((F.col("avg_item_price") < 0) | (F.col("gross_revenue") < 0)),
-        ),
-    ],
-    "variant_profitability": [
-        *[
-            not_null(c)
-            for c in (
-                "variant_id",
-                "variant_sku",
-                "product_id",
-                "items_sold",
-                "revenue",
-                "cost",
-                "profit",
-                "margin_pct",
-            )
+        "product_performance": [
+            *[
+                not_null(c)
+                for c in ("product_id", "product_name", "category", "items_sold", "gross_revenue", "avg_item_price")
+            ],
+            Check(
+                "non_negative_price",
+                "avg_item_price",
+                F.count_if((F.col("avg_item_price") < 0) | (F.col("gross_revenue") < 0)),
+            ),
+        ],
+        "variant_profitability": [
+            *[
+                not_null(c)
+                for c in (
+                    "variant_id",
+                    "variant_sku",
+                    "product_id",
+                    "items_sold",
+                    "revenue",
+                    "cost",
+                    "profit",
+                    "margin_pct",
+                )
+            ],
+            unique("variant_id"),
         ],
-        unique("variant_id"),
-    ],
     }
 
 
