@@ -20,20 +20,27 @@ from orderlake.functions.columns import (
     size_is_invalid,
 )
 
-REPORT_COLUMNS = ["table_name", "check_name", "column_name", "observed", "passed"]
-
-
 class QualityGateError(RuntimeError):
     """Raised when a gating check failed; the message lists the failures."""
 
 
+REPORT_SCHEMA = "table_name string, check_name string, column_name string, observed bigint, passed boolean"
+
+
 @dataclass(frozen=True)
 class Check:
-    """One named check on one column: ``observed`` counts offending rows."""
+    """One named check on one column.
+
+    ``observed`` is an aggregate counting offending rows. A uniqueness check
+    instead names ``duplicates_of``: its count of surplus duplicates is
+    computed by grouping on that column, which avoids the row expansion
+    Spark uses for several distinct counts in one aggregation.
+    """
 
     check_name: str
     column_name: str
-    observed: Column
+    observed: Column | None = None
+    duplicates_of: str | None = None
 
 
 def not_null(c: str) -> Check:
@@ -42,7 +49,7 @@ def not_null(c: str) -> Check:
 
 def unique(c: str) -> Check:
     """Surplus duplicates: non-NULL values minus distinct non-NULL values."""
-    return Check("unique", c, F.count(F.col(c)) - F.count_distinct(F.col(c)))
+    return Check("unique", c, duplicates_of=c)
 
 
 def positive(c: str) -> Check:
@@ -61,25 +68,63 @@ def regex(c: str, pattern: str) -> Check:
     return Check("regex", c, F.count_if(~F.col(c).rlike(pattern)))
 
 
+def surplus_duplicates(df: DataFrame, column: str) -> int:
+    """Non-NULL values of ``column`` minus its distinct non-NULL values.
+
+    Counting per value is a partial aggregation; a value repeated many times
+    reaches the shuffle as one row per task.
+    """
+    per_value = df.select(column).filter(F.col(column).isNotNull()).groupBy(column).count()
+    value = per_value.agg(F.sum(F.col("count") - 1).alias("d")).first()["d"]
+    return int(value or 0)
+
+
+def observe_checks(df: DataFrame, table_name: str, checks: list[Check]) -> list[tuple]:
+    """Evaluate ``checks`` on ``df`` and return report rows.
+
+    All plain checks share one aggregation (one scan); each uniqueness check
+    is one grouped count. These jobs are independent and are submitted
+    together.
+    """
+    from orderlake.plans.concurrent import run_together
+
+    plain = [c for c in checks if c.duplicates_of is None]
+    tasks = {}
+    if plain:
+        tasks["plain"] = lambda: df.agg(*[c.observed.cast("bigint").alias(f"c{i}") for i, c in enumerate(plain)]).first()
+    for i, c in enumerate(checks):
+        if c.duplicates_of is not None:
+            tasks[f"u{i}"] = lambda col=c.duplicates_of: surplus_duplicates(df, col)
+    results = run_together(tasks)
+    rows = []
+    p = 0
+    for i, c in enumerate(checks):
+        if c.duplicates_of is None:
+            observed = results["plain"][p] or 0
+            p += 1
+        else:
+            observed = results[f"u{i}"]
+        rows.append((table_name, c.check_name, c.column_name, int(observed), int(observed) == 0))
+    return rows
+
+
+def evaluate_tables(suites: dict[str, tuple[DataFrame, list[Check]]]) -> DataFrame:
+    """Evaluate several tables' checks as concurrent jobs; one report."""
+    from orderlake.plans.concurrent import run_together
+
+    tasks = {name: (lambda n=name, d=df, c=checks: observe_checks(d, n, c)) for name, (df, checks) in suites.items()}
+    results = run_together(tasks)
+    spark = next(iter(suites.values()))[0].sparkSession
+    return spark.createDataFrame([row for name in suites for row in results[name]], REPORT_SCHEMA)
+
+
 def evaluate(df: DataFrame, table_name: str, checks: list[Check]) -> DataFrame:
-    """Evaluate all ``checks`` on ``df`` in one pass; one report row per check."""
-    if not checks:
-        return df.sparkSession.createDataFrame(
-            [], "table_name string, check_name string, column_name string, observed bigint, passed boolean"
-        )
-    totals = df.agg(*[chk.observed.cast("bigint").alias(f"c{i}") for i, chk in enumerate(checks)])
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(chk.check_name).alias("check_name"),
-                F.lit(chk.column_name).alias("column_name"),
-                F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("bigint").alias("observed"),
-            )
-            for i, chk in enumerate(checks)
-        ]
-    )
-    return totals.select(F.inline(rows)).withColumn("passed", F.col("observed") == 0)
+    """Evaluate ``checks`` on ``df`` now; one report row per check.
+
+    The report has one row per check, so it is built on the driver from the
+    counts; the data itself never leaves the executors.
+    """
+    return df.sparkSession.createDataFrame(observe_checks(df, table_name, checks), REPORT_SCHEMA)
 
 
 # -- declared suites of the staging tables and the checked marts -------------
@@ -219,30 +264,32 @@ def staging_report(staged, raw_variants: DataFrame, raw_products: DataFrame) ->
     """All 49 declared and inherited staging checks, one report row each.
 
     ``staged`` maps staging table names to DataFrames. The variant size rule
-    reads raw variants and is reported on ``product_variants.size``.
+    reads raw variants and is reported on ``product_variants.size``. The
+    tables' checks run as concurrent jobs.
     """
-    parts = [evaluate(df, name, staging_suites()[name]) for name, df in staged.items()]
-    sizes = check_variant_sizes(raw_variants, raw_products).select(
-        F.lit("product_variants").alias("table_name"),
-        F.lit("variant_sizes").alias("check_name"),
-        F.lit("size").alias("column_name"),
-        F.col("invalid_count").alias("observed"),
-        "passed",
-    )
-    report = parts[0]
-    for part in parts[1:] + [sizes]:
-        report = report.unionByName(part)
-    return report
+    from orderlake.plans.concurrent import run_together
+
+    suites = staging_suites()
+    tasks = {name: (lambda n=name, d=df: observe_checks(d, n, suites[n])) for name, df in staged.items()}
+    tasks["_sizes"] = lambda: check_variant_sizes(raw_variants, raw_products).first()["invalid_count"]
+    results = run_together(tasks)
+    rows = [row for name in staged for row in results[name]]
+    invalid = int(results["_sizes"] or 0)
+    rows.append(("product_variants", "variant_sizes", "size", invalid, invalid == 0))
+    spark = raw_variants.sparkSession
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def mart_report(marts: dict[str, DataFrame]) -> DataFrame:
     """The 21 declared checks of the checked marts present in ``marts``."""
+    from orderlake.plans.concurrent import run_together
+
     suites = mart_suites()
-    parts = [evaluate(df, name, suites[name]) for name, df in marts.items() if name in suites]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+    tasks = {name: (lambda n=name, d=df: observe_checks(d, n, suites[n])) for name, df in marts.items() if name in suites}
+    results = run_together(tasks)
+    rows = [row for name in tasks for row in results[name]]
+    spark = next(iter(marts.values())).sparkSession
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def quality_gate(report: DataFrame) -> DataFrame:
@@ -298,6 +345,7 @@ FOREIGN_KEYS = [
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
+    """Stack report parts with the same columns."""
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -310,39 +358,36 @@ def _plain(report: DataFrame) -> DataFrame:
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL count of every column of every given table."""
-    return _plain(_union([evaluate(df, name, [not_null(c) for c in df.columns]) for name, df in tables.items()]))
+    suites = {name: (df, [not_null(c) for c in df.columns]) for name, df in tables.items()}
+    return _plain(evaluate_tables(suites))
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Surplus duplicates in the columns the source declares unique."""
-    return _plain(
-        _union([evaluate(tables[t], t, [unique(c) for c in cols]) for t, cols in SOURCE_UNIQUE_COLUMNS.items()])
-    )
+    suites = {t: (tables[t], [unique(c) for c in cols]) for t, cols in SOURCE_UNIQUE_COLUMNS.items()}
+    return _plain(evaluate_tables(suites))
 
 
 def check_positive(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-positive values in reference columns (NULLs not counted)."""
-    return _plain(
-        _union([evaluate(tables[t], t, [positive(c) for c in cols]) for t, cols in SOURCE_POSITIVE_COLUMNS.items()])
-    )
+    suites = {t: (tables[t], [positive(c) for c in cols]) for t, cols in SOURCE_POSITIVE_COLUMNS.items()}
+    return _plain(evaluate_tables(suites))
 
 
 def check_range(tables: dict[str, DataFrame]) -> DataFrame:
     """Values below each numeric column's inclusive minimum (NULLs not counted)."""
-    parts = []
-    for t, bounds in SOURCE_MINIMUMS.items():
-        report = evaluate(tables[t], t, [min_value(c, b) for c, b in bounds.items()])
-        bound_of = F.create_map(*[x for c, b in bounds.items() for x in (F.lit(c), F.lit(float(b)))])
-        parts.append(
-            report.select(
-                "table_name",
-                "column_name",
-                bound_of[F.col("column_name")].cast("double").alias("min_value"),
-                "observed",
-                "passed",
-            )
-        )
-    return _union(parts)
+    suites = {t: (tables[t], [min_value(c, b) for c, b in bounds.items()]) for t, bounds in SOURCE_MINIMUMS.items()}
+    report = evaluate_tables(suites)
+    bound_of = F.create_map(
+        *[x for t, bounds in SOURCE_MINIMUMS.items() for c, b in bounds.items() for x in (F.lit(f"{t}.{c}"), F.lit(float(b)))]
+    )
+    return report.select(
+        "table_name",
+        "column_name",
+        bound_of[F.concat_ws(".", "table_name", "column_name")].cast("double").alias("min_value"),
+        "observed",
+        "passed",
+    )
 
 
 def check_accepted_values(orders: DataFrame) -> DataFrame:
@@ -371,20 +416,18 @@ def check_email_format(customers: DataFrame) -> DataFrame:
 
 def check_primary_keys(tables: dict[str, DataFrame], key: str = "id") -> DataFrame:
     """Per table: NULL ids and surplus duplicate ids."""
-    parts = []
-    for name, df in tables.items():
-        parts.append(
-            df.agg(
-                F.count_if(F.col(key).isNull()).cast("bigint").alias("null_count"),
-                (F.count(F.col(key)) - F.count_distinct(F.col(key))).cast("bigint").alias("duplicate_count"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                "null_count",
-                "duplicate_count",
-                ((F.col("null_count") == 0) & (F.col("duplicate_count") == 0)).alias("passed"),
-            )
-        )
-    return _union(parts)
+    from orderlake.plans.concurrent import run_together
+
+    def one(name: str, df: DataFrame):
+        return lambda: observe_checks(df, name, [not_null(key), unique(key)])
+
+    results = run_together({name: one(name, df) for name, df in tables.items()})
+    rows = []
+    for name in tables:
+        nulls, dups = results[name][0][3], results[name][1][3]
+        rows.append((name, nulls, dups, nulls == 0 and dups == 0))
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(rows, "table_name string, null_count bigint, duplicate_count bigint, passed boolean")
 
 
 def orphan_count(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
