@@ -3,6 +3,8 @@ last load, merged by key, with the cursor stored next to the copy."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +17,22 @@ def _max(df: DataFrame, column: str):
     return df.agg(F.max(column).alias("m")).first()["m"]
 
 
-def read_cursor(lake: Lake, name: str):
-    """The stored cursor of an incremental copy, or None before the first load."""
-    if not lake.exists("state", f"{name}_cursor"):
-        return None
-    return lake.read("state", f"{name}_cursor").first()["cursor"]
+def _encode(value: dt.datetime | None) -> str:
+    if value is None:
+        return ""
+    if value.tzinfo is None:
+        value = value.astimezone()
+    return value.astimezone(dt.timezone.utc).isoformat()
+
 
+def read_cursor(lake: Lake, name: str) -> dt.datetime | None:
+    """The stored cursor of an incremental copy, or None before the first load.
 
-def store_cursor(lake: Lake, name: str, value) -> None:
-    spark = lake.spark
-    df = spark.createDataFrame([(value,)], "cursor timestamp")
-    lake.replace("state", f"{name}_cursor", df.coalesce(1))
+    The cursor is kept as the label of the copy's committed contents, so the
+    data and its cursor are committed together.
+    """
+    tag = lake.tag("raw", name)
+    return dt.datetime.fromisoformat(tag) if tag else None
 
 
 def incremental_load(
@@ -39,33 +46,31 @@ def incremental_load(
 ) -> DataFrame:
     """Bring the raw copy ``raw.<name>`` up to date and return it.
 
-    * First run (no stored cursor): load the rows with ``cursor_column`` before
-      ``first_load_before`` (all rows when it is None) and store the greatest
-      loaded value as the cursor.
+    * First run (no stored copy): load the rows with ``cursor_column`` before
+      ``first_load_before`` (all rows when it is None); the cursor becomes the
+      greatest loaded value.
     * Every run: read only source rows at or after the cursor (an inclusive
       bound pushed into the scan), merge them by ``key`` (a loaded key is
       replaced, a new key inserted), then advance the cursor.
 
-    The copy is committed before the cursor, so a run stopped in between
-    repeats the last read on restart, and the merge makes that harmless. Rows
-    deleted at the source are not detected.
+    Each load commits the copy and its cursor together; a stopped run restarts
+    from the last committed cursor, and the merge by key makes re-reading rows
+    at the bound harmless. Rows deleted at the source are not detected.
     """
     raw = ("raw", name)
-    cursor = read_cursor(lake, name)
-    if cursor is None or not lake.exists(*raw):
+    if not lake.exists(*raw):
         first = source
         if first_load_before is not None:
             first = source.filter(F.col(cursor_column) < utc_instant(first_load_before))
-        written = lake.replace(*raw, first)
-        cursor = _max(written.table, cursor_column)
-        if cursor is not None:
-            store_cursor(lake, name, cursor)
+        lake.replace(*raw, first, tag=_encode(_max(first, cursor_column)))
+    cursor = read_cursor(lake, name)
     incoming = source if cursor is None else source.filter(F.col(cursor_column) >= F.lit(cursor))
+    # The copy's greatest value is the stored cursor, so the new cursor only
+    # needs the incoming rows (a pushed-down range scan), and data and cursor
+    # are committed by one pointer update.
+    newest = _max(incoming, cursor_column)
     merged = merge_by_key(lake.read(*raw), incoming, key, cursor_column)
-    written = lake.replace(*raw, merged)
-    new_cursor = _max(written.table, cursor_column)
-    if new_cursor is not None:
-        store_cursor(lake, name, new_cursor)
+    written = lake.replace(*raw, merged, tag=_encode(newest if newest is not None else cursor))
     return written.table
 
 
