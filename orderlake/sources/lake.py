@@ -1,17 +1,21 @@
 """Layered Parquet tables of one shop: raw, staging, marts, checks and state.
 
-A table lives in two slot folders, ``a`` and ``b``, next to a ``_CURRENT``
-pointer that names the slot holding its committed contents. Replacing a table
-writes the *other* slot through Spark's normal commit protocol and moves the
-pointer only after the write committed. That gives three things plain
-``mode("overwrite")`` on one folder does not:
-
-* a job can compute a table's next state from its current state (read slot a,
-  write slot b) without Spark refusing to overwrite a path it is reading;
-* a job that dies half-way leaves the previous contents readable, so a rerun
-  or a resumed run starts from a consistent table;
-* readers never see a half-written table.
-
+Every write of a table goes to a new version folder
+(``<root>/<layer>/<name>/v<time>-<random>``) through Spark's normal commit
+protocol; the table's current contents are its newest *committed* version
+(the one with the newest name that has a ``_SUCCESS`` marker). That gives
+what plain ``mode("overwrite")`` on one folder does not:
+
+* a job can compute a table's next state from its current state without
+  Spark refusing to overwrite a path it is reading;
+* a job that dies half-way leaves the previous version current, so a rerun
+  or a resumed run starts from a consistent table, and readers never see a
+  half-written table;
+* nothing is ever deleted or rewritten in place. Old versions stay until the
+  storage's own retention rules remove them.
+
+A version may carry a short label (``tag``), written into the version folder
+before its data, so the label becomes visible in the same commit as the data.
 There is no Delta or Iceberg jar in the target environment; this is the
 smallest layout that keeps replaces safe on any Hadoop-compatible store.
 """
@@ -21,14 +25,15 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAKE_ROOT_CONF = "orderlake.lake.root"
-_SLOTS = ("a", "b")
-_POINTER = "_CURRENT"
+_TAG_FILE = "_TAG"
 
 
 def lake_root(spark: SparkSession) -> str:
@@ -40,6 +45,11 @@ def lake_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_version() -> str:
+    """A version folder name that sorts by creation time."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class Written:
     """A committed table and the number of rows the write produced."""
@@ -73,9 +83,10 @@ class Lake:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
-    def _write_text(self, path: str, text: str) -> None:
+    def _create_text(self, path: str, text: str) -> None:
+        """Write a new small file; an existing file is never replaced."""
         fs, p = self._path(path)
-        out = fs.create(p, True)
+        out = fs.create(p, False)
         try:
             out.writeUTF(text)
         finally:
@@ -88,68 +99,50 @@ class Lake:
         stream = fs.open(p)
         try:
             return stream.readUTF()
-        except Exception:
-            return None
         finally:
             stream.close()
 
-    def _committed_at(self, path: str) -> int | None:
-        fs, p = self._path(f"{path}/_SUCCESS")
+    def _list_dirs(self, path: str) -> list[str]:
+        fs, p = self._path(path)
         if not fs.exists(p):
-            return None
-        return int(fs.getFileStatus(p).getModificationTime())
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
     # -- tables ---------------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _pointer(self, layer: str, name: str) -> tuple[str, str] | None:
+    def _current_version(self, layer: str, name: str) -> str | None:
         base = self.path(layer, name)
-        text = self._read_text(f"{base}/{_POINTER}")
-        if text:
-            slot, _, tag = text.partition("\t")
-            if slot in _SLOTS and self._committed_at(f"{base}/{slot}") is not None:
-                return slot, tag
-        # Pointer missing or torn: fall back to the most recently committed slot.
-        stamps = [(self._committed_at(f"{base}/{s}"), s) for s in _SLOTS]
-        stamps = [(t, s) for t, s in stamps if t is not None]
-        if not stamps:
-            return None
-        return max(stamps)[1], ""
+        for version in sorted(self._list_dirs(base), reverse=True):
+            if version.startswith("v") and self._exists(f"{base}/{version}/_SUCCESS"):
+                return version
+        return None
 
     def exists(self, layer: str, name: str) -> bool:
-        return self._pointer(layer, name) is not None
+        return self._current_version(layer, name) is not None
 
     def current_path(self, layer: str, name: str) -> str:
-        pointer = self._pointer(layer, name)
-        if pointer is None:
+        version = self._current_version(layer, name)
+        if version is None:
             raise FileNotFoundError(f"table {layer}.{name} has not been written in {self.root}")
-        return f"{self.path(layer, name)}/{pointer[0]}"
+        return f"{self.path(layer, name)}/{version}"
 
     def tag(self, layer: str, name: str) -> str | None:
-        """Free-form label stored with the current contents (e.g. a batch id)."""
-        pointer = self._pointer(layer, name)
-        return None if pointer is None else pointer[1]
+        """The label stored with the current version (e.g. a batch id or a cursor)."""
+        version = self._current_version(layer, name)
+        if version is None:
+            return None
+        return self._read_text(f"{self.path(layer, name)}/{version}/{_TAG_FILE}") or ""
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(layer, name))
 
     def replace(self, layer: str, name: str, df: DataFrame, tag: str = "") -> Written:
-        """Replace a table's contents with ``df``; returns the committed table."""
-        pointer = self._pointer(layer, name)
-        slot = _SLOTS[0] if pointer is None or pointer[0] == _SLOTS[1] else _SLOTS[1]
-        target = f"{self.path(layer, name)}/{slot}"
-        rows = _write_counted(df, target, "overwrite")
-        self._write_text(f"{self.path(layer, name)}/{_POINTER}", f"{slot}\t{tag}")
-        return Written(self.spark.read.parquet(target), rows)
-
-    def append(self, layer: str, name: str, df: DataFrame) -> Written:
-        """Add rows to a table (created when missing); nothing is de-duplicated."""
-        pointer = self._pointer(layer, name)
-        if pointer is None:
-            return self.replace(layer, name, df)
-        target = f"{self.path(layer, name)}/{pointer[0]}"
-        rows = _write_counted(df, target, "append")
+        """Make ``df`` the table's contents (a new version); returns the committed table."""
+        target = f"{self.path(layer, name)}/{new_version()}"
+        self._create_text(f"{target}/{_TAG_FILE}", tag)
+        rows = _write_counted(df, target)
         return Written(self.spark.read.parquet(target), rows)
 
     # -- run log ----------------------------------------------------------------
@@ -157,7 +150,7 @@ class Lake:
         """Record a finished step of a run: one small JSON file per step,
         written from the driver (no Spark job)."""
         name = f"{row['layer']}.{row['table_name']}.json"
-        self._write_text(f"{self.root}/runs/{run_id}/{name}", json.dumps(row, sort_keys=True))
+        self._create_text(f"{self.root}/runs/{run_id}/{name}", json.dumps(row, sort_keys=True))
 
     def logged_steps(self, run_id: str) -> list[dict]:
         fs, p = self._path(f"{self.root}/runs/{run_id}")
@@ -171,8 +164,10 @@ class Lake:
         return steps
 
 
-def _write_counted(df: DataFrame, path: str, mode: str) -> int:
-    """Write Parquet and count the rows in the same pass (no second scan)."""
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Write Parquet into a fresh version folder and count the rows in the same
+    pass (no second scan). The folder only holds the label file, so appending
+    adds the data files next to it and the commit adds ``_SUCCESS``."""
     observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
     return int(observation.get["rows"])

@@ -71,11 +71,22 @@ def test_full_refresh_is_repeatable_and_resumable(spark, sf001, scratch):
 
 def test_lake_replace_from_own_contents(spark, scratch):
     lake = Lake(spark, tempfile.mkdtemp(prefix="lake-", dir=scratch))
-    lake.replace("t", "n", spark.range(5))
-    lake.replace("t", "n", lake.read("t", "n").withColumn("id", F.col("id") + 10))
+    assert not lake.exists("t", "n")
+    lake.replace("t", "n", spark.range(5), tag="first")
+    lake.replace("t", "n", lake.read("t", "n").withColumn("id", F.col("id") + 10), tag="second")
     assert sorted(r.id for r in lake.read("t", "n").collect()) == [10, 11, 12, 13, 14]
-    lake.append("t", "n", spark.range(2))
-    assert lake.read("t", "n").count() == 7
+    assert lake.tag("t", "n") == "second"
+
+
+def test_lake_ignores_an_uncommitted_version(spark, scratch):
+    """A version folder without the commit marker (a write that died) is not
+    current; the previous version stays readable."""
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-", dir=scratch))
+    lake.replace("t", "n", spark.range(3), tag="ok")
+    torn = f"{lake.path('t', 'n')}/v99999999999999999999-dead"
+    spark.range(100).write.parquet(torn)
+    os.remove(f"{torn}/_SUCCESS")
+    assert lake.read("t", "n").count() == 3 and lake.tag("t", "n") == "ok"
 
 
 def test_incremental_restart_from_cursor(spark, sf001, scratch):
