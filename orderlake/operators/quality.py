@@ -457,18 +457,38 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+# Largest key set that a join may broadcast: 4 million 8-byte keys (~32 MB).
+BROADCAST_KEY_LIMIT = 4_000_000
+
+
+def semi_join_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``keys`` (a one-column DataFrame).
+
+    The key set is counted first: when it is within ``BROADCAST_KEY_LIMIT`` it
+    is broadcast, so ``df`` is filtered where it lies without a shuffle;
+    otherwise both sides are shuffled on the key.
+    """
+    n = keys.count()
+    if n <= BROADCAST_KEY_LIMIT:
+        return df.join(F.broadcast(keys), key, "left_semi")
+    return df.join(keys, key, "left_semi")
+
+
 def duplicate_line_report(order_items: DataFrame) -> DataFrame:
     """Line ids stored more than once, and whether all their copies are equal.
 
-    Two partial aggregations: identical copies collapse first (NULLs group
-    together), then the distinct versions are counted per id.
+    Only the id column is shuffled to find repeated ids; the full rows of
+    those few ids are then grouped twice: identical copies collapse first
+    (NULLs group together), then the distinct versions are counted per id.
     """
-    versions = order_items.groupBy(*order_items.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = (
+        order_items.select("id").filter(F.col("id").isNotNull()).groupBy("id").count().filter(F.col("count") > 1)
+    ).select("id")
+    rows = semi_join_keys(order_items, repeated, "id")
+    versions = rows.groupBy(*order_items.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        versions.filter(F.col("id").isNotNull())
-        .groupBy("id")
+        versions.groupBy("id")
         .agg(F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("_versions"))
-        .filter(F.col("copies") > 1)
         .select("id", "copies", (F.col("_versions") == 1).alias("identical"))
     )
 

@@ -20,6 +20,11 @@ from orderlake.sources.lake import Lake
 
 _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
+# Version of the streaming plans below. Checkpoints, sinks and state tables
+# live under names that carry it, so a changed plan starts from fresh
+# checkpoints instead of failing on state written by the old plan.
+PLAN_VERSION = "v1"
+
 
 def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
@@ -94,7 +99,7 @@ def _day_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return order_events.unionByName(line_events)
 
 
-_STATE_TABLE = ("stream", "sales_daily_state")
+_STATE_TABLE = ("stream", f"sales_daily_state_{PLAN_VERSION}")
 
 
 def _merge_day_totals(lake: Lake):
@@ -166,8 +171,8 @@ def stream_ingest_order_items(spark: SparkSession, source_dir: str) -> DataFrame
     """Stream the source order lines into the lake's raw lines table and return it."""
     lake = Lake.for_source(spark, source_dir)
     lines = read_table_stream(spark, source_dir, schemas.ORDER_ITEMS, "order_items.parquet")
-    sink = lake.path("raw", "order_items_stream")
-    ingest_order_items(lines, sink, lake.path("_streams", "order_items_ingest"))
+    sink = lake.path("raw", f"order_items_stream_{PLAN_VERSION}")
+    ingest_order_items(lines, sink, lake.path("_streams", f"order_items_ingest_{PLAN_VERSION}"))
     return spark.read.schema(schemas.ORDER_ITEMS).parquet(sink)
 
 
@@ -176,7 +181,7 @@ def stream_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.for_source(spark, source_dir)
     orders = read_table_stream(spark, source_dir, schemas.ORDERS, "shop_orders.parquet")
     lines = read_table_stream(spark, source_dir, schemas.ORDER_ITEMS, "order_items.parquet")
-    maintain_sales_daily(orders, lines, lake, lake.path("_streams", "sales_daily"))
+    maintain_sales_daily(orders, lines, lake, lake.path("_streams", f"sales_daily_{PLAN_VERSION}"))
     return sales_daily_view(lake)
 
 
