@@ -286,15 +286,62 @@ def reload_window(
     return next_orders, next_items, id_map
 
 
-def append_orders(orders: DataFrame, batch_orders: DataFrame) -> DataFrame:
-    """Append batch orders as new rows with new ids; nothing is matched or removed."""
-    base = _scalar(orders, F.max("id"))
-    seq_min = _scalar(batch_orders, F.min("batch_order_id"))
-    appended = batch_orders.select(
-        ids_from_sequence("batch_order_id", base, seq_min).alias("id"),
+def batch_as_new_orders(orders: DataFrame, batch_orders: DataFrame) -> DataFrame:
+    """Batch orders shaped as order rows with new ids above every existing id."""
+    bounds = _scalars({"base": (orders, F.max("id")), "seq_min": (batch_orders, F.min("batch_order_id"))})
+    return batch_orders.select(
+        ids_from_sequence("batch_order_id", bounds["base"], bounds["seq_min"]).alias("id"),
         *[c for c in orders.columns if c != "id"],
     )
-    return orders.unionByName(appended)
+
+
+def append_orders(orders: DataFrame, batch_orders: DataFrame) -> DataFrame:
+    """Orders with the batch appended as new rows; nothing is matched or removed."""
+    return orders.unionByName(batch_as_new_orders(orders, batch_orders))
+
+
+def delete_customers(customers: DataFrame, orders: DataFrame, doomed: Column) -> tuple[DataFrame, DataFrame]:
+    """Delete customers matching ``doomed`` unless they have orders.
+
+    Orders keep their customer, so a customer with at least one order cannot
+    be deleted. Returns ``(report, customers)``: one report row per candidate
+    (customer_id, deleted, blocking_orders) and the table after the delete.
+    Orders are counted per customer before the join, so a customer with a
+    large share of all orders reaches the join as one row per task.
+    """
+    candidates = customers.filter(doomed).select(F.col("id").alias("customer_id")).filter(F.col("customer_id").isNotNull())
+    per_customer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"))
+    report = candidates.join(per_customer, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint").alias("blocking_orders"),
+    ).select("customer_id", (F.col("blocking_orders") == 0).alias("deleted"), "blocking_orders")
+    deleted = report.filter("deleted").select(F.col("customer_id").alias("id"))
+    return report, customers.join(deleted, "id", "left_anti")
+
+
+def conform_schema(df: DataFrame, schema, load_time, flag_defaults: dict[str, bool] | None = None) -> DataFrame:
+    """Shape rows to a table schema, as the source database does on insert.
+
+    Present columns are cast to the schema's types; omitted timestamp columns
+    get ``load_time``; omitted boolean columns named in ``flag_defaults`` get
+    that value (e.g. ``is_active`` true); other omitted columns are NULL.
+    Columns not in the schema are dropped.
+    """
+    from pyspark.sql import types as T
+
+    flag_defaults = {"is_active": True, **(flag_defaults or {})}
+    t = utc_instant(load_time)
+    out = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            out.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif isinstance(field.dataType, T.TimestampType):
+            out.append(t.alias(field.name))
+        elif field.name in flag_defaults:
+            out.append(F.lit(flag_defaults[field.name]).cast(field.dataType).alias(field.name))
+        else:
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*out)
 
 
 def reload_order_ids(batch_orders: DataFrame, orders: DataFrame) -> DataFrame:

@@ -379,10 +379,12 @@ def cascade_delete_products(spark: SparkSession, source_dir: str, category: str
 
 
 def append_reload_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders with the re-delivered batch appended as new rows."""
+    """Copy the orders into the lake, then append the re-delivered batch to
+    that table as new rows with new ids."""
     ctx = JobContext(spark, source_dir)
     s = ctx.source
-    return ctx.publish("source", "orders", maintenance.append_orders(s.orders, s.reload_orders)).table
+    ctx.publish("source", "orders", s.orders)
+    return ctx.lake.append("source", "orders", maintenance.batch_as_new_orders(s.orders, s.reload_orders)).table
 
 
 def assign_reload_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:

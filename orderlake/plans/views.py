@@ -31,3 +31,8 @@ def register_layer_views(ctx: JobContext) -> list[str]:
     for name, df in layer_views.items():
         df.createOrReplaceTempView(name)
     return sorted(layer_views)
+
+
+def preview_table(lake, layer: str, name: str, order: list, n: int = 10):
+    """The first ``n`` rows of a lake table in the given order."""
+    return lake.read(layer, name).orderBy(*order).limit(n)

@@ -145,6 +145,23 @@ class Lake:
         rows = _write_counted(df, target)
         return Written(self.spark.read.parquet(target), rows)
 
+    def append(self, layer: str, name: str, df: DataFrame) -> Written:
+        """Add ``df``'s rows to the table's current version; nothing is
+        de-duplicated. New files become visible together when the job
+        commits; the version's commit marker is left as it is. A missing
+        table is created."""
+        if not self.exists(layer, name):
+            return self.replace(layer, name, df)
+        target = self.current_path(layer, name)
+        observation = Observation()
+        (
+            df.observe(observation, F.count(F.lit(1)).alias("rows"))
+            .write.mode("append")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .parquet(target)
+        )
+        return Written(self.spark.read.parquet(target), int(observation.get["rows"]))
+
     # -- run log ----------------------------------------------------------------
     def log_step(self, run_id: str, row: dict) -> None:
         """Record a finished step of a run: one small JSON file per step,

@@ -96,3 +96,33 @@ def test_cascade_delete_refuses_sold_variants(spark, sf001):
             assert products.filter(F.col("id") == r["product_id"]).count() == 0
         else:
             assert r["blocking_lines"] > 0 and kept == before and r["variants_removed"] == 0
+
+
+def test_delete_customers_refuses_buyers(spark, sf001):
+    s = SourceTables(spark, sf001)
+    report, customers = maintenance.delete_customers(s.customers, s.orders, F.col("age") > 100)
+    rows = report.collect()
+    assert rows
+    kept = {r["id"] for r in customers.select("id").collect()}
+    for r in rows:
+        has_orders = s.orders.filter(F.col("customer_id") == r["customer_id"]).count()
+        assert r["blocking_orders"] == has_orders
+        assert r["deleted"] == (has_orders == 0)
+        assert (r["customer_id"] in kept) == (has_orders > 0)
+
+
+def test_conform_schema_fills_omitted_columns(spark):
+    import datetime as dt
+
+    from orderlake import schemas
+
+    # Made-up incoming rows that omit the audit columns and the active flag.
+    feed = spark.createDataFrame([(1, 2, "V-1", "Red", "M", 5, 9, 3)],
+                                 "id long, product_id long, variant_sku string, color string, size string, "
+                                 "manufacturing_price int, selling_price int, stock_quantity long")
+    out = maintenance.conform_schema(feed, schemas.PRODUCT_VARIANTS, "2026-01-06 00:00:00")
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in schemas.PRODUCT_VARIANTS]
+    row = out.first()
+    assert row["is_active"] is True
+    assert row["created_at"] == row["updated_at"] == dt.datetime(2026, 1, 6)
+    assert str(row["manufacturing_price"]) == "5.00"

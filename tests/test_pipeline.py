@@ -99,3 +99,12 @@ def test_incremental_restart_from_cursor(spark, sf001, scratch):
     again = incremental_load(lake, orders, "o", first_load_before="2025-07-01 00:00:00")
     assert read_cursor(lake, "o") == cursor
     assert _rows(first) == _rows(again) == _rows(orders)
+
+
+def test_lake_append_keeps_rows(spark, scratch):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-", dir=scratch))
+    lake.replace("t", "n", spark.range(3))
+    lake.append("t", "n", spark.range(2))
+    assert lake.read("t", "n").count() == 5
+    lake.append("t", "n", spark.range(2))
+    assert lake.read("t", "n").count() == 7
