@@ -22,11 +22,13 @@ STREAM_JOBS = {
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs."""
     names = [n for n, f in vars(jobs).items() if callable(f) and not n.startswith("_") and f.__module__ == jobs.__name__]
     return sorted(names + list(STREAM_JOBS))
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job; returns the process exit status."""
     parser = argparse.ArgumentParser(prog="orderlake", description=__doc__)
     parser.add_argument("job", choices=job_names())
     parser.add_argument("source_dir")

@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import in_window, outside_window, utc_instant
 
 
-def _scalar(df: DataFrame, expr: Column, default: int = 0) -> int:
-    """A single aggregate value (a bound such as a maximum id) on the driver."""
+def _scalar(df: DataFrame, expr: Column, default: int = 0):
+    """An aggregate value (a bound such as a maximum id) on the driver; a
+    struct of several aggregates comes back as a tuple of ints."""
     value = df.agg(expr.alias("v")).first()["v"]
+    if isinstance(value, tuple):
+        return tuple(default if v is None else int(v) for v in value)
     return default if value is None else int(value)
 
 
@@ -169,6 +172,7 @@ def delete_window(orders: DataFrame, start, end, column: str = "order_date") ->
 
 
 def window_order_ids(orders: DataFrame, start, end) -> DataFrame:
+    """Ids (as ``order_id``) of the orders dated inside the closed window."""
     return orders.filter(in_window("order_date", start, end)).select(F.col("id").alias("order_id"))
 
 
@@ -239,13 +243,14 @@ def reload_window(
     bounds = _scalars(
         {
             "orders": (orders, F.max("id")),
-            "referenced": (order_items, F.max("order_id")),
-            "items": (order_items, F.max("id")),
+            # One scan of the lines for both of their bounds.
+            "lines_max": (order_items, F.struct(F.max("order_id").alias("o"), F.max("id").alias("i"))),
             "batch": (accepted, F.min("batch_order_id")),
             "lines": (accepted_lines, F.min("batch_item_id")),
         }
     )
-    order_base, item_base = max(bounds["orders"], bounds["referenced"]), bounds["items"]
+    referenced, item_base = bounds["lines_max"]
+    order_base = max(bounds["orders"], referenced)
     batch_min, line_min = bounds["batch"], bounds["lines"]
     id_map = accepted.select(
         "batch_order_id", ids_from_sequence("batch_order_id", order_base, batch_min).alias("order_id")

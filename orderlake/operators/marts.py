@@ -110,6 +110,7 @@ def product_performance(
 
 
 def profit_columns(df: DataFrame) -> list:
+    """Items, revenue, cost (current cost price × units), profit and margin of per-variant sales."""
     cost = (F.col("manufacturing_price") * F.col("items_sold")).cast(MONEY)
     revenue = F.col("revenue").cast(MONEY)
     return [

@@ -44,6 +44,7 @@ class Check:
 
 
 def not_null(c: str) -> Check:
+    """Count NULL values."""
     return Check("not_null", c, F.count_if(F.col(c).isNull()))
 
 
@@ -53,18 +54,22 @@ def unique(c: str) -> Check:
 
 
 def positive(c: str) -> Check:
+    """Count values that are 0 or negative (NULLs not counted)."""
     return Check("positive", c, F.count_if(F.col(c) <= 0))
 
 
 def min_value(c: str, bound: float) -> Check:
+    """Count values below an inclusive minimum (NULLs not counted)."""
     return Check("min_value", c, F.count_if(F.col(c) < F.lit(bound)))
 
 
 def accepted_values(c: str, values) -> Check:
+    """Count non-NULL values outside a list, compared exactly."""
     return Check("accepted_values", c, F.count_if(~F.col(c).isin(*values)))
 
 
 def regex(c: str, pattern: str) -> Check:
+    """Count non-NULL values that do not match a Java regular expression."""
     return Check("regex", c, F.count_if(~F.col(c).rlike(pattern)))
 
 
@@ -494,12 +499,14 @@ def duplicate_line_report(order_items: DataFrame) -> DataFrame:
 
 
 def check_sales_non_negative(sales_daily: DataFrame) -> DataFrame:
+    """One row: days of a daily sales mart with negative revenue."""
     return sales_daily.agg(F.count_if(F.col("revenue") < 0).cast("bigint").alias("observed")).withColumn(
         "passed", F.col("observed") == 0
     )
 
 
 def check_product_non_negative(product_performance: DataFrame) -> DataFrame:
+    """One row: products with a negative average item price or revenue."""
     return product_performance.agg(
         F.count_if((F.col("avg_item_price") < 0) | (F.col("gross_revenue") < 0)).cast("bigint").alias("observed")
     ).withColumn("passed", F.col("observed") == 0)

@@ -94,6 +94,7 @@ class Staged:
 
     @classmethod
     def from_raw(cls, customers, products, product_variants, orders, order_items) -> "Staged":
+        """Stage the five raw tables."""
         return cls(
             customers=stg_customers(customers),
             products=stg_products(products),
@@ -103,6 +104,7 @@ class Staged:
         )
 
     def items(self) -> dict[str, DataFrame]:
+        """The staging tables by name."""
         return {
             "customers": self.customers,
             "products": self.products,

@@ -64,9 +64,11 @@ class JobContext:
 
     @cached_property
     def staged(self) -> Staged:
+        """Staging tables derived lazily from the source tables."""
         return Staged.from_raw(**self.raw)
 
     def checkpoint_dir(self) -> str:
+        """The session's checkpoint folder, set inside the lake only when unset."""
         return ensure_checkpoint_dir(self.spark, f"{self.lake.root}/_checkpoints")
 
     def publish_mart(self, name: str, df: DataFrame) -> DataFrame:
@@ -78,4 +80,5 @@ class JobContext:
         return written.table.orderBy(*mart_order(name))
 
     def publish(self, layer: str, name: str, df: DataFrame) -> Written:
+        """Replace table ``layer.name`` in the lake with ``df``."""
         return self.lake.replace(layer, name, df)

@@ -23,6 +23,7 @@ from orderlake.sources import ingest
 
 
 def _publish_staging(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Write one staging table built from the source tables and return it."""
     ctx = JobContext(spark, source_dir)
     return ctx.publish("stg", name, ctx.staged.items()[name]).table
 
@@ -100,57 +101,70 @@ def preview_sales_daily(spark: SparkSession, source_dir: str, n: int = 10) -> Da
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count of every column of the five source tables."""
     return quality.check_not_null(JobContext(spark, source_dir).source_tables)
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus duplicate values in the source columns declared unique."""
     return quality.check_unique(JobContext(spark, source_dir).source_tables)
 
 
 def check_positive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-positive values in the source reference columns."""
     return quality.check_positive(JobContext(spark, source_dir).source_tables)
 
 
 def check_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values below the inclusive minimum of each numeric source column."""
     return quality.check_range(JobContext(spark, source_dir).source_tables)
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order statuses outside the accepted list, with their row counts."""
     return quality.check_accepted_values(JobContext(spark, source_dir).source.orders)
 
 
 def check_email_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer emails that are not shaped like an address."""
     return quality.check_email_format(JobContext(spark, source_dir).source.customers)
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and repeated ids per source table."""
     return quality.check_primary_keys(JobContext(spark, source_dir).source_tables)
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan child rows of the four source relationships."""
     return quality.check_foreign_keys(JobContext(spark, source_dir).source_tables)
 
 
 def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order line ids stored more than once and whether the copies are equal."""
     return quality.duplicate_line_report(JobContext(spark, source_dir).source.order_items)
 
 
 def check_variant_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw variants whose size breaks their category's rule (the product marts' gate)."""
     src = JobContext(spark, source_dir).source
     return quality.check_variant_sizes(src.product_variants, src.products)
 
 
 def invalid_sizes_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Variants breaking the size rule, per category value."""
     src = JobContext(spark, source_dir).source
     return quality.invalid_sizes_by_category(src.product_variants, src.products)
 
 
 def check_sales_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of the daily sales mart with negative revenue."""
     st = JobContext(spark, source_dir).staged
     return quality.check_sales_non_negative(marts.sales_daily(st.orders, st.order_items))
 
 
 def check_product_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with negative revenue or a negative average item price."""
     st = JobContext(spark, source_dir).staged
     pp = marts.product_performance(st.orders, st.order_items, st.product_variants, st.products)
     return quality.check_product_non_negative(pp)
@@ -197,11 +211,13 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_totals_match_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose header total differs from the sum of their lines."""
     s = JobContext(spark, source_dir).source
     return quality.check_totals_match_items(s.orders, s.order_items)
 
 
 def check_cancelled_zero_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancelled orders that still carry a non-zero total."""
     return quality.check_cancelled_zero_total(JobContext(spark, source_dir).source.orders)
 
 
@@ -209,68 +225,83 @@ def check_cancelled_zero_total(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def _product_performance(ctx: JobContext) -> DataFrame:
+    """The product performance mart over the staged tables (not written)."""
     st = ctx.staged
     return marts.product_performance(st.orders, st.order_items, st.product_variants, st.products)
 
 
 def _variant_profitability(ctx: JobContext) -> DataFrame:
+    """The variant profitability mart over the staged tables (not written)."""
     st = ctx.staged
     return marts.variant_profitability(st.orders, st.order_items, st.product_variants, st.products)
 
 
 def revenue_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and line revenue per product, highest revenue first."""
     return kpis.revenue_by_product(_product_performance(JobContext(spark, source_dir)))
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, revenue and product count per category."""
     return kpis.revenue_by_category(_product_performance(JobContext(spark, source_dir)))
 
 
 def revenue_by_product_variant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and line revenue per sold variant."""
     return kpis.revenue_by_product_variant(_variant_profitability(JobContext(spark, source_dir)))
 
 
 def average_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header revenue of paid and shipped orders over their number."""
     return kpis.average_order_value(JobContext(spark, source_dir).staged.orders)
 
 
 def units_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per paid or shipped order, counting orders without lines."""
     s = JobContext(spark, source_dir).source
     return kpis.units_per_order(s.orders, s.order_items)
 
 
 def top_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten variants with the highest revenue."""
     return kpis.top_skus(_variant_profitability(JobContext(spark, source_dir)), 10)
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of buying customers with two or more paid or shipped orders."""
     st = JobContext(spark, source_dir).staged
     return kpis.repeat_purchase_rate(st.customers, st.orders)
 
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue and first and last order per staged customer."""
     st = JobContext(spark, source_dir).staged
     return kpis.customer_lifetime_value(st.customers, st.orders)
 
 
 def profitability_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Variant profitability per UTC calendar month of the order."""
     st = JobContext(spark, source_dir).staged
     return kpis.profitability_over_time(st.orders, st.order_items, st.product_variants)
 
 
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid orders and an estimate of distinct buyers per UTC day."""
     return kpis.approx_daily_buyers(JobContext(spark, source_dir).source.orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of paid order totals per month."""
     return kpis.approx_order_value_quantiles(JobContext(spark, source_dir).staged.orders)
 
 
 def late_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC order day with late orders: orders, late orders and the largest delay."""
     return kpis.late_orders_by_day(JobContext(spark, source_dir).source.orders)
 
 
 def mart_revenue_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Laws the marts must satisfy, with both sides and whether they hold."""
     ctx = JobContext(spark, source_dir)
     st = ctx.staged
     return kpis.mart_revenue_consistency(

@@ -27,6 +27,7 @@ MART_TABLES = ["sales_daily", "product_performance", "variant_profitability", "c
 GATED_MARTS = ("product_performance", "variant_profitability")
 
 def new_run_id() -> str:
+    """A run id that sorts by start time."""
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
@@ -42,9 +43,11 @@ class RunLog:
                 self.done[(row["layer"], row["table_name"])] = row
 
     def get(self, layer: str, name: str) -> dict | None:
+        """The logged row of a finished table, if any."""
         return self.done.get((layer, name))
 
     def record(self, layer: str, name: str, state: str, row_count, failed_checks=None) -> dict:
+        """Log a finished table and return its row."""
         row = {"layer": layer, "table_name": name, "state": state, "row_count": row_count, "failed_checks": failed_checks}
         if self.run_id:
             self.lake.log_step(self.run_id, row)

@@ -110,6 +110,7 @@ class Lake:
 
     # -- tables ---------------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
+        """Folder of table ``layer.name`` (holding its versions)."""
         return f"{self.root}/{layer}/{name}"
 
     def _current_version(self, layer: str, name: str) -> str | None:
@@ -120,9 +121,11 @@ class Lake:
         return None
 
     def exists(self, layer: str, name: str) -> bool:
+        """Whether the table has a committed version."""
         return self._current_version(layer, name) is not None
 
     def current_path(self, layer: str, name: str) -> str:
+        """Folder of the table's newest committed version."""
         version = self._current_version(layer, name)
         if version is None:
             raise FileNotFoundError(f"table {layer}.{name} has not been written in {self.root}")
@@ -136,6 +139,7 @@ class Lake:
         return self._read_text(f"{self.path(layer, name)}/{version}/{_TAG_FILE}") or ""
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """The table's current contents."""
         return self.spark.read.parquet(self.current_path(layer, name))
 
     def replace(self, layer: str, name: str, df: DataFrame, tag: str = "") -> Written:
@@ -170,6 +174,7 @@ class Lake:
         self._create_text(f"{self.root}/runs/{run_id}/{name}", json.dumps(row, sort_keys=True))
 
     def logged_steps(self, run_id: str) -> list[dict]:
+        """Rows recorded by ``log_step`` for a run."""
         fs, p = self._path(f"{self.root}/runs/{run_id}")
         if not fs.exists(p):
             return []

@@ -65,6 +65,7 @@ class SourceTables:
         self.source_dir = source_dir
 
     def table(self, name: str) -> DataFrame:
+        """One source table by its source name."""
         return read_source_table(self.spark, self.source_dir, name)
 
     @cached_property
