@@ -149,6 +149,39 @@ def profitability_over_time(stg_orders: DataFrame, stg_items: DataFrame, stg_var
     )
 
 
+def revenue_by_country(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Buyers, paid/shipped orders and header revenue per staged country.
+
+    Orders are first summed per customer (a customer with a large share of
+    all orders becomes one row), then attached to known customers. Orders of
+    unknown customers count nowhere.
+    """
+    per_customer = _orders_per_customer(stg_orders)
+    customers = stg_customers.select(F.col("customer_id").cast("bigint").alias("customer_id"), "country")
+    per_country = customers.join(per_customer, "customer_id").groupBy("country").agg(
+        F.count(F.lit(1)).cast("bigint").alias("buyers"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
+    )
+    return per_country.orderBy(F.desc("revenue"), F.asc_nulls_last("country"))
+
+
+def cancel_rate_by_day(orders: DataFrame) -> DataFrame:
+    """Per UTC order day: orders, cancelled orders (status exactly
+    'cancelled') and their share."""
+    per_day = (
+        orders.filter(F.col("order_date").isNotNull())
+        .groupBy(utc_date("order_date").alias("order_day"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("orders"),
+            F.count_if(F.col("status") == F.lit("cancelled")).cast("bigint").alias("cancelled"),
+        )
+    )
+    return per_day.select("order_day", "orders", "cancelled", safe_ratio("cancelled", "orders").alias("cancel_rate")).orderBy(
+        "order_day"
+    )
+
+
 def approx_daily_buyers(orders: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Exact paid/shipped orders and an estimate of distinct buyers per UTC day.
 
@@ -360,3 +393,22 @@ SELECT law, CAST(COALESCE(l, 0) AS DECIMAL(38,2)) AS left_value, CAST(COALESCE(r
 FROM laws ORDER BY k
 """.format(**_SQL_PARTS)
 
+
+REVENUE_BY_COUNTRY_SQL = f"""
+WITH k AS (SELECT CAST(id AS INTEGER) AS customer_id,
+                  COALESCE(trim(country, ' ' || chr(160)), 'Unknown') AS country
+           FROM customers WHERE email IS NOT NULL),
+o AS ({_STG_ORDERS}),
+n AS (SELECT customer_id, COUNT(*) AS orders, SUM(total_amount) AS revenue FROM o WHERE {_PAID} GROUP BY customer_id)
+SELECT k.country, CAST(COUNT(*) AS BIGINT) AS buyers, CAST(SUM(n.orders) AS BIGINT) AS orders,
+       CAST(COALESCE(SUM(n.revenue), 0) AS DECIMAL(38,2)) AS revenue
+FROM k JOIN n ON n.customer_id = k.customer_id
+GROUP BY k.country ORDER BY revenue DESC, k.country NULLS LAST
+"""
+
+CANCEL_RATE_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', order_date) AS DATE) AS order_day, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(COUNT(*) FILTER (WHERE status = 'cancelled') AS BIGINT) AS cancelled,
+       CAST(COUNT(*) FILTER (WHERE status = 'cancelled') AS DOUBLE) / COUNT(*) AS cancel_rate
+FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

@@ -285,6 +285,17 @@ def profitability_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.profitability_over_time(st.orders, st.order_items, st.product_variants)
 
 
+def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers, paid and shipped orders and revenue per staged customer country."""
+    st = JobContext(spark, source_dir).staged
+    return kpis.revenue_by_country(st.customers, st.orders)
+
+
+def cancel_rate_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, cancelled orders and the cancel rate per UTC order day."""
+    return kpis.cancel_rate_by_day(JobContext(spark, source_dir).source.orders)
+
+
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid orders and an estimate of distinct buyers per UTC day."""
     return kpis.approx_daily_buyers(JobContext(spark, source_dir).source.orders)

@@ -52,6 +52,8 @@ CASES = {
     "customer_lifetime_value": (jobs.customer_lifetime_value, kpis.CUSTOMER_LIFETIME_VALUE_SQL),
     "profitability_over_time": (jobs.profitability_over_time, kpis.PROFITABILITY_OVER_TIME_SQL),
     "late_orders_by_day": (jobs.late_orders_by_day, kpis.LATE_ORDERS_BY_DAY_SQL),
+    "revenue_by_country": (jobs.revenue_by_country, kpis.REVENUE_BY_COUNTRY_SQL),
+    "cancel_rate_by_day": (jobs.cancel_rate_by_day, kpis.CANCEL_RATE_BY_DAY_SQL),
     "mart_revenue_consistency": (jobs.mart_revenue_consistency, kpis.MART_REVENUE_CONSISTENCY_SQL),
     "upsert_customers": (jobs.upsert_customers, maintenance.UPSERT_CUSTOMERS_SQL),
     "upsert_products": (jobs.upsert_products, maintenance.UPSERT_PRODUCTS_SQL),
