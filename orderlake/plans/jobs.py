@@ -332,8 +332,17 @@ def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantine feed rows without an email."""
     ctx = JobContext(spark, source_dir)
     s = ctx.source
-    ctx.publish("quarantine", "customer_updates", maintenance.rejected_feed_rows(s.customer_updates, ["email"]))
-    return ctx.publish("source", "customers", maintenance.upsert_customers(s.customers, s.customer_updates)).table
+    written = run_together(
+        {
+            "quarantine": lambda: ctx.publish(
+                "quarantine", "customer_updates", maintenance.rejected_feed_rows(s.customer_updates, ["email"])
+            ),
+            "customers": lambda: ctx.publish(
+                "source", "customers", maintenance.upsert_customers(s.customers, s.customer_updates)
+            ),
+        }
+    )
+    return written["customers"].table
 
 
 def upsert_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,8 +350,15 @@ def upsert_products(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantine feed rows without a sku."""
     ctx = JobContext(spark, source_dir)
     s = ctx.source
-    ctx.publish("quarantine", "product_updates", maintenance.rejected_feed_rows(s.product_updates, ["sku"]))
-    return ctx.publish("source", "products", maintenance.upsert_products(s.products, s.product_updates)).table
+    written = run_together(
+        {
+            "quarantine": lambda: ctx.publish(
+                "quarantine", "product_updates", maintenance.rejected_feed_rows(s.product_updates, ["sku"])
+            ),
+            "products": lambda: ctx.publish("source", "products", maintenance.upsert_products(s.products, s.product_updates)),
+        }
+    )
+    return written["products"].table
 
 
 def upsert_variants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,9 +375,13 @@ def delete_window_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     s = ctx.source
     items = maintenance.delete_window_items(s.order_items, s.orders, *RELOAD_WINDOW)
     orders = maintenance.delete_window(s.orders, *RELOAD_WINDOW)
-    written = ctx.publish("source", "orders", orders)
-    ctx.publish("source", "order_items", items)
-    return written.table
+    written = run_together(
+        {
+            "orders": lambda: ctx.publish("source", "orders", orders),
+            "items": lambda: ctx.publish("source", "order_items", items),
+        }
+    )
+    return written["orders"].table
 
 
 def delete_window_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -414,10 +434,14 @@ def cascade_delete_products(spark: SparkSession, source_dir: str, category: str
     report, products, variants = maintenance.cascade_delete(
         s.products, s.product_variants, s.order_items, F.col("category") == F.lit(category)
     )
-    written = ctx.publish("reports", "cascade_delete_products", report)
-    ctx.publish("source", "products", products)
-    ctx.publish("source", "product_variants", variants)
-    return written.table.orderBy("product_id")
+    written = run_together(
+        {
+            "report": lambda: ctx.publish("reports", "cascade_delete_products", report),
+            "products": lambda: ctx.publish("source", "products", products),
+            "variants": lambda: ctx.publish("source", "product_variants", variants),
+        }
+    )
+    return written["report"].table.orderBy("product_id")
 
 
 def append_reload_orders(spark: SparkSession, source_dir: str) -> DataFrame:
