@@ -113,6 +113,31 @@ def observe_checks(df: DataFrame, table_name: str, checks: list[Check]) -> list[
     return rows
 
 
+def write_metrics(checks: list[Check]) -> dict[str, Column]:
+    """The plain checks of a suite as named aggregates that a write can
+    observe in the same pass (see ``Lake.replace``)."""
+    return {f"check{i}": c.observed.cast("bigint") for i, c in enumerate(checks) if c.duplicates_of is None}
+
+
+def checks_after_write(written, table_name: str, checks: list[Check]) -> list[tuple]:
+    """Report rows of a suite whose plain checks were observed while writing
+    ``written`` (a ``Written``); only uniqueness checks read the written table
+    again, one grouped count each, submitted together."""
+    from orderlake.plans.concurrent import run_together
+
+    uniques = {
+        f"check{i}": (lambda col=c.duplicates_of: surplus_duplicates(written.table, col))
+        for i, c in enumerate(checks)
+        if c.duplicates_of is not None
+    }
+    values = {**written.metrics, **run_together(uniques)}
+    rows = []
+    for i, c in enumerate(checks):
+        observed = int(values[f"check{i}"] or 0)
+        rows.append((table_name, c.check_name, c.column_name, observed, observed == 0))
+    return rows
+
+
 def evaluate_tables(suites: dict[str, tuple[DataFrame, list[Check]]]) -> DataFrame:
     """Evaluate several tables' checks as concurrent jobs; one report."""
     from orderlake.plans.concurrent import run_together

@@ -72,13 +72,25 @@ class JobContext:
         return ensure_checkpoint_dir(self.spark, f"{self.lake.root}/_checkpoints")
 
     def publish_mart(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace mart ``name``, run its declared checks on the written table,
-        store the check report, and return the mart in its own order."""
-        written = self.lake.replace("mart", name, df)
-        if name in quality.mart_suites():
-            self.lake.replace("checks", f"mart_{name}", quality.mart_report({name: written.table}))
-        return written.table.orderBy(*mart_order(name))
+        """Replace mart ``name``, check it and return it in its own order.
+
+        The mart's declared checks are evaluated while it is written (plain
+        checks) or on the written table (uniqueness); the report is stored
+        with the lake.
+        """
+        self.publish_checked("mart", name, df, quality.mart_suites().get(name, []))
+        return self.lake.read("mart", name).orderBy(*mart_order(name))
 
     def publish(self, layer: str, name: str, df: DataFrame) -> Written:
         """Replace table ``layer.name`` in the lake with ``df``."""
         return self.lake.replace(layer, name, df)
+
+    def publish_checked(self, layer: str, name: str, df: DataFrame, checks: list) -> tuple[Written, list[tuple]]:
+        """Replace ``layer.name`` and evaluate ``checks`` on what was written;
+        returns the write and the report rows (stored as ``checks.<layer>_<name>``)."""
+        written = self.lake.replace(layer, name, df, metrics=quality.write_metrics(checks))
+        rows = quality.checks_after_write(written, name, checks) if checks else []
+        if rows:
+            report = self.spark.createDataFrame(rows, quality.REPORT_SCHEMA)
+            self.lake.replace("checks", f"{layer}_{name}", report)
+        return written, rows

@@ -83,26 +83,46 @@ def build_raw_layer(ctx: JobContext, log: RunLog | None = None) -> list[dict]:
 
 
 def build_staging_layer(ctx: JobContext, raw: dict[str, DataFrame], log: RunLog | None = None) -> list[dict]:
-    """Write the five staging tables, then run the staging checks on them.
-
-    Failed checks are reported per table (the variant size rule counts for
-    ``product_variants``) but do not stop this layer.
+    """Write the five staging tables and run the staging checks on them.
+
+    Each table's plain checks are evaluated while it is written; uniqueness
+    checks and the variant size rule (on raw variants) run as separate jobs,
+    all submitted together. Failed checks are reported per table (the size
+    rule counts for ``product_variants``) but do not stop this layer. A table
+    finished by an earlier attempt of the same run is not written again; its
+    checks are evaluated on the stored table.
     """
     log = log or RunLog(ctx.lake, None)
     staged = Staged.from_raw(**raw).items()
+    suites = quality.staging_suites()
+
+    def build(name: str, df: DataFrame):
+        def run():
+            if log.get("stg", name):
+                return log.get("stg", name)["row_count"], quality.observe_checks(
+                    ctx.lake.read("stg", name), name, suites[name]
+                )
+            written, rows = ctx.publish_checked("stg", name, df, suites[name])
+            return written.rows, rows
 
-    def write(name: str, df: DataFrame):
-        return lambda: ctx.publish("stg", name, df).rows
+        return run
 
-    counts = {name: row["row_count"] for name in staged if (row := log.get("stg", name))}
-    counts.update(run_together({name: write(name, df) for name, df in staged.items() if name not in counts}))
-    written = {name: ctx.lake.read("stg", name) for name in staged}
-    report = quality.staging_report(written, raw["product_variants"], raw["products"])
-    stored = ctx.publish("checks", f"staging_report_{log.run_id}" if log.run_id else "staging_report", report).table
-    failed = {r["table_name"]: r["n"] for r in stored.filter("NOT passed").groupBy("table_name").count().withColumnRenamed("count", "n").collect()}
+    tasks = {name: build(name, df) for name, df in staged.items()}
+    tasks["_sizes"] = lambda: quality.check_variant_sizes(raw["product_variants"], raw["products"]).first()[
+        "invalid_count"
+    ]
+    results = run_together(tasks)
+    invalid = int(results.pop("_sizes") or 0)
+    report_rows = [row for name in staged for row in results[name][1]]
+    report_rows.append(("product_variants", "variant_sizes", "size", invalid, invalid == 0))
+    report = ctx.spark.createDataFrame(report_rows, quality.REPORT_SCHEMA)
+    ctx.publish("checks", f"staging_report_{log.run_id}" if log.run_id else "staging_report", report)
+    failed: dict[str, int] = {}
+    for table, _, _, _, passed in report_rows:
+        failed[table] = failed.get(table, 0) + (0 if passed else 1)
     out = []
     for name in staged:
-        row = log.get("stg", name) or log.record("stg", name, "built", counts[name], failed.get(name, 0))
+        row = log.get("stg", name) or log.record("stg", name, "built", results[name][0], failed.get(name, 0))
         out.append({**row, "failed_checks": failed.get(name, 0)})
     return out
 
@@ -134,11 +154,8 @@ def build_mart_layer(
         def run() -> dict:
             if name in GATED_MARTS and invalid > 0:
                 return log.record("mart", name, "skipped", None, None)
-            written = ctx.publish("mart", name, builders[name]())
-            failed = 0
-            if name in suites:
-                report = ctx.publish("checks", f"mart_{name}", quality.mart_report({name: written.table})).table
-                failed = report.filter("NOT passed").count()
+            written, rows = ctx.publish_checked("mart", name, builders[name](), suites.get(name, []))
+            failed = sum(1 for row in rows if not row[4])
             return log.record("mart", name, "built", written.rows, failed)
 
         return run

@@ -27,9 +27,9 @@ import json
 import os
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAKE_ROOT_CONF = "orderlake.lake.root"
@@ -52,10 +52,12 @@ def new_version() -> str:
 
 @dataclass(frozen=True)
 class Written:
-    """A committed table and the number of rows the write produced."""
+    """A committed table, the number of rows the write produced and any
+    aggregates observed while writing."""
 
     table: DataFrame
     rows: int
+    metrics: dict = field(default_factory=dict)
 
 
 class Lake:
@@ -142,12 +144,19 @@ class Lake:
         """The table's current contents."""
         return self.spark.read.parquet(self.current_path(layer, name))
 
-    def replace(self, layer: str, name: str, df: DataFrame, tag: str = "") -> Written:
-        """Make ``df`` the table's contents (a new version); returns the committed table."""
+    def replace(
+        self, layer: str, name: str, df: DataFrame, tag: str = "", metrics: dict[str, Column] | None = None
+    ) -> Written:
+        """Make ``df`` the table's contents (a new version); returns the committed table.
+
+        ``metrics`` are aggregates (e.g. data-quality counts) evaluated in the
+        same pass as the write, so they cost no extra scan.
+        """
         target = f"{self.path(layer, name)}/{new_version()}"
         self._create_text(f"{target}/{_TAG_FILE}", tag)
-        rows = _write_counted(df, target)
-        return Written(self.spark.read.parquet(target), rows)
+        values = _write_observed(df, target, metrics or {})
+        rows = values.pop("_rows")
+        return Written(self.spark.read.schema(df.schema).parquet(target), rows, values)
 
     def append(self, layer: str, name: str, df: DataFrame) -> Written:
         """Add ``df``'s rows to the table's current version; nothing is
@@ -186,10 +195,12 @@ class Lake:
         return steps
 
 
-def _write_counted(df: DataFrame, path: str) -> int:
-    """Write Parquet into a fresh version folder and count the rows in the same
-    pass (no second scan). The folder only holds the label file, so appending
-    adds the data files next to it and the commit adds ``_SUCCESS``."""
+def _write_observed(df: DataFrame, path: str, metrics: dict[str, Column]) -> dict:
+    """Write Parquet into a fresh version folder, counting the rows and
+    evaluating ``metrics`` in the same pass. The folder only holds the label
+    file, so appending adds the data files next to it and the commit adds
+    ``_SUCCESS``."""
     observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    return int(observation.get["rows"])
+    exprs = [F.count(F.lit(1)).alias("_rows")] + [e.alias(k) for k, e in metrics.items()]
+    df.observe(observation, *exprs).write.mode("append").parquet(path)
+    return dict(observation.get)
