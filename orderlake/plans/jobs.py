@@ -202,12 +202,13 @@ def mart_contract_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failed staging checks and the marts each one blocks.
 
-    Returns the failures; ``quality.enforce_gate`` turns them into a failed
-    job (see the command line runner).
+    Writes and checks the staging tables, builds only the marts no failure
+    blocks, and returns the failures; ``quality.enforce_gate`` (or the command
+    line runner's exit status) turns them into a failed job.
     """
     ctx = JobContext(spark, source_dir)
-    report = quality.staging_report(ctx.staged.items(), ctx.source.product_variants, ctx.source.products)
-    return quality.quality_gate(report)
+    failed, _ = pipeline.gated_run(ctx, ctx.raw)
+    return failed
 
 
 def check_totals_match_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -128,11 +128,17 @@ def build_staging_layer(ctx: JobContext, raw: dict[str, DataFrame], log: RunLog
 
 
 def build_mart_layer(
-    ctx: JobContext, staged: Staged, raw_variants: DataFrame, raw_products: DataFrame, log: RunLog | None = None
+    ctx: JobContext,
+    staged: Staged,
+    raw_variants: DataFrame,
+    raw_products: DataFrame,
+    log: RunLog | None = None,
+    blocked: frozenset = frozenset(),
 ) -> list[dict]:
     """Build the marts; the variant size check gates the two product marts.
 
-    A skipped mart is not written. Mart checks run on every written mart and
+    Marts named in ``blocked`` (by a failed quality gate) are skipped too. A
+    skipped mart is not written. Mart checks run on every written mart and
     are reported, but skip nothing.
     """
     log = log or RunLog(ctx.lake, None)
@@ -152,7 +158,7 @@ def build_mart_layer(
 
     def build(name: str):
         def run() -> dict:
-            if name in GATED_MARTS and invalid > 0:
+            if name in blocked or (name in GATED_MARTS and invalid > 0):
                 return log.record("mart", name, "skipped", None, None)
             written, rows = ctx.publish_checked("mart", name, builders[name](), suites.get(name, []))
             failed = sum(1 for row in rows if not row[4])
@@ -164,6 +170,22 @@ def build_mart_layer(
     return [log.get("mart", name) for name in MART_TABLES]
 
 
+def gated_run(ctx: JobContext, raw: dict[str, DataFrame]) -> tuple[DataFrame, list[dict]]:
+    """Write and check the staging tables, then build only the marts that no
+    failed staging check blocks.
+
+    Returns the failed checks (with the marts each one blocks) and the mart
+    rows. Checked staging tables stay written and unrelated marts still build;
+    turning the failures into a failed job is left to ``quality.enforce_gate``.
+    """
+    build_staging_layer(ctx, raw)
+    failed = quality.quality_gate(ctx.lake.read("checks", "staging_report")).cache()
+    blocked = frozenset(m for r in failed.select("blocked_marts").collect() for m in r["blocked_marts"])
+    staged = Staged(**{name: ctx.lake.read("stg", name) for name in RAW_TABLES})
+    mart_rows = build_mart_layer(ctx, staged, raw["product_variants"], raw["products"], blocked=blocked)
+    return failed, mart_rows
+
+
 def full_refresh_run(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
     """Raw, staging and mart layers in one run; resumable with ``run_id``.
 

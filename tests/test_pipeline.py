@@ -108,3 +108,17 @@ def test_lake_append_keeps_rows(spark, scratch):
     assert lake.read("t", "n").count() == 5
     lake.append("t", "n", spark.range(2))
     assert lake.read("t", "n").count() == 7
+
+
+def test_quality_gate_builds_only_unblocked_marts(spark, sf001, scratch):
+    folder = tempfile.mkdtemp(prefix="qgate-", dir=scratch)
+    _copy_source(sf001, f"{folder}/src")
+    ctx = JobContext(spark, f"{folder}/src")
+    failed, mart_rows = pipeline.gated_run(ctx, ctx.raw)
+    blocked = {m for r in failed.collect() for m in r["blocked_marts"]}
+    assert blocked
+    for row in mart_rows:
+        assert (row["state"] == "skipped") == (row["table_name"] in blocked or row["table_name"] in pipeline.GATED_MARTS)
+        assert ctx.lake.exists("mart", row["table_name"]) == (row["state"] == "built")
+    # The checked staging tables stay written.
+    assert all(ctx.lake.exists("stg", name) for name in pipeline.RAW_TABLES)
