@@ -109,6 +109,30 @@ def product_performance(
     ).orderBy(F.desc_nulls_last("gross_revenue"), "product_id")
 
 
+def product_performance_from_variants(variant_profitability: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """The product performance mart rolled up from the variant profitability mart.
+
+    Both marts count the same sold lines (staged lines of paid or shipped
+    orders, of staged variants whose product exists), so per-product sums of
+    the per-variant sums are the product mart. Rolling up the small variant
+    mart avoids a second pass over the order lines when both are built.
+    """
+    categories = stg_products.select("product_id", "category")
+    per_product = (
+        variant_profitability.join(categories, "product_id")
+        .groupBy("product_id", "product_name", "category")
+        .agg(F.sum("items_sold").alias("items_sold"), F.sum("revenue").alias("gross_revenue"))
+    )
+    return per_product.select(
+        "product_id",
+        "product_name",
+        "category",
+        F.col("items_sold").cast("bigint").alias("items_sold"),
+        F.col("gross_revenue").cast(MONEY).alias("gross_revenue"),
+        safe_ratio("gross_revenue", "items_sold").alias("avg_item_price"),
+    ).orderBy(F.desc_nulls_last("gross_revenue"), "product_id")
+
+
 def profit_columns(df: DataFrame) -> list:
     """Items, revenue, cost (current cost price × units), profit and margin of per-variant sales."""
     cost = (F.col("manufacturing_price") * F.col("items_sold")).cast(MONEY)

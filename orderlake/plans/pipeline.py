@@ -139,14 +139,18 @@ def build_mart_layer(
 
     Marts named in ``blocked`` (by a failed quality gate) are skipped too. A
     skipped mart is not written. Mart checks run on every written mart and
-    are reported, but skip nothing.
+    are reported, but skip nothing. Independent marts are built together;
+    the product mart is then rolled up from the written variant mart, so the
+    order lines are read once for both.
     """
     log = log or RunLog(ctx.lake, None)
     invalid = quality.check_variant_sizes(raw_variants, raw_products).first()["invalid_count"]
     builders = {
         "sales_daily": lambda: marts.sales_daily(staged.orders, staged.order_items),
-        "product_performance": lambda: marts.product_performance(
-            staged.orders, staged.order_items, staged.product_variants, staged.products
+        "product_performance": lambda: (
+            marts.product_performance_from_variants(ctx.lake.read("mart", "variant_profitability"), staged.products)
+            if (log.get("mart", "variant_profitability") or {}).get("state") == "built"
+            else marts.product_performance(staged.orders, staged.order_items, staged.product_variants, staged.products)
         ),
         "variant_profitability": lambda: marts.variant_profitability(
             staged.orders, staged.order_items, staged.product_variants, staged.products
@@ -166,7 +170,10 @@ def build_mart_layer(
 
         return run
 
-    run_together({name: build(name) for name in MART_TABLES if log.get("mart", name) is None})
+    first = [name for name in MART_TABLES if name != "product_performance"]
+    run_together({name: build(name) for name in first if log.get("mart", name) is None})
+    if log.get("mart", "product_performance") is None:
+        build("product_performance")()
     return [log.get("mart", name) for name in MART_TABLES]
 
 

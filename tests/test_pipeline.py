@@ -122,3 +122,12 @@ def test_quality_gate_builds_only_unblocked_marts(spark, sf001, scratch):
         assert ctx.lake.exists("mart", row["table_name"]) == (row["state"] == "built")
     # The checked staging tables stay written.
     assert all(ctx.lake.exists("stg", name) for name in pipeline.RAW_TABLES)
+
+
+def test_product_mart_rolled_up_from_variants_equals_direct(spark, sf001):
+    from orderlake.operators import marts
+
+    st = JobContext(spark, sf001).staged
+    vp = marts.variant_profitability(st.orders, st.order_items, st.product_variants, st.products)
+    direct = marts.product_performance(st.orders, st.order_items, st.product_variants, st.products)
+    assert _rows(marts.product_performance_from_variants(vp, st.products)) == _rows(direct)
