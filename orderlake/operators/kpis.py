@@ -182,6 +182,59 @@ def cancel_rate_by_day(orders: DataFrame) -> DataFrame:
     )
 
 
+def stock_value_by_category(stg_variants: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """Active variants, units in stock and stock value at cost per category.
+
+    Uses the staged (clamped) stock and cost price of active variants; the
+    category value is taken as stored, NULL being its own group.
+    """
+    active = stg_variants.filter(F.col("is_active")).select(
+        "product_id", "stock_quantity", (F.col("stock_quantity") * F.col("manufacturing_price")).alias("value")
+    )
+    per_product = active.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("stock_quantity").alias("units"), F.sum("value").alias("value")
+    )
+    return (
+        per_product.join(stg_products.select("product_id", "category"), "product_id")
+        .groupBy("category")
+        .agg(
+            F.sum("variants").cast("bigint").alias("variants"),
+            F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units_in_stock"),
+            F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY).alias("stock_value"),
+        )
+        .orderBy(F.desc("stock_value"), F.asc_nulls_last("category"))
+    )
+
+
+def customer_cohorts(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Known customers grouped by the UTC month of their first paid or shipped
+    order: per cohort and later order month, the active customers, their
+    orders and their header revenue.
+
+    Orders are first folded per (customer, month), so a customer with a
+    large share of all orders is one row per month before any join; each
+    folded row is one active customer-month, so no distinct count is needed.
+    """
+    known = stg_customers.select(F.col("customer_id").cast("bigint").alias("customer_id"))
+    paid = stg_orders.filter(is_revenue_status("status") & F.col("order_date").isNotNull()).join(
+        known, "customer_id", "left_semi"
+    )
+    monthly = paid.groupBy("customer_id", utc_month_start("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")
+    )
+    cohorts = monthly.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    return (
+        monthly.join(cohorts, "customer_id")
+        .groupBy("cohort_month", "order_month")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("customers"),
+            F.sum("orders").cast("bigint").alias("orders"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
+        )
+        .orderBy("cohort_month", "order_month")
+    )
+
+
 def approx_daily_buyers(orders: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Exact paid/shipped orders and an estimate of distinct buyers per UTC day.
 
@@ -412,3 +465,27 @@ SELECT CAST(timezone('UTC', order_date) AS DATE) AS order_day, CAST(COUNT(*) AS
        CAST(COUNT(*) FILTER (WHERE status = 'cancelled') AS DOUBLE) / COUNT(*) AS cancel_rate
 FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+STOCK_VALUE_BY_CATEGORY_SQL = f"""
+WITH {STAGED_TABLES_SQL}
+SELECT p.category, CAST(COUNT(*) AS BIGINT) AS variants,
+       CAST(COALESCE(SUM(v.stock_quantity), 0) AS BIGINT) AS units_in_stock,
+       CAST(COALESCE(SUM(v.stock_quantity * v.manufacturing_price), 0) AS DECIMAL(38,2)) AS stock_value
+FROM stg_product_variants v JOIN stg_products p ON p.product_id = v.product_id
+WHERE v.is_active
+GROUP BY p.category ORDER BY stock_value DESC, p.category NULLS LAST
+"""
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH k AS (SELECT CAST(id AS INTEGER) AS customer_id FROM customers WHERE email IS NOT NULL),
+o AS ({_STG_ORDERS}),
+m AS (SELECT customer_id, CAST(date_trunc('month', CAST(timezone('UTC', order_date) AS DATE)) AS DATE) AS order_month,
+             COUNT(*) AS orders, SUM(total_amount) AS revenue
+      FROM o WHERE {_PAID} AND order_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM k)
+      GROUP BY 1, 2),
+c AS (SELECT customer_id, MIN(order_month) AS cohort_month FROM m GROUP BY 1)
+SELECT c.cohort_month, m.order_month, CAST(COUNT(*) AS BIGINT) AS customers, CAST(SUM(m.orders) AS BIGINT) AS orders,
+       CAST(COALESCE(SUM(m.revenue), 0) AS DECIMAL(38,2)) AS revenue
+FROM m JOIN c ON c.customer_id = m.customer_id
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -504,6 +504,46 @@ def semi_join_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return df.join(keys, key, "left_semi")
 
 
+def flag_keys(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether ``df.key`` is in the one-column ``keys``.
+
+    As in ``semi_join_keys``, a key set within ``BROADCAST_KEY_LIMIT`` is
+    broadcast (no shuffle of ``df``, so no skew from a hot key); a larger one
+    is joined by shuffling both sides.
+    """
+    marked = keys.select(F.col(keys.columns[0]).alias(key)).withColumn(flag, F.lit(True))
+    n = keys.count()
+    joined = df.join(F.broadcast(marked) if n <= BROADCAST_KEY_LIMIT else marked, key, "left")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def orphan_lines_report(order_items: DataFrame, orders: DataFrame, variants: DataFrame) -> DataFrame:
+    """Stored order lines (repeats included) whose order or variant does not exist.
+
+    The unknown keys are found on the distinct key values first (small when
+    orphans are rare), then the lines are flagged against them.
+    """
+    def unknown(col: str, parent: DataFrame) -> DataFrame:
+        used = order_items.select(col).filter(F.col(col).isNotNull()).distinct()
+        return used.join(parent.select(F.col("id").alias(col)), col, "left_anti")
+
+    flagged = flag_keys(order_items, unknown("order_id", orders), "order_id", "unknown_order")
+    flagged = flag_keys(flagged, unknown("variant_id", variants), "variant_id", "unknown_variant")
+    return flagged.filter(F.col("unknown_order") | F.col("unknown_variant")).select(
+        "id", "order_id", "variant_id", "unknown_order", "unknown_variant"
+    )
+
+
+ORPHAN_LINES_REPORT_SQL = """
+SELECT i.id, i.order_id, i.variant_id,
+       i.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = i.order_id) AS unknown_order,
+       i.variant_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_variants v WHERE v.id = i.variant_id) AS unknown_variant
+FROM order_items i
+WHERE (i.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = i.order_id))
+   OR (i.variant_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_variants v WHERE v.id = i.variant_id))
+"""
+
+
 def duplicate_line_report(order_items: DataFrame) -> DataFrame:
     """Line ids stored more than once, and whether all their copies are equal.
 

@@ -297,6 +297,24 @@ def cancel_rate_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.cancel_rate_by_day(JobContext(spark, source_dir).source.orders)
 
 
+def stock_value_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active variants, units in stock and stock value at cost per category."""
+    st = JobContext(spark, source_dir).staged
+    return kpis.stock_value_by_category(st.product_variants, st.products)
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, orders and revenue per first-order month cohort and order month."""
+    st = JobContext(spark, source_dir).staged
+    return kpis.customer_cohorts(st.customers, st.orders)
+
+
+def orphan_lines_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose order or variant does not exist."""
+    s = JobContext(spark, source_dir).source
+    return quality.orphan_lines_report(s.order_items, s.orders, s.product_variants)
+
+
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid orders and an estimate of distinct buyers per UTC day."""
     return kpis.approx_daily_buyers(JobContext(spark, source_dir).source.orders)

@@ -54,6 +54,9 @@ CASES = {
     "late_orders_by_day": (jobs.late_orders_by_day, kpis.LATE_ORDERS_BY_DAY_SQL),
     "revenue_by_country": (jobs.revenue_by_country, kpis.REVENUE_BY_COUNTRY_SQL),
     "cancel_rate_by_day": (jobs.cancel_rate_by_day, kpis.CANCEL_RATE_BY_DAY_SQL),
+    "stock_value_by_category": (jobs.stock_value_by_category, kpis.STOCK_VALUE_BY_CATEGORY_SQL),
+    "customer_cohorts": (jobs.customer_cohorts, kpis.CUSTOMER_COHORTS_SQL),
+    "orphan_lines_report": (jobs.orphan_lines_report, quality.ORPHAN_LINES_REPORT_SQL),
     "mart_revenue_consistency": (jobs.mart_revenue_consistency, kpis.MART_REVENUE_CONSISTENCY_SQL),
     "upsert_customers": (jobs.upsert_customers, maintenance.UPSERT_CUSTOMERS_SQL),
     "upsert_products": (jobs.upsert_products, maintenance.UPSERT_PRODUCTS_SQL),
