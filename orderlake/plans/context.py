@@ -17,6 +17,18 @@ from orderlake.sources.tables import SourceTables
 # The order window that the shop re-delivers and reloads (UTC, both ends included).
 RELOAD_WINDOW = ("2025-06-01 00:00:00", "2025-06-30 23:59:59")
 
+# Setting for the number of buckets of the staged order headers and lines.
+ORDER_BUCKETS_CONF = "orderlake.lake.orderBuckets"
+
+
+def order_buckets(spark: SparkSession) -> int:
+    """Buckets for tables clustered by ``order_id``: the setting above, else
+    the session's shuffle partition count. Orders and lines must use the same
+    number for their join to skip the shuffle."""
+    value = spark.conf.get(ORDER_BUCKETS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return int(value)
+
+
 def mart_order(name: str) -> list[Column]:
     """Output order of each mart."""
     orders = {
@@ -85,10 +97,12 @@ class JobContext:
         """Replace table ``layer.name`` in the lake with ``df``."""
         return self.lake.replace(layer, name, df)
 
-    def publish_checked(self, layer: str, name: str, df: DataFrame, checks: list) -> tuple[Written, list[tuple]]:
+    def publish_checked(
+        self, layer: str, name: str, df: DataFrame, checks: list, bucket_by: tuple[str, int] | None = None
+    ) -> tuple[Written, list[tuple]]:
         """Replace ``layer.name`` and evaluate ``checks`` on what was written;
         returns the write and the report rows (stored as ``checks.<layer>_<name>``)."""
-        written = self.lake.replace(layer, name, df, metrics=quality.write_metrics(checks))
+        written = self.lake.replace(layer, name, df, metrics=quality.write_metrics(checks), bucket_by=bucket_by)
         rows = quality.checks_after_write(written, name, checks) if checks else []
         if rows:
             report = self.spark.createDataFrame(rows, quality.REPORT_SCHEMA)

@@ -19,7 +19,7 @@ from orderlake import schemas
 from orderlake.operators import maintenance, marts, quality
 from orderlake.operators.staging import Staged
 from orderlake.plans.concurrent import run_together
-from orderlake.plans.context import RELOAD_WINDOW, JobContext
+from orderlake.plans.context import RELOAD_WINDOW, JobContext, order_buckets
 from orderlake.sources.lake import Lake
 
 RAW_TABLES = list(schemas.RAW_TABLE_OF_SOURCE.values())
@@ -85,7 +85,9 @@ def build_raw_layer(ctx: JobContext, log: RunLog | None = None) -> list[dict]:
 def build_staging_layer(ctx: JobContext, raw: dict[str, DataFrame], log: RunLog | None = None) -> list[dict]:
     """Write the five staging tables and run the staging checks on them.
 
-    Each table's plain checks are evaluated while it is written; uniqueness
+    Staged order headers and lines are written bucketed by ``order_id`` so
+    that the marts built from them join on it without a shuffle. Each table's
+    plain checks are evaluated while it is written; uniqueness
     checks and the variant size rule (on raw variants) run as separate jobs,
     all submitted together. Failed checks are reported per table (the size
     rule counts for ``product_variants``) but do not stop this layer. A table
@@ -102,7 +104,10 @@ def build_staging_layer(ctx: JobContext, raw: dict[str, DataFrame], log: RunLog
                 return log.get("stg", name)["row_count"], quality.observe_checks(
                     ctx.lake.read("stg", name), name, suites[name]
                 )
-            written, rows = ctx.publish_checked("stg", name, df, suites[name])
+            # Order headers and lines are clustered by order_id, the key most
+            # marts and checks join them on.
+            buckets = ("order_id", order_buckets(ctx.spark)) if name in ("orders", "order_items") else None
+            written, rows = ctx.publish_checked("stg", name, df, suites[name], bucket_by=buckets)
             return written.rows, rows
 
         return run

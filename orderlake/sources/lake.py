@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 LAKE_ROOT_CONF = "orderlake.lake.root"
 _TAG_FILE = "_TAG"
+_BUCKETS_FILE = "_BUCKETS"
 
 
 def lake_root(spark: SparkSession) -> str:
@@ -142,21 +143,54 @@ class Lake:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The table's current contents."""
-        return self.spark.read.parquet(self.current_path(layer, name))
+        return self._open(self.current_path(layer, name))
+
+    def _open(self, path: str, schema=None) -> DataFrame:
+        """Read a version folder; a bucketed version is read through a catalog
+        entry that carries its bucket spec, so joins on the bucket column
+        can skip the shuffle."""
+        spec = self._read_text(f"{path}/{_BUCKETS_FILE}")
+        if not spec:
+            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+            return reader.parquet(path)
+        column, n = spec.split("\t")
+        ident = _table_ident(path)
+        if not self.spark.catalog.tableExists(ident):
+            fields = (schema or self.spark.read.parquet(path).schema).fields
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {ident} ({columns}) USING parquet "
+                f"CLUSTERED BY (`{column}`) SORTED BY (`{column}`) INTO {int(n)} BUCKETS LOCATION '{path}'"
+            )
+        return self.spark.table(ident)
 
     def replace(
-        self, layer: str, name: str, df: DataFrame, tag: str = "", metrics: dict[str, Column] | None = None
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        tag: str = "",
+        metrics: dict[str, Column] | None = None,
+        bucket_by: tuple[str, int] | None = None,
     ) -> Written:
         """Make ``df`` the table's contents (a new version); returns the committed table.
 
         ``metrics`` are aggregates (e.g. data-quality counts) evaluated in the
-        same pass as the write, so they cost no extra scan.
+        same pass as the write, so they cost no extra scan. ``bucket_by``
+        (column, buckets) hash-partitions and sorts the files by that column:
+        two tables bucketed alike on a join key are joined later without
+        shuffling either side. Bucketed versions carry no tag.
         """
         target = f"{self.path(layer, name)}/{new_version()}"
-        self._create_text(f"{target}/{_TAG_FILE}", tag)
-        values = _write_observed(df, target, metrics or {})
+        if bucket_by is None:
+            self._create_text(f"{target}/{_TAG_FILE}", tag)
+            values = _write_observed(df, target, metrics or {})
+        else:
+            column, n = bucket_by
+            values = _write_observed(df, target, metrics or {}, bucket_by=(column, int(n)))
+            self._create_text(f"{target}/{_BUCKETS_FILE}", f"{column}\t{int(n)}")
         rows = values.pop("_rows")
-        return Written(self.spark.read.schema(df.schema).parquet(target), rows, values)
+        return Written(self._open(target, df.schema), rows, values)
 
     def append(self, layer: str, name: str, df: DataFrame) -> Written:
         """Add ``df``'s rows to the table's current version; nothing is
@@ -195,12 +229,25 @@ class Lake:
         return steps
 
 
-def _write_observed(df: DataFrame, path: str, metrics: dict[str, Column]) -> dict:
+def _table_ident(path: str) -> str:
+    return "orderlake_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+
+
+def _write_observed(
+    df: DataFrame, path: str, metrics: dict[str, Column], bucket_by: tuple[str, int] | None = None
+) -> dict:
     """Write Parquet into a fresh version folder, counting the rows and
-    evaluating ``metrics`` in the same pass. The folder only holds the label
-    file, so appending adds the data files next to it and the commit adds
-    ``_SUCCESS``."""
+    evaluating ``metrics`` in the same pass. The folder holds at most the
+    label file, so appending adds the data files next to it and the commit
+    adds ``_SUCCESS``. A bucketed write registers the folder as an external
+    catalog table (only the catalog entry is created; files stay where they
+    are)."""
     observation = Observation()
     exprs = [F.count(F.lit(1)).alias("_rows")] + [e.alias(k) for k, e in metrics.items()]
-    df.observe(observation, *exprs).write.mode("append").parquet(path)
+    writer = df.observe(observation, *exprs).write.mode("append")
+    if bucket_by is None:
+        writer.parquet(path)
+    else:
+        column, n = bucket_by
+        writer.format("parquet").bucketBy(n, column).sortBy(column).option("path", path).saveAsTable(_table_ident(path))
     return dict(observation.get)

@@ -131,3 +131,24 @@ def test_product_mart_rolled_up_from_variants_equals_direct(spark, sf001):
     vp = marts.variant_profitability(st.orders, st.order_items, st.product_variants, st.products)
     direct = marts.product_performance(st.orders, st.order_items, st.product_variants, st.products)
     assert _rows(marts.product_performance_from_variants(vp, st.products)) == _rows(direct)
+
+
+def test_staged_orders_and_lines_join_without_shuffle(spark, sf001, scratch):
+    """Staged headers and lines are bucketed alike by order_id, so the paid
+    lines' semi join plans no exchange below the join."""
+    from orderlake.operators import marts
+    from orderlake.operators.staging import Staged
+
+    folder = tempfile.mkdtemp(prefix="bucket-", dir=scratch)
+    _copy_source(sf001, f"{folder}/src")
+    ctx = JobContext(spark, f"{folder}/src")
+    pipeline.build_staging_layer(ctx, ctx.raw)
+    st = Staged(**{n: ctx.lake.read("stg", n) for n in pipeline.RAW_TABLES})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sold = marts.sold_lines(st.orders, st.order_items)
+        plan = sold._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert sold.count() == marts.sold_lines(ctx.staged.orders, ctx.staged.order_items).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
