@@ -166,3 +166,11 @@ def test_foreign_keys_and_duplicates(spark):
     }
     dup = quality.duplicate_line_report(items).collect()
     assert [(r["id"], r["copies"], r["identical"]) for r in dup] == [(10, 2, True)]
+
+
+def test_regex_and_range_checks(spark):
+    # Made-up values: well-formed and broken sizes.
+    df = spark.createDataFrame([("42",), ("4x",), (None,), ("",), ("40",)], "size string")
+    report = quality.evaluate(df, "t", [quality.regex("size", r"\A[0-9]+\z"), quality.not_null("size"), quality.unique("size")])
+    got = {r["check_name"]: r["observed"] for r in report.collect()}
+    assert got == {"regex": 2, "not_null": 1, "unique": 0}

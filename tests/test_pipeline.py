@@ -152,3 +152,12 @@ def test_staged_orders_and_lines_join_without_shuffle(spark, sf001, scratch):
         assert sold.count() == marts.sold_lines(ctx.staged.orders, ctx.staged.order_items).count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+
+
+def test_preview_table_orders_and_limits(spark, scratch):
+    from orderlake.plans.views import preview_table
+
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-", dir=scratch))
+    lake.replace("mart", "m", spark.range(25).withColumn("v", (F.col("id") * 7) % 25))
+    rows = preview_table(lake, "mart", "m", [F.desc("v")], 10).collect()
+    assert [r["v"] for r in rows] == list(range(24, 14, -1))
