@@ -123,6 +123,14 @@ class Lake:
                 return version
         return None
 
+    def has_version(self, layer: str, name: str, version: str) -> bool:
+        """Whether ``version`` of the table was committed."""
+        return self._exists(f"{self.path(layer, name)}/{version}/_SUCCESS")
+
+    def read_version(self, layer: str, name: str, version: str) -> DataFrame:
+        """One committed version of the table, read without listing the others."""
+        return self._open(f"{self.path(layer, name)}/{version}")
+
     def exists(self, layer: str, name: str) -> bool:
         """Whether the table has a committed version."""
         return self._current_version(layer, name) is not None
@@ -172,6 +180,7 @@ class Lake:
         tag: str = "",
         metrics: dict[str, Column] | None = None,
         bucket_by: tuple[str, int] | None = None,
+        version: str | None = None,
     ) -> Written:
         """Make ``df`` the table's contents (a new version); returns the committed table.
 
@@ -179,9 +188,11 @@ class Lake:
         same pass as the write, so they cost no extra scan. ``bucket_by``
         (column, buckets) hash-partitions and sorts the files by that column:
         two tables bucketed alike on a join key are joined later without
-        shuffling either side. Bucketed versions carry no tag.
+        shuffling either side. Bucketed versions carry no tag. ``version``
+        names the new version explicitly (it must sort after the existing
+        ones and not exist yet); by default it is derived from the clock.
         """
-        target = f"{self.path(layer, name)}/{new_version()}"
+        target = f"{self.path(layer, name)}/{version or new_version()}"
         if bucket_by is None:
             self._create_text(f"{target}/{_TAG_FILE}", tag)
             values = _write_observed(df, target, metrics or {})

@@ -23,7 +23,7 @@ _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 # Version of the streaming plans below. Checkpoints, sinks and state tables
 # live under names that carry it, so a changed plan starts from fresh
 # checkpoints instead of failing on state written by the old plan.
-PLAN_VERSION = "v1"
+PLAN_VERSION = "v2"
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -102,17 +102,22 @@ def _day_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
 _STATE_TABLE = ("stream", f"sales_daily_state_{PLAN_VERSION}")
 
 
+def _batch_version(batch_id: int) -> str:
+    return f"v{batch_id:020d}"
+
+
 def _merge_day_totals(lake: Lake):
     """foreachBatch handler: add a micro-batch's per-day totals to the stored ones.
 
-    The stored table carries the id of the last applied batch, so a batch that
-    Spark replays after a failure is applied once. Days already emitted are
-    updated in place when late rows arrive; the table holds one row per day.
+    Batch ``n`` writes version ``n`` of the per-day table from version
+    ``n - 1``; a batch that Spark replays after a failure finds its version
+    committed and is applied once. Days already emitted are updated when late
+    rows arrive; the table holds one row per day. The previous version is
+    addressed by name, so a long-running stream never lists its versions.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = lake.tag(*_STATE_TABLE)
-        if tag and int(tag) >= batch_id:
+        if lake.has_version(*_STATE_TABLE, _batch_version(batch_id)):
             return
         delta = batch.groupBy("sale_date").agg(
             F.sum("orders").cast("bigint").alias("orders_count"),
@@ -120,7 +125,10 @@ def _merge_day_totals(lake: Lake):
             F.sum("rev").cast("decimal(38,2)").alias("rev_sum"),
             F.count("rev").cast("bigint").alias("rev_n"),
         )
-        if lake.exists(*_STATE_TABLE):
+        previous = _batch_version(batch_id - 1)
+        if batch_id > 0 and lake.has_version(*_STATE_TABLE, previous):
+            delta = lake.read_version(*_STATE_TABLE, previous).unionByName(delta)
+        elif lake.exists(*_STATE_TABLE):
             delta = lake.read(*_STATE_TABLE).unionByName(delta)
         merged = delta.groupBy("sale_date").agg(
             F.sum("orders_count").cast("bigint").alias("orders_count"),
@@ -128,7 +136,7 @@ def _merge_day_totals(lake: Lake):
             F.sum("rev_sum").cast("decimal(38,2)").alias("rev_sum"),
             F.sum("rev_n").cast("bigint").alias("rev_n"),
         )
-        lake.replace(*_STATE_TABLE, merged.coalesce(1), tag=str(batch_id))
+        lake.replace(*_STATE_TABLE, merged.coalesce(1), version=_batch_version(batch_id))
 
     return apply
 
