@@ -20,6 +20,7 @@ from orderlake.functions.columns import (
     size_is_invalid,
 )
 
+
 class QualityGateError(RuntimeError):
     """Raised when a gating check failed; the message lists the failures."""
 
@@ -159,6 +160,7 @@ def evaluate(df: DataFrame, table_name: str, checks: list[Check]) -> DataFrame:
 
 # -- declared suites of the staging tables and the checked marts -------------
 
+
 def staging_suites() -> dict[str, list[Check]]:
     """Declared and inherited column checks of each staging table."""
     return {

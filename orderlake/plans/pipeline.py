@@ -26,6 +26,7 @@ RAW_TABLES = list(schemas.RAW_TABLE_OF_SOURCE.values())
 MART_TABLES = ["sales_daily", "product_performance", "variant_profitability", "customers_by_age", "customers_by_country"]
 GATED_MARTS = ("product_performance", "variant_profitability")
 
+
 def new_run_id() -> str:
     """A run id that sorts by start time."""
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
