@@ -1,4 +1,4 @@
-"""Command line: ``python -m orderlake JOB SOURCE_DIR [--show N]``.
+"""Command line: ``python -m orderlake JOB SOURCE_DIR [--show N] [--continuous]``.
 
 Runs one job (see ``orderlake.plans.jobs``) on a source folder with a session
 built from ``orderlake.session``. The ``quality_gate`` job exits with status 1
@@ -19,6 +19,10 @@ STREAM_JOBS = {
     "stream_sales_daily": order_streams.stream_sales_daily,
     "stream_ingest_order_items": order_streams.stream_ingest_order_items,
 }
+CONTINUOUS_STARTERS = {
+    "stream_sales_daily": order_streams.start_sales_daily,
+    "stream_ingest_order_items": order_streams.start_order_items_ingest,
+}
 
 
 def job_names() -> list[str]:
@@ -34,9 +38,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 prints none)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
+    parser.add_argument(
+        "--continuous",
+        action="store_true",
+        help="for the streaming jobs: keep running, picking up new files every minute, instead of draining and stopping",
+    )
     args = parser.parse_args(argv)
 
     spark = build_session(f"orderlake-{args.job}", master=args.master)
+    if args.continuous and args.job in CONTINUOUS_STARTERS:
+        query, _ = CONTINUOUS_STARTERS[args.job](spark, args.source_dir, available_now=False)
+        query.awaitTermination()
+        return 0
     job = STREAM_JOBS.get(args.job) or getattr(jobs, args.job)
     result = job(spark, args.source_dir)
     if args.show:

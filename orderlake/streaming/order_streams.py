@@ -43,8 +43,10 @@ def read_table_stream(
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool):
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+def _run(writer, available_now: bool, interval: str = "1 minute"):
+    """Drain what is available and stop, or keep running on a fixed interval."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
+    query = writer.trigger(**trigger).start()
     if available_now:
         query.awaitTermination()
     return query
@@ -175,21 +177,35 @@ def sales_daily_view(lake: Lake) -> DataFrame:
     )
 
 
-def stream_ingest_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the source order lines into the lake's raw lines table and return it."""
+def start_order_items_ingest(spark: SparkSession, source_dir: str, available_now: bool = True):
+    """Start (or resume) streaming the source order lines into the lake's raw
+    lines table; returns the streaming query and the table's folder."""
     lake = Lake.for_source(spark, source_dir)
     lines = read_table_stream(spark, source_dir, schemas.ORDER_ITEMS, "order_items.parquet")
     sink = lake.path("raw", f"order_items_stream_{PLAN_VERSION}")
-    ingest_order_items(lines, sink, lake.path("_streams", f"order_items_ingest_{PLAN_VERSION}"))
-    return spark.read.schema(schemas.ORDER_ITEMS).parquet(sink)
+    query = ingest_order_items(lines, sink, lake.path("_streams", f"order_items_ingest_{PLAN_VERSION}"), available_now)
+    return query, sink
 
 
-def stream_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Drain the order and line streams into the continuous daily mart and return it."""
+def start_sales_daily(spark: SparkSession, source_dir: str, available_now: bool = True):
+    """Start (or resume) the continuous daily sales mart over the source's
+    order and line files; returns the streaming query and the lake."""
     lake = Lake.for_source(spark, source_dir)
     orders = read_table_stream(spark, source_dir, schemas.ORDERS, "shop_orders.parquet")
     lines = read_table_stream(spark, source_dir, schemas.ORDER_ITEMS, "order_items.parquet")
-    maintain_sales_daily(orders, lines, lake, lake.path("_streams", f"sales_daily_{PLAN_VERSION}"))
+    query = maintain_sales_daily(orders, lines, lake, lake.path("_streams", f"sales_daily_{PLAN_VERSION}"), available_now)
+    return query, lake
+
+
+def stream_ingest_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the source order lines into the lake's raw lines table and return it."""
+    _, sink = start_order_items_ingest(spark, source_dir)
+    return spark.read.schema(schemas.ORDER_ITEMS).parquet(sink)
+
+
+def stream_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drain the order and line streams into the continuous daily mart and return it."""
+    _, lake = start_sales_daily(spark, source_dir)
     return sales_daily_view(lake)
 
 

@@ -88,3 +88,20 @@ def test_stream_sales_daily_equals_batch_with_lines_before_orders(spark, sf001,
     run()  # nothing new: nothing changes
     expected = marts.sales_daily(stg_orders(src.orders), stg_order_items(src.order_items))
     assert _rows(order_streams.sales_daily_view(lake)) == _rows(expected)
+
+
+def test_continuous_mode_keeps_up_and_stops(spark, sf0001, fresh):
+    import shutil
+
+    src = f"{fresh}/src"
+    os.makedirs(src)
+    for name in ("shop_orders", "order_items"):
+        shutil.copy(f"{sf0001}/{name}.parquet", src)
+    query, lake = order_streams.start_sales_daily(spark, src, available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    s = SourceTables(spark, src)
+    expected = marts.sales_daily(stg_orders(s.orders), stg_order_items(s.order_items))
+    assert _rows(order_streams.sales_daily_view(lake)) == _rows(expected)
