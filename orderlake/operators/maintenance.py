@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import in_window, outside_window, utc_instant
+from orderlake.operators.quality import semi_join_keys
 
 
 def _scalar(df: DataFrame, expr: Column, default: int = 0):
@@ -107,7 +108,11 @@ def upsert(
         ]
     )
 
-    fresh = collapsed.join(target.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+    # Feed keys already present: the target's key column is filtered by the
+    # (size-checked, usually broadcast) feed keys where it lies, so finding
+    # new keys never shuffles the whole target.
+    present = semi_join_keys(target.select(key).filter(F.col(key).isNotNull()), collapsed.select(key), key).distinct()
+    fresh = collapsed.join(present, key, "left_anti")
     bounds = _scalars(
         {"base": (target, F.max(id_col)), "seq_min": (feed.filter(F.col(key).isNotNull()), F.min(seq))}
     )
