@@ -26,7 +26,10 @@ def order_buckets(spark: SparkSession) -> int:
     the session's shuffle partition count. Orders and lines must use the same
     number for their join to skip the shuffle."""
     value = spark.conf.get(ORDER_BUCKETS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions")
-    return int(value)
+    try:
+        return max(1, int(value))
+    except ValueError:
+        return 200
 
 
 def mart_order(name: str) -> list[Column]:
