@@ -23,8 +23,9 @@ ORDER_BUCKETS_CONF = "orderlake.lake.orderBuckets"
 
 def order_buckets(spark: SparkSession) -> int:
     """Buckets for tables clustered by ``order_id``: the setting above, else
-    the session's shuffle partition count. Orders and lines must use the same
-    number for their join to skip the shuffle."""
+    the session's shuffle partition count (Spark's default of 200 when that
+    setting is not a number). Orders and lines must use the same number for
+    their join to skip the shuffle."""
     value = spark.conf.get(ORDER_BUCKETS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions")
     try:
         return max(1, int(value))
