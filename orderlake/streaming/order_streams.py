@@ -27,6 +27,8 @@ PLAN_VERSION = "v2"
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilled to local disk and
+    snapshotted to the checkpoint) rather than in executor heap maps."""
     spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 

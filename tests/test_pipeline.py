@@ -161,3 +161,15 @@ def test_preview_table_orders_and_limits(spark, scratch):
     lake.replace("mart", "m", spark.range(25).withColumn("v", (F.col("id") * 7) % 25))
     rows = preview_table(lake, "mart", "m", [F.desc("v")], 10).collect()
     assert [r["v"] for r in rows] == list(range(24, 14, -1))
+
+
+def test_bucketed_tables_read_from_a_new_session(spark, sf001, scratch):
+    """The bucket spec travels with the files: another session (with an empty
+    catalog) reads the staged tables with the same rows."""
+    folder = tempfile.mkdtemp(prefix="bucket-read-", dir=scratch)
+    _copy_source(sf001, f"{folder}/src")
+    ctx = JobContext(spark, f"{folder}/src")
+    pipeline.build_staging_layer(ctx, ctx.raw)
+    other = Lake(spark.newSession(), ctx.lake.root)
+    for name in ("orders", "order_items"):
+        assert _rows(other.read("stg", name)) == _rows(ctx.lake.read("stg", name))
