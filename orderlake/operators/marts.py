@@ -36,29 +36,23 @@ def sales_daily(stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
     total. A NULL order date forms its own row, which never gets lines.
     """
     orders = stg_orders.select("order_id", utc_date("order_date").alias("sale_date"), "status", "total_amount")
-    per_day = orders.groupBy("sale_date").agg(
-        F.count(F.lit(1)).alias("orders_count"),
-        F.sum(
-            F.when(is_revenue_status("status"), F.col("total_amount")).otherwise(F.lit(0).cast("decimal(12,2)"))
-        ).alias("revenue"),
-    )
-    # Aggregate lines per order before the join: a header is never repeated
-    # per line and the join input shrinks to one row per order.
+    # Lines are counted per order first (a partial aggregation), then attached
+    # to their orders with one left join, so a single pass over the orders
+    # yields all three measures. Lines of unknown orders find no order; the
+    # lines of an order without a date are not counted.
     lines_per_order = stg_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
-    dated = orders.filter(F.col("sale_date").isNotNull()).select("order_id", "sale_date")
-    items_per_day = (
-        lines_per_order.join(dated, "order_id").groupBy("sale_date").agg(F.sum("lines").alias("items_count"))
-    )
-    return (
-        per_day.join(items_per_day, "sale_date", "left")
-        .select(
-            "sale_date",
-            F.col("orders_count").cast("bigint").alias("orders_count"),
-            F.coalesce(F.col("items_count"), F.lit(0)).cast("bigint").alias("items_count"),
-            F.col("revenue").cast(MONEY).alias("revenue"),
+    dated_lines = F.when(F.col("sale_date").isNotNull(), F.coalesce(F.col("lines"), F.lit(0))).otherwise(F.lit(0))
+    revenue = F.when(is_revenue_status("status"), F.col("total_amount")).otherwise(F.lit(0).cast("decimal(12,2)"))
+    per_day = (
+        orders.join(lines_per_order, "order_id", "left")
+        .groupBy("sale_date")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("orders_count"),
+            F.sum(dated_lines).cast("bigint").alias("items_count"),
+            F.sum(revenue).cast(MONEY).alias("revenue"),
         )
-        .orderBy(F.asc_nulls_last("sale_date"))
     )
+    return per_day.orderBy(F.asc_nulls_last("sale_date"))
 
 
 def sold_lines(stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
