@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import run_together
 from orderlake.functions.columns import in_window, outside_window, utc_instant
 from orderlake.operators.quality import semi_join_keys
 
@@ -33,8 +34,6 @@ def _scalar(df: DataFrame, expr: Column, default: int = 0):
 
 def _scalars(queries: dict[str, tuple[DataFrame, Column]], default: int = 0) -> dict[str, int]:
     """Several independent bounds, computed by concurrent jobs."""
-    from orderlake.plans.concurrent import run_together
-
     return run_together({name: (lambda d=d, e=e: _scalar(d, e, default)) for name, (d, e) in queries.items()})
 
 

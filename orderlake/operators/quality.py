@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import run_together
 from orderlake.functions.columns import (
     ACCEPTED_STATUSES,
     in_window,
@@ -92,8 +93,6 @@ def observe_checks(df: DataFrame, table_name: str, checks: list[Check]) -> list[
     is one grouped count. These jobs are independent and are submitted
     together.
     """
-    from orderlake.plans.concurrent import run_together
-
     plain = [c for c in checks if c.duplicates_of is None]
     tasks = {}
     if plain:
@@ -124,8 +123,6 @@ def checks_after_write(written, table_name: str, checks: list[Check]) -> list[tu
     """Report rows of a suite whose plain checks were observed while writing
     ``written`` (a ``Written``); only uniqueness checks read the written table
     again, one grouped count each, submitted together."""
-    from orderlake.plans.concurrent import run_together
-
     uniques = {
         f"check{i}": (lambda col=c.duplicates_of: surplus_duplicates(written.table, col))
         for i, c in enumerate(checks)
@@ -141,8 +138,6 @@ def checks_after_write(written, table_name: str, checks: list[Check]) -> list[tu
 
 def evaluate_tables(suites: dict[str, tuple[DataFrame, list[Check]]]) -> DataFrame:
     """Evaluate several tables' checks as concurrent jobs; one report."""
-    from orderlake.plans.concurrent import run_together
-
     tasks = {name: (lambda n=name, d=df, c=checks: observe_checks(d, n, c)) for name, (df, checks) in suites.items()}
     results = run_together(tasks)
     spark = next(iter(suites.values()))[0].sparkSession
@@ -299,8 +294,6 @@ def staging_report(staged, raw_variants: DataFrame, raw_products: DataFrame) ->
     reads raw variants and is reported on ``product_variants.size``. The
     tables' checks run as concurrent jobs.
     """
-    from orderlake.plans.concurrent import run_together
-
     suites = staging_suites()
     tasks = {name: (lambda n=name, d=df: observe_checks(d, n, suites[n])) for name, df in staged.items()}
     tasks["_sizes"] = lambda: check_variant_sizes(raw_variants, raw_products).first()["invalid_count"]
@@ -314,8 +307,6 @@ def staging_report(staged, raw_variants: DataFrame, raw_products: DataFrame) ->
 
 def mart_report(marts: dict[str, DataFrame]) -> DataFrame:
     """The 21 declared checks of the checked marts present in ``marts``."""
-    from orderlake.plans.concurrent import run_together
-
     suites = mart_suites()
     tasks = {name: (lambda n=name, d=df: observe_checks(d, n, suites[n])) for name, df in marts.items() if name in suites}
     results = run_together(tasks)
@@ -448,8 +439,6 @@ def check_email_format(customers: DataFrame) -> DataFrame:
 
 def check_primary_keys(tables: dict[str, DataFrame], key: str = "id") -> DataFrame:
     """Per table: NULL ids and surplus duplicate ids."""
-    from orderlake.plans.concurrent import run_together
-
     def one(name: str, df: DataFrame):
         return lambda: observe_checks(df, name, [not_null(key), unique(key)])
 

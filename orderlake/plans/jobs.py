@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import datagen, kpis, maintenance, marts, quality
 from orderlake.plans import pipeline, views
-from orderlake.plans.concurrent import run_together
+from orderlake.concurrency import run_together
 from orderlake.plans.context import RELOAD_WINDOW, JobContext
 from orderlake.sources import ingest
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake import schemas
 from orderlake.operators import maintenance, marts, quality
 from orderlake.operators.staging import Staged
-from orderlake.plans.concurrent import run_together
+from orderlake.concurrency import run_together
 from orderlake.plans.context import RELOAD_WINDOW, JobContext, order_buckets
 from orderlake.sources.lake import Lake
 
