@@ -47,8 +47,8 @@ def incremental_load(
     """Bring the raw copy ``raw.<name>`` up to date and return it.
 
     * First run (no stored copy): load the rows with ``cursor_column`` before
-      ``first_load_before`` (all rows when it is None); the cursor becomes the
-      greatest loaded value.
+      ``first_load_before`` (all rows when it is None), one per key; the
+      cursor becomes the greatest loaded value.
     * Every run: read only source rows at or after the cursor (an inclusive
       bound pushed into the scan), merge them by ``key`` (a loaded key is
       replaced, a new key inserted), then advance the cursor.
@@ -62,6 +62,8 @@ def incremental_load(
         first = source
         if first_load_before is not None:
             first = source.filter(F.col(cursor_column) < utc_instant(first_load_before))
+        # The copy holds one row per key from the start (the latest one).
+        first = merge_by_key(first.limit(0), first, key, cursor_column)
         lake.replace(*raw, first, tag=_encode(_max(first, cursor_column)))
     cursor = read_cursor(lake, name)
     incoming = source if cursor is None else source.filter(F.col(cursor_column) >= F.lit(cursor))
@@ -77,3 +79,14 @@ def incremental_load(
 def incremental_orders(lake: Lake, source_orders: DataFrame, first_load_before=None) -> DataFrame:
     """Incremental raw copy of the order headers, keyed by id, cursor ``updated_at``."""
     return incremental_load(lake, source_orders, "orders_incremental", first_load_before=first_load_before)
+
+
+def incremental_order_items(lake: Lake, source_items: DataFrame, first_load_before=None) -> DataFrame:
+    """Incremental raw copy of the order lines, keyed by line id.
+
+    Lines carry no update time, so the cursor is ``created_at``; a line
+    stored twice is kept once, as the merge is by key.
+    """
+    return incremental_load(
+        lake, source_items, "order_items_incremental", cursor_column="created_at", first_load_before=first_load_before
+    )

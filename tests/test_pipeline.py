@@ -173,3 +173,14 @@ def test_bucketed_tables_read_from_a_new_session(spark, sf001, scratch):
     other = Lake(spark.newSession(), ctx.lake.root)
     for name in ("orders", "order_items"):
         assert _rows(other.read("stg", name)) == _rows(ctx.lake.read("stg", name))
+
+
+def test_incremental_lines_by_creation_time(spark, sf001, scratch):
+    from orderlake.sources.ingest import incremental_order_items
+    from orderlake.sources.tables import SourceTables
+
+    lake = Lake(spark, tempfile.mkdtemp(prefix="inc-lines-", dir=scratch))
+    items = SourceTables(spark, sf001).order_items
+    first = incremental_order_items(lake, items, first_load_before="2025-01-01 00:00:00")
+    assert _rows(first) == _rows(items.distinct())
+    assert _rows(incremental_order_items(lake, items)) == _rows(items.distinct())
