@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, encoding, grading, language, page_text, quality_rules, similarity, token_counts
+from . import decontamination, encoding, grading, language, page_text, passages, quality_rules, similarity, token_counts
 from . import personal_data as personal
 
 #: Tokens that a training sequence may have.
@@ -99,3 +99,8 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similarity.group_similar(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several documents."""
+    return passages.find_repeated_passages(table(spark, folder, "documents"))
