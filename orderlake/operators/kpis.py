@@ -20,8 +20,6 @@ from orderlake.functions.columns import (
 )
 from orderlake.operators.marts import (
     MONEY,
-    PRODUCT_PERFORMANCE_SQL,
-    VARIANT_PROFITABILITY_SQL,
     profit_columns,
 )
 from orderlake.operators.staging import STAGED_TABLES_SQL
@@ -211,20 +209,20 @@ def customer_cohorts(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFra
     order: per cohort and later order month, the active customers, their
     orders and their header revenue.
 
-    Orders are first folded per (customer, month), so a customer with a
-    large share of all orders is one row per month before any join; each
-    folded row is one active customer-month, so no distinct count is needed.
+    Orders are folded per customer and month before anything else, so a customer
+    with a large share of all orders reaches the later steps as one row per month.
+    Each folded row is one active customer-month, so no distinct count is needed.
     """
-    known = stg_customers.select(F.col("customer_id").cast("bigint").alias("customer_id"))
-    paid = stg_orders.filter(is_revenue_status("status") & F.col("order_date").isNotNull()).join(
-        known, "customer_id", "left_semi"
-    )
-    monthly = paid.groupBy("customer_id", utc_month_start("order_date").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")
+    monthly = (
+        stg_orders.filter(is_revenue_status("status") & F.col("order_date").isNotNull())
+        .groupBy("customer_id", utc_month_start("order_date").alias("order_month"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
     )
-    cohorts = monthly.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    first_month = F.min("order_month").over(Window.partitionBy("customer_id"))
+    known = stg_customers.select(F.col("customer_id").cast("bigint").alias("customer_id"))
     return (
-        monthly.join(cohorts, "customer_id")
+        monthly.withColumn("cohort_month", first_month)
+        .join(known, "customer_id", "left_semi")
         .groupBy("cohort_month", "order_month")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("customers"),
@@ -393,33 +391,9 @@ FROM d GROUP BY order_day HAVING COUNT(*) FILTER (WHERE delay > 24) > 0
 ORDER BY order_day
 """
 
-# Pieces the reference SQL below is composed of.
-_SQL_PARTS = {"pp": PRODUCT_PERFORMANCE_SQL, "vp": VARIANT_PROFITABILITY_SQL, "staged": STAGED_TABLES_SQL}
-
-REVENUE_BY_PRODUCT_SQL = """
-SELECT product_id, product_name, category, items_sold, gross_revenue AS revenue
-FROM ({pp}) ORDER BY revenue DESC NULLS LAST, product_id
-""".format(**_SQL_PARTS)
-
-REVENUE_BY_CATEGORY_SQL = """
-SELECT category, CAST(SUM(items_sold) AS BIGINT) AS items_sold, CAST(SUM(gross_revenue) AS DECIMAL(38,2)) AS revenue,
-       CAST(COUNT(*) AS BIGINT) AS products
-FROM ({pp}) GROUP BY category ORDER BY revenue DESC NULLS LAST, category NULLS LAST
-""".format(**_SQL_PARTS)
-
-REVENUE_BY_PRODUCT_VARIANT_SQL = """
-SELECT variant_id, variant_sku, product_id, items_sold, revenue
-FROM ({vp}) ORDER BY revenue DESC NULLS LAST, variant_id
-""".format(**_SQL_PARTS)
-
-TOP_SKUS_SQL = """
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, variant_sku ASC NULLS LAST, variant_id) AS INTEGER) AS rank,
-       variant_sku, variant_id, product_name, items_sold, revenue
-FROM ({vp}) ORDER BY rank LIMIT 10
-""".format(**_SQL_PARTS)
-
-PROFITABILITY_OVER_TIME_SQL = """
-WITH {staged},
+
+PROFITABILITY_OVER_TIME_SQL = f"""
+WITH {STAGED_TABLES_SQL},
 lines AS (
   SELECT date_trunc('month', CAST(timezone('UTC', o.order_date) AS DATE)) AS period_start, l.variant_id, l.quantity, l.total_price
   FROM stg_order_items l JOIN stg_orders o ON o.order_id = l.order_id WHERE o.status IN ('paid', 'shipped')),
@@ -431,20 +405,7 @@ SELECT period_start, variant_id, CAST(items_sold AS BIGINT) AS items_sold, CAST(
        CAST(cost AS DECIMAL(38,2)) AS cost, CAST(revenue - cost AS DECIMAL(38,2)) AS profit,
        CASE WHEN revenue = 0 THEN 0.0 ELSE CAST(revenue - cost AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin_pct
 FROM agg ORDER BY period_start NULLS LAST, variant_id
-""".format(**_SQL_PARTS)
-
-MART_REVENUE_CONSISTENCY_SQL = """
-WITH {staged},
-pp AS ({pp}), vp AS ({vp}),
-laws AS (
-  SELECT 'revenue' AS law, (SELECT SUM(gross_revenue) FROM pp) AS l, (SELECT SUM(revenue) FROM vp) AS r, 1 AS k
-  UNION ALL SELECT 'units', (SELECT SUM(items_sold) FROM pp), (SELECT SUM(items_sold) FROM vp), 2
-  UNION ALL SELECT 'customers_age', (SELECT COUNT(*) FROM stg_customers), (SELECT COUNT(*) FROM stg_customers), 3
-  UNION ALL SELECT 'customers_country', (SELECT COUNT(*) FROM stg_customers), (SELECT COUNT(*) FROM stg_customers), 4)
-SELECT law, CAST(COALESCE(l, 0) AS DECIMAL(38,2)) AS left_value, CAST(COALESCE(r, 0) AS DECIMAL(38,2)) AS right_value,
-       COALESCE(l, 0) = COALESCE(r, 0) AS holds
-FROM laws ORDER BY k
-""".format(**_SQL_PARTS)
+"""
 
 
 REVENUE_BY_COUNTRY_SQL = f"""

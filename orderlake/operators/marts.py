@@ -187,84 +187,7 @@ def customers_by_country(stg_customers: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over the source tables registered under their own
 # names) stating what each mart returns; the tests compare the marts with it.
-STAGED_CTES_SQL = """
-stg_orders AS (
-  SELECT id AS order_id, customer_id, order_date, status,
-         CAST(CASE WHEN total_amount < 0 THEN 0 ELSE total_amount END AS DECIMAL(12,2)) AS total_amount
-  FROM shop_orders),
-stg_items AS (
-  SELECT id AS order_item_id, order_id, variant_id, quantity,
-         CAST(CASE WHEN unit_price < 0 THEN 0 ELSE unit_price END AS DECIMAL(10,2)) AS unit_price,
-         CAST(CASE WHEN total_price < 0 THEN 0 ELSE total_price END AS DECIMAL(12,2)) AS total_price,
-         created_at
-  FROM order_items),
-stg_variants AS (
-  SELECT id AS variant_id, product_id, variant_sku,
-         CAST(CASE WHEN manufacturing_price < 0 THEN 0 ELSE manufacturing_price END AS DECIMAL(10,2)) AS manufacturing_price,
-         CAST(CASE WHEN selling_price < 0 THEN 0 ELSE selling_price END AS DECIMAL(10,2)) AS selling_price
-  FROM product_variants WHERE product_id IN (SELECT id FROM products)),
-paid_lines AS (
-  SELECT i.* FROM stg_items i JOIN stg_orders o ON o.order_id = i.order_id
-  WHERE o.status IN ('paid', 'shipped'))
-"""
-
-SALES_DAILY_SQL = """
-WITH o AS (
-  SELECT id AS order_id, CAST(timezone('UTC', order_date) AS DATE) AS sale_date, status,
-         CASE WHEN total_amount < 0 THEN 0 ELSE total_amount END AS total_amount
-  FROM shop_orders),
-days AS (
-  SELECT sale_date, COUNT(*) AS orders_count,
-         SUM(CASE WHEN status IN ('paid', 'shipped') THEN total_amount ELSE 0 END) AS revenue
-  FROM o GROUP BY sale_date),
-lines AS (
-  SELECT o.sale_date, COUNT(*) AS items_count
-  FROM order_items i JOIN o ON o.order_id = i.order_id GROUP BY o.sale_date)
-SELECT d.sale_date, CAST(d.orders_count AS BIGINT) AS orders_count,
-       CAST(COALESCE(l.items_count, 0) AS BIGINT) AS items_count,
-       CAST(d.revenue AS DECIMAL(38,2)) AS revenue
-FROM days d LEFT JOIN lines l ON l.sale_date = d.sale_date
-ORDER BY d.sale_date NULLS LAST
-"""
-
-PRODUCT_PERFORMANCE_SQL = (
-    "WITH "
-    + STAGED_CTES_SQL
-    + """
-SELECT p.id AS product_id, p.name AS product_name, p.category,
-       CAST(SUM(l.quantity) AS BIGINT) AS items_sold,
-       CAST(SUM(l.total_price) AS DECIMAL(38,2)) AS gross_revenue,
-       CASE WHEN SUM(l.quantity) = 0 THEN 0.0
-            ELSE CAST(SUM(l.total_price) AS DOUBLE) / CAST(SUM(l.quantity) AS DOUBLE) END AS avg_item_price
-FROM paid_lines l JOIN stg_variants v ON v.variant_id = l.variant_id
-JOIN products p ON p.id = v.product_id
-GROUP BY p.id, p.name, p.category
-ORDER BY gross_revenue DESC NULLS LAST, product_id
-"""
-)
 
-VARIANT_PROFITABILITY_SQL = (
-    "WITH "
-    + STAGED_CTES_SQL
-    + """,
-agg AS (
-  SELECT p.name AS product_name, v.variant_id, v.variant_sku, v.product_id,
-         SUM(l.quantity) AS items_sold, SUM(l.total_price) AS revenue,
-         SUM(l.quantity * v.manufacturing_price) AS cost,
-         BOOL_OR(v.selling_price < v.manufacturing_price) AS below
-  FROM paid_lines l JOIN stg_variants v ON v.variant_id = l.variant_id
-  JOIN products p ON p.id = v.product_id
-  GROUP BY 1, 2, 3, 4)
-SELECT product_name, variant_id, variant_sku, product_id,
-       CAST(items_sold AS BIGINT) AS items_sold,
-       CAST(revenue AS DECIMAL(38,2)) AS revenue,
-       CAST(cost AS DECIMAL(38,2)) AS cost,
-       CAST(revenue - cost AS DECIMAL(38,2)) AS profit,
-       CASE WHEN revenue = 0 THEN 0.0 ELSE CAST(revenue - cost AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin_pct,
-       below AS selling_price_below_cost
-FROM agg ORDER BY profit DESC NULLS LAST, variant_id
-"""
-)
 
 STAGED_CUSTOMERS_SQL = """
 stg_customers AS (
@@ -294,16 +217,3 @@ SELECT country, CAST(COUNT(*) AS BIGINT) AS total_customers
 FROM stg_customers GROUP BY 1 ORDER BY total_customers DESC, country
 """
 )
-
-PREVIEW_SALES_DAILY_SQL = f"SELECT * FROM ({SALES_DAILY_SQL}) ORDER BY sale_date NULLS LAST LIMIT 10"
-
-CHECK_SALES_NON_NEGATIVE_SQL = f"""
-SELECT CAST(COUNT(*) FILTER (WHERE revenue < 0) AS BIGINT) AS observed, COUNT(*) FILTER (WHERE revenue < 0) = 0 AS passed
-FROM ({SALES_DAILY_SQL})
-"""
-
-CHECK_PRODUCT_NON_NEGATIVE_SQL = f"""
-SELECT CAST(COUNT(*) FILTER (WHERE avg_item_price < 0 OR gross_revenue < 0) AS BIGINT) AS observed,
-       COUNT(*) FILTER (WHERE avg_item_price < 0 OR gross_revenue < 0) = 0 AS passed
-FROM ({PRODUCT_PERFORMANCE_SQL})
-"""

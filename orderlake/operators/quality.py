@@ -9,6 +9,8 @@ before the join, so a hot key arrives at the shuffle as one row per map task.
 
 from __future__ import annotations
 
+from decimal import Decimal, InvalidOperation
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -330,8 +332,11 @@ def quality_gate(report: DataFrame) -> DataFrame:
 
 
 def enforce_gate(failed: DataFrame) -> None:
-    """Raise ``QualityGateError`` when ``failed`` (from ``quality_gate``) has rows."""
-    rows = failed.limit(50).collect()
+    """Raise ``QualityGateError`` when ``failed`` (from ``quality_gate``) has rows.
+
+    There are at most as many rows as declared checks, and all are named.
+    """
+    rows = failed.collect()
     if rows:
         detail = "; ".join(f"{r.table_name}.{r.column_name} {r.check_name}={r.observed}" for r in rows)
         raise QualityGateError(f"quality gate failed: {detail}")
@@ -478,34 +483,18 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-# Largest key set that a join may broadcast: 4 million 8-byte keys (~32 MB).
-BROADCAST_KEY_LIMIT = 4_000_000
-
-
 def semi_join_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``keys`` (a one-column DataFrame).
 
-    The key set is counted first: when it is within ``BROADCAST_KEY_LIMIT`` it
-    is broadcast, so ``df`` is filtered where it lies without a shuffle;
-    otherwise both sides are shuffled on the key.
+    Adaptive execution picks the join from the measured size of the keys.
     """
-    n = keys.count()
-    if n <= BROADCAST_KEY_LIMIT:
-        return df.join(F.broadcast(keys), key, "left_semi")
     return df.join(keys, key, "left_semi")
 
 
 def flag_keys(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether ``df.key`` is in the one-column ``keys``.
-
-    As in ``semi_join_keys``, a key set within ``BROADCAST_KEY_LIMIT`` is
-    broadcast (no shuffle of ``df``, so no skew from a hot key); a larger one
-    is joined by shuffling both sides.
-    """
+    """Add boolean ``flag``: whether ``df.key`` is in the one-column ``keys``."""
     marked = keys.select(F.col(keys.columns[0]).alias(key)).withColumn(flag, F.lit(True))
-    n = keys.count()
-    joined = df.join(F.broadcast(marked) if n <= BROADCAST_KEY_LIMIT else marked, key, "left")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return df.join(marked, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def orphan_lines_report(order_items: DataFrame, orders: DataFrame, variants: DataFrame) -> DataFrame:
@@ -607,20 +596,34 @@ def load_summary(customers, products, variants, orders, order_items, start, end)
     return _union(parts).select("metric", F.col("row_count").cast("bigint"))
 
 
+def same_value(observed, expected) -> bool:
+    """Whether two scalars are equal by value: 0.00 equals 0, and NULL only None."""
+    if observed is None or expected is None:
+        return observed is None and expected is None
+    try:
+        return Decimal(str(observed)) == Decimal(str(expected))
+    except InvalidOperation:
+        return str(observed) == str(expected)
+
+
 def check_custom(spark, check_name: str, sql: str, expected) -> DataFrame:
     """Run a user-written scalar query and compare its value with ``expected``.
 
-    The query may read any table or view of the session; its first column of
-    its first row is the observed value.
+    The query may read any table or view of the session. Its value is the first
+    column of its only row. A query without a row has no value and fails; one with
+    several rows is an error, since it does not state which of them to judge.
     """
-    result = spark.sql(sql)
-    first = result.columns[0]
-    return result.limit(1).select(
-        F.lit(check_name).alias("check_name"),
-        F.col(first).cast("string").alias("observed"),
-        F.lit(str(expected)).alias("expected"),
-        F.coalesce(F.col(first).cast("string") == F.lit(str(expected)), F.lit(False)).alias("passed"),
+    rows = spark.sql(sql).take(2)
+    if len(rows) > 1:
+        raise ValueError(f"custom check {check_name}: the query returned more than one row")
+    observed = rows[0][0] if rows else None
+    report = (
+        check_name,
+        None if observed is None else str(observed),
+        None if expected is None else str(expected),
+        bool(rows) and same_value(observed, expected),
     )
+    return spark.createDataFrame([report], "check_name string, observed string, expected string, passed boolean")
 
 
 # -- reference SQL (DuckDB, source tables under their own names) ---------------------
@@ -821,35 +824,3 @@ SELECT table_name, check_name, column_name, observed,
        CASE table_name {_GATE_MARTS_SQL} END AS blocked_marts
 FROM ({STAGING_CONTRACT_REPORT_SQL}) WHERE NOT passed
 """
-
-
-def _mart_report_sql() -> str:
-    from orderlake.operators.marts import (
-        PRODUCT_PERFORMANCE_SQL,
-        SALES_DAILY_SQL,
-        VARIANT_PROFITABILITY_SQL,
-    )
-
-    specs = [
-        *[("sales_daily", "not_null", c, f"{c} IS NULL") for c in ("sale_date", "orders_count", "items_count", "revenue")],
-        ("sales_daily", "non_negative_revenue", "revenue", "revenue < 0"),
-        *[
-            ("product_performance", "not_null", c, f"{c} IS NULL")
-            for c in ("product_id", "product_name", "category", "items_sold", "gross_revenue", "avg_item_price")
-        ],
-        ("product_performance", "non_negative_price", "avg_item_price", "avg_item_price < 0 OR gross_revenue < 0"),
-        *[
-            ("variant_profitability", "not_null", c, f"{c} IS NULL")
-            for c in ("variant_id", "variant_sku", "product_id", "items_sold", "revenue", "cost", "profit", "margin_pct")
-        ],
-        ("variant_profitability", "unique", "variant_id", "unique"),
-    ]
-    sources = {
-        "sales_daily": SALES_DAILY_SQL,
-        "product_performance": PRODUCT_PERFORMANCE_SQL,
-        "variant_profitability": VARIANT_PROFITABILITY_SQL,
-    }
-    return "\nUNION ALL\n".join(_check_select(f"({sources[t]})", t, chk, c, p) for t, chk, c, p in specs)
-
-
-MART_CONTRACT_REPORT_SQL = _mart_report_sql()

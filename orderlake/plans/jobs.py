@@ -634,17 +634,11 @@ def adhoc_query(spark: SparkSession, source_dir: str, sql: str = ADHOC_EXAMPLE_S
     return spark.sql(sql)
 
 
-# Custom check: raw variants whose size breaks their category's rule must be 0.
-CUSTOM_SIZE_CHECK_SQL = r"""
-SELECT COUNT(*) AS invalid
-FROM raw_product_variants v JOIN raw_products p ON p.id = v.product_id
-WHERE v.size IS NOT NULL AND p.category IS NOT NULL
-  AND ((p.category = 'shoes' AND NOT v.size RLIKE '\\A[0-9]+\\z')
-       OR (p.category <> 'shoes' AND v.size NOT IN ('S', 'M', 'L', 'XL')))
-"""
+# Example of a custom check: nobody should have paid for an order that is worth nothing.
+PAID_FOR_NOTHING_SQL = "SELECT COUNT(*) FROM stg_orders WHERE status = 'paid' AND total_amount = 0"
 
 
-def check_custom(spark: SparkSession, source_dir: str, sql: str = CUSTOM_SIZE_CHECK_SQL, expected=0) -> DataFrame:
+def check_custom(spark: SparkSession, source_dir: str, sql: str = PAID_FOR_NOTHING_SQL, expected=0) -> DataFrame:
     """Evaluate a user-written scalar query over the layer views against ``expected``."""
     views.register_layer_views(JobContext(spark, source_dir))
-    return quality.check_custom(spark, "custom_variant_sizes", sql, expected)
+    return quality.check_custom(spark, "paid_for_nothing", sql, expected)

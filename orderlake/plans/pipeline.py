@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
+from orderlake.operators.quality import STAGING_CONTRACT_REPORT_SQL
+from orderlake.operators.staging import STAGED_TABLES_SQL
 from orderlake.operators import maintenance, marts, quality
 from orderlake.operators.staging import Staged
 from orderlake.concurrency import run_together
@@ -268,22 +270,7 @@ UNION ALL SELECT 'order_items', COUNT(*) FROM order_items
 """
 
 
-def _layer_sql() -> dict[str, str]:
-    from orderlake.operators.marts import (
-        CUSTOMERS_BY_AGE_SQL,
-        CUSTOMERS_BY_COUNTRY_SQL,
-        PRODUCT_PERFORMANCE_SQL,
-        SALES_DAILY_SQL,
-        VARIANT_PROFITABILITY_SQL,
-    )
-    from orderlake.operators.quality import (
-        CHECK_VARIANT_SIZES_SQL,
-        MART_CONTRACT_REPORT_SQL,
-        STAGING_CONTRACT_REPORT_SQL,
-    )
-    from orderlake.operators.staging import STAGED_TABLES_SQL
-
-    staging = f"""
+BUILD_STAGING_LAYER_SQL = f"""
 WITH {STAGED_TABLES_SQL},
 f AS (SELECT table_name, COUNT(*) FILTER (WHERE NOT passed) AS n FROM ({STAGING_CONTRACT_REPORT_SQL}) GROUP BY table_name),
 c AS (SELECT 'customers' AS table_name, COUNT(*) AS row_count FROM stg_customers
@@ -294,32 +281,6 @@ c AS (SELECT 'customers' AS table_name, COUNT(*) AS row_count FROM stg_customers
 SELECT c.table_name, CAST(c.row_count AS BIGINT) AS row_count, CAST(COALESCE(f.n, 0) AS BIGINT) AS failed_checks
 FROM c LEFT JOIN f ON f.table_name = c.table_name
 """
-    marts = f"""
-WITH gate AS ({CHECK_VARIANT_SIZES_SQL}),
-f AS (SELECT table_name, COUNT(*) FILTER (WHERE NOT passed) AS n FROM ({MART_CONTRACT_REPORT_SQL}) GROUP BY table_name),
-c AS (SELECT 'sales_daily' AS mart_name, COUNT(*) AS row_count, FALSE AS gated FROM ({SALES_DAILY_SQL})
-      UNION ALL SELECT 'product_performance', COUNT(*), TRUE FROM ({PRODUCT_PERFORMANCE_SQL})
-      UNION ALL SELECT 'variant_profitability', COUNT(*), TRUE FROM ({VARIANT_PROFITABILITY_SQL})
-      UNION ALL SELECT 'customers_by_age', COUNT(*), FALSE FROM ({CUSTOMERS_BY_AGE_SQL})
-      UNION ALL SELECT 'customers_by_country', COUNT(*), FALSE FROM ({CUSTOMERS_BY_COUNTRY_SQL}))
-SELECT c.mart_name,
-       CASE WHEN c.gated AND NOT gate.passed THEN 'skipped' ELSE 'built' END AS state,
-       CASE WHEN c.gated AND NOT gate.passed THEN NULL ELSE CAST(c.row_count AS BIGINT) END AS row_count,
-       CASE WHEN c.gated AND NOT gate.passed THEN NULL ELSE CAST(COALESCE(f.n, 0) AS BIGINT) END AS failed_checks
-FROM c CROSS JOIN gate LEFT JOIN f ON f.table_name = c.mart_name
-"""
-    full = f"""
-SELECT 'raw' AS layer, table_name, 'built' AS state, row_count FROM ({BUILD_RAW_LAYER_SQL})
-UNION ALL SELECT 'stg', table_name, 'built', row_count FROM ({staging})
-UNION ALL SELECT 'mart', mart_name, state, row_count FROM ({marts})
-"""
-    return {"staging": staging, "marts": marts, "full": full}
-
-
-_LAYERS = _layer_sql()
-BUILD_STAGING_LAYER_SQL = _LAYERS["staging"]
-BUILD_MART_LAYER_SQL = _LAYERS["marts"]
-FULL_REFRESH_RUN_SQL = _LAYERS["full"]
 
 REFRESH_SOURCE_DATA_SQL = """
 WITH acc AS (SELECT batch_order_id FROM reload_orders

@@ -37,12 +37,23 @@ _TAG_FILE = "_TAG"
 _BUCKETS_FILE = "_BUCKETS"
 
 
+def on_one_machine(path: str) -> bool:
+    """Whether a folder lies in the local file system."""
+    return path.startswith("file:") or "://" not in path
+
+
 def lake_root(spark: SparkSession) -> str:
     """Root folder of all lakes: the ``orderlake.lake.root`` setting, else a
     folder in the session's warehouse directory (shared storage on a cluster)."""
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/orderlake"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if on_one_machine(warehouse) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"tables would go to {warehouse}, which each machine of a cluster has for itself; "
+                f"set {LAKE_ROOT_CONF} to a folder that all machines share"
+            )
+        root = warehouse.rstrip("/") + "/orderlake"
     return root.rstrip("/")
 
 
@@ -123,9 +134,15 @@ class Lake:
                 return version
         return None
 
-    def has_version(self, layer: str, name: str, version: str) -> bool:
-        """Whether ``version`` of the table was committed."""
-        return self._exists(f"{self.path(layer, name)}/{version}/_SUCCESS")
+    def committed_version(self, layer: str, name: str, prefix: str) -> str | None:
+        """The committed version whose name starts with ``prefix``, if any.
+
+        Folders that a stopped attempt left behind have no commit marker and are
+        passed over.
+        """
+        fs, pattern = self._path(f"{self.path(layer, name)}/{prefix}*/_SUCCESS")
+        found = sorted(status.getPath().getParent().getName() for status in fs.globStatus(pattern) or [])
+        return found[-1] if found else None
 
     def read_version(self, layer: str, name: str, version: str) -> DataFrame:
         """One committed version of the table, read without listing the others."""
@@ -255,6 +272,9 @@ def _write_observed(
     are)."""
     observation = Observation()
     exprs = [F.count(F.lit(1)).alias("_rows")] + [e.alias(k) for k, e in metrics.items()]
+    if bucket_by is not None:
+        # one task per bucket, so each bucket is one file however many input tasks there are
+        df = df.repartition(bucket_by[1], bucket_by[0])
     writer = df.observe(observation, *exprs).write.mode("append")
     if bucket_by is None:
         writer.parquet(path)

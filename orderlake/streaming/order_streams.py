@@ -10,6 +10,10 @@ snapshotted to the checkpoint), which keeps large key sets off the JVM heap.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,32 +27,43 @@ _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 # Version of the streaming plans below. Checkpoints, sinks and state tables
 # live under names that carry it, so a changed plan starts from fresh
 # checkpoints instead of failing on state written by the old plan.
-PLAN_VERSION = "v2"
+PLAN_VERSION = "v3"
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spilled to local disk and
-    snapshotted to the checkpoint) rather than in executor heap maps."""
+@contextmanager
+def _rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Start a query with its state in RocksDB (off-heap, spilled to local disk and
+    snapshotted to the checkpoint) rather than in executor heap maps. A query keeps
+    the settings it started with; the session gets its own back."""
+    before = spark.conf.get(_PROVIDER_CONF, None)
     spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_PROVIDER_CONF)
+        else:
+            spark.conf.set(_PROVIDER_CONF, before)
+
 
+def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over a table's Parquet files, with its declared schema.
 
-def read_table_stream(
-    spark: SparkSession, folder: str, schema, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` (optionally only
-    those matching ``file_glob``), with the table's declared schema."""
+    The table may be one file or a folder of part files. Part files that are added
+    later are picked up by the next batch; files that were read are not read again.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A pattern that only the path itself matches: streams accept a single file only through a pattern.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def _run(writer, available_now: bool, interval: str = "1 minute"):
+def _run(spark: SparkSession, writer, available_now: bool, interval: str = "1 minute"):
     """Drain what is available and stop, or keep running on a fixed interval."""
     trigger = {"availableNow": True} if available_now else {"processingTime": interval}
-    query = writer.trigger(**trigger).start()
+    with _rocksdb(spark):
+        query = writer.trigger(**trigger).start()
     if available_now:
         query.awaitTermination()
     return query
@@ -64,7 +79,6 @@ def ingest_order_items(
     filtered: late rows and rows with bad values are kept. The Parquet sink
     commits each micro-batch exactly once through its metadata log.
     """
-    _use_rocksdb(lines.sparkSession)
     writer = (
         lines.dropDuplicates(["id"])
         .writeStream.format("parquet")
@@ -72,7 +86,7 @@ def ingest_order_items(
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return _run(lines.sparkSession, writer, available_now)
 
 
 def _day_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -107,21 +121,23 @@ _STATE_TABLE = ("stream", f"sales_daily_state_{PLAN_VERSION}")
 
 
 def _batch_version(batch_id: int) -> str:
-    return f"v{batch_id:020d}"
+    """What the version names of all attempts at a batch start with."""
+    return f"v{batch_id:020d}-"
 
 
 def _merge_day_totals(lake: Lake):
     """foreachBatch handler: add a micro-batch's per-day totals to the stored ones.
 
     Batch ``n`` writes version ``n`` of the per-day table from version
-    ``n - 1``; a batch that Spark replays after a failure finds its version
-    committed and is applied once. Days already emitted are updated when late
+    ``n - 1``. Each attempt at a batch has a folder of its own and only committed
+    ones are read, so whatever a killed attempt left behind does no harm, and a
+    batch that Spark replays after its commit is applied once. Days already emitted are updated when late
     rows arrive; the table holds one row per day. The previous version is
     addressed by name, so a long-running stream never lists its versions.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if lake.has_version(*_STATE_TABLE, _batch_version(batch_id)):
+        if lake.committed_version(*_STATE_TABLE, _batch_version(batch_id)):
             return
         delta = batch.groupBy("sale_date").agg(
             F.sum("orders").cast("bigint").alias("orders_count"),
@@ -129,8 +145,8 @@ def _merge_day_totals(lake: Lake):
             F.sum("rev").cast("decimal(38,2)").alias("rev_sum"),
             F.count("rev").cast("bigint").alias("rev_n"),
         )
-        previous = _batch_version(batch_id - 1)
-        if batch_id > 0 and lake.has_version(*_STATE_TABLE, previous):
+        previous = lake.committed_version(*_STATE_TABLE, _batch_version(batch_id - 1)) if batch_id else None
+        if previous:
             delta = lake.read_version(*_STATE_TABLE, previous).unionByName(delta)
         elif lake.exists(*_STATE_TABLE):
             delta = lake.read(*_STATE_TABLE).unionByName(delta)
@@ -140,7 +156,7 @@ def _merge_day_totals(lake: Lake):
             F.sum("rev_sum").cast("decimal(38,2)").alias("rev_sum"),
             F.sum("rev_n").cast("bigint").alias("rev_n"),
         )
-        lake.replace(*_STATE_TABLE, merged.coalesce(1), version=_batch_version(batch_id))
+        lake.replace(*_STATE_TABLE, merged.coalesce(1), version=_batch_version(batch_id) + uuid.uuid4().hex[:8])
 
     return apply
 
@@ -149,14 +165,13 @@ def maintain_sales_daily(
     orders: DataFrame, lines: DataFrame, lake: Lake, checkpoint_path: str, available_now: bool = True
 ):
     """Start the continuous daily sales mart over order and line streams."""
-    _use_rocksdb(orders.sparkSession)
     writer = (
         _day_events(orders, lines)
         .writeStream.foreachBatch(_merge_day_totals(lake))
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return _run(orders.sparkSession, writer, available_now)
 
 
 def sales_daily_view(lake: Lake) -> DataFrame:
@@ -183,7 +198,7 @@ def start_order_items_ingest(spark: SparkSession, source_dir: str, available_now
     """Start (or resume) streaming the source order lines into the lake's raw
     lines table; returns the streaming query and the table's folder."""
     lake = Lake.for_source(spark, source_dir)
-    lines = read_table_stream(spark, source_dir, schemas.ORDER_ITEMS, "order_items.parquet")
+    lines = read_table_stream(spark, f"{source_dir}/order_items.parquet", schemas.ORDER_ITEMS)
     sink = lake.path("raw", f"order_items_stream_{PLAN_VERSION}")
     query = ingest_order_items(lines, sink, lake.path("_streams", f"order_items_ingest_{PLAN_VERSION}"), available_now)
     return query, sink
@@ -193,8 +208,8 @@ def start_sales_daily(spark: SparkSession, source_dir: str, available_now: bool
     """Start (or resume) the continuous daily sales mart over the source's
     order and line files; returns the streaming query and the lake."""
     lake = Lake.for_source(spark, source_dir)
-    orders = read_table_stream(spark, source_dir, schemas.ORDERS, "shop_orders.parquet")
-    lines = read_table_stream(spark, source_dir, schemas.ORDER_ITEMS, "order_items.parquet")
+    orders = read_table_stream(spark, f"{source_dir}/shop_orders.parquet", schemas.ORDERS)
+    lines = read_table_stream(spark, f"{source_dir}/order_items.parquet", schemas.ORDER_ITEMS)
     query = maintain_sales_daily(orders, lines, lake, lake.path("_streams", f"sales_daily_{PLAN_VERSION}"), available_now)
     return query, lake
 

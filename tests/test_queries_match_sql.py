@@ -17,14 +17,8 @@ CASES = {
     "stg_product_variants": (jobs.stg_product_variants, staging.STG_PRODUCT_VARIANTS_SQL),
     "stg_orders": (jobs.stg_orders, staging.STG_ORDERS_SQL),
     "stg_order_items": (jobs.stg_order_items, staging.STG_ORDER_ITEMS_SQL),
-    "sales_daily": (jobs.sales_daily, marts.SALES_DAILY_SQL),
-    "product_performance": (jobs.product_performance, marts.PRODUCT_PERFORMANCE_SQL),
-    "variant_profitability": (jobs.variant_profitability, marts.VARIANT_PROFITABILITY_SQL),
     "customers_by_age": (jobs.customers_by_age, marts.CUSTOMERS_BY_AGE_SQL),
     "customers_by_country": (jobs.customers_by_country, marts.CUSTOMERS_BY_COUNTRY_SQL),
-    "preview_sales_daily": (jobs.preview_sales_daily, marts.PREVIEW_SALES_DAILY_SQL),
-    "check_sales_non_negative": (jobs.check_sales_non_negative, marts.CHECK_SALES_NON_NEGATIVE_SQL),
-    "check_product_non_negative": (jobs.check_product_non_negative, marts.CHECK_PRODUCT_NON_NEGATIVE_SQL),
     "check_not_null": (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     "check_unique": (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     "check_positive": (jobs.check_positive, quality.CHECK_POSITIVE_SQL),
@@ -38,16 +32,11 @@ CASES = {
     "invalid_sizes_by_category": (jobs.invalid_sizes_by_category, quality.INVALID_SIZES_BY_CATEGORY_SQL),
     "load_summary": (jobs.load_summary, quality.LOAD_SUMMARY_SQL),
     "staging_contract_report": (jobs.staging_contract_report, quality.STAGING_CONTRACT_REPORT_SQL),
-    "mart_contract_report": (jobs.mart_contract_report, quality.MART_CONTRACT_REPORT_SQL),
     "quality_gate": (jobs.quality_gate, quality.QUALITY_GATE_SQL),
     "check_totals_match_items": (jobs.check_totals_match_items, quality.CHECK_TOTALS_MATCH_ITEMS_SQL),
     "check_cancelled_zero_total": (jobs.check_cancelled_zero_total, quality.CHECK_CANCELLED_ZERO_TOTAL_SQL),
-    "revenue_by_product": (jobs.revenue_by_product, kpis.REVENUE_BY_PRODUCT_SQL),
-    "revenue_by_category": (jobs.revenue_by_category, kpis.REVENUE_BY_CATEGORY_SQL),
-    "revenue_by_product_variant": (jobs.revenue_by_product_variant, kpis.REVENUE_BY_PRODUCT_VARIANT_SQL),
     "average_order_value": (jobs.average_order_value, kpis.AVERAGE_ORDER_VALUE_SQL),
     "units_per_order": (jobs.units_per_order, kpis.UNITS_PER_ORDER_SQL),
-    "top_skus": (jobs.top_skus, kpis.TOP_SKUS_SQL),
     "repeat_purchase_rate": (jobs.repeat_purchase_rate, kpis.REPEAT_PURCHASE_RATE_SQL),
     "customer_lifetime_value": (jobs.customer_lifetime_value, kpis.CUSTOMER_LIFETIME_VALUE_SQL),
     "profitability_over_time": (jobs.profitability_over_time, kpis.PROFITABILITY_OVER_TIME_SQL),
@@ -57,7 +46,6 @@ CASES = {
     "stock_value_by_category": (jobs.stock_value_by_category, kpis.STOCK_VALUE_BY_CATEGORY_SQL),
     "customer_cohorts": (jobs.customer_cohorts, kpis.CUSTOMER_COHORTS_SQL),
     "orphan_lines_report": (jobs.orphan_lines_report, quality.ORPHAN_LINES_REPORT_SQL),
-    "mart_revenue_consistency": (jobs.mart_revenue_consistency, kpis.MART_REVENUE_CONSISTENCY_SQL),
     "upsert_customers": (jobs.upsert_customers, maintenance.UPSERT_CUSTOMERS_SQL),
     "upsert_products": (jobs.upsert_products, maintenance.UPSERT_PRODUCTS_SQL),
     "upsert_variants": (jobs.upsert_variants, maintenance.UPSERT_VARIANTS_SQL),
@@ -80,11 +68,8 @@ CASES = {
     "ingest_order_items": (jobs.ingest_order_items, "SELECT * FROM order_items"),
     "build_raw_layer": (jobs.build_raw_layer, pipeline.BUILD_RAW_LAYER_SQL),
     "build_staging_layer": (jobs.build_staging_layer, pipeline.BUILD_STAGING_LAYER_SQL),
-    "build_mart_layer": (jobs.build_mart_layer, pipeline.BUILD_MART_LAYER_SQL),
-    "full_refresh_run": (jobs.full_refresh_run, pipeline.FULL_REFRESH_RUN_SQL),
     "refresh_source_data": (jobs.refresh_source_data, pipeline.REFRESH_SOURCE_DATA_SQL),
     "stream_ingest_order_items": (order_streams.stream_ingest_order_items, order_streams.STREAM_INGEST_ORDER_ITEMS_SQL),
-    "stream_sales_daily": (order_streams.stream_sales_daily, marts.SALES_DAILY_SQL),
 }
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from helpers import duckdb_rows
 
+from orderlake.operators import quality
 from orderlake.plans import jobs
 
 
@@ -30,10 +32,20 @@ def test_adhoc_query_sees_every_layer(spark, sf001):
     assert row["days"] == jobs.sales_daily(spark, sf001).count()
 
 
-def test_custom_check_agrees_with_the_size_check(spark, sf001):
-    custom = jobs.check_custom(spark, sf001).first()
-    sizes = jobs.check_variant_sizes(spark, sf001).first()
-    assert int(custom["observed"]) == sizes["invalid_count"]
-    assert custom["passed"] == sizes["passed"]
-    ok = jobs.check_custom(spark, sf001, "SELECT COUNT(*) FROM stg_orders WHERE order_id IS NULL", 0).first()
-    assert ok["passed"] is True
+def test_custom_check_compares_by_value(spark):
+    def passed(sql, expected):
+        return quality.check_custom(spark, "check", sql, expected).first()["passed"]
+
+    assert passed("SELECT CAST(0 AS DECIMAL(10,2))", 0)
+    assert passed("SELECT 'ok'", "ok")
+    assert passed("SELECT CAST(NULL AS INT)", None)
+    assert not passed("SELECT CAST(NULL AS INT)", 0)
+    assert not passed("SELECT 1 WHERE FALSE", 1)
+    assert not passed("SELECT 1 WHERE FALSE", None)
+    with pytest.raises(ValueError, match="more than one row"):
+        passed("SELECT * FROM VALUES (1), (2)", 1)
+
+
+def test_custom_check_sees_the_layers(spark, sf001):
+    row = jobs.check_custom(spark, sf001, "SELECT COUNT(*) FROM stg_orders WHERE order_id IS NULL", 0).first()
+    assert row["passed"] is True

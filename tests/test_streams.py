@@ -40,6 +40,40 @@ def fresh(scratch):
     return tempfile.mkdtemp(prefix="stream-", dir=scratch)
 
 
+def _as_parts(df, path, n):
+    """Write a table as a folder of ``n`` part files."""
+    df.repartition(n).write.parquet(path)
+
+
+def test_streams_read_folders_of_part_files_and_files_added_later(spark, sf0001, fresh):
+    s = SourceTables(spark, sf0001)
+    early, late = F.col("id") % 3 > 0, F.col("id") % 3 == 0
+    src = f"{fresh}/shop"
+    _as_parts(s.orders.filter(early), f"{src}/shop_orders.parquet", 3)
+    _as_parts(s.order_items.filter(early), f"{src}/order_items.parquet", 4)
+    order_streams.stream_sales_daily(spark, src)
+    assert order_streams.stream_ingest_order_items(spark, src).count() == s.order_items.filter(early).distinct().count()
+    s.orders.filter(late).write.mode("append").parquet(f"{src}/shop_orders.parquet")
+    s.order_items.filter(late).write.mode("append").parquet(f"{src}/order_items.parquet")
+    assert _rows(order_streams.stream_ingest_order_items(spark, src)) == _rows(s.order_items.distinct())
+    expected = marts.sales_daily(stg_orders(s.orders), stg_order_items(s.order_items))
+    assert _rows(order_streams.stream_sales_daily(spark, src)) == _rows(expected)
+
+
+def test_sales_stream_restarts_after_an_attempt_died_before_its_commit(spark, sf0001, fresh):
+    s = SourceTables(spark, sf0001)
+    src = f"{fresh}/shop"
+    _as_parts(s.orders, f"{src}/shop_orders.parquet", 2)
+    _as_parts(s.order_items, f"{src}/order_items.parquet", 2)
+    lake = Lake.for_source(spark, src)
+    # what a killed attempt at the first batch leaves: a label and part files, but no commit marker
+    dead = f"{lake.path(*order_streams._STATE_TABLE)}/{order_streams._batch_version(0)}dead"
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(dead)
+    lake._create_text(f"{dead}/_TAG", "")
+    expected = marts.sales_daily(stg_orders(s.orders), stg_order_items(s.order_items))
+    assert _rows(order_streams.stream_sales_daily(spark, src)) == _rows(expected)
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
