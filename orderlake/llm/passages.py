@@ -9,8 +9,8 @@ steps:
    all stretches of a window share one smallest shingle. Two similar passages lie in
    windows with the same smallest shingle under most functions.
 3. Regions that meet in a window are compared shingle by shingle. Of the regions that
-   meet in one place all are compared with the first; those that differ from it meet
-   again without it, until nobody is left.
+   meet in one place all are compared with the first; then with the first of those that
+   had nothing in common with it, and so on until nobody is left.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ LEAST = PASSAGE_WORDS - SHINGLE_WORDS + 1
 #: Share of shingles that two passages of one length have in common at a similarity of 0.75.
 DENSE = 6 / 7
 HASH_FUNCTIONS = 4
+#: Any passage that holds a place also holds two more at this distance from one another.
+STEP = (LEAST - 1) // 3
 
 
 def dense_stretches(hit: np.ndarray) -> list[tuple[int, int]]:
@@ -47,12 +49,16 @@ def dense_stretches(hit: np.ndarray) -> list[tuple[int, int]]:
 
 
 def window_keys(shingles: np.ndarray) -> list[int]:
-    """The smallest shingles of all compact windows of at least ``LEAST`` places.
-
-    The smallest shingle of a stretch is the root of its Cartesian tree; the stretches
-    to its left and right follow in the same way while they are long enough.
+    """The keys under which a region meets others that may share a passage with it.
+
+    All stretches of a compact window have the same smallest shingle: the root of the
+    Cartesian tree over their hashes. The stretches to its left and right follow in the
+    same way while they are long enough for a passage. As a passage around a root also
+    holds two more of the shingles at every ``STEP`` places from it, on one side or on
+    both, a key is made of three: so regions that share no more than a common line do
+    not meet.
     """
-    keys = set()
+    roots = set()
     for function in range(1, HASH_FUNCTIONS + 1):
         order = mix(shingles.astype(np.uint64) ^ np.uint64(function * 0x9E3779B97F4A7C15 % 2**64))
         waiting = [(0, len(order))]
@@ -60,19 +66,21 @@ def window_keys(shingles: np.ndarray) -> list[int]:
             start, end = waiting.pop()
             if end - start >= LEAST:
                 root = start + int(order[start:end].argmin())
-                keys.add(int(order[root].astype(np.int64)))
+                roots.add(root)
                 waiting += [(start, root), (root + 1, end)]
-    return list(keys)
+    firsts = np.array([r + k * STEP for r in roots for k in (-2, -1, 0)], int)
+    firsts = firsts[(firsts >= 0) & (firsts + 2 * STEP < len(shingles))]
+    return np.unique(runs(shingles[firsts[:, None] + STEP * np.arange(3)].astype(np.uint64).ravel(), 3)[::3].view(np.int64)).tolist()
 
 
 def widely_shared(table: pa.Table) -> pa.Table:
-    """Of one batch, the documents with enough shared shingles for a passage, and these."""
+    """Of one batch, the documents with shared shingles, and these shingles."""
     ids = np.concatenate(arrays(table.column("ids"), np.int64))
     owners = np.concatenate(arrays(table.column("owners"), np.uint16))
     found = np.concatenate(arrays(table.column("shingles"), np.uint32)).view(np.int32)
     order = np.argsort(owners, kind="stable")
     own = np.split(found[order], np.searchsorted(owners[order], np.arange(1, len(ids))))
-    kept = [k for k, x in enumerate(own) if len(x) >= DENSE * LEAST]
+    kept = [k for k, x in enumerate(own) if len(x)]
     return pa.Table.from_arrays(
         [pa.array(ids[kept]), pa.array([own[k].tobytes() for k in kept], pa.binary())], ["id", "shared"]
     )
@@ -95,6 +103,9 @@ def regions_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(*x) for x in zip(columns, types)], ["id", "start", "shingles", "keys"])
 
 
+PASSAGES = "id long, region long, start long, end long, other long, other_region long"
+
+
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The passages that two regions share, seen from either document."""
     for batch in batches:
@@ -105,10 +116,11 @@ def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for start, end in dense_stretches(np.isin(mine, theirs)):
                     place = row[f"{one}_start"] + start
                     words = end - start + SHINGLE_WORDS - 1
-                    rows.append((row[f"{one}_id"], row[f"{one}_start"], place, place + words, row[f"{other}_id"]))
-        columns = list(zip(*rows)) or [[]] * 5
+                    others = row[f"{other}_id"], row[f"{other}_start"]
+                    rows.append((row[f"{one}_id"], row[f"{one}_start"], place, place + words, *others))
+        columns = list(zip(*rows)) or [[]] * 6
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in columns], ["id", "region", "start", "end", "other"]
+            [pa.array(c, pa.int64()) for c in columns], ["id", "region", "start", "end", "other", "other_region"]
         )
 
 
@@ -132,22 +144,23 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         rows.join(shared, "id").mapInArrow(regions_of, "id long, start long, shingles binary, keys array<bigint>"), "regions"
     )
 
-    waiting = stored(regions.select("id", "start", F.explode("keys").alias("key")).distinct(), "windows")
-    passages = []
+    members = regions.select("id", "start", F.explode("keys").alias("key")).distinct()
+    several = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    members = stored(members.join(several.select("key"), "key"), "members")
+    waiting, passages = members, []
     while True:
-        first = F.min(F.struct("id", "start")).alias("first")
-        firsts = stored(waiting.groupBy("key").agg(first, F.min("id").alias("low"), F.max("id").alias("high")), "firsts")
-        met = waiting.join(firsts.filter("low < high"), "key").filter("id <> first.id")
-        pairs = met.select(
-            F.col("first.id").alias("a_id"), F.col("first.start").alias("a_start"), F.col("id").alias("b_id"), F.col("start").alias("b_start")
-        ).distinct()
+        firsts = waiting.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"))
+        firsts = stored(firsts.select("key", F.col("first.id").alias("a_id"), F.col("first.start").alias("a_start")), "firsts")
+        pairs = members.join(firsts, "key").filter("id <> a_id")
+        pairs = pairs.select("a_id", "a_start", F.col("id").alias("b_id"), F.col("start").alias("b_start")).distinct()
         for side in "ab":
-            pairs = pairs.join(regions.select(*[F.col(c).alias(f"{side}_{c}") for c in ("id", "start", "shingles")]), [f"{side}_id", f"{side}_start"])
-        found = stored(pairs.mapInArrow(compared, "id long, region long, start long, end long, other long"), "passages")
+            of_side = regions.select(*[F.col(c).alias(f"{side}_{c}") for c in ("id", "start", "shingles")])
+            pairs = pairs.join(of_side, [f"{side}_id", f"{side}_start"])
+        found = stored(pairs.mapInArrow(compared, PASSAGES), "passages")
         passages.append(found)
-        done = found.select("id", F.col("region").alias("start")).distinct()
-        left = waiting.join(done, ["id", "start"], "left_anti").join(firsts.filter("low < high"), "key")
-        waiting = stored(left.filter("id <> first.id").select("id", "start", "key"), "windows")
+        alike = found.select("id", F.col("region").alias("start"), F.col("other").alias("a_id"), F.col("other_region").alias("a_start"))
+        left = waiting.join(firsts, "key").filter("id <> a_id OR start <> a_start")
+        waiting = stored(left.join(alike.distinct(), ["id", "start", "a_id", "a_start"], "left_anti").select("id", "start", "key"), "waiting")
         if waiting.isEmpty():
             break
     every = passages[0]
