@@ -29,7 +29,7 @@ LEAST_TEXTS, SHRINK_TEXTS = 5, 0.2
 #: How many words back a pair of words counts as a repetition.
 LOOP = 10
 #: Long texts hold more of everything: sums are divided by this power of their length.
-LENGTH_POWER = 0.25
+LENGTH_POWER = 0.5
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -98,14 +98,22 @@ def votes() -> Column:
     )
 
 
+#: How probable the votes bad, none and good are taken to be at the start, on good and on
+#: bad texts: rules are better than chance, and some never speak for a text.
+START = [
+    [[0.02, 0.18, 0.8], [0.5, 0.3, 0.2]] if good >= 0 else [[0.02, 0.97, 0.01], [0.3, 0.69, 0.01]]
+    for _, _, good in RULES.values()
+]
+#: How many texts these first chances count for, in each class.
+START_TEXTS = 10
+
+
 class VoteModel:
     """How probable each vote of each rule is on good and on bad texts."""
 
     def __init__(self) -> None:
         self.share_good = 0.9
-        #: On good and on bad texts, in the order bad, none, good: rules start out as
-        #: better than chance.
-        self.chances = [[[0.02, 0.18, 0.8], [0.3, 0.5, 0.2]] for _ in RULES]
+        self.chances = START
 
     def good(self) -> Column:
         """The probability that a text is good, from its array of votes.
@@ -124,8 +132,8 @@ class VoteModel:
         """Expectation maximisation over the counted vote patterns (column ``n``).
 
         There are at most 3 to the power of the number of rules patterns, however
-        many texts there are. Each vote is added once to both classes, so no
-        probability becomes 0.
+        many texts there are. The first chances count for a few texts, so no
+        probability becomes 0 and small tables are judged soundly.
         """
         for _ in range(rounds):
             weighed = patterns.select("votes", "n", (F.col("n") * self.good()).alias("good"))
@@ -137,7 +145,7 @@ class VoteModel:
             )
             if not rows:
                 break
-            sums = [[[1.0, 1.0, 1.0], [1.0, 1.0, 1.0]] for _ in RULES]
+            sums = [[[START_TEXTS * p for p in of_class] for of_class in rule] for rule in START]
             for rule, vote, good, bad in rows:
                 sums[rule][0][vote + 1] += good
                 sums[rule][1][vote + 1] += bad

@@ -248,7 +248,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rest = pairs_of(others, grouped, "x.component <> y.component")
     more = stored(similar(rest, single), "more")
     if not more.isEmpty():
-        groups = components(links.union(more))
+        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     return (
         sets.select("id", F.col("size").alias("n_shingles"))
         .join(groups, "id", "left")
