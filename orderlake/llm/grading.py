@@ -30,6 +30,9 @@ LEAST_TEXTS, SHRINK_TEXTS = 5, 0.2
 LOOP = 10
 #: Long texts hold more of everything: sums are divided by this power of their length.
 LENGTH_POWER = 0.5
+#: A text is kept from this probability of the top grade on. Toxic texts are rare, so an
+#: even chance would let too many of them pass.
+KEEP_CHANCE = 0.65
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +130,7 @@ def grade(
 
     A label's grade is 0 if its quality is 0, else 1 if it is toxic, else 2; rows
     with a null among them are left out. Returns the id column, ``expected_grade``
-    (0 to 2), ``p_top`` (the probability of grade 2) and ``kept`` (p_top >= 0.5).
+    (0 to 2), ``p_top`` (the probability of grade 2) and ``kept`` (p_top >= 0.65).
 
     A null or empty text has no features and gets the grade that the thresholds
     alone give, and is not kept. Repeated rows stay repeated; a null id stays null.
@@ -155,4 +158,4 @@ def grade(
 
     id_type = rows.schema["id"].dataType.simpleString()
     found = rows.mapInArrow(scored, f"id {id_type}, expected_grade double, p_top double")
-    return found.withColumn("kept", F.col("p_top") >= 0.5).withColumnRenamed("id", id_col)
+    return found.withColumn("kept", F.col("p_top") >= KEEP_CHANCE).withColumnRenamed("id", id_col)
