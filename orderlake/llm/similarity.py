@@ -13,7 +13,8 @@ sequences (shingles). The steps:
 4. Short lists are compared pair by pair. In long lists all are compared with the most
    typical document first; then whoever has not joined the list's largest group is
    compared with all others. Copies in their thousands so take few comparisons, and no
-   pair of different groups is left out.
+   pair of different groups is left out. Pairs whose sketches or places in the list
+   rule a link out are dropped where they meet, before their sets are fetched.
 """
 
 from __future__ import annotations
@@ -39,6 +40,15 @@ SHORT_LIST = 8
 #: Subsets are never used for sets larger than this.
 MOST_SMALL = 12
 LOW = np.uint64(0xFFFFFFFF)
+#: Parts of a set's sketch: 256 bits, each telling whether an odd number of shingles falls on it.
+SKETCH = ["s0", "s1", "s2", "s3"]
+#: What must hold of rows x and y of a list if their sets link: at most a seventh of both
+#: sizes differs, and every differing bit is a differing shingle; and if this shingle is the
+#: first that they share, enough must follow it in both.
+MAY_LINK = f"""
+    7 * (x.own + y.own + {" + ".join(f"bit_count(x.{s} ^ y.{s})" for s in SKETCH)}) <= x.size + y.size
+    AND 7 * least(x.size - x.place, y.size - y.place) >= 3 * (x.size + y.size)
+"""
 
 
 def needed(size: int | np.ndarray) -> int | np.ndarray:
@@ -159,26 +169,35 @@ def meeting_points(sets: DataFrame, small: int) -> DataFrame:
 
     The larger of two linked sets, of size n, shares ``needed(n)`` shingles with the other, so
     sets of up to ``small`` shingles meet under a subset of that size. A larger one needs
-    only its rarest shingles: all but ``needed(n)`` - 1 of them.
+    only its rarest shingles: all but ``needed(n)`` - 1 of them. ``own`` counts the set's
+    shingles that no other has, and ``place`` those that come before the key.
     """
 
+    names = ["key", "id", "size", "own", "place", *SKETCH]
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list[int]] = [[], [], [], []]
+            columns: list[list[int]] = [[] for _ in names]
             for name, size, tokens in zip(*(batch.column(c).to_pylist() for c in ("id", "size", "tokens"))):
                 own = size - len(tokens)
                 keys = tokens[: size - needed(size) + 1 - own] if size > needed(small + 1) - 1 else []
+                places = list(range(own, own + len(keys)))
                 if size <= small:
                     keys += [
                         int.from_bytes(blake2b(repr(s).encode(), digest_size=8).digest(), "little", signed=True)
                         for k in range(needed(size), size + 1)
                         for s in combinations(sorted(tokens), k)
                     ]
-                for column, values in zip(columns, (keys, [name] * len(keys), [size] * len(keys), [own] * len(keys))):
+                places += [0] * (len(keys) - len(places))
+                odd = np.bincount(np.array(tokens, np.int64) & 255, minlength=256) & 1
+                sketch = np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+                for column, values in zip(columns, (keys, *([x] * len(keys) for x in (name, size, own)), places)):
                     column += values
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "id", "size", "own"])
+                for column, value in zip(columns[-len(sketch) :], sketch):
+                    column += [value] * len(keys)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    return sets.select("id", "size", "tokens").mapInArrow(listed, "key long, id long, size long, own long")
+    return sets.select("id", "size", "tokens").mapInArrow(listed, ", ".join(f"{n} long" for n in names))
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -235,7 +254,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     short = lists.join(keys.filter(F.col("n") <= SHORT_LIST).select("key"), "key")
     long = keys.filter(F.col("n") > SHORT_LIST)
     centres = long.select("key", "typical.id", "typical.size")
-    pairs = pairs_of(short, short, "x.id < y.id").union(pairs_of(lists, centres, "x.id <> y.id")).distinct()
+    pairs = pairs_of(short, short, f"x.id < y.id AND {MAY_LINK}").union(pairs_of(lists, centres, "x.id <> y.id")).distinct()
     links = stored(copies.union(similar(pairs, single)), "links")
     groups = components(links)
 
@@ -245,7 +264,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sizes = grouped.groupBy("key", "component").count()
     main = stored(sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("main")), "main")
     others = grouped.join(main, "key").filter("component <> main.component").drop("main")
-    rest = pairs_of(others, grouped, "x.component <> y.component")
+    rest = pairs_of(others, grouped, f"x.component <> y.component AND {MAY_LINK}")
     more = stored(similar(rest, single), "more")
     if not more.isEmpty():
         groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
