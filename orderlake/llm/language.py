@@ -106,18 +106,17 @@ def identify(
     with score 0, as are all texts if there is nothing to learn from. Repeated rows
     stay repeated; a null id stays null.
     """
-    usable = docs.filter(learn_from & F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= TRAINING_TEXTS)
-        .select("id")
-        .distinct()
+    usable = docs.filter(learn_from & F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.xxhash64(F.col(id_col)).alias("hash"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
+    # A common language would send all its rows to one task for ranking, so only the share
+    # of the hashes that holds about twice the texts needed is ranked.
+    share = usable.groupBy("lang").agg((2 * TRAINING_TEXTS / F.count("*")).alias("share"))
     sample = (
-        usable.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-        .join(chosen, "id")
+        usable.join(share, "lang")
+        .filter(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text")))
+        .filter(F.col("place") <= TRAINING_TEXTS)
         .select("text", "lang")
         .toArrow()
     )
