@@ -1,4 +1,4 @@
-"""Command line: ``python -m orderlake JOB SOURCE_DIR [--show N] [--continuous]``.
+"""Command line: ``python -m orderlake JOB SOURCE_DIR [options]``; ``--help`` lists them.
 
 Runs one job (see ``orderlake.plans.jobs``) on a source folder with a session
 built from ``orderlake.session``. The ``quality_gate`` job exits with status 1
@@ -11,7 +11,8 @@ import argparse
 import sys
 
 from orderlake.operators.quality import QualityGateError, enforce_gate
-from orderlake.plans import jobs
+from orderlake.plans import jobs, pipeline
+from orderlake.plans.context import MAINTAINED_CONF
 from orderlake.session import build_session
 from orderlake.streaming import order_streams
 
@@ -43,15 +44,33 @@ def main(argv: list[str] | None = None) -> int:
         action="store_true",
         help="for the streaming jobs: keep running, picking up new files every minute, instead of draining and stopping",
     )
+    parser.add_argument("--run-id", help="for full_refresh_run: resume the stopped run of this id")
+    parser.add_argument("--sql", help="for adhoc_query and check_custom: the query to run")
+    parser.add_argument(
+        "--maintained",
+        action="store_true",
+        help="start from the tables as earlier upserts, deletes and reloads left them, not from the source folder",
+    )
     args = parser.parse_args(argv)
+    options = {}
+    if args.job == "full_refresh_run":
+        options["run_id"] = args.run_id or pipeline.new_run_id()
+        print(f"run id: {options['run_id']}", file=sys.stderr)
+    elif args.run_id:
+        parser.error("--run-id is for full_refresh_run")
+    if args.sql and args.job not in ("adhoc_query", "check_custom"):
+        parser.error("--sql is for adhoc_query and check_custom")
+    if args.sql:
+        options["sql"] = args.sql
 
-    spark = build_session(f"orderlake-{args.job}", master=args.master)
+    spark = build_session(f"orderlake-{args.job}", master=args.master).newSession()
+    spark.conf.set(MAINTAINED_CONF, str(args.maintained).lower())
     if args.continuous and args.job in CONTINUOUS_STARTERS:
         query, _ = CONTINUOUS_STARTERS[args.job](spark, args.source_dir, available_now=False)
         query.awaitTermination()
         return 0
     job = STREAM_JOBS.get(args.job) or getattr(jobs, args.job)
-    result = job(spark, args.source_dir)
+    result = job(spark, args.source_dir, **options)
     if args.show:
         result.show(args.show, truncate=False)
     if args.job == "quality_gate":

@@ -8,9 +8,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import quality
-from orderlake.operators.staging import Staged
-from orderlake.session import ensure_checkpoint_dir
+from orderlake import schemas
+from orderlake.operators import quality, staging
 from orderlake.sources.lake import Lake, Written
 from orderlake.sources.tables import SourceTables
 
@@ -21,6 +20,52 @@ RELOAD_WINDOW = ("2025-06-01 00:00:00", "2025-06-30 23:59:59")
 ORDER_BUCKETS_CONF = "orderlake.lake.orderBuckets"
 
 
+# With this setting, jobs start from the tables that maintenance jobs have written.
+MAINTAINED_CONF = "orderlake.tables.maintained"
+
+
+class MaintainedTables(SourceTables):
+    """The shop after upserts, deletes and reloads: each core table as the last
+    maintenance job left it, or as the source has it if none has changed it."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, lake: Lake):
+        super().__init__(spark, source_dir)
+        self.lake = lake
+
+    def table(self, name: str) -> DataFrame:
+        kept_as = schemas.RAW_TABLE_OF_SOURCE.get(name)
+        if kept_as and self.lake.exists("source", kept_as):
+            return self.lake.read("source", kept_as)
+        return super().table(name)
+
+
+class StagedSource(staging.Staged):
+    """Staging tables of a shop; each source table is opened when it is first needed."""
+
+    def __init__(self, source: SourceTables):
+        self.source = source
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return staging.stg_customers(self.source.customers)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return staging.stg_products(self.source.products)
+
+    @cached_property
+    def product_variants(self) -> DataFrame:
+        return staging.stg_product_variants(self.source.product_variants, self.source.products)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return staging.stg_orders(self.source.orders)
+
+    @cached_property
+    def order_items(self) -> DataFrame:
+        return staging.stg_order_items(self.source.order_items)
+
+
 def order_buckets(spark: SparkSession) -> int:
     """Buckets for tables clustered by ``order_id``: the setting above, else
     the session's shuffle partition count (Spark's default of 200 when that
@@ -51,8 +96,9 @@ class JobContext:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
-        self.source = SourceTables(spark, source_dir)
         self.lake = Lake.for_source(spark, source_dir)
+        maintained = (spark.conf.get(MAINTAINED_CONF, None) or "false").lower() == "true"
+        self.source = MaintainedTables(spark, source_dir, self.lake) if maintained else SourceTables(spark, source_dir)
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
@@ -79,13 +125,9 @@ class JobContext:
         }
 
     @cached_property
-    def staged(self) -> Staged:
+    def staged(self) -> StagedSource:
         """Staging tables derived lazily from the source tables."""
-        return Staged.from_raw(**self.raw)
-
-    def checkpoint_dir(self) -> str:
-        """The session's checkpoint folder, set inside the lake only when unset."""
-        return ensure_checkpoint_dir(self.spark, f"{self.lake.root}/_checkpoints")
+        return StagedSource(self.source)
 
     def publish_mart(self, name: str, df: DataFrame) -> DataFrame:
         """Replace mart ``name``, check it and return it in its own order.
@@ -102,13 +144,20 @@ class JobContext:
         return self.lake.replace(layer, name, df)
 
     def publish_checked(
-        self, layer: str, name: str, df: DataFrame, checks: list, bucket_by: tuple[str, int] | None = None
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        checks: list,
+        bucket_by: tuple[str, int] | None = None,
+        run_id: str | None = None,
     ) -> tuple[Written, list[tuple]]:
         """Replace ``layer.name`` and evaluate ``checks`` on what was written;
-        returns the write and the report rows (stored as ``checks.<layer>_<name>``)."""
+        returns the write and the report rows (stored as ``checks.<layer>_<name>``,
+        with the run id behind it, if any, so that later runs leave the report alone)."""
         written = self.lake.replace(layer, name, df, metrics=quality.write_metrics(checks), bucket_by=bucket_by)
         rows = quality.checks_after_write(written, name, checks) if checks else []
         if rows:
             report = self.spark.createDataFrame(rows, quality.REPORT_SCHEMA)
-            self.lake.replace("checks", f"{layer}_{name}", report)
+            self.lake.replace("checks", f"{layer}_{name}_{run_id}" if run_id else f"{layer}_{name}", report)
         return written, rows

@@ -599,9 +599,10 @@ def build_mart_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw, staging and mart layers in one run (15 rows, one per table)."""
-    return pipeline.full_refresh_run(spark, source_dir)
+def full_refresh_run(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    """Raw, staging and mart layers in one run (15 rows, one per table); the id
+    of a stopped run resumes it."""
+    return pipeline.full_refresh_run(spark, source_dir, run_id)
 
 
 def refresh_source_data(spark: SparkSession, source_dir: str) -> DataFrame:

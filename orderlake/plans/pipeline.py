@@ -49,14 +49,19 @@ class RunLog:
         """The logged row of a finished table, if any."""
         return self.done.get((layer, name))
 
-    def record(self, layer: str, name: str, state: str, row_count, failed_checks=None) -> dict:
-        """Log a finished table and return its row."""
+    def record(self, layer: str, name: str, state: str, row_count, failed_checks=None, version: str = "") -> dict:
+        """Log a finished table with the version written, and return its row."""
         row = {"layer": layer, "table_name": name, "state": state, "row_count": row_count, "failed_checks": failed_checks}
+        row["version"] = version
         if self.run_id:
             self.lake.log_step(self.run_id, row)
         self.done[(layer, name)] = row
         return row
 
+    def read(self, layer: str, name: str) -> DataFrame:
+        """A table as this run wrote it, whatever other runs have written since."""
+        return self.lake.read_version(layer, name, self.done[(layer, name)]["version"])
+
 
 def _rows(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     """A small report (one row per table) built from counts already known."""
@@ -74,7 +79,11 @@ def build_raw_layer(ctx: JobContext, log: RunLog | None = None) -> list[dict]:
     log = log or RunLog(ctx.lake, None)
 
     def copy(source_name: str, raw_name: str):
-        return lambda: log.record("raw", raw_name, "built", ctx.publish("raw", raw_name, ctx.source.table(source_name)).rows)
+        def run() -> dict:
+            written = ctx.publish("raw", raw_name, ctx.source.table(source_name))
+            return log.record("raw", raw_name, "built", written.rows, version=written.version)
+
+        return run
 
     todo = {
         raw_name: copy(source_name, raw_name)
@@ -104,14 +113,13 @@ def build_staging_layer(ctx: JobContext, raw: dict[str, DataFrame], log: RunLog
     def build(name: str, df: DataFrame):
         def run():
             if log.get("stg", name):
-                return log.get("stg", name)["row_count"], quality.observe_checks(
-                    ctx.lake.read("stg", name), name, suites[name]
-                )
+                done = log.get("stg", name)
+                return done["row_count"], quality.observe_checks(log.read("stg", name), name, suites[name]), done["version"]
             # Order headers and lines are clustered by order_id, the key most
             # marts and checks join them on.
             buckets = ("order_id", order_buckets(ctx.spark)) if name in ("orders", "order_items") else None
             written, rows = ctx.publish_checked("stg", name, df, suites[name], bucket_by=buckets)
-            return written.rows, rows
+            return written.rows, rows, written.version
 
         return run
 
@@ -130,7 +138,8 @@ def build_staging_layer(ctx: JobContext, raw: dict[str, DataFrame], log: RunLog
         failed[table] = failed.get(table, 0) + (0 if passed else 1)
     out = []
     for name in staged:
-        row = log.get("stg", name) or log.record("stg", name, "built", results[name][0], failed.get(name, 0))
+        rows, _, version = results[name]
+        row = log.get("stg", name) or log.record("stg", name, "built", rows, failed.get(name, 0), version)
         out.append({**row, "failed_checks": failed.get(name, 0)})
     return out
 
@@ -156,7 +165,7 @@ def build_mart_layer(
     builders = {
         "sales_daily": lambda: marts.sales_daily(staged.orders, staged.order_items),
         "product_performance": lambda: (
-            marts.product_performance_from_variants(ctx.lake.read("mart", "variant_profitability"), staged.products)
+            marts.product_performance_from_variants(log.read("mart", "variant_profitability"), staged.products)
             if (log.get("mart", "variant_profitability") or {}).get("state") == "built"
             else marts.product_performance(staged.orders, staged.order_items, staged.product_variants, staged.products)
         ),
@@ -172,9 +181,9 @@ def build_mart_layer(
         def run() -> dict:
             if name in blocked or (name in GATED_MARTS and invalid > 0):
                 return log.record("mart", name, "skipped", None, None)
-            written, rows = ctx.publish_checked("mart", name, builders[name](), suites.get(name, []))
+            written, rows = ctx.publish_checked("mart", name, builders[name](), suites.get(name, []), run_id=log.run_id)
             failed = sum(1 for row in rows if not row[4])
-            return log.record("mart", name, "built", written.rows, failed)
+            return log.record("mart", name, "built", written.rows, failed, written.version)
 
         return run
 
@@ -210,9 +219,9 @@ def full_refresh_run(spark: SparkSession, source_dir: str, run_id: str | None =
     ctx = JobContext(spark, source_dir)
     log = RunLog(ctx.lake, run_id or new_run_id())
     raw_rows = build_raw_layer(ctx, log)
-    raw = {name: ctx.lake.read("raw", name) for name in RAW_TABLES}
+    raw = {name: log.read("raw", name) for name in RAW_TABLES}
     stg_rows = build_staging_layer(ctx, raw, log)
-    staged = Staged(**{name: ctx.lake.read("stg", name) for name in RAW_TABLES})
+    staged = Staged(**{name: log.read("stg", name) for name in RAW_TABLES})
     mart_rows = build_mart_layer(ctx, staged, raw["product_variants"], raw["products"], log)
     rows = [
         (layer, r["table_name"], r["state"], r["row_count"])
@@ -234,13 +243,13 @@ def refresh_source_data(spark: SparkSession, source_dir: str, start=RELOAD_WINDO
     upserts = run_together(
         {
             "customers": lambda: ctx.publish(
-                "refreshed", "customers", maintenance.upsert_customers(s.customers, s.customer_updates)
+                "source", "customers", maintenance.upsert_customers(s.customers, s.customer_updates)
             ).table,
             "products": lambda: ctx.publish(
-                "refreshed", "products", maintenance.upsert_products(s.products, s.product_updates)
+                "source", "products", maintenance.upsert_products(s.products, s.product_updates)
             ).table,
             "product_variants": lambda: ctx.publish(
-                "refreshed", "product_variants", maintenance.upsert_variants(s.product_variants, s.variant_updates)
+                "source", "product_variants", maintenance.upsert_variants(s.product_variants, s.variant_updates)
             ).table,
         }
     )
@@ -248,13 +257,13 @@ def refresh_source_data(spark: SparkSession, source_dir: str, start=RELOAD_WINDO
     orders, items, id_map = maintenance.reload_window(s.orders, s.order_items, s.reload_orders, s.reload_items, start, end)
     reloaded = run_together(
         {
-            "id_map": lambda: ctx.publish("refreshed", "reload_id_map", id_map).table,
-            "orders": lambda: ctx.publish("refreshed", "orders_reloaded", orders).table,
-            "items": lambda: ctx.publish("refreshed", "order_items", items).table,
+            "id_map": lambda: ctx.publish("source", "reload_id_map", id_map).table,
+            "orders": lambda: ctx.publish("source", "orders_reloaded", orders).table,
+            "items": lambda: ctx.publish("source", "order_items", items).table,
         }
     )
     items = reloaded["items"]
-    orders = ctx.publish("refreshed", "orders", maintenance.backfill_order_totals(reloaded["orders"], items, start, end)).table
+    orders = ctx.publish("source", "orders", maintenance.backfill_order_totals(reloaded["orders"], items, start, end)).table
     summary = quality.load_summary(customers, products, variants, orders, items, start, end)
     return ctx.publish("reports", "load_summary", summary).table
 

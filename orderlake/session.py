@@ -40,19 +40,3 @@ def build_session(app_name: str = "orderlake", master: str | None = None, conf:
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """The checkpoint folder the cluster names in ``spark.checkpoint.dir``.
-
-    Only when the session has none (a local run or a test) is ``fallback`` set,
-    which callers take from shared storage (the lake root), never from a
-    machine-local temporary folder.
-    """
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or fallback)
-    return sc._jsc.sc().getCheckpointDir().get()

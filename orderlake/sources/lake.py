@@ -64,12 +64,13 @@ def new_version() -> str:
 
 @dataclass(frozen=True)
 class Written:
-    """A committed table, the number of rows the write produced and any
-    aggregates observed while writing."""
+    """A committed table, the number of rows the write produced, any
+    aggregates observed while writing, and the name of the version."""
 
     table: DataFrame
     rows: int
     metrics: dict = field(default_factory=dict)
+    version: str = ""
 
 
 class Lake:
@@ -209,7 +210,8 @@ class Lake:
         names the new version explicitly (it must sort after the existing
         ones and not exist yet); by default it is derived from the clock.
         """
-        target = f"{self.path(layer, name)}/{version or new_version()}"
+        version = version or new_version()
+        target = f"{self.path(layer, name)}/{version}"
         if bucket_by is None:
             self._create_text(f"{target}/{_TAG_FILE}", tag)
             values = _write_observed(df, target, metrics or {})
@@ -218,7 +220,7 @@ class Lake:
             values = _write_observed(df, target, metrics or {}, bucket_by=(column, int(n)))
             self._create_text(f"{target}/{_BUCKETS_FILE}", f"{column}\t{int(n)}")
         rows = values.pop("_rows")
-        return Written(self._open(target, df.schema), rows, values)
+        return Written(self._open(target, df.schema), rows, values, version)
 
     def append(self, layer: str, name: str, df: DataFrame) -> Written:
         """Add ``df``'s rows to the table's current version; nothing is
@@ -240,9 +242,14 @@ class Lake:
     # -- run log ----------------------------------------------------------------
     def log_step(self, run_id: str, row: dict) -> None:
         """Record a finished step of a run: one small JSON file per step,
-        written from the driver (no Spark job)."""
-        name = f"{row['layer']}.{row['table_name']}.json"
-        self._create_text(f"{self.root}/runs/{run_id}/{name}", json.dumps(row, sort_keys=True))
+        written from the driver (no Spark job). It gets its name once it is
+        complete, so a stop never leaves half a record."""
+        path = f"{self.root}/runs/{run_id}/{row['layer']}.{row['table_name']}"
+        unfinished = f"{path}.{uuid.uuid4().hex}"
+        self._create_text(unfinished, json.dumps(row, sort_keys=True))
+        fs, source = self._path(unfinished)
+        if not fs.rename(source, self._path(f"{path}.json")[1]):
+            raise FileExistsError(f"{path}.json: another attempt of run {run_id} has finished this step")
 
     def logged_steps(self, run_id: str) -> list[dict]:
         """Rows recorded by ``log_step`` for a run."""
@@ -251,9 +258,8 @@ class Lake:
             return []
         steps = []
         for status in fs.listStatus(p):
-            text = self._read_text(status.getPath().toString())
-            if text:
-                steps.append(json.loads(text))
+            if status.getPath().getName().endswith(".json"):
+                steps.append(json.loads(self._read_text(status.getPath().toString())))
         return steps
 
 

@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from orderlake.operators import datagen
-from orderlake.plans import pipeline
+from orderlake.plans import jobs, pipeline
 from orderlake.plans.context import JobContext
 from orderlake.sources.ingest import incremental_load, read_cursor
 from orderlake.sources.lake import Lake
@@ -69,6 +69,42 @@ def test_full_refresh_is_repeatable_and_resumable(spark, sf001, scratch):
         assert _rows(ctx.lake.read(layer, name)) == rows, (layer, name)
 
 
+def test_resumed_run_goes_on_from_its_own_tables(spark, sf0001, scratch):
+    """Another run that writes between stop and resume leaves no trace in the first."""
+    folder = tempfile.mkdtemp(prefix="resume-", dir=scratch)
+    _copy_source(sf0001, f"{folder}/src")
+    ctx = JobContext(spark, f"{folder}/src")
+    pipeline.build_raw_layer(ctx, pipeline.RunLog(ctx.lake, "first"))
+    ctx.lake.replace("raw", "orders", ctx.source.orders.limit(0))
+    rows = {(r.layer, r.table_name): r.row_count for r in pipeline.full_refresh_run(spark, ctx.source_dir, "first").collect()}
+    assert rows["stg", "orders"] == rows["raw", "orders"] == ctx.source.orders.count() > 0
+    assert ctx.lake.exists("checks", "mart_sales_daily_first")
+
+
+def test_marts_see_maintained_tables(spark, sf0001, scratch):
+    """Upserts and a reload add up and reach the marts; without the setting jobs read the source."""
+    folder = tempfile.mkdtemp(prefix="maintained-", dir=scratch)
+    shutil.copytree(sf0001, f"{folder}/src")
+    source, session = f"{folder}/src", spark.newSession()
+    session.conf.set("orderlake.tables.maintained", "true")
+    customers = jobs.upsert_customers(session, source).filter("email IS NOT NULL").count()
+    jobs.reload_window_orders(session, source)
+    jobs.backfill_order_totals(session, source)
+    total = lambda s: jobs.customers_by_country(s, source).agg(F.sum("total_customers")).first()[0]
+    assert total(session) == customers > total(spark)
+    june = "sale_date BETWEEN '2025-06-01' AND '2025-06-30'"
+    orders = lambda s: jobs.sales_daily(s, source).filter(june).agg(F.sum("orders_count")).first()[0]
+    reloaded = JobContext(spark, source).source.reload_orders.filter("order_date < '2025-07-01'").count()
+    assert orders(session) == reloaded != orders(spark)
+
+
+def test_daily_sales_need_only_orders_and_lines(spark, sf0001, scratch):
+    folder = tempfile.mkdtemp(prefix="two-tables-", dir=scratch)
+    for name in ("shop_orders", "order_items"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), folder)
+    assert jobs.sales_daily(spark, folder).count() > 0
+
+
 def test_lake_replace_from_own_contents(spark, scratch):
     lake = Lake(spark, tempfile.mkdtemp(prefix="lake-", dir=scratch))
     assert not lake.exists("t", "n")
