@@ -52,7 +52,7 @@ def sales_daily(stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
             F.sum(revenue).cast(MONEY).alias("revenue"),
         )
     )
-    return per_day.orderBy(F.asc_nulls_last("sale_date"))
+    return per_day
 
 
 def sold_lines(stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def product_performance(
     """Units, line revenue and quantity-weighted average price per product.
 
     ``avg_item_price`` is revenue ÷ units as a double: 0.0 when units sum to 0,
-    NULL when revenue is NULL. Sorted by revenue, highest first.
+    NULL when revenue is NULL.
     """
     per_variant = _with_variant_and_product(
         variant_sales(stg_orders, stg_items), stg_variants, stg_products
@@ -100,7 +100,7 @@ def product_performance(
         F.col("items_sold").cast("bigint").alias("items_sold"),
         F.col("gross_revenue").cast(MONEY).alias("gross_revenue"),
         safe_ratio("gross_revenue", "items_sold").alias("avg_item_price"),
-    ).orderBy(F.desc_nulls_last("gross_revenue"), "product_id")
+    )
 
 
 def product_performance_from_variants(variant_profitability: DataFrame, stg_products: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def product_performance_from_variants(variant_profitability: DataFrame, stg_prod
         F.col("items_sold").cast("bigint").alias("items_sold"),
         F.col("gross_revenue").cast(MONEY).alias("gross_revenue"),
         safe_ratio("gross_revenue", "items_sold").alias("avg_item_price"),
-    ).orderBy(F.desc_nulls_last("gross_revenue"), "product_id")
+    )
 
 
 def profit_columns(df: DataFrame) -> list:
@@ -147,7 +147,6 @@ def variant_profitability(
 
     ``margin_pct`` is profit ÷ revenue as a fraction, 0.0 for zero revenue.
     ``selling_price_below_cost`` compares the list price with the cost price.
-    Sorted by profit, highest first.
     """
     joined = _with_variant_and_product(variant_sales(stg_orders, stg_items), stg_variants, stg_products)
     return joined.select(
@@ -157,7 +156,7 @@ def variant_profitability(
         "product_id",
         *profit_columns(joined),
         (F.col("selling_price") < F.col("manufacturing_price")).alias("selling_price_below_cost"),
-    ).orderBy(F.desc_nulls_last("profit"), "variant_id")
+    )
 
 
 def customers_by_age(stg_customers: DataFrame) -> DataFrame:
@@ -172,7 +171,6 @@ def customers_by_age(stg_customers: DataFrame) -> DataFrame:
     return (
         stg_customers.groupBy(band.alias("age_group"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("total_customers"))
-        .orderBy(F.desc("total_customers"), "age_group")
     )
 
 
@@ -181,7 +179,6 @@ def customers_by_country(stg_customers: DataFrame) -> DataFrame:
     return (
         stg_customers.groupBy("country")
         .agg(F.count(F.lit(1)).cast("bigint").alias("total_customers"))
-        .orderBy(F.desc("total_customers"), "country")
     )
 
 

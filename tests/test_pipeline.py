@@ -187,7 +187,7 @@ def test_staged_orders_and_lines_join_without_shuffle(spark, sf001, scratch):
         assert "SortMergeJoin" in plan and "Exchange" not in plan
         assert sold.count() == marts.sold_lines(ctx.staged.orders, ctx.staged.order_items).count()
         # Daily sales: the only exchanges left are those of the small per-day
-        # aggregation and the final sort, none below the join.
+        # aggregation, none below the join.
         daily = marts.sales_daily(st.orders, st.order_items)
         plan = daily._jdf.queryExecution().executedPlan().toString()
         below_join = plan[plan.index("SortMergeJoin"):]
