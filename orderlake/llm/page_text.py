@@ -1,8 +1,8 @@
 """Extract the main text of web pages by removing what their site repeats.
 
 Menus, notices and adverts recur on many pages of a host; articles do not. Every
-element's subtree is hashed, Spark counts on how many pages of its host each hash
-occurs, and subtrees that recur are deleted. What a page itself marks as
+element's subtree is hashed, Spark counts on how many different pages of its host each
+hash occurs, and subtrees that recur are deleted. What a page itself marks as
 navigation, form or comment goes as well. If a page has an article element, only
 its content is text, and its paragraphs always stay.
 """
@@ -31,6 +31,8 @@ ENDS = {t: g for g in ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}) f
 NEVER_TEXT = set("head script style template noscript svg canvas iframe object button select textarea title".split())
 NOT_CONTENT = NEVER_TEXT | set("nav header footer aside form dialog menu".split())
 CONTENT = {"article", "main"}
+#: What holds a page's text is never a template, however often it recurs.
+NEVER_TEMPLATE = NEVER_TEXT | CONTENT | {"", "html", "body"}
 #: Words in class, id or role that mark something other than the article.
 MARKS = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal"
@@ -92,7 +94,7 @@ def digest(element: Element, found: dict[int, int]) -> int:
     for child in element.children:
         parts.append(" ".join(child.split()) if isinstance(child, str) else str(digest(child, found)))
     value = int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-    if element.tag and element.tag not in INLINE and element.tag not in NEVER_TEXT and element.children:
+    if element.tag not in INLINE and element.tag not in NEVER_TEMPLATE and element.children:
         found[id(element)] = value
     return value
 
@@ -145,7 +147,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     Blocks stand in page order with a blank line between them; white space inside a
     block is one space, and character references are decoded. Pages without a url
     count as one host. Null or empty html gives an empty text. Repeated rows stay
-    repeated and count as pages of their host; an empty table gives an empty table.
+    repeated, but pages of a host with the same tags and words count as one page when
+    templates are sought; an empty table gives an empty table.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), "^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(
@@ -154,18 +157,19 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            whole, found = [], []
             for html in batch.column("html").to_pylist():
                 hashes: dict[int, int] = {}
-                tree = PageTree(html)
-                digest(tree.root, hashes)
+                whole.append(digest(PageTree(html).root, hashes))
                 found.append([0, *set(hashes.values())])
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.list_(pa.int64()))], ["host", "hashes"])
+            columns = [batch.column("host"), pa.array(whole, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "page", "hashes"])
 
     #: Hash 0 stands for the page itself, so its count is the number of pages.
     counts = stored(
         rows.select("host", "html")
-        .mapInArrow(hashed, "host string, hashes array<bigint>")
+        .mapInArrow(hashed, "host string, page bigint, hashes array<bigint>")
+        .dropDuplicates(["host", "page"])
         .select("host", F.explode("hashes").alias("hash"))
         .groupBy("host", "hash")
         .agg(F.count("*").alias("pages"))

@@ -226,6 +226,19 @@ def test_page_text(spark):
     assert got[20] == got[21] == ""
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    plain = "<html><body><div><a>Home</a></div><div><p>Story {0}</p><ul><li>Item {0}</li></ul></div></body></html>"
+    framed = "<body><article><h1>Title {0}</h1><div><p>Story {0}</p></div><ul><li>Item {0}</li></ul></article></body>"
+    numbers = [*range(8), *[50] * 8]
+    pages = [(k, "http://a.example/", plain.format(n)) for k, n in enumerate(numbers)]
+    pages += [(100 + k, "http://b.example/", framed.format(n)) for k, n in enumerate(numbers)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(rows).collect()}
+    for k, n in enumerate(numbers):
+        assert got[k] == f"Story {n}\n\nItem {n}"
+        assert got[100 + k] == f"Title {n}\n\nStory {n}\n\nItem {n}"
+
+
 def test_pipeline_keeps_one_clean_copy(spark, scratch):
     import corpus_pipeline
 
