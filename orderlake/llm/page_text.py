@@ -33,12 +33,19 @@ NOT_CONTENT = NEVER_TEXT | set("nav header footer aside form dialog menu".split(
 CONTENT = {"article", "main"}
 #: What holds a page's text is never a template, however often it recurs.
 NEVER_TEMPLATE = NEVER_TEXT | CONTENT | {"", "html", "body"}
-#: Words in class, id or role that mark something other than the article.
-MARKS = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal"
-    r"|nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|widget)(?![a-z])"
+#: Names in class, id or role that mark something other than the article. A name made of
+#: several words counts if all of them say so, or only tell where and in what form it stands:
+#: "cookie-notice" and "site-footer" do, "has-sidebar" and "nav-open" do not.
+MARK = (
+    r"(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal"
+    r"|nav[a-z]*|newsletter|notice|popup|promo[a-z]*|related|replies|respond|share|sharing|sidebar|social|sponsor[a-z]*"
+    r"|subscribe|widget)"
 )
+MARKS = re.compile(rf"((site|page|post|main|top|bottom)[_-]+)?{MARK}([_-]+{MARK})*([_-]+(area|bar|box|buttons?|links?|list|section|[0-9]+))*")
+#: These hold the page's text whatever they are called.
+NEVER_MARKED = {"html", "body", "main"}
+#: The only marks that count on an article element: comments are often articles too.
+REPLIES = re.compile(r"comments?|replies|reply")
 
 
 class Element:
@@ -48,13 +55,25 @@ class Element:
         self.tag, self.marked, self.children = tag, marked, []
 
 
+def is_marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    if tag in NEVER_MARKED:
+        return False
+    marks = REPLIES if tag == "article" else MARKS
+    return any(marks.fullmatch(name) for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split())
+
+
 class PageTree(HTMLParser):
-    """Builds a tree of elements and texts and closes what pages leave open."""
+    """Builds a tree of elements and texts and closes what pages leave open.
+
+    ``covered`` lists the outermost article and main elements that are marked or stand
+    in something marked, each as the path that leads to it.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Element("")
         self.open = [self.root]
+        self.covered: list[list[Element]] = []
         self.feed(html)
         self.close()
 
@@ -72,9 +91,10 @@ class PageTree(HTMLParser):
             self.end_open({"p"}, {"td", "th", "button", "object"})
         if tag in ENDS:
             self.end_open(ENDS[tag], {"ul", "ol", "dl", "table", "select"})
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        element = Element(tag, bool(marks and MARKS.search(marks.lower())))
+        element = Element(tag, is_marked(tag, attrs))
         self.open[-1].children.append(element)
+        if tag in CONTENT and (element.marked or any(e.marked for e in self.open)) and all(e.tag != "article" for e in self.open):
+            self.covered.append([*self.open, element])
         if tag not in EMPTY:
             self.open.append(element)
 
@@ -99,8 +119,25 @@ def digest(element: Element, found: dict[int, int]) -> int:
     return value
 
 
+def text_size(element: Element) -> int:
+    """Characters of an element's text, without white space."""
+    return sum(
+        sum(map(len, child.split())) if isinstance(child, str) else text_size(child)
+        for child in element.children
+        if isinstance(child, str) or child.tag not in NEVER_TEXT
+    )
+
+
 def content(tree: PageTree) -> tuple[Element, bool]:
-    """The page's article or main element if it has just one outermost, else the page."""
+    """The page's article or main element if it has just one outermost, else the page.
+
+    If an article holds most of the page's text, it is the page's own, and marks on it
+    and on what it stands in do not count.
+    """
+    for path in tree.covered:
+        if 2 * text_size(path[-1]) > text_size(tree.root):
+            for element in path:
+                element.marked = False
     found, waiting = [], [tree.root]
     while waiting:
         element = waiting.pop()

@@ -239,6 +239,23 @@ def test_copies_of_a_page_are_no_template(spark):
         assert got[100 + k] == f"Title {n}\n\nStory {n}\n\nItem {n}"
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<body class='has-sidebar'>{}</body>",
+        "<body class='sidebar'>{}</body>",
+        "<div id='page' class='nav-open'>{}</div>",
+        "<main class='widget'><div class='sidebar'>{}</div></main>",
+        "<div class='widget'>{}</div><div class='related'><article>Another story</article></div>",
+    ],
+)
+@pytest.mark.parametrize("article", ["<article class='post comments-open'>{}</article>", "<article class='sponsored'>{}</article>"])
+def test_names_of_what_holds_the_article_do_not_hide_it(frame, article):
+    inside = "<h1>A long title</h1><p>And its story</p><div class='share-links'>Send</div><div id='comments'><article class='comment'>Nice</article></div>"
+    assert page_text.extract(frame.format(article.format(inside)), set()) == "A long title\n\nAnd its story"
+    assert page_text.extract("<body class='sidebar'><div class='nav-open'><p>Text</p></div><div class='site-menu'>Home</div></body>", set()) == "Text"
+
+
 def test_pipeline_keeps_one_clean_copy(spark, scratch):
     import corpus_pipeline
 
