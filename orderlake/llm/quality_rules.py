@@ -19,8 +19,9 @@ from .storage import stored
 
 SPACE = "\\x20\\x09-\\x0D"
 GOOD, BAD, NONE = 1, -1, 0
-#: Letters in lower case, perhaps after a capital, with at most one mark on either side.
-PLAIN_WORD = "^[(\"'«¿¡]?\\p{L}?[\\p{Ll}\\p{M}'’-]*[.,;:!?)\"'»]?$"
+#: Letters in lower case or of scripts without case, perhaps after a capital, with at most one
+#: mark on either side. Some scripts put joiners (U+200C, U+200D) between letters.
+PLAIN_WORD = "^[(\"'«¿¡]?\\p{L}?[\\p{Ll}\\p{Lo}\\p{Lm}\\p{M}\\x{200C}\\x{200D}'’-]*[.,;:!?)\"'»،؛؟।。]?$"
 #: Words of a repeated passage, and the fewest words of a text that can stay.
 WINDOW, FEWEST_WORDS = 8, 20
 

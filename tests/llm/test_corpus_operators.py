@@ -171,6 +171,23 @@ def test_quality_rules_measure_and_reject_junk(spark, docs, empty):
     assert quality_rules.judge(empty).count() == 0
 
 
+def test_quality_rules_keep_clean_texts_in_scripts_without_case(spark):
+    # made-up sentences of common words
+    words = {
+        "Arabic": "البيت الكبير قريب من النهر، وفي الحديقة شجرة قديمة يجلس تحتها الناس كل مساء",
+        "Persian": "خانه‌های بزرگ نزدیک رودخانه‌اند و مردم هر روز به باغ می‌روند و کتاب می‌خوانند",
+        "Hebrew": "הבית הגדול קרוב לנהר ובגן עומד עץ ישן שאנשים יושבים תחתיו בכל ערב",
+        "Hindi": "बड़ा घर नदी के पास है। बगीचे में एक पुराना पेड़ है जिसके नीचे लोग हर शाम बैठते हैं।",
+        "Korean": "큰 집은 강 가까이에 있고 정원에는 오래된 나무가 있어 사람들이 저녁마다 그 아래에 앉는다.",
+    }
+    clean = [" ".join(random.Random(k).choices(text.split(), k=60)) for k, text in enumerate(words.values())]
+    junk = [" ".join(f"{w.upper()}#{k}" for w in prose(k, 40).split()) for k in range(60)]
+    rows = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate([*clean, *junk, *map(prose, range(800))])], SCHEMA)
+    got = {r.doc_id: r for r in quality_rules.judge(rows).collect()}
+    assert [name for k, name in enumerate(words) if not (got[k].kept and got[k].odd_words == 1)] == []
+    assert not any(got[len(clean) + k].kept for k in range(len(junk)))
+
+
 def test_language_on_held_out_texts(spark, docs):
     kinds = {"aa": "rolu mika sona peti", "bb": "strong khept whisk glyph", "cc": "ça été où élan"}
     text = lambda lang, seed: " ".join(random.Random(seed).choices(kinds[lang].split(), k=30))
