@@ -3,6 +3,9 @@
 Every stage is a function of (spark, docs, folder). All but the last return the
 columns of the documents table, so stages can be left out or run on their own.
 ``run`` writes each stage's result to shared storage before the next one starts.
+
+Stages decide on rows, not on ids: a row without a doc_id is treated like any other, and
+rows that share a doc_id are each judged, compared and masked by their own text.
 """
 
 from __future__ import annotations
@@ -15,29 +18,43 @@ from orderlake.llm.queries import table, vocabulary_file
 from orderlake.llm.storage import stored
 
 
+#: The column by which decisions find their way back to the rows.
+ROW = "row_of_stage"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number each, written so that every later read sees the same numbers."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    verdicts = stored(quality_rules.judge(docs).filter("kept").select("doc_id").distinct(), "good")
-    return docs.join(verdicts, "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    verdicts = stored(quality_rules.judge(rows, ROW).filter("kept").select(ROW), "good")
+    return rows.join(verdicts, ROW, "left_semi").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = stored(similarity.group_similar(docs).filter("doc_id = component_id").select("doc_id").distinct(), "firsts")
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every group of near copies: the one with the smallest id, if any has one."""
+    rows = numbered(docs)
+    groups = similarity.group_similar(rows, ROW).join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    firsts = stored(groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}"), "firsts")
+    return rows.join(firsts, ROW, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    found = decontamination.find_contamination(docs, table(spark, folder, "benchmark"))
-    hit = stored(found.filter("n_hit > 0").select("doc_id").distinct(), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = decontamination.find_contamination(rows, table(spark, folder, "benchmark"), ROW)
+    hit = stored(found.filter("n_hit > 0").select(ROW), "contaminated")
+    return rows.join(hit, ROW, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put the kind in place of every piece of personal data, e.g. ``<email>``."""
-    found = personal_data.find_personal_data(docs).select("doc_id", "spans").filter(F.size("spans") > 0)
-    spans = stored(found.dropDuplicates(["doc_id"]), "personal")
+    rows = numbered(docs)
+    spans = stored(personal_data.find_personal_data(rows, ROW).select(ROW, "spans").filter(F.size("spans") > 0), "personal")
     pieces = F.aggregate(
         F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))),
         F.struct(F.lit("").alias("text"), F.lit(0).alias("done")),
@@ -58,7 +75,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
         ),
         lambda last: F.concat(last["text"], F.substring("text", last["done"] + 1, F.length("text"))),
     )
-    masked = docs.join(spans, "doc_id", "left").withColumn(
+    masked = rows.join(spans, ROW, "left").withColumn(
         "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(pieces)
     )
     if "n_chars" in docs.columns:

@@ -282,3 +282,25 @@ def test_pipeline_keeps_one_clean_copy(spark, scratch):
     spark.createDataFrame(made, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, prose(50, 20))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {0, 3}
+
+
+def test_pipeline_stages_decide_on_rows(spark, scratch):
+    import corpus_pipeline
+
+    folder = f"{scratch}/corpus-{hashlib.sha1(os.urandom(8)).hexdigest()}"
+    spark.createDataFrame([(1, prose(50, 20))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+    def after(stage, *rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        return sorted((tuple(r) for r in stage(spark, docs, folder).collect()), key=str)
+
+    good, other = prose(1), prose(2)
+    assert after(corpus_pipeline.keep_good, (None, good), (1, other), (1, "short")) == [(1, other), (None, good)]
+    copies = (7, good), (7, good), (None, good), (None, other), (7, prose(3))
+    assert after(corpus_pipeline.keep_one_of_each, *copies) == sorted([(7, good), (7, prose(3)), (None, other)], key=str)
+    dirty = other + " " + prose(50, 20)
+    assert after(corpus_pipeline.drop_contaminated, (None, dirty), (None, good), (1, dirty), (1, good)) == [(1, good), (None, good)]
+    # made-up addresses
+    mails = (None, "mail ann@mail.example.com"), (1, "bob@mail.example.com wrote"), (1, "nothing of the kind here")
+    masked = [(1, "<email> wrote"), (1, "nothing of the kind here"), (None, "mail <email>")]
+    assert after(corpus_pipeline.mask_personal_data, *mails) == masked
