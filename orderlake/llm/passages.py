@@ -10,7 +10,7 @@ steps:
    windows with the same smallest shingle under most functions.
 3. Regions that meet in a window are compared shingle by shingle. Of the regions that
    meet in one place all are compared with the first; then with the first of those that
-   had nothing in common with it, and so on until nobody is left.
+   had nothing in common with it, and so on. Once few pairs are left, all are compared.
 """
 
 from __future__ import annotations
@@ -30,9 +30,15 @@ PASSAGE_WORDS = 50
 LEAST = PASSAGE_WORDS - SHINGLE_WORDS + 1
 #: Share of shingles that two passages of one length have in common at a similarity of 0.75.
 DENSE = 6 / 7
-HASH_FUNCTIONS = 4
+HASH_FUNCTIONS = 8
 #: Any passage that holds a place also holds two more at this distance from one another.
 STEP = (LEAST - 1) // 3
+#: Beside a window's smallest shingle, the smallest of so many places counts, which begin at
+#: these distances: inserted and deleted words shift places, but rarely change what is smallest.
+BESIDE, NEAR, FAR = 8, 12, 24
+NOTHING = np.uint64(2**64 - 1)
+#: All pairs that are left are compared at once if there are no more than so many for each listed region.
+FEW_PAIRS = 4
 
 
 def dense_stretches(hit: np.ndarray) -> list[tuple[int, int]]:
@@ -53,24 +59,36 @@ def window_keys(shingles: np.ndarray) -> list[int]:
 
     All stretches of a compact window have the same smallest shingle: the root of the
     Cartesian tree over their hashes. The stretches to its left and right follow in the
-    same way while they are long enough for a passage. As a passage around a root also
-    holds two more of the shingles at every ``STEP`` places from it, on one side or on
-    both, a key is made of three: so regions that share no more than a common line do
-    not meet.
+    same way while they are long enough for a passage. A key is made of three shingles that
+    lie well apart, so regions that share no more than a common line do not meet. There are
+    two sorts. A root with the shingles at every ``STEP`` places from it, on one side or on
+    both, is common to all regions that repeat a passage word for word. A root with the
+    smallest shingles of short stretches beside it stays the same where words were inserted
+    or deleted; one such key may change, but hardly those of all hash functions.
     """
-    roots = set()
+    roots, keys = set(), []
     for function in range(1, HASH_FUNCTIONS + 1):
         order = mix(shingles.astype(np.uint64) ^ np.uint64(function * 0x9E3779B97F4A7C15 % 2**64))
-        waiting = [(0, len(order))]
+        own, waiting = [], [(0, len(order))]
         while waiting:
             start, end = waiting.pop()
             if end - start >= LEAST:
                 root = start + int(order[start:end].argmin())
-                roots.add(root)
+                own.append(root)
                 waiting += [(start, root), (root + 1, end)]
+        roots.update(own)
+        margin = np.full(FAR + BESIDE, NOTHING)
+        smallest = np.lib.stride_tricks.sliding_window_view(np.concatenate([margin, order, margin]), BESIDE).min(1)
+        at = np.array(own, int) + len(margin)
+        before, after = ([smallest[at - d - BESIDE + 1] for d in (FAR, NEAR)], [smallest[at + d] for d in (NEAR, FAR)])
+        around = np.stack([*before, order[own], *after], 1)
+        keys += [around[:, k : k + 3] for k in range(3)]
     firsts = np.array([r + k * STEP for r in roots for k in (-2, -1, 0)], int)
     firsts = firsts[(firsts >= 0) & (firsts + 2 * STEP < len(shingles))]
-    return np.unique(runs(shingles[firsts[:, None] + STEP * np.arange(3)].astype(np.uint64).ravel(), 3)[::3].view(np.int64)).tolist()
+    keys.append(shingles[firsts[:, None] + STEP * np.arange(3)].astype(np.uint64))
+    every = np.concatenate(keys)
+    every = every[(every != NOTHING).all(1)]
+    return np.unique(runs(every.ravel(), 3)[::3].view(np.int64)).tolist()
 
 
 def widely_shared(table: pa.Table) -> pa.Table:
@@ -147,22 +165,30 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     members = regions.select("id", "start", F.explode("keys").alias("key")).distinct()
     several = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     members = stored(members.join(several.select("key"), "key"), "members")
+    lengths = stored(members.groupBy("key").agg(F.count("*").alias("n")), "lengths")
+    most = FEW_PAIRS * members.count()
     waiting, passages = members, []
     while True:
-        firsts = waiting.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"))
-        firsts = stored(firsts.select("key", F.col("first.id").alias("a_id"), F.col("first.start").alias("a_start")), "firsts")
-        pairs = members.join(firsts, "key").filter("id <> a_id")
-        pairs = pairs.select("a_id", "a_start", F.col("id").alias("b_id"), F.col("start").alias("b_start")).distinct()
+        lists = waiting.groupBy("key").agg(F.count("*").alias("waiting")).join(lengths, "key")
+        few = (lists.agg(F.sum(F.col("n") * F.col("waiting"))).first()[0] or 0) <= most
+        if few:
+            firsts = waiting.select("key", F.col("id").alias("a_id"), F.col("start").alias("a_start"))
+        else:
+            firsts = waiting.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"))
+            firsts = stored(firsts.select("key", F.col("first.id").alias("a_id"), F.col("first.start").alias("a_start")), "firsts")
+        one, other = F.struct(F.col("a_id").alias("id"), F.col("a_start").alias("start")), F.struct("id", "start")
+        pairs = members.join(firsts, "key").filter("id <> a_id").select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+        pairs = pairs.select(*[F.col(f"{x}.{c}").alias(f"{x}_{c}") for x in "ab" for c in ("id", "start")]).distinct()
         for side in "ab":
             of_side = regions.select(*[F.col(c).alias(f"{side}_{c}") for c in ("id", "start", "shingles")])
             pairs = pairs.join(of_side, [f"{side}_id", f"{side}_start"])
         found = stored(pairs.mapInArrow(compared, PASSAGES), "passages")
         passages.append(found)
+        if few:
+            break
         alike = found.select("id", F.col("region").alias("start"), F.col("other").alias("a_id"), F.col("other_region").alias("a_start"))
         left = waiting.join(firsts, "key").filter("id <> a_id OR start <> a_start")
         waiting = stored(left.join(alike.distinct(), ["id", "start", "a_id", "a_start"], "left_anti").select("id", "start", "key"), "waiting")
-        if waiting.isEmpty():
-            break
     every = passages[0]
     for more in passages[1:]:
         every = every.union(more)

@@ -159,6 +159,23 @@ def test_repeated_passages_are_found_and_others_left_alone(spark, empty):
     assert passages.find_repeated_passages(empty).count() == 0
 
 
+def test_passages_with_inserted_and_deleted_words_are_found(spark):
+    def edited(text, step, insert):
+        words = text.split()
+        for place in reversed(range(step, len(words), step)):
+            words[place : place + (not insert)] = [f"new{place}"] * insert
+        return " ".join(words)
+
+    # each pair shares one passage: 68 words with one word too many or too few, or longer with several
+    texts = []
+    for k in range(40):
+        shared = " ".join(f"{w}{k}x{n}" for n, w in enumerate(prose(k, 68 if k % 4 < 2 else 170).split()))
+        texts += [prose(1000 + k) + " " + shared, edited(shared, 34, k % 2) + " " + prose(2000 + k)]
+    rows = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.like_id for r in passages.find_repeated_passages(rows).collect()}
+    assert got == {k: k ^ 1 for k in range(len(texts))}
+
+
 def test_quality_rules_measure_and_reject_junk(spark, docs, empty):
     junk = "\n".join(f"THE {w.upper()}!! ### {w}%%%" for w in WORDS * 2)
     texts = [prose(k) for k in range(60)] + [junk, "same words again and again now ok " * 20, "too short", None]
