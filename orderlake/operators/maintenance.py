@@ -71,6 +71,18 @@ def collapse_feed(feed: DataFrame, key: str, last_cols: list[str], first_cols: l
     )
 
 
+def insert_bounds(
+    target: DataFrame, feed: DataFrame, key: str, seq: str = "feed_seq", id_col: str = "id", references: DataFrame | None = None
+) -> tuple[int, int]:
+    """The largest id in use and the smallest feed number: with these,
+    ``ids_from_sequence`` of a new key's first feed number is its id."""
+    queries = {"base": (target, F.max(id_col)), "seq_min": (feed.filter(F.col(key).isNotNull()), F.min(seq))}
+    if references is not None:
+        queries["used"] = (references, F.max(references.columns[0]))
+    bounds = _scalars(queries)
+    return max(bounds["base"], bounds.get("used", 0)), bounds["seq_min"]
+
+
 def upsert(
     target: DataFrame,
     feed: DataFrame,
@@ -81,6 +93,7 @@ def upsert(
     seq: str = "feed_seq",
     id_col: str = "id",
     insert_defaults: dict[str, Column] | None = None,
+    references: DataFrame | None = None,
 ) -> DataFrame:
     """Merge ``feed`` into ``target`` by ``key`` and return the merged table.
 
@@ -91,7 +104,9 @@ def upsert(
       the last row; an incoming NULL overwrites. Other columns stay.
     * A key matching no target row adds one row: ``update_cols`` from the last
       row, ``insert_first_cols`` from the first row (``insert_defaults`` fill
-      their NULLs), and a new id above every existing id.
+      their NULLs), and a new id above every existing id and, if given, above
+      every id in ``references`` (one column), so that no row that points nowhere
+      comes to point at a new one.
 
     Applying the same feed twice gives the same rows as applying it once.
     """
@@ -107,15 +122,10 @@ def upsert(
         ]
     )
 
-    # Feed keys already present: the target's key column is filtered by the
-    # (size-checked, usually broadcast) feed keys where it lies, so finding
-    # new keys never shuffles the whole target.
+    # Feed keys already present. Only the target's key column takes part.
     present = semi_join_keys(target.select(key).filter(F.col(key).isNotNull()), collapsed.select(key), key).distinct()
     fresh = collapsed.join(present, key, "left_anti")
-    bounds = _scalars(
-        {"base": (target, F.max(id_col)), "seq_min": (feed.filter(F.col(key).isNotNull()), F.min(seq))}
-    )
-    base, seq_min = bounds["base"], bounds["seq_min"]
+    base, seq_min = insert_bounds(target, feed, key, seq, id_col, references)
 
     def insert_value(c: str) -> Column:
         if c == id_col:
@@ -141,7 +151,14 @@ def rejected_feed_rows(feed: DataFrame, required: list[str]) -> DataFrame:
     return feed.filter(missing)
 
 
-def upsert_customers(customers: DataFrame, feed: DataFrame) -> DataFrame:
+def new_variant_ids(variants: DataFrame, feed: DataFrame) -> DataFrame:
+    """The id that ``upsert_variants`` gives to each sku if it is new."""
+    base, seq_min = insert_bounds(variants, feed, "variant_sku")
+    first = feed.filter("variant_sku IS NOT NULL").groupBy("variant_sku").agg(F.min("feed_seq").alias("_first"))
+    return first.select("variant_sku", ids_from_sequence("_first", base, seq_min).alias("new_id"))
+
+
+def upsert_customers(customers: DataFrame, feed: DataFrame, references: DataFrame | None = None) -> DataFrame:
     """Customers merged by exact email: profile fields overwritten, new emails added."""
     return upsert(
         customers,
@@ -149,15 +166,16 @@ def upsert_customers(customers: DataFrame, feed: DataFrame) -> DataFrame:
         "email",
         ["full_name", "country", "age", "updated_at"],
         ["created_at"],
+        references=references,
     )
 
 
-def upsert_products(products: DataFrame, feed: DataFrame) -> DataFrame:
+def upsert_products(products: DataFrame, feed: DataFrame, references: DataFrame | None = None) -> DataFrame:
     """Products merged by exact sku: name and category overwritten, new skus added."""
-    return upsert(products, feed, "sku", ["name", "category", "updated_at"], ["created_at"])
+    return upsert(products, feed, "sku", ["name", "category", "updated_at"], ["created_at"], references=references)
 
 
-def upsert_variants(variants: DataFrame, feed: DataFrame) -> DataFrame:
+def upsert_variants(variants: DataFrame, feed: DataFrame, references: DataFrame | None = None) -> DataFrame:
     """Variants merged by exact variant_sku; a new variant takes product, active
     flag (NULL becomes true) and creation time from its first feed row."""
     return upsert(
@@ -167,6 +185,7 @@ def upsert_variants(variants: DataFrame, feed: DataFrame) -> DataFrame:
         ["color", "size", "manufacturing_price", "selling_price", "stock_quantity", "updated_at"],
         ["product_id", "is_active", "created_at"],
         insert_defaults={"is_active": F.lit(True)},
+        references=references,
     )
 
 

@@ -23,7 +23,7 @@ def stg_customers(raw_customers: DataFrame) -> DataFrame:
     checks report them.
     """
     return raw_customers.filter(F.col("email").isNotNull()).select(
-        F.col("id").cast("int").alias("customer_id"),
+        F.col("id").alias("customer_id"),
         trim_spaces("email").alias("email"),
         F.coalesce(trim_spaces("country"), F.lit("Unknown")).alias("country"),
         F.coalesce(F.col("age"), F.lit(0)).alias("age"),
@@ -116,7 +116,7 @@ class Staged:
 
 # Reference SQL (DuckDB, source tables under their own names) for each staging table.
 STG_CUSTOMERS_SQL = """
-SELECT CAST(id AS INTEGER) AS customer_id,
+SELECT id AS customer_id,
        trim(email, ' ' || chr(160)) AS email,
        COALESCE(trim(country, ' ' || chr(160)), 'Unknown') AS country,
        COALESCE(age, 0) AS age, created_at, updated_at

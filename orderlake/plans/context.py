@@ -24,8 +24,12 @@ ORDER_BUCKETS_CONF = "orderlake.lake.orderBuckets"
 MAINTAINED_CONF = "orderlake.tables.maintained"
 
 
+# Source tables that maintenance jobs change, and the lake table each is kept as.
+MAINTAINED_AS = {**schemas.RAW_TABLE_OF_SOURCE, "variant_costs": "variant_costs"}
+
+
 class MaintainedTables(SourceTables):
-    """The shop after upserts, deletes and reloads: each core table as the last
+    """The shop after upserts, deletes and reloads: each of these tables as the last
     maintenance job left it, or as the source has it if none has changed it."""
 
     def __init__(self, spark: SparkSession, source_dir: str, lake: Lake):
@@ -33,7 +37,7 @@ class MaintainedTables(SourceTables):
         self.lake = lake
 
     def table(self, name: str) -> DataFrame:
-        kept_as = schemas.RAW_TABLE_OF_SOURCE.get(name)
+        kept_as = MAINTAINED_AS.get(name)
         if kept_as and self.lake.exists("source", kept_as):
             return self.lake.read("source", kept_as)
         return super().table(name)
@@ -91,13 +95,17 @@ def mart_order(name: str) -> list[Column]:
 
 
 class JobContext:
-    """Source tables of one source folder, their staged form and the lake."""
+    """Source tables of one source folder, their staged form and the lake.
+
+    With ``maintained``, or the setting of that name, the source tables are those
+    that maintenance jobs have left.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, maintained: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.lake = Lake.for_source(spark, source_dir)
-        maintained = (spark.conf.get(MAINTAINED_CONF, None) or "false").lower() == "true"
+        maintained = maintained or (spark.conf.get(MAINTAINED_CONF, None) or "false").lower() == "true"
         self.source = MaintainedTables(spark, source_dir, self.lake) if maintained else SourceTables(spark, source_dir)
 
     @cached_property

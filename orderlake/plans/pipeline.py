@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.operators.quality import STAGING_CONTRACT_REPORT_SQL
@@ -210,50 +212,53 @@ def gated_run(ctx: JobContext, raw: dict[str, DataFrame]) -> tuple[DataFrame, li
     return failed, mart_rows
 
 
-def full_refresh_run(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
-    """Raw, staging and mart layers in one run; resumable with ``run_id``.
-
-    Returns one row per table of the run (15 rows): layer, table_name, state
-    ('built' or 'skipped') and row_count (NULL when skipped).
-    """
-    ctx = JobContext(spark, source_dir)
-    log = RunLog(ctx.lake, run_id or new_run_id())
+def build_all_layers(ctx: JobContext, log: RunLog) -> list[tuple]:
+    """Raw, staging and mart layers from the context's source tables; one row
+    (layer, table_name, state, row_count) for each of the 15 tables."""
     raw_rows = build_raw_layer(ctx, log)
     raw = {name: log.read("raw", name) for name in RAW_TABLES}
     stg_rows = build_staging_layer(ctx, raw, log)
     staged = Staged(**{name: log.read("stg", name) for name in RAW_TABLES})
     mart_rows = build_mart_layer(ctx, staged, raw["product_variants"], raw["products"], log)
-    rows = [
+    return [
         (layer, r["table_name"], r["state"], r["row_count"])
         for layer, part in (("raw", raw_rows), ("stg", stg_rows), ("mart", mart_rows))
         for r in part
     ]
+
+
+def full_refresh_run(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    """Raw, staging and mart layers in one run; resumable with ``run_id``.
+
+    Returns one row per table of the run (15 rows): layer, table_name, state
+    ('built' or 'skipped') and row_count (NULL when skipped).
+    """
+    ctx = JobContext(spark, source_dir)
+    rows = build_all_layers(ctx, RunLog(ctx.lake, run_id or new_run_id()))
     return _rows(spark, rows, "layer string, table_name string, state string, row_count bigint")
 
 
-def refresh_source_data(spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1]) -> DataFrame:
+def refresh_tables(ctx: JobContext, start, end) -> dict[str, DataFrame]:
     """Apply the three upsert feeds, reload the order window from the
-    re-delivered batch, backfill the window's totals and count the result.
+    re-delivered batch and backfill the window's totals; returns the five tables.
 
     Every step writes its table before the next one reads it, which cuts the
-    lineage and makes each step restartable on its own.
+    lineage and makes each step restartable on its own. New ids are above all
+    ids in use, also those of rows that point nowhere.
     """
-    ctx = JobContext(spark, source_dir)
     s = ctx.source
-    upserts = run_together(
+
+    def merge(name: str, upsert, references: DataFrame):
+        table, feed = getattr(s, name), getattr(s, {"product_variants": "variant_updates"}.get(name, f"{name[:-1]}_updates"))
+        return lambda: ctx.publish("source", name, upsert(table, feed, references)).table
+
+    tables = run_together(
         {
-            "customers": lambda: ctx.publish(
-                "source", "customers", maintenance.upsert_customers(s.customers, s.customer_updates)
-            ).table,
-            "products": lambda: ctx.publish(
-                "source", "products", maintenance.upsert_products(s.products, s.product_updates)
-            ).table,
-            "product_variants": lambda: ctx.publish(
-                "source", "product_variants", maintenance.upsert_variants(s.product_variants, s.variant_updates)
-            ).table,
+            "customers": merge("customers", maintenance.upsert_customers, s.orders.select("customer_id")),
+            "products": merge("products", maintenance.upsert_products, s.product_variants.select("product_id")),
+            "product_variants": merge("product_variants", maintenance.upsert_variants, s.order_items.select("variant_id")),
         }
     )
-    customers, products, variants = upserts["customers"], upserts["products"], upserts["product_variants"]
     orders, items, id_map = maintenance.reload_window(s.orders, s.order_items, s.reload_orders, s.reload_items, start, end)
     reloaded = run_together(
         {
@@ -264,10 +269,63 @@ def refresh_source_data(spark: SparkSession, source_dir: str, start=RELOAD_WINDO
     )
     items = reloaded["items"]
     orders = ctx.publish("source", "orders", maintenance.backfill_order_totals(reloaded["orders"], items, start, end)).table
-    summary = quality.load_summary(customers, products, variants, orders, items, start, end)
+    return {**tables, "orders": orders, "order_items": items}
+
+
+def refresh_source_data(spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1]) -> DataFrame:
+    """Bring the shop up to date from its feeds and the batch, and count the result."""
+    ctx = JobContext(spark, source_dir)
+    t = refresh_tables(ctx, start, end)
+    summary = quality.load_summary(
+        t["customers"], t["products"], t["product_variants"], t["orders"], t["order_items"], start, end
+    )
     return ctx.publish("reports", "load_summary", summary).table
 
 
+# The marts whose figures a rebuild reports, and what names a row of each.
+REPORTED_MARTS = {"sales_daily": "sale_date", "customers_by_age": "age_group", "customers_by_country": "country"}
+
+
+def mart_figures(name: str, mart: DataFrame, value: str) -> DataFrame:
+    """A mart as one row per item and measure: mart_name, item, measure and ``value``."""
+    item = REPORTED_MARTS[name]
+    measures = [c for c in mart.columns if c != item]
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast(marts.MONEY).alias(value)) for m in measures])
+    return mart.select(F.lit(name).alias("mart_name"), F.col(item).cast("string").alias("item"), F.inline(cells))
+
+
+def refresh_and_rebuild(
+    spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1], run_id: str | None = None
+) -> DataFrame:
+    """Bring the shop up to date, rebuild every layer from it and compare the marts.
+
+    Returns each figure of the three ungated marts before and after, NULL where a
+    mart has no such row. The layers are built as in ``full_refresh_run``, with its
+    checks and its size gate on the two product marts.
+    """
+    ctx = JobContext(spark, source_dir)
+    st = ctx.staged
+    before = {
+        "sales_daily": marts.sales_daily(st.orders, st.order_items),
+        "customers_by_age": marts.customers_by_age(st.customers),
+        "customers_by_country": marts.customers_by_country(st.customers),
+    }
+    # Kept apart from the updated tables, which a context of maintained tables would read instead.
+    figures = [
+        ctx.publish("reports", f"{name}_before", mart_figures(name, mart, "before_value")).table for name, mart in before.items()
+    ]
+    refresh_tables(ctx, start, end)
+    updated = JobContext(spark, source_dir, maintained=True)
+    log = RunLog(ctx.lake, run_id or new_run_id())
+    build_all_layers(updated, log)
+    figures += [mart_figures(name, log.read("mart", name), "after_value") for name in REPORTED_MARTS]
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
+    report = both.groupBy("mart_name", "item", "measure").agg(
+        F.max("before_value").alias("before_value"), F.max("after_value").alias("after_value")
+    )
+    return ctx.publish("reports", "mart_changes", report).table
+
+
 # -- reference SQL (DuckDB, source tables under their own names) ---------------------
 
 BUILD_RAW_LAYER_SQL = """

@@ -74,6 +74,10 @@ RELOAD_ITEMS = schema(
     "unit_price decimal(10,2), created_at timestamp"
 )
 
+VARIANT_COSTS = schema(
+    "id bigint, variant_id bigint, valid_from timestamp, manufacturing_price decimal(10,2), created_at timestamp"
+)
+
 # Source table name -> declared schema. The order headers are stored as
 # ``shop_orders`` in the source and become the raw ``orders`` table.
 SOURCE_SCHEMAS = {
@@ -87,6 +91,7 @@ SOURCE_SCHEMAS = {
     "variant_updates": VARIANT_UPDATES,
     "reload_orders": RELOAD_ORDERS,
     "reload_items": RELOAD_ITEMS,
+    "variant_costs": VARIANT_COSTS,
 }
 
 # The five core source tables and the raw table each one becomes.

@@ -107,3 +107,7 @@ class SourceTables:
     @cached_property
     def reload_items(self) -> DataFrame:
         return self.table("reload_items")
+
+    @cached_property
+    def variant_costs(self) -> DataFrame:
+        return self.table("variant_costs")

@@ -21,6 +21,7 @@ SOURCE_TABLES = [
     "variant_updates",
     "reload_orders",
     "reload_items",
+    "variant_costs",
 ]
 
 

@@ -7,11 +7,20 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same_rows
 
-from orderlake.operators import kpis, maintenance, marts, quality, staging
+from orderlake.operators import accounts, admission, baskets, costs, cube, kpis, maintenance, marts, quality
+from orderlake.operators import segments, staging
 from orderlake.plans import jobs, pipeline
 from orderlake.streaming import order_streams
 
 CASES = {
+    "cost_sold_lines": (jobs.cost_sold_lines, costs.COST_SOLD_LINES_SQL),
+    "pricing_report": (jobs.pricing_report, costs.PRICING_REPORT_SQL),
+    "record_cost_changes": (jobs.record_cost_changes, costs.COST_CHANGES_SQL),
+    "products_bought_together": (jobs.products_bought_together, baskets.BOUGHT_TOGETHER_SQL),
+    "revenue_cube": (jobs.revenue_cube, cube.REVENUE_CUBE_SQL),
+    "customer_segments": (jobs.customer_segments, segments.CUSTOMER_SEGMENTS_SQL),
+    "load_valid_shop": (jobs.load_valid_shop, admission.LOAD_VALID_SHOP_SQL),
+    "merge_customer_accounts": (jobs.merge_customer_accounts, accounts.MERGE_ACCOUNTS_SQL),
     "stg_customers": (jobs.stg_customers, staging.STG_CUSTOMERS_SQL),
     "stg_products": (jobs.stg_products, staging.STG_PRODUCTS_SQL),
     "stg_product_variants": (jobs.stg_product_variants, staging.STG_PRODUCT_VARIANTS_SQL),
