@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, encoding, grading, language, page_text, passages, quality_rules, similarity, token_counts
+from . import decontamination, encoding, filter_audit, grading, language, page_text, passages, quality_rules, similarity
+from . import token_counts, token_files
 from . import personal_data as personal
 
 #: Tokens that a training sequence may have.
@@ -104,3 +105,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that stand in several documents."""
     return passages.find_repeated_passages(table(spark, folder, "documents"))
+
+
+def filter_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of the filters."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to packed files and read them back, as checksums."""
+    files = token_files.write_token_files(table(spark, folder, "documents"), vocabulary_file("word_bpe_49k.json"))
+    found = token_files.read_token_files(files)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
