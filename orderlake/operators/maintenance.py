@@ -242,6 +242,7 @@ def reload_window(
     batch_items: DataFrame,
     start,
     end,
+    in_use: tuple[DataFrame, DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Repeatable reload of one order window from a re-delivered batch.
 
@@ -257,7 +258,11 @@ def reload_window(
 
     Rerunning with the same batch replaces the window again instead of adding
     to it.
+
+    ``orders`` and ``order_items`` may be limited to months that hold the window;
+    ``in_use`` are then the whole tables, above whose ids new ones start.
     """
+    all_orders, all_items = in_use or (orders, order_items)
     accepted = batch_orders.filter(in_window("order_date", start, end))
     accepted_lines = batch_items.join(accepted.select("batch_order_id"), "batch_order_id", "left_semi")
     # New order ids go above every order id in use, including ids that old
@@ -265,9 +270,9 @@ def reload_window(
     # an old line.
     bounds = _scalars(
         {
-            "orders": (orders, F.max("id")),
+            "orders": (all_orders, F.max("id")),
             # One scan of the lines for both of their bounds.
-            "lines_max": (order_items, F.struct(F.max("order_id").alias("o"), F.max("id").alias("i"))),
+            "lines_max": (all_items, F.struct(F.max("order_id").alias("o"), F.max("id").alias("i"))),
             "batch": (accepted, F.min("batch_order_id")),
             "lines": (accepted_lines, F.min("batch_item_id")),
         }

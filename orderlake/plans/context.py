@@ -3,6 +3,7 @@ that receives its output."""
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.operators import quality, staging
 from orderlake.sources.lake import Lake, Written
-from orderlake.sources.tables import SourceTables
+from orderlake.sources.months import Months, months_between, parts_of_months
+from orderlake.sources.tables import SourceTables, source_path
 
 # The order window that the shop re-delivers and reloads (UTC, both ends included).
 RELOAD_WINDOW = ("2025-06-01 00:00:00", "2025-06-30 23:59:59")
@@ -105,8 +107,8 @@ class JobContext:
         self.spark = spark
         self.source_dir = source_dir
         self.lake = Lake.for_source(spark, source_dir)
-        maintained = maintained or (spark.conf.get(MAINTAINED_CONF, None) or "false").lower() == "true"
-        self.source = MaintainedTables(spark, source_dir, self.lake) if maintained else SourceTables(spark, source_dir)
+        self.maintained = maintained or (spark.conf.get(MAINTAINED_CONF, None) or "false").lower() == "true"
+        self.source = MaintainedTables(spark, source_dir, self.lake) if self.maintained else SourceTables(spark, source_dir)
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
@@ -137,6 +139,28 @@ class JobContext:
         """Staging tables derived lazily from the source tables."""
         return StagedSource(self.source)
 
+    def months(self, start, end) -> tuple[Months, Months]:
+        """The orders and lines of the months that a window touches, or both whole
+        tables unless maintenance has left both stored by month."""
+        window = months_between(start, end)
+        tables = {"orders": self.source.orders, "order_items": self.source.order_items}
+        by_month = self.maintained and all(parts_of_months(self.lake.parts("source", name), window) for name in tables)
+        orders, lines = (Months(self.lake, "source", name, window, whole, by_month) for name, whole in tables.items())
+        return orders, lines
+
+    def append(self, source_name: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
+        """Add rows to a source table as maintenance keeps it; returns the whole table.
+
+        The rows that are there already are not copied: the new version refers to them,
+        even where they still lie in the source folder.
+        """
+        name = MAINTAINED_AS[source_name]
+        if self.maintained and self.lake.exists("source", name):
+            return self.lake.append("source", name, rows, part)
+        folder = self.source_dir if "://" in self.source_dir else os.path.abspath(self.source_dir.removeprefix("file:"))
+        there = {"all": source_path(folder, source_name)}
+        return self.lake.replace_parts("source", name, rows, F.lit("added") if part is None else part, there)
+
     def publish_mart(self, name: str, df: DataFrame) -> DataFrame:
         """Replace mart ``name``, check it and return it in its own order.
 

@@ -21,6 +21,7 @@ from orderlake.concurrency import run_together
 from orderlake.functions.columns import utc_instant
 from orderlake.plans.context import RELOAD_WINDOW, JobContext
 from orderlake.sources import ingest
+from orderlake.sources.months import month_of
 
 # When the feeds are taken to be loaded, for columns that record it.
 FEED_LOAD_TIME = "2026-01-06 00:00:00"
@@ -177,11 +178,11 @@ def check_product_non_negative(spark: SparkSession, source_dir: str) -> DataFram
     return quality.check_product_non_negative(pp)
 
 
-def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Catalogue and customer counts plus the reload window's orders and lines."""
+def load_summary(spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1]) -> DataFrame:
+    """Catalogue and customer counts plus a window's orders and lines."""
     s = JobContext(spark, source_dir).source
     return quality.load_summary(
-        s.customers, s.products, s.product_variants, s.orders, s.order_items, *RELOAD_WINDOW
+        s.customers, s.products, s.product_variants, s.orders, s.order_items, start, end
     )
 
 
@@ -193,17 +194,27 @@ def staging_contract_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_contract_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The checks of the three checked marts, built whether or not gated."""
+    """The checks of the three checked marts, built whether or not gated.
+
+    Each mart is written once, apart from the published ones, and checked as it is
+    written. The product mart is rolled up from the variant mart.
+    """
     ctx = JobContext(spark, source_dir)
-    st = ctx.staged
-    built = {
-        "sales_daily": marts.sales_daily(st.orders, st.order_items),
-        "product_performance": marts.product_performance(st.orders, st.order_items, st.product_variants, st.products),
-        "variant_profitability": marts.variant_profitability(
-            st.orders, st.order_items, st.product_variants, st.products
-        ),
-    }
-    return ctx.publish("checks", "mart_report", quality.mart_report(built)).table
+    st, suites = ctx.staged, quality.mart_suites()
+
+    def check(name: str, mart: DataFrame) -> list[tuple]:
+        return ctx.publish_checked("work", name, mart, suites[name])[1]
+
+    def check_product_marts() -> list[tuple]:
+        found = check("variant_profitability", _variant_profitability(ctx))
+        variants = ctx.lake.read("work", "variant_profitability")
+        return found + check("product_performance", marts.product_performance_from_variants(variants, st.products))
+
+    rows = run_together(
+        {"sales": lambda: check("sales_daily", marts.sales_daily(st.orders, st.order_items)), "products": check_product_marts}
+    )
+    report = spark.createDataFrame(rows["sales"] + rows["products"], quality.REPORT_SCHEMA)
+    return ctx.publish("checks", "mart_report", report).table
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -458,7 +469,7 @@ def record_cost_changes(spark: SparkSession, source_dir: str, entered_at: str =
         "manufacturing_price",
         utc_instant(entered_at).alias("created_at"),
     )
-    ctx.publish("source", "variant_costs", s.variant_costs.unionByName(added))
+    ctx.append("variant_costs", added)
     return changes
 
 
@@ -504,61 +515,40 @@ def upsert_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return ctx.publish("source", "product_variants", merged).table
 
 
-def delete_window_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delete the reload window's orders and, in the same job, their lines."""
+def delete_window_orders(spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1]) -> DataFrame:
+    """Delete the orders of a window and, in the same job, their lines."""
     ctx = JobContext(spark, source_dir)
-    s = ctx.source
-    items = maintenance.delete_window_items(s.order_items, s.orders, *RELOAD_WINDOW)
-    orders = maintenance.delete_window(s.orders, *RELOAD_WINDOW)
+    orders, lines = ctx.months(start, end)
+    kept_lines = maintenance.delete_window_items(lines.rows, orders.rows, start, end)
     written = run_together(
         {
-            "orders": lambda: ctx.publish("source", "orders", orders),
-            "items": lambda: ctx.publish("source", "order_items", items),
+            "orders": lambda: orders.replace(maintenance.delete_window(orders.rows, start, end), month_of("order_date")),
+            "items": lambda: lines.replace_lines(kept_lines, orders.rows),
         }
     )
-    return written["orders"].table
-
-
-def delete_window_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines left after the reload window's orders were deleted."""
-    ctx = JobContext(spark, source_dir)
-    s = ctx.source
-    items = maintenance.delete_window_items(s.order_items, s.orders, *RELOAD_WINDOW)
-    return ctx.publish("source", "order_items", items).table
+    return written["orders"]
 
 
-def _reload(ctx: JobContext):
-    """Run the window reload once and write orders and lines; both results
-    come from the same written id map, so they always agree."""
-    s = ctx.source
-    orders, items, id_map = maintenance.reload_window(
-        s.orders, s.order_items, s.reload_orders, s.reload_items, *RELOAD_WINDOW
-    )
-    written = run_together(
-        {
-            "id_map": lambda: ctx.publish("source", "reload_id_map", id_map).table,
-            "orders": lambda: ctx.publish("source", "orders", orders).table,
-            "items": lambda: ctx.publish("source", "order_items", items).table,
-        }
-    )
-    return written["orders"], written["items"]
+def delete_window_items(spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1]) -> DataFrame:
+    """Lines left after the orders of a window were deleted."""
+    orders, lines = JobContext(spark, source_dir).months(start, end)
+    return lines.replace_lines(maintenance.delete_window_items(lines.rows, orders.rows, start, end), orders.rows)
 
 
-def reload_window_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders after reloading the window from the re-delivered batch."""
-    return _reload(JobContext(spark, source_dir))[0]
+def reload_window_orders(spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1]) -> DataFrame:
+    """Orders after reloading a window from the re-delivered batch."""
+    return pipeline.reload_months(JobContext(spark, source_dir), start, end)[0]
 
 
-def reload_window_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order lines after reloading the window from the re-delivered batch."""
-    return _reload(JobContext(spark, source_dir))[1]
+def reload_window_items(spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1]) -> DataFrame:
+    """Order lines after reloading a window from the re-delivered batch."""
+    return pipeline.reload_months(JobContext(spark, source_dir), start, end)[1]
 
 
-def backfill_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders with in-window totals set from their stored lines."""
-    ctx = JobContext(spark, source_dir)
-    s = ctx.source
-    return ctx.publish("source", "orders", maintenance.backfill_order_totals(s.orders, s.order_items, *RELOAD_WINDOW)).table
+def backfill_order_totals(spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1]) -> DataFrame:
+    """Orders with the totals of a window set from their stored lines."""
+    orders, lines = JobContext(spark, source_dir).months(start, end)
+    return orders.replace(maintenance.backfill_order_totals(orders.rows, lines.rows, start, end), month_of("order_date"))
 
 
 def cascade_delete_products(spark: SparkSession, source_dir: str, category: str = "bags") -> DataFrame:
@@ -580,12 +570,11 @@ def cascade_delete_products(spark: SparkSession, source_dir: str, category: str
 
 
 def append_reload_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Copy the orders into the lake, then append the re-delivered batch to
-    that table as new rows with new ids."""
+    """Append the re-delivered batch to the orders as new rows with new ids. The
+    orders that are there already are neither read nor copied, but for their largest id."""
     ctx = JobContext(spark, source_dir)
     s = ctx.source
-    ctx.publish("source", "orders", s.orders)
-    return ctx.lake.append("source", "orders", maintenance.batch_as_new_orders(s.orders, s.reload_orders)).table
+    return ctx.append("shop_orders", maintenance.batch_as_new_orders(s.orders, s.reload_orders), month_of("order_date"))
 
 
 def assign_reload_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -607,9 +596,9 @@ def conform_variant_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return conformed
 
 
-def orders_in_interval(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders of the reload window only (an interval-limited run)."""
-    return maintenance.orders_in_interval(JobContext(spark, source_dir).source.orders, *RELOAD_WINDOW)
+def orders_in_interval(spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1]) -> DataFrame:
+    """Orders of a window only (an interval-limited run)."""
+    return maintenance.orders_in_interval(JobContext(spark, source_dir).source.orders, start, end)
 
 
 # -- generators -------------------------------------------------------------------
@@ -718,14 +707,14 @@ def full_refresh_run(spark: SparkSession, source_dir: str, run_id: str | None =
     return pipeline.full_refresh_run(spark, source_dir, run_id)
 
 
-def refresh_source_data(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_source_data(spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1]) -> DataFrame:
     """Upsert the three feeds, reload the order window and count the result."""
-    return pipeline.refresh_source_data(spark, source_dir)
+    return pipeline.refresh_source_data(spark, source_dir, start, end)
 
 
-def refresh_and_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_and_rebuild(spark: SparkSession, source_dir: str, start=RELOAD_WINDOW[0], end=RELOAD_WINDOW[1]) -> DataFrame:
     """Bring the shop up to date, rebuild all layers from it and compare the marts."""
-    return pipeline.refresh_and_rebuild(spark, source_dir)
+    return pipeline.refresh_and_rebuild(spark, source_dir, start, end)
 
 
 INCREMENTAL_FIRST_LOAD_BEFORE = "2025-07-01 00:00:00"

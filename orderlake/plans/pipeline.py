@@ -25,6 +25,7 @@ from orderlake.operators.staging import Staged
 from orderlake.concurrency import run_together
 from orderlake.plans.context import RELOAD_WINDOW, JobContext, order_buckets
 from orderlake.sources.lake import Lake
+from orderlake.sources.months import month_of
 
 RAW_TABLES = list(schemas.RAW_TABLE_OF_SOURCE.values())
 MART_TABLES = ["sales_daily", "product_performance", "variant_profitability", "customers_by_age", "customers_by_country"]
@@ -238,9 +239,27 @@ def full_refresh_run(spark: SparkSession, source_dir: str, run_id: str | None =
     return _rows(spark, rows, "layer string, table_name string, state string, row_count bigint")
 
 
+def reload_months(ctx: JobContext, start, end) -> tuple[DataFrame, DataFrame]:
+    """Reload a window of orders from the re-delivered batch; returns orders and lines.
+
+    Only the months that the window touches are read and written, but for the largest
+    ids in use. Both tables are made from one written map of ids, so they always agree,
+    and the totals of the window are those of its new lines.
+    """
+    s = ctx.source
+    orders, lines = ctx.months(start, end)
+    next_orders, next_lines, id_map = maintenance.reload_window(
+        orders.rows, lines.rows, s.reload_orders, s.reload_items, start, end, in_use=(s.orders, s.order_items)
+    )
+    ctx.publish("source", "reload_id_map", id_map)
+    written = orders.replace(next_orders, month_of("order_date"))
+    # Lines of deleted orders are gone, so the orders left tell the month of every line.
+    return written, lines.replace_lines(next_lines, next_orders)
+
+
 def refresh_tables(ctx: JobContext, start, end) -> dict[str, DataFrame]:
-    """Apply the three upsert feeds, reload the order window from the
-    re-delivered batch and backfill the window's totals; returns the five tables.
+    """Apply the three upsert feeds and reload the order window from the
+    re-delivered batch, totals included; returns the five tables.
 
     Every step writes its table before the next one reads it, which cuts the
     lineage and makes each step restartable on its own. New ids are above all
@@ -259,16 +278,7 @@ def refresh_tables(ctx: JobContext, start, end) -> dict[str, DataFrame]:
             "product_variants": merge("product_variants", maintenance.upsert_variants, s.order_items.select("variant_id")),
         }
     )
-    orders, items, id_map = maintenance.reload_window(s.orders, s.order_items, s.reload_orders, s.reload_items, start, end)
-    reloaded = run_together(
-        {
-            "id_map": lambda: ctx.publish("source", "reload_id_map", id_map).table,
-            "orders": lambda: ctx.publish("source", "orders_reloaded", orders).table,
-            "items": lambda: ctx.publish("source", "order_items", items).table,
-        }
-    )
-    items = reloaded["items"]
-    orders = ctx.publish("source", "orders", maintenance.backfill_order_totals(reloaded["orders"], items, start, end)).table
+    orders, items = reload_months(ctx, start, end)
     return {**tables, "orders": orders, "order_items": items}
 
 

@@ -14,6 +14,10 @@ what plain ``mode("overwrite")`` on one folder does not:
 * nothing is ever deleted or rewritten in place. Old versions stay until the
   storage's own retention rules remove them.
 
+A version can also be made of parts: folders of its own and folders of earlier
+versions that it shares. Then an append writes only the new rows, and a change to
+one month writes only that month. Retention has to spare what current versions share.
+
 A version may carry a short label (``tag``), written into the version folder
 before its data, so the label becomes visible in the same commit as the data.
 There is no Delta or Iceberg jar in the target environment; this is the
@@ -31,10 +35,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAKE_ROOT_CONF = "orderlake.lake.root"
 _TAG_FILE = "_TAG"
 _BUCKETS_FILE = "_BUCKETS"
+_PARTS_FILE = "_PARTS"
 
 
 def on_one_machine(path: str) -> bool:
@@ -107,6 +113,24 @@ class Lake:
         finally:
             out.close()
 
+    def _create_json(self, path: str, value) -> None:
+        fs, p = self._path(path)
+        out = fs.create(p, False)
+        try:
+            out.write(json.dumps(value).encode())
+        finally:
+            out.close()
+
+    def _read_json(self, path: str):
+        fs, p = self._path(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
     def _read_text(self, path: str) -> str | None:
         fs, p = self._path(path)
         if not fs.exists(p):
@@ -175,6 +199,9 @@ class Lake:
         """Read a version folder; a bucketed version is read through a catalog
         entry that carries its bucket spec, so joins on the bucket column
         can skip the shuffle."""
+        made_of = self._read_json(f"{path}/{_PARTS_FILE}")
+        if made_of:
+            return self._open_parts(made_of, list(made_of["parts"]))
         spec = self._read_text(f"{path}/{_BUCKETS_FILE}")
         if not spec:
             reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
@@ -222,22 +249,47 @@ class Lake:
         rows = values.pop("_rows")
         return Written(self._open(target, df.schema), rows, values, version)
 
-    def append(self, layer: str, name: str, df: DataFrame) -> Written:
-        """Add ``df``'s rows to the table's current version; nothing is
-        de-duplicated. New files become visible together when the job
-        commits; the version's commit marker is left as it is. A missing
-        table is created."""
-        if not self.exists(layer, name):
-            return self.replace(layer, name, df)
-        target = self.current_path(layer, name)
-        observation = Observation()
-        (
-            df.observe(observation, F.count(F.lit(1)).alias("rows"))
-            .write.mode("append")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .parquet(target)
-        )
-        return Written(self.spark.read.parquet(target), int(observation.get["rows"]))
+    def _open_parts(self, made_of: dict, names: list[str]) -> DataFrame:
+        fields = StructType.fromJson(made_of["schema"])
+        folders = [made_of["parts"][name] for name in names]
+        return self.spark.read.schema(fields).parquet(*folders) if folders else self.spark.createDataFrame([], fields)
+
+    def parts(self, layer: str, name: str) -> dict[str, str]:
+        """Folders of the table's parts by name; empty if it is not stored in parts."""
+        version = self._current_version(layer, name)
+        made_of = self._read_json(f"{self.path(layer, name)}/{version}/{_PARTS_FILE}") if version else None
+        return made_of["parts"] if made_of else {}
+
+    def read_parts(self, layer: str, name: str, names: list[str]) -> DataFrame:
+        """The rows of some parts of the table."""
+        return self._open_parts(self._read_json(f"{self.current_path(layer, name)}/{_PARTS_FILE}"), names)
+
+    def replace_parts(self, layer: str, name: str, df: DataFrame, part: Column, kept: dict[str, str], tag: str = "") -> DataFrame:
+        """Make the table consist of ``df``, with one part for each value of ``part``,
+        and of the ``kept`` folders, which are neither read nor written. A column
+        ``_part`` of ``df`` can serve as ``part`` and is not stored.
+
+        The version is committed by its marker, after the list of its parts.
+        """
+        target = f"{self.path(layer, name)}/{new_version()}"
+        # A part that stays and new rows for it lie side by side.
+        label = uuid.uuid4().hex[:8]
+        df.withColumn("_part", part).write.partitionBy("_part").parquet(f"{target}/rows")
+        folders = [d for d in self._list_dirs(f"{target}/rows") if d.startswith("_part=")]
+        written = {f"{d.removeprefix('_part=')}+{label}": f"{target}/rows/{d}" for d in folders}
+        made_of = {"schema": df.drop("_part").schema.jsonValue(), "parts": {**kept, **written}}
+        self._create_text(f"{target}/{_TAG_FILE}", tag)
+        self._create_json(f"{target}/{_PARTS_FILE}", made_of)
+        self._create_text(f"{target}/_SUCCESS", "")
+        return self._open_parts(made_of, list(made_of["parts"]))
+
+    def append(self, layer: str, name: str, df: DataFrame, part: Column | None = None) -> DataFrame:
+        """Add ``df``'s rows to the table; nothing is de-duplicated or copied. The rows
+        appear all at once, when the new version is committed."""
+        kept = self.parts(layer, name)
+        if not kept and self.exists(layer, name):
+            kept = {"all": self.current_path(layer, name)}
+        return self.replace_parts(layer, name, df, F.lit("added") if part is None else part, kept)
 
     # -- run log ----------------------------------------------------------------
     def log_step(self, run_id: str, row: dict) -> None:

@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake import schemas
 
 
+def source_path(source_dir: str, name: str) -> str:
+    """Where a source table lies."""
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table with its declared, all-nullable schema.
 
@@ -22,7 +27,7 @@ def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFr
     instead of silently changing types. Filters and projections applied later
     are pushed into the Parquet scan by Catalyst.
     """
-    return spark.read.schema(schemas.SOURCE_SCHEMAS[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schemas.SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))
 
 
 def read_jdbc_table(

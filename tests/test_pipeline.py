@@ -227,3 +227,70 @@ def test_incremental_lines_by_creation_time(spark, sf001, scratch):
     first = incremental_order_items(lake, items, first_load_before="2025-01-01 00:00:00")
     assert _rows(first) == _rows(items.distinct())
     assert _rows(incremental_order_items(lake, items)) == _rows(items.distinct())
+
+
+def test_maintenance_rewrites_only_the_months_touched(spark, sf0001, scratch):
+    """Deleting, reloading and backfilling June leaves the files of all other months alone
+    and gives the same tables as working on whole ones."""
+    session = spark.newSession()
+    session.conf.set("orderlake.lake.root", tempfile.mkdtemp(prefix="months-", dir=scratch))
+    session.conf.set("orderlake.tables.maintained", "true")
+    whole = [_rows(job(spark, sf0001).drop("id", "order_id")) for job in (jobs.reload_window_orders, jobs.reload_window_items)]
+    jobs.delete_window_orders(session, sf0001)
+    lake = JobContext(session, sf0001).lake
+    before = {name: lake.parts("source", name) for name in ("orders", "order_items")}
+    assert len(before["orders"]) > 20 and not any(p.startswith("2025-06") for p in before["orders"])
+    orders, items = jobs.reload_window_orders(session, sf0001), jobs.reload_window_items(session, sf0001)
+    jobs.backfill_order_totals(session, sf0001)
+    assert [_rows(t.drop("id", "order_id")) for t in (orders, items)] == whole
+    for name, parts in before.items():
+        after = lake.parts("source", name)
+        assert {p: f for p, f in after.items() if not p.startswith("2025-06")} == parts and len(after) > len(parts)
+
+
+def test_another_month_can_be_reloaded(spark, sf0001):
+    """Of the batch, only orders dated in the chosen window are taken."""
+    july = ("2025-07-01 00:00:00", "2025-07-31 23:59:59")
+    in_july = "order_date BETWEEN '2025-07-01' AND '2025-07-31 23:59:59'"
+    source = JobContext(spark, sf0001).source
+    orders = jobs.reload_window_orders(spark, sf0001, *july)
+    assert orders.filter(in_july).count() == source.reload_orders.filter(in_july).count()
+    assert orders.filter(f"NOT {in_july} OR order_date IS NULL").exceptAll(source.orders).count() == 0
+
+
+def test_an_incremental_load_leaves_other_months_alone(spark, scratch):
+    from datetime import datetime
+
+    lake = Lake(spark, tempfile.mkdtemp(prefix="inc-months-", dir=scratch))
+    day = lambda month: datetime(2025, month, 5)
+    table = lambda *rows: spark.createDataFrame(rows, "id int, order_date timestamp, updated_at timestamp")
+    first = [(1, day(1), day(1)), (2, day(2), day(2)), (3, day(3), day(3))]
+    incremental_load(lake, table(*first), "o", month_column="order_date")
+    before = lake.parts("raw", "o")
+    moved = (2, day(4), day(6))
+    found = incremental_load(lake, table(first[0], moved, first[2]), "o", month_column="order_date")
+    assert _rows(found) == _rows(table(first[0], moved, first[2]))
+    after = lake.parts("raw", "o")
+    assert {p[:7] for p in after} == {"2025-01", "2025-03", "2025-04"}
+    assert [before[p] for p in before if p.startswith("2025-01")] == [after[p] for p in after if p.startswith("2025-01")]
+
+
+def test_an_append_copies_nothing(spark, sf0001, scratch):
+    session = spark.newSession()
+    session.conf.set("orderlake.lake.root", tempfile.mkdtemp(prefix="append-", dir=scratch))
+    found = jobs.append_reload_orders(session, sf0001)
+    ctx = JobContext(session, sf0001)
+    added = ctx.source.reload_orders.count()
+    assert found.count() == ctx.source.orders.count() + added
+    session.conf.set("orderlake.tables.maintained", "true")
+    assert jobs.append_reload_orders(session, sf0001).count() == ctx.source.orders.count() + 2 * added
+    assert ctx.lake.parts("source", "orders")["all"] == f"{sf0001}/shop_orders.parquet"
+
+
+def test_mart_report_equals_the_checks_of_the_marts(spark, sf0001):
+    report = {(r["table_name"], r["check_name"], r["column_name"]): r["observed"] for r in jobs.mart_contract_report(spark, sf0001).collect()}
+    assert len(report) == 21
+    products = jobs.product_performance(spark, sf0001)
+    assert report["product_performance", "not_null", "category"] == products.filter("category IS NULL").count()
+    days = jobs.sales_daily(spark, sf0001)
+    assert report["sales_daily", "not_null", "sale_date"] == days.filter("sale_date IS NULL").count()
