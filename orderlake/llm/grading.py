@@ -132,7 +132,7 @@ def grade(
     with a null among them are left out. Returns the id column, ``expected_grade``
     (0 to 2), ``p_top`` (the probability of grade 2) and ``kept`` (p_top >= 0.65).
 
-    A null or empty text has no features and gets the grade that the thresholds
+    A null or blank text has no features and gets the grade that the thresholds
     alone give, and is not kept. Repeated rows stay repeated; a null id stays null.
     Without any labelled text all texts get the middle of the scale.
     """
@@ -153,9 +153,12 @@ def grade(
         for part in parts(batches):
             above = shared.value.above(part.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(above.sum(1)), pa.array(above[:, -1])], ["id", "expected_grade", "p_top"]
+                [part.column("id"), part.column("blank"), pa.array(above.sum(1)), pa.array(above[:, -1])],
+                ["id", "blank", "expected_grade", "p_top"],
             )
 
     id_type = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(scored, f"id {id_type}, expected_grade double, p_top double")
-    return found.withColumn("kept", F.col("p_top") >= KEEP_CHANCE).withColumnRenamed("id", id_col)
+    found = rows.withColumn("blank", ~F.coalesce(F.col("text").rlike("[\\p{L}\\p{N}\\p{P}\\p{S}]"), F.lit(False))).mapInArrow(
+        scored, f"id {id_type}, blank boolean, expected_grade double, p_top double"
+    )
+    return found.withColumn("kept", ~F.col("blank") & (F.col("p_top") >= KEEP_CHANCE)).drop("blank").withColumnRenamed("id", id_col)

@@ -113,7 +113,7 @@ def identify(
     # of the hashes that holds about twice the texts needed is ranked.
     share = usable.groupBy("lang").agg((2 * TRAINING_TEXTS / F.count("*")).alias("share"))
     sample = (
-        usable.join(share, "lang")
+        usable.join(F.broadcast(share), "lang")  # one row for each language
         .filter(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text")))
         .filter(F.col("place") <= TRAINING_TEXTS)

@@ -40,7 +40,7 @@ RULES: dict[str, tuple[str, float, float]] = {
 def measure(text: Column) -> list[Column]:
     """Counts over a whole text, as fields of one struct."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
-    trimmed = F.regexp_replace(text, f"^[{SPACE}]+|[{SPACE}]+$", "")
+    trimmed = F.regexp_replace(text, f"\\A[{SPACE}]+|[{SPACE}]+\\z", "")
     words = F.when(F.length(trimmed) == 0, F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACE}]+"))
     without = lambda pattern: (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))).cast("long")
 
