@@ -10,6 +10,7 @@ its content is text, and its paragraphs always stay.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from .storage import stored
 
 #: A subtree is a template if it occurs on so many pages and this share of its host's.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.3
+#: Single paragraphs are also quoted by other articles, so they have to be on many more.
+#: With a least share, a host has at most some twenty templates for each element of a page.
+TEMPLATE_PAGES, TEMPLATE_SHARE, PROSE_SHARE = 5, 0.05, 0.3
 
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
@@ -73,14 +76,18 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("")
         self.open = [self.root]
+        self.open_tags: Counter[str] = Counter()
         self.covered: list[list[Element]] = []
         self.feed(html)
         self.close()
 
     def end_open(self, tags: set[str], inside: set[str]) -> None:
         """Close the innermost open element of these tags, unless one of ``inside`` holds it off."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in tags:
+                self.open_tags.subtract(element.tag for element in self.open[k:])
                 del self.open[k:]
                 return
             if self.open[k].tag in inside:
@@ -97,6 +104,7 @@ class PageTree(HTMLParser):
             self.covered.append([*self.open, element])
         if tag not in EMPTY:
             self.open.append(element)
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -104,28 +112,50 @@ class PageTree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.end_open({tag}, {"td", "th"} if tag in INLINE else set())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections that HTML does not know are comments, up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
 
 
-def digest(element: Element, found: dict[int, int]) -> int:
-    """Hash a subtree by its tags and words; collect the elements that may be templates."""
-    parts = [element.tag]
-    for child in element.children:
-        parts.append(" ".join(child.split()) if isinstance(child, str) else str(digest(child, found)))
-    value = int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-    if element.tag not in INLINE and element.tag not in NEVER_TEMPLATE and element.children:
-        found[id(element)] = value
-    return value
+def inner_first(top: Element) -> list[Element]:
+    """An element and all below it, each after its children. Pages may nest without limit,
+    so trees are walked with lists rather than by functions that call themselves."""
+    found, waiting = [], [top]
+    while waiting:
+        found.append(waiting.pop())
+        waiting += [child for child in found[-1].children if not isinstance(child, str)]
+    return found[::-1]
 
 
-def text_size(element: Element) -> int:
+def digest(top: Element, found: dict[int, int]) -> int:
+    """Hash a subtree by its tags and words; collect the elements that may be templates."""
+    values: dict[int, int] = {}
+    for element in inner_first(top):
+        parts = [element.tag, *(" ".join(c.split()) if isinstance(c, str) else str(values[id(c)]) for c in element.children)]
+        hashed = blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest()
+        values[id(element)] = value = int.from_bytes(hashed, "little", signed=True)
+        if element.tag not in INLINE and element.tag not in NEVER_TEMPLATE and element.children:
+            # The last bit tells paragraphs and the like from other blocks.
+            found[id(element)] = value & ~1 | (element.tag in PROSE)
+    return values[id(top)]
+
+
+def text_size(top: Element) -> int:
     """Characters of an element's text, without white space."""
-    return sum(
-        sum(map(len, child.split())) if isinstance(child, str) else text_size(child)
-        for child in element.children
-        if isinstance(child, str) or child.tag not in NEVER_TEXT
-    )
+    size, waiting = 0, [top]
+    while waiting:
+        for child in waiting.pop().children:
+            if isinstance(child, str):
+                size += sum(map(len, child.split()))
+            elif child.tag not in NEVER_TEXT:
+                waiting.append(child)
+    return size
 
 
 def content(tree: PageTree) -> tuple[Element, bool]:
@@ -159,22 +189,22 @@ def extract(html: str, templates: set[int]) -> str:
     top, is_article = content(tree)
     blocks: list[list[str]] = [[]]
 
-    def walk(element: Element) -> None:
-        for child in element.children:
-            if isinstance(child, str):
-                blocks[-1].append(child)
-            elif child.tag == "br":
-                blocks[-1].append(" ")
-            elif child.tag in INLINE:
-                walk(child)
-            elif child.tag not in NOT_CONTENT or (is_article and child.tag == "header"):
-                repeated = hashes.get(id(child)) in templates and not (is_article and child.tag in PROSE)
-                if not repeated and not child.marked:
-                    blocks.append([])
-                    walk(child)
-                    blocks.append([])
-
-    walk(top)
+    waiting: list[Element | str | None] = [top]  # None starts a new block
+    while waiting:
+        node = waiting.pop()
+        if node is None:
+            blocks.append([])
+        elif isinstance(node, str):
+            blocks[-1].append(node)
+        elif node.tag == "br":
+            blocks[-1].append(" ")
+        elif node is top or node.tag in INLINE:
+            waiting += node.children[::-1]
+        elif node.tag not in NOT_CONTENT or (is_article and node.tag == "header"):
+            repeated = hashes.get(id(node)) in templates and not (is_article and node.tag in PROSE)
+            if not repeated and not node.marked:
+                waiting += [None, *node.children[::-1], None]
+
     return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
@@ -217,7 +247,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     templates = stored(
         counts.filter("hash <> 0")
         .join(sizes, "host")
-        .filter(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
+        .filter(F.col("pages") >= F.when(F.col("hash").bitwiseAND(1) == 1, PROSE_SHARE).otherwise(TEMPLATE_SHARE) * F.col("all_pages"))
         .groupBy("host")
         .agg(F.sort_array(F.collect_list("hash")).alias("templates")),
         "templates",
