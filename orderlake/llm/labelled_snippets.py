@@ -32,7 +32,31 @@ secret: [secret|c0ffee1234abcd5678ef90] do not share
 token = "[secret|1beb58b8af68854f0e01b4ad40cdbb6ae7f578ae]" was found
 password=[secret|b7db7aa4a5fcc78305] in the text
 passwd [secret|zx81c64q9w8e7r6t] works
+TOKEN = "[secret|4F1E9A7C3B2D6E8F0A1B2C3D4E5F60718293A4B5]" in the file
+the TOKEN = "[secret|B81D03FA55C2E7794D6A0C1F2E3B4A5968778695]" was found
+API_KEY=[secret|Q7X81C64Q9W8E7R6] is private
+password=[secret|PurpleMonkeyTeapot] opens it
+login with password=[secret|velvetumbrella] and go
+password: [secret|SilentOtterLamp] for the portal
+secret="[secret|marbleandthunder]" is set
+his password=[secret|GreenWindowSunday] still works
+token=[secret|abidingharborlight] for the door
+Password: [secret|TallCedarForest] for guests
+write to [email|sam at example dot org] today
+reach [email|kim at mail dot example dot net] for more
+ask [email|lee at site dot com] or wait
+send it to [email|mia at home dot example dot org] now
+please write to [email|tom at garden dot net] about this
+mail [email|eva at post dot example dot com] please
+you find me under [email|ben at river dot org] or here
+questions go to [email|desk at shop dot com] as always
 in 2024 there were 12 items
+the secret garden was green and quiet
+she kept the secret for years
+a password is easy to forget
+the token fell on the floor
+look at this dot on the map
+we met at noon and left at four
 she was born on 12.03.1985 in a small town
 chapter 7 page 123 line 45
 it costs 1,299.00 or 15% less

@@ -2,8 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. A
 linear-chain conditional random field, trained on a small labelled table, tags
-the words around digits and at-signs by their shape and their neighbours, and adds
-what patterns miss: secrets, and numbers and addresses written another way.
+the words around digits, at-signs, names of secrets and addresses written out, by their
+shape and their neighbours, and adds what patterns miss: secrets, and numbers and
+addresses written another way.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from .labelled_snippets import SNIPPETS
 
@@ -23,20 +25,27 @@ from .labelled_snippets import SNIPPETS
 KINDS = ("email", "ip", "card", "phone", "secret")
 NONE = 0
 LABELS = ("", *KINDS)
-#: Words to either side that are tagged with a word that holds a digit or an at-sign.
+#: Words to either side that are tagged with a word that may be part of personal data.
 CONTEXT = 2
 #: How sure the tagger has to be of each word of a span.
-LEAST_CHANCE = 0.9
+LEAST_CHANCE = 0.8
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
+LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 #: Every match of the number patterns lies inside one such run.
 NUMBER_RUN = re.compile(r"[0-9+][\x20().+0-9-]*")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: No match begins inside a number, so each number is tried once.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-TRIGGER = re.compile(r"[0-9@]")
+#: What a tagged neighbourhood is built around: digits, at-signs, names of secrets and addresses
+#: written out; and the words of it that keep it going.
+SECRET_NAME = r"(?i:password|passwd|passwort|pwd|secret|token|api[_ -]?key)"
+TRIGGER = re.compile(rf"[0-9@]|{SECRET_NAME}|\bat\s+\w+\s+dot\s")
+TRIGGER_WORD = re.compile(rf"[0-9@]|{SECRET_NAME}|\A(at|dot)\Z")
 WORD = re.compile(r"\S+")
+#: A secret's name with a value of some length behind it.
+ASSIGNED = re.compile(rf"\W*{SECRET_NAME}[\"']?[=:]\W*\w{{8,}}")
 SECRET_VALUE = re.compile(r"[^\s=:\"']+(?=\W*\Z)")
 
 
@@ -50,24 +59,39 @@ def luhn(number: str) -> bool:
     return (total + sum(sum(divmod(2 * int(c), 10)) for c in number[-2::-2])) % 10 == 0
 
 
+def email_spans(text: str) -> list[tuple[int, int]]:
+    """Leftmost matches of ``[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\\.[A-Za-z0-9-]+)+``.
+
+    Found from the at-signs: what lies before one is looked at once, however long it is.
+    """
+    found, free = [], 0
+    at = text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(LOCAL_PART))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            found.append((start, domain.end()))
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+    return found
+
+
+def small_number(part: str) -> bool:
+    """Whether digits of any length make a number up to 255."""
+    part = part.lstrip("0")
+    return len(part) <= 3 and int(part or 0) <= 255
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """Matches of the patterns, by kind and start."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS[:4]}
-    at = text.find("@")
-    while at >= 0:
-        # the stretch of address characters around this at-sign
-        start = at
-        while start and EMAIL_RUN.match(text, start - 1, start):
-            start -= 1
-        end = EMAIL_RUN.match(text, at).end()
-        found["email"] += [m.span() for m in EMAIL.finditer(text, start, end)]
-        at = text.find("@", end)
+    found["email"] = email_spans(text)
     for run in NUMBER_RUN.finditer(text):
         start, end = run.span()
         if end - start < 7:
             continue
         for m in IP.finditer(text, start, end):
-            if all(int(part) <= 255 for part in m[0].split(".")):
+            if all(map(small_number, m[0].split("."))):
                 found["ip"].append(m.span())
         for m in CARD.finditer(text, start, end):
             if 13 <= len(number := digits(m[0])) <= 19 and luhn(number):
@@ -96,13 +120,28 @@ def word_features(word: str) -> list[str]:
         f"marks {''.join(sorted(set(re.sub('[A-Za-z0-9À-ÿ]', '', word))))[:4]}",
         f"mixed {bool(re.search('[a-z][0-9]', word))}{bool(re.search('[0-9][a-z]', word))}{length >= 12}",
         f"name {plain if count == 0 or '=' in word else ''}"[:14],
+        f"assigned {bool(ASSIGNED.match(word))}",
         "secret " + str(bool(re.match(r"\W*(password|passwd|pwd|secret|token|api_?key)\W", word.lower() + " "))),
     ]
 
 
+def written_out(words: list[str]) -> dict[int, list[str]]:
+    """Features of words in the form "name at site dot org", by place."""
+    found: dict[int, list[str]] = {}
+    for k in range(1, len(words) - 3):
+        if words[k] == "at" and words[k + 2] == "dot":
+            end = k + 2
+            while end + 1 < len(words) and words[end] == "dot":
+                end += 2
+            found |= dict.fromkeys(range(k, end), ["written out"]) | {k - 1: ["written out", "written out name"]}
+    return found
+
+
 def sequence_features(words: list[str]) -> list[list[str]]:
     """Features of each word with those of its neighbours."""
     own = [word_features(w) for w in words]
+    if spelled := written_out(words):
+        own = [[f[0], *spelled.get(k, ()), *f[1:]] for k, f in enumerate(own)]
     nothing = ["edge"]
     return [
         f
@@ -205,7 +244,7 @@ def trained(snippets: str = SNIPPETS, rounds: int = 150, rate: float = 0.3, shri
 
 
 def neighbourhoods(text: str) -> list[list[re.Match[str]]]:
-    """Words with digits or at-signs and a few words around them, as runs of words."""
+    """Words that may be part of personal data and a few words around them, as runs of words."""
     found: list[list[re.Match[str]]] = []
     done = 0
     while trigger := TRIGGER.search(text, done):
@@ -219,7 +258,7 @@ def neighbourhoods(text: str) -> list[list[re.Match[str]]]:
         run, left = [], None
         for word in WORD.finditer(text, start):
             run.append(word)
-            left = CONTEXT if TRIGGER.search(word[0]) else left if left is None else left - 1
+            left = CONTEXT if TRIGGER_WORD.search(word[0]) else left if left is None else left - 1
             if left == 0 or len(run) >= 200:
                 break
         found.append(run)
@@ -293,6 +332,6 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 columns = [pa.array([as_rows(s[k]) for s in spans], span) for k in (0, 1)]
                 yield pa.RecordBatch.from_arrays([part.column("id"), *columns], ["id", "base", "spans"])
 
-    kind = "array<struct<kind: string, start: int, end: int>>"
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(found, f"id {id_type}, base {kind}, spans {kind}").withColumnRenamed("id", id_col)
+    kind = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
+    result = StructType([rows.schema["id"]]).add("base", kind).add("spans", kind)
+    return rows.mapInArrow(found, result).withColumnRenamed("id", id_col)

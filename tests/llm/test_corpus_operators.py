@@ -245,6 +245,68 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def spans_in(text):
+    base, spans = personal_data.find_spans([text], personal_data.trained())[0]
+    return {(kind, text[start:end]) for kind, start, end in spans}
+
+
+def test_secrets_and_addresses_without_digits():
+    # all made up
+    assert ("secret", "CorrectHorseBattery") in spans_in("then use password=CorrectHorseBattery to get in")
+    assert ("email", "jo at example dot com") in spans_in("please write to jo at example dot com about it")
+    assert ("secret", "0F3AB8D1C5E79B2460ACDE13579BDF02468ACE13") in spans_in('so TOKEN = "0F3AB8D1C5E79B2460ACDE13579BDF02468ACE13" stays')
+    assert not spans_in("the secret of a good token is a password that nobody at home would dot down")
+
+
+def test_patterns_equal_plain_searches_and_bear_long_runs():
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    pick = random.Random(4)
+    for _ in range(3000):
+        text = "".join(pick.choice("a1.@-_ 0.2@") for _ in range(40))
+        found = personal_data.pattern_spans(text)
+        assert [s[1:] for s in found if s[0] == "email"] == [m.span() for m in email.finditer(text)], text
+        small = [m.span() for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s[1:] for s in found if s[0] == "ip"] == small, text
+    long = ["1" * 1_000_000, "1.2.3." + "9" * 10_000, "a" * 1_000_000 + "@", "a@" * 100_000, "0" * 9_000 + "1.2.3.4"]
+    assert [s[0] for text in long for s in personal_data.pattern_spans(text)] == ["ip"]
+
+
+def frames(kind, count=5_000):
+    return "".join(f"<{kind}>" for _ in range(count))
+
+
+def test_page_text_bears_deep_nesting_and_unknown_sections(spark):
+    pages = [frames("div") + "deep", frames("font") + "deep", frames("article") + "deep", "<p>a<![foo[x]]>b</p>", "<![if !IE]><p>c</p>"]
+    rows = spark.createDataFrame([(k, "http://a.example/", html) for k, html in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(rows).collect()}
+    assert [got[k].replace("]", "") for k in range(5)] == ["deep", "deep", "deep", "ab", "c"]
+    assert page_text.extract_text(rows.limit(0)).count() == 0
+
+
+def test_recurring_adverts_go_and_quoted_paragraphs_stay(spark):
+    def page(k):
+        advert = "<div class='x7'><div>Buy two</div><div>Get one</div></div>" if k % 5 == 0 else ""
+        quoted = "<p>As the minister said.</p>" if k % 10 == 1 else ""
+        return f"<body>{advert}<div><p>Story {k}</p>{quoted}</div></body>"
+
+    rows = spark.createDataFrame([(k, "http://a.example/", page(k), "x") for k in range(100)], "page_id long, url string, html string, text string")
+    got = {r.page_id: r.text for r in page_text.extract_text(rows).collect()}
+    assert got[20] == "Story 20" and got[21] == "Story 21\n\nAs the minister said."
+
+
+def test_blank_texts_are_not_kept(spark):
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate([None, "", " \n\t", "\u00a0"])], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert grading.grade(rows, labels).filter("kept OR kept IS NULL").count() == 0
+
+
+def test_words_before_unusual_line_ends_count(spark):
+    texts = [f"one two three {end}" for end in ("\x85", "\u2028", "\u2029")]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.n_words for r in quality_rules.judge(rows).collect()] == [4, 4, 4]
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><nav><a>Menu</a></nav><div class='box'>Join us</div>"
