@@ -14,9 +14,11 @@ of tasks that ended well, and is all that a reader goes by; what a lost task lef
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .encoding import REMEMBERED, normalize, stretches
 from .storage import shared_folder, stored
 from .text import parts
 
@@ -32,6 +35,8 @@ from .text import parts
 BLOCK = 1 << 16
 #: Ids after which a task starts a new file.
 FILE_IDS = 1 << 26
+#: Documents that a task sorts and writes.
+DOCUMENTS_PER_TASK = 20_000
 MAGIC = b"IDSPACK1"
 TAIL = 3 * 8 + len(MAGIC)
 
@@ -62,12 +67,12 @@ def open_storage(path: str) -> tuple[fs.FileSystem, str]:
 class TokenFile:
     """One file while it is written. Only the open block and the directory are in memory."""
 
-    def __init__(self, folder: str, bits: int, id_type: pa.DataType):
+    def __init__(self, folder: str, bits: int):
         self.path = f"{folder}/{uuid.uuid4().hex}.ids"
         storage, path = open_storage(self.path)
         storage.create_dir(os.path.dirname(path), recursive=True)
         self.file = storage.open_output_stream(path)
-        self.bits, self.id_type = bits, id_type
+        self.bits = bits
         self.waiting: list[np.ndarray] = []
         self.open_ids, self.ids = 0, 0
         self.offsets = [0]
@@ -94,7 +99,7 @@ class TokenFile:
         self.write_blocks(self.open_ids)
         doc_ids, starts, lengths = zip(*self.documents)
         directory = pa.record_batch(
-            {"id": pa.array(doc_ids, self.id_type), "start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64())}
+            {"id": pa.array(doc_ids, pa.int64()), "start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64())}
         )
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, directory.schema) as stream:
@@ -138,29 +143,66 @@ class TokenReader:
         return found[start - first * BLOCK :][:length]
 
 
-def encode_texts(docs: DataFrame, vocabulary_file: str, end_id: int, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """Ids of every text and the end id behind them, as binary; and the bits an id needs."""
-    from tokenizers import Tokenizer
+class StretchEncoder:
+    """Encodes texts with the ``tokenizers`` library, each different stretch between white
+    space once.
 
-    with open(vocabulary_file, encoding="utf-8") as file:
-        content = file.read()
-    bits = max(end_id, *Tokenizer.from_str(content).get_vocab(with_added_tokens=True).values()).bit_length()
-    shared = docs.sparkSession.sparkContext.broadcast(content)
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    number = "<u2" if bits <= 16 else "<u4"
+    That is exact for vocabularies of lower-case words, whose tokens never reach across
+    white space. Texts are composed and put in lower case as a whole, which is many times
+    faster than word by word. The few that hold a special string go to the library as they are.
+    """
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for part in parts(batches):
-            found = tokenizer.encode_batch_fast(part.column("text").to_pylist(), add_special_tokens=False)
-            ids = [np.array([*one.ids, end_id], number).tobytes() for one in found]
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
+    def __init__(self, content: str, end_id: int):
+        from tokenizers import Tokenizer
 
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encoded, f"id {id_type}, ids binary"), bits
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
+        self.whole = Tokenizer.from_str(content)
+        self.whole.no_truncation()
+        self.whole.no_padding()
+        self.plain = Tokenizer.from_str(json.dumps(json.loads(content) | {"normalizer": None, "added_tokens": [], "truncation": None}))
+        self.special = [token.content.lower() for token in self.whole.get_added_tokens_decoder().values()]
+        self.bits = max(end_id, *self.whole.get_vocab(with_added_tokens=True).values()).bit_length()
+        self.number = "<u2" if self.bits <= 16 else "<u4"
+        self.end = np.array([end_id], self.number).tobytes()
+        self.known: dict[str, bytes] = {}
+        sample = "One Ünïcode, two"
+        if self.encode([sample])[0] != self.encode_whole(sample):
+            raise ValueError("this is not a vocabulary of lower-case words")
+
+    def encode_whole(self, text: str) -> bytes:
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, self.number).tobytes() + self.end
+
+    def encode_stretches(self, new: list[str]) -> list[bytes]:
+        """Ids of each stretch, all encoded as one sequence and cut again."""
+        found = self.plain.encode(new, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, self.number).tobytes()
+        starts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new) + 1)) * np.dtype(self.number).itemsize
+        return [ids[start:end] for start, end in pairwise(starts.tolist())]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text with the end id behind them."""
+        lower = [normalize(text) for text in texts]
+        special = [any(s in text for s in self.special) for text in lower]
+        cut = [[] if whole else stretches(text) for text, whole in zip(lower, special)]
+        wanted = set().union(*cut)
+        if len(self.known) > REMEMBERED:
+            self.known = {s: self.known[s] for s in wanted if s in self.known}
+        new = list(wanted.difference(self.known))
+        self.known.update(zip(new, self.encode_stretches(new)))
+        ids = self.known.__getitem__
+        return [self.encode_whole(text) if whole else b"".join(map(ids, found)) + self.end for text, whole, found in zip(texts, special, cut)]
+
+
+def deal_out(ids: pa.Array, limits: np.ndarray) -> np.ndarray:
+    """The part that each row belongs to, so that parts in order hold ids in ascending order.
+
+    ``limits`` are ids that cut the table into parts of one size. An id with very many rows
+    is several limits; its rows are dealt out to all parts that it may lie in.
+    """
+    known = ids.is_valid().to_numpy(zero_copy_only=False)
+    values = ids.fill_null(0).to_numpy(zero_copy_only=False)
+    first, last = np.searchsorted(limits, values, "left"), np.searchsorted(limits, values, "right")
+    return np.where(known, first + np.arange(len(values)) % (last - first + 1), 0).astype(np.int32)
 
 
 def write_token_files(
@@ -168,19 +210,39 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every whole text and write the ids to files, in ascending order of the documents' ids.
 
-    ``end_id`` follows each text's ids. Returns the table of files, in order by ``part`` and
-    ``number``: their paths and how many documents and ids each holds. It is needed to read them.
+    ``end_id`` follows each text's ids. Ids of documents are whole numbers. Returns the table
+    of files, in order by ``part`` and ``number``: their paths and how many documents and ids
+    each holds. It is needed to read them.
 
     A null or empty text is its end id alone. Documents without an id come first; rows that
-    share an id follow each other in the order of the table. An empty table gives no file.
+    share an id follow each other. An empty table gives no file.
 
-    Texts are encoded where they are read, and only their ids are sorted. Rows are numbered
-    so that even rows that share an id can lie in different files.
+    Texts are encoded once, where they are read, and only their ids travel: the ranges of
+    documents for each task are looked up beforehand.
     """
-    ids, bits = encode_texts(docs, vocabulary_file, end_id, id_col, text_col)
-    numbered = stored(ids.withColumn("row", F.monotonically_increasing_id()), "encoded")
-    order = [F.asc_nulls_first("id"), F.asc("row")]
-    ordered = numbered.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "ids")
+    with open(vocabulary_file, encoding="utf-8") as file:
+        content = file.read()
+    bits = StretchEncoder(content, end_id).bits
+    tasks = max(1, -(-docs.count() // DOCUMENTS_PER_TASK))
+    shares = [k / tasks for k in range(1, tasks)]
+    found = docs.agg(F.percentile_approx(id_col, shares, max(10_000, 20 * tasks)).alias("v")).first()["v"] if shares else None
+    context = docs.sparkSession.sparkContext
+    shared, limits = context.broadcast(content), context.broadcast(np.array(found or [], np.int64))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = StretchEncoder(shared.value, end_id)
+        for batch in parts(batches):
+            ids = encoder.encode(batch.column("text").to_pylist())
+            part = deal_out(batch.column("id"), limits.value)
+            yield pa.RecordBatch.from_arrays([pa.array(part), batch.column("id"), pa.array(ids, pa.binary())], ["part", "id", "ids"])
+
+    ordered = (
+        rows.mapInArrow(encoded, "part int, id long, ids binary")
+        .repartitionById(len(limits.value) + 1, F.col("part"))
+        .sortWithinPartitions(F.asc_nulls_first("id"))
+        .select("id", "ids")
+    )
     folder = f"{shared_folder(docs.sparkSession)}/orderlake-{uuid.uuid4().hex}/token-files"
     number = "<u2" if bits <= 16 else "<u4"
 
@@ -188,7 +250,7 @@ def write_token_files(
         task, files, file = TaskContext.get().partitionId(), [], None
         for batch in batches:
             for doc_id, data in zip(batch.column("id").to_pylist(), batch.column("ids")):
-                file = file or TokenFile(folder, bits, batch.column("id").type)
+                file = file or TokenFile(folder, bits)
                 file.add(doc_id, np.frombuffer(data.as_buffer(), number))
                 if file.ids >= FILE_IDS:
                     files.append(file.close())
@@ -204,7 +266,7 @@ def write_token_files(
     return stored(ordered.mapInArrow(written, FILES), "table-of-token-files")
 
 
-def read_token_files(files: DataFrame, id_type: str = "long", id_col: str = "doc_id") -> DataFrame:
+def read_token_files(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Every document of the files: its id, ``start`` (the ids of all documents before it),
     ``n_tokens`` and ``token_ids`` (binary: little-endian unsigned 32-bit integers)."""
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
@@ -233,5 +295,5 @@ def read_token_files(files: DataFrame, id_type: str = "long", id_col: str = "doc
                     at = end
 
     spread = placed.repartition(max(1, files.count()))
-    found = spread.mapInArrow(read, f"id {id_type}, start long, n_tokens long, token_ids binary")
+    found = spread.mapInArrow(read, "id long, start long, n_tokens long, token_ids binary")
     return found.withColumnRenamed("id", id_col)
