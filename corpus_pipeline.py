@@ -27,11 +27,15 @@ def numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """The rows as one column ``row``, with ``text`` beside it. Operators carry their id
+    column along, so a row that serves as its own id needs no way back."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rows = numbered(docs)
-    verdicts = stored(quality_rules.judge(rows, ROW).filter("kept").select(ROW), "good")
-    return rows.join(verdicts, ROW, "left_semi").select(docs.columns)
+    return quality_rules.judge(whole_rows(docs), "row").filter("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,8 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put the kind in place of every piece of personal data, e.g. ``<email>``."""
-    rows = numbered(docs)
-    spans = stored(personal_data.find_personal_data(rows, ROW).select(ROW, "spans").filter(F.size("spans") > 0), "personal")
+    found = personal_data.find_personal_data(whole_rows(docs), "row").withColumn("text", F.col("row.text"))
     pieces = F.aggregate(
         F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))),
         F.struct(F.lit("").alias("text"), F.lit(0).alias("done")),
@@ -75,12 +78,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
         ),
         lambda last: F.concat(last["text"], F.substring("text", last["done"] + 1, F.length("text"))),
     )
-    masked = rows.join(spans, ROW, "left").withColumn(
-        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(pieces)
-    )
+    masked = F.when(F.size("spans") == 0, F.col("text")).otherwise(pieces)
+    changed = {"text": masked}
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(docs.columns)
+        changed["n_chars"] = F.length(masked).cast(docs.schema["n_chars"].dataType)
+    return found.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
