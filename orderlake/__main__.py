@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from inspect import signature
 
 from orderlake.operators.quality import QualityGateError, enforce_gate
 from orderlake.plans import jobs, pipeline
@@ -46,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     )
     parser.add_argument("--run-id", help="for full_refresh_run: resume the stopped run of this id")
     parser.add_argument("--sql", help="for adhoc_query and check_custom: the query to run")
+    parser.add_argument("--start", help="for jobs on a window of orders: its first moment in UTC, e.g. '2025-07-01 00:00:00'")
+    parser.add_argument("--end", help="for jobs on a window of orders: its last moment in UTC")
     parser.add_argument(
         "--maintained",
         action="store_true",
@@ -62,6 +65,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("--sql is for adhoc_query and check_custom")
     if args.sql:
         options["sql"] = args.sql
+    job = STREAM_JOBS.get(args.job) or getattr(jobs, args.job)
+    if args.start or args.end:
+        if not (args.start and args.end and "start" in signature(job).parameters):
+            parser.error("--start and --end go together, for jobs on a window of orders")
+        options |= {"start": args.start, "end": args.end}
 
     spark = build_session(f"orderlake-{args.job}", master=args.master).newSession()
     spark.conf.set(MAINTAINED_CONF, str(args.maintained).lower())
@@ -69,7 +77,6 @@ def main(argv: list[str] | None = None) -> int:
         query, _ = CONTINUOUS_STARTERS[args.job](spark, args.source_dir, available_now=False)
         query.awaitTermination()
         return 0
-    job = STREAM_JOBS.get(args.job) or getattr(jobs, args.job)
     result = job(spark, args.source_dir, **options)
     if args.show:
         result.show(args.show, truncate=False)

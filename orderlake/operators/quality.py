@@ -433,6 +433,20 @@ def check_accepted_values(orders: DataFrame) -> DataFrame:
 EMAIL_PATTERN = r"\A[^@\s\u00a0]+@[^@\s\u00a0]+\.[^@\s\u00a0]+\z"
 
 
+def refund_report(orders: DataFrame) -> DataFrame:
+    """Orders whose status is a value outside the accepted list, such as 'refunded',
+    with their totals as stored. A missing status is no value."""
+    return orders.filter(F.col("status").isNotNull() & ~F.col("status").isin(*ACCEPTED_STATUSES)).select(
+        F.col("id").alias("order_id"), "customer_id", "order_date", "status", "total_amount"
+    )
+
+
+REFUND_REPORT_SQL = """
+SELECT id AS order_id, customer_id, order_date, status, total_amount FROM shop_orders
+WHERE status NOT IN ('pending', 'paid', 'cancelled', 'shipped')
+"""
+
+
 def check_email_format(customers: DataFrame) -> DataFrame:
     """Malformed non-NULL emails, and the NULL emails counted apart."""
     email = F.col("email")

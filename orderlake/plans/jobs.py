@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators import accounts, admission, baskets, costs, cube, datagen, forecast, kpis, maintenance, marts
@@ -19,7 +19,7 @@ from orderlake.operators import quality, segments
 from orderlake.plans import pipeline, views
 from orderlake.concurrency import run_together
 from orderlake.functions.columns import utc_instant
-from orderlake.plans.context import RELOAD_WINDOW, JobContext
+from orderlake.plans.context import RELOAD_WINDOW, JobContext, mart_order
 from orderlake.sources import ingest
 from orderlake.sources.months import month_of
 
@@ -105,9 +105,42 @@ def preview_sales_daily(spark: SparkSession, source_dir: str, n: int = 10) -> Da
     return marts.sales_daily(st.orders, st.order_items).orderBy(F.asc_nulls_last("sale_date")).limit(n)
 
 
+# Columns of the marts' common preview; those that a mart lacks are NULL.
+PREVIEW_COLUMNS = (
+    "mart_name position sale_date orders_count items_count revenue product_id product_name category items_sold gross_revenue "
+    "avg_item_price variant_id variant_sku cost profit margin_pct selling_price_below_cost age_group country total_customers"
+).split()
+
+
+def preview_marts(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of each mart in its own order, whatever the checks say."""
+    ctx = JobContext(spark, source_dir)
+    st = ctx.staged
+    built = {
+        "sales_daily": marts.sales_daily(st.orders, st.order_items),
+        "product_performance": _product_performance(ctx),
+        "variant_profitability": _variant_profitability(ctx),
+        "customers_by_age": marts.customers_by_age(st.customers),
+        "customers_by_country": marts.customers_by_country(st.customers),
+    }
+
+    def first_rows(name: str) -> DataFrame:
+        order = mart_order(name)
+        # Only the few rows that are left are numbered in one task.
+        position = F.row_number().over(Window.orderBy(*order)).alias("position")
+        return built[name].orderBy(*order).limit(n).select(F.lit(name).alias("mart_name"), position, "*")
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(first_rows, built)).select(PREVIEW_COLUMNS)
+
+
 # -- checks -----------------------------------------------------------------------
 
 
+def refund_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with a status outside the accepted list, with their totals."""
+    return quality.refund_report(JobContext(spark, source_dir).source.orders)
+
+
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL count of every column of the five source tables."""
     return quality.check_not_null(JobContext(spark, source_dir).source_tables)

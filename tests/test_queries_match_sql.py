@@ -7,12 +7,13 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same_rows
 
-from orderlake.operators import accounts, admission, baskets, costs, cube, kpis, maintenance, marts, quality
+from orderlake.operators import accounts, admission, baskets, costs, cube, kpis, maintenance, quality
 from orderlake.operators import segments, staging
 from orderlake.plans import jobs, pipeline
 from orderlake.streaming import order_streams
 
 CASES = {
+    "refund_report": (jobs.refund_report, quality.REFUND_REPORT_SQL),
     "cost_sold_lines": (jobs.cost_sold_lines, costs.COST_SOLD_LINES_SQL),
     "pricing_report": (jobs.pricing_report, costs.PRICING_REPORT_SQL),
     "record_cost_changes": (jobs.record_cost_changes, costs.COST_CHANGES_SQL),
@@ -26,8 +27,6 @@ CASES = {
     "stg_product_variants": (jobs.stg_product_variants, staging.STG_PRODUCT_VARIANTS_SQL),
     "stg_orders": (jobs.stg_orders, staging.STG_ORDERS_SQL),
     "stg_order_items": (jobs.stg_order_items, staging.STG_ORDER_ITEMS_SQL),
-    "customers_by_age": (jobs.customers_by_age, marts.CUSTOMERS_BY_AGE_SQL),
-    "customers_by_country": (jobs.customers_by_country, marts.CUSTOMERS_BY_COUNTRY_SQL),
     "check_not_null": (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     "check_unique": (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     "check_positive": (jobs.check_positive, quality.CHECK_POSITIVE_SQL),

@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 
 from orderlake import schemas
-from orderlake.operators import kpis, marts, quality
+from orderlake.operators import kpis, marts, quality, staging
 from orderlake.operators.staging import Staged
+from orderlake.plans import jobs
 from orderlake.sources.lake import Lake, lake_root
 
 JAN, FEB = datetime(2025, 1, 10, 12), datetime(2025, 2, 3, 9)
@@ -77,7 +78,7 @@ def test_product_and_variant_marts(staged):
     }
 
 
-def test_cohorts_cancel_rate_country_and_stock(staged):
+def test_cohorts_and_stock(staged):
     assert rows(kpis.customer_cohorts(staged.customers, staged.orders)) == [
         (date(2025, 1, 1), date(2025, 1, 1), 1, 1, Decimal("30.00")),
         (date(2025, 1, 1), date(2025, 2, 1), 1, 1, Decimal("20.00")),
@@ -89,9 +90,32 @@ def test_cohorts_cancel_rate_country_and_stock(staged):
     ]
 
 
+def test_customer_marts_revenue_by_country_and_cancel_rate(spark, shop, staged):
+    ages = [(k, "N", f"{k}@x", " Peru\u00a0", age, JAN, JAN) for k, age in enumerate([-1, None, 24, 25, 34, 35, 49, 50, 120])]
+    people = spark.createDataFrame([*ages, (99, "N", None, "Peru", 30, JAN, JAN), (98, "N", "z@x", None, 30, JAN, JAN)], schemas.CUSTOMERS)
+    customers = staging.stg_customers(people)
+    assert dict(rows(marts.customers_by_age(customers))) == {"18-24": 3, "25-34": 3, "35-49": 2, "50+": 2}
+    assert dict(rows(marts.customers_by_country(customers))) == {"Peru": 9, "Unknown": 1}
+    revenue = {r["country"]: (r["orders"], r["revenue"]) for r in kpis.revenue_by_country(staged.customers, staged.orders).collect()}
+    assert revenue == {"Spain": (2, Decimal("50.00")), "Peru": (1, Decimal("0.00"))}
+    days = {r[0]: tuple(r)[1:] for r in kpis.cancel_rate_by_day(shop["orders"]).collect()}
+    assert days == {date(2025, 1, 10): (2, 1, 0.5), date(2025, 2, 3): (2, 0, 0.0)}
+
+
+def test_previews_show_each_mart_in_its_order(spark, sf0001):
+    found = jobs.preview_marts(spark, sf0001).collect()
+    assert len({r["mart_name"] for r in found}) == 5 and max(r["position"] for r in found) == 10
+    days = [r["sale_date"] for r in sorted(found, key=lambda r: r["position"]) if r["mart_name"] == "sales_daily"]
+    assert days == sorted(days) and len(days) == 10
+    profits = [r["profit"] for r in sorted(found, key=lambda r: r["position"]) if r["mart_name"] == "variant_profitability"]
+    assert profits == sorted(profits, reverse=True)
+
+
 def test_orphan_lines_and_sizes(shop):
     orphans = quality.orphan_lines_report(shop["order_items"], shop["orders"], shop["product_variants"])
     assert rows(orphans) == [(4, 99, 1, True, False)]
+    # The boots have a letter size.
+    assert quality.check_variant_sizes(shop["product_variants"], shop["products"]).first()["invalid_count"] == 1
 
 
 def test_bucketed_write_makes_one_file_per_bucket(spark, scratch):
