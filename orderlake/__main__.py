@@ -25,6 +25,13 @@ CONTINUOUS_STARTERS = {
     "stream_sales_daily": order_streams.start_sales_daily,
     "stream_ingest_order_items": order_streams.start_order_items_ingest,
 }
+# Numbers that generate_shop_window takes.
+GENERATED = {
+    "customers": "how many customers to make",
+    "products": "how many products to make",
+    "orders": "how many orders to make",
+    "seed": "what all random draws follow from",
+}
 
 
 def job_names() -> list[str]:
@@ -49,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--sql", help="for adhoc_query and check_custom: the query to run")
     parser.add_argument("--start", help="for jobs on a window of orders: its first moment in UTC, e.g. '2025-07-01 00:00:00'")
     parser.add_argument("--end", help="for jobs on a window of orders: its last moment in UTC")
+    for number in GENERATED:
+        parser.add_argument(f"--{number}", type=int, help=f"for generate_shop_window: {GENERATED[number]}")
     parser.add_argument(
         "--maintained",
         action="store_true",
@@ -70,6 +79,10 @@ def main(argv: list[str] | None = None) -> int:
         if not (args.start and args.end and "start" in signature(job).parameters):
             parser.error("--start and --end go together, for jobs on a window of orders")
         options |= {"start": args.start, "end": args.end}
+    numbers = {name: getattr(args, name) for name in GENERATED if getattr(args, name) is not None}
+    if numbers and args.job != "generate_shop_window":
+        parser.error(f"--{next(iter(numbers))} is for generate_shop_window")
+    options |= numbers
 
     spark = build_session(f"orderlake-{args.job}", master=args.master).newSession()
     spark.conf.set(MAINTAINED_CONF, str(args.maintained).lower())

@@ -14,13 +14,14 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.operators.quality import STAGING_CONTRACT_REPORT_SQL
 from orderlake.operators.staging import STAGED_TABLES_SQL
-from orderlake.operators import maintenance, marts, quality
+from orderlake.functions.columns import outside_window
+from orderlake.operators import datagen, maintenance, marts, quality
 from orderlake.operators.staging import Staged
 from orderlake.concurrency import run_together
 from orderlake.plans.context import RELOAD_WINDOW, JobContext, order_buckets
@@ -239,8 +240,11 @@ def full_refresh_run(spark: SparkSession, source_dir: str, run_id: str | None =
     return _rows(spark, rows, "layer string, table_name string, state string, row_count bigint")
 
 
-def reload_months(ctx: JobContext, start, end) -> tuple[DataFrame, DataFrame]:
-    """Reload a window of orders from the re-delivered batch; returns orders and lines.
+def reload_months(
+    ctx: JobContext, start, end, batch: tuple[DataFrame, DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Reload a window of orders from a batch of orders and lines, by default the
+    re-delivered one; returns orders and lines.
 
     Only the months that the window touches are read and written, but for the largest
     ids in use. Both tables are made from one written map of ids, so they always agree,
@@ -249,7 +253,7 @@ def reload_months(ctx: JobContext, start, end) -> tuple[DataFrame, DataFrame]:
     s = ctx.source
     orders, lines = ctx.months(start, end)
     next_orders, next_lines, id_map = maintenance.reload_window(
-        orders.rows, lines.rows, s.reload_orders, s.reload_items, start, end, in_use=(s.orders, s.order_items)
+        orders.rows, lines.rows, *(batch or (s.reload_orders, s.reload_items)), start, end, in_use=(s.orders, s.order_items)
     )
     ctx.publish("source", "reload_id_map", id_map)
     written = orders.replace(next_orders, month_of("order_date"))
@@ -292,6 +296,104 @@ def refresh_source_data(spark: SparkSession, source_dir: str, start=RELOAD_WINDO
     return ctx.publish("reports", "load_summary", summary).table
 
 
+def window_counts(t: dict[str, DataFrame], start, end, value: str) -> DataFrame:
+    """``load_summary`` of a window, the rows outside it and the invalid sizes, as ``value``."""
+    counts = {
+        "other_orders": t["orders"].filter(outside_window("order_date", start, end)),
+        "other_items": maintenance.delete_window_items(t["order_items"], t["orders"], start, end),
+        "invalid_sizes": quality.variant_size_violations(t["product_variants"], t["products"]).filter("invalid"),
+    }
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(m).alias("metric"), "row_count") for m, df in counts.items()]
+    summary = quality.load_summary(t["customers"], t["products"], t["product_variants"], t["orders"], t["order_items"], start, end)
+    return reduce(DataFrame.unionByName, parts, summary).withColumnRenamed("row_count", value)
+
+
+def generate_window(
+    ctx: JobContext, start, end, customers: int | None, products: int | None, orders: int | None, seed: int, created_at
+) -> DataFrame:
+    """Fill a window of the shop with generated data and count rows before and after.
+
+    Generated customers, products and variants have emails and skus of their own, which
+    depend on the seed only, so a rerun overwrites them; it also replaces the window's
+    orders with their lines. All other rows stay as they are.
+    """
+    s = ctx.source
+    before = window_counts(ctx.raw, start, end, "before_count")
+    before = ctx.publish("reports", "window_before", before).table
+    customers, products, orders = (
+        table.count() if n is None else n for n, table in ((customers, s.customers), (products, s.products), (orders, s.orders))
+    )
+
+    def feed(rows: DataFrame, key: str, value: Column) -> DataFrame:
+        return rows.withColumn(key, value).withColumnRenamed("id", "feed_seq")
+
+    people = feed(datagen.gen_customers(ctx.spark, customers, seed, created_at), "email", F.format_string(f"generated-{seed}-%d@example.com", "id"))
+    goods = feed(datagen.gen_products(ctx.spark, products, seed, created_at), "sku", F.format_string(f"GENERATED-{seed}-%d", "id"))
+    after = run_together(
+        {
+            "customers": lambda: ctx.publish(
+                "source", "customers", maintenance.upsert_customers(s.customers, people, s.orders.select("customer_id"))
+            ).table,
+            "products": lambda: ctx.publish(
+                "source", "products", maintenance.upsert_products(s.products, goods, s.product_variants.select("product_id"))
+            ).table,
+        }
+    )
+    variants = datagen.gen_variants(after["products"], seed, created_at)
+    variants = feed(variants, "variant_sku", F.format_string(f"GENERATED-{seed}-%d", "id"))
+    merged = maintenance.upsert_variants(s.product_variants, variants, s.order_items.select("variant_id"))
+    after["product_variants"] = ctx.publish("source", "product_variants", merged).table
+
+    made = ctx.publish("work", "generated_orders", datagen.gen_orders(after["customers"], orders, start, end, seed, created_at)).table
+    lines = datagen.gen_order_items(made, after["product_variants"], 5, seed, created_at)
+    lines = ctx.publish("work", "generated_lines", lines).table.withColumnsRenamed({"id": "batch_item_id", "order_id": "batch_order_id"})
+    batch = made.withColumnRenamed("id", "batch_order_id"), lines.drop("total_price")
+    after["orders"], after["order_items"] = reload_months(ctx, start, end, batch)
+    return before.join(window_counts(after, start, end, "after_count"), "metric")
+
+
+# What can have happened to an id since the raw layer was last written.
+CHANGES = ("added", "deleted", "changed", "unchanged")
+
+
+def changed_ids(raw: DataFrame, source: DataFrame) -> DataFrame:
+    """One row: how many ids saw each of ``CHANGES``, and whether the tables ``differ``.
+
+    All columns are compared, whatever the time of the last update says. Copies of a row
+    count as one id, but a different number of copies makes the tables differ.
+    """
+    sides = [table.select("id", F.struct(*source.columns).alias(side)) for side, table in (("old", raw), ("new", source))]
+    ids = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("id").agg(
+        *[f(side).alias(f"{name}{side}") for side in ("old", "new") for name, f in (("", F.max), ("n_", F.count))]
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "deleted")
+    change = change.when(F.col("old").eqNullSafe(F.col("new")), "unchanged").otherwise("changed")
+    return ids.select(change.alias("change"), (F.col("n_old") != F.col("n_new")).alias("copies")).agg(
+        *[F.count_if(F.col("change") == c).alias(c) for c in CHANGES],
+        F.coalesce(F.bool_or((F.col("change") != "unchanged") | F.col("copies")), F.lit(False)).alias("differ"),
+    )
+
+
+def sync_raw_layer(ctx: JobContext) -> DataFrame:
+    """Make every raw table equal to its source table and count the ids by what happened to them.
+
+    A raw table that is missing counts as empty; one that is equal already is not written.
+    """
+
+    def sync(source_name: str, raw_name: str):
+        def run() -> list[tuple]:
+            source, missing = ctx.source.table(source_name), not ctx.lake.exists("raw", raw_name)
+            found = changed_ids(source.limit(0) if missing else ctx.lake.read("raw", raw_name), source).first()
+            if missing or found["differ"]:
+                ctx.publish("raw", raw_name, source)
+            return [(raw_name, change, found[change]) for change in CHANGES]
+
+        return run
+
+    synced = run_together({raw: sync(source, raw) for source, raw in schemas.RAW_TABLE_OF_SOURCE.items()})
+    return ctx.spark.createDataFrame([row for rows in synced.values() for row in rows], "table_name string, change string, row_count bigint")
+
+
 # The marts whose figures a rebuild reports, and what names a row of each.
 REPORTED_MARTS = {"sales_daily": "sale_date", "customers_by_age": "age_group", "customers_by_country": "country"}
 

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.operators import accounts, admission, baskets, costs, cube, forecast, segments
+from orderlake.functions.columns import in_window, utc_instant
+from orderlake.operators import accounts, admission, baskets, costs, cube, forecast, reservations, returning, segments, trends
 from orderlake.operators.staging import Staged
-from orderlake.plans import jobs
+from orderlake.plans import jobs, pipeline
 from orderlake.plans.context import JobContext
 
 JAN, FEB, MAR = datetime(2025, 1, 10), datetime(2025, 2, 10), datetime(2025, 3, 10)
@@ -273,3 +274,65 @@ def test_refresh_moves_only_the_reloaded_month_and_a_second_one_moves_nothing(sp
     assert changed.filter("mart_name = 'customers_by_country'").count() > 0
     session.conf.set("orderlake.tables.maintained", "true")
     assert jobs.refresh_and_rebuild(session, sf0001).filter("NOT before_value <=> after_value").count() == 0
+
+
+def test_trend_compares_four_weeks_with_the_four_before(spark):
+    def day(n):
+        return (datetime(2025, 1, 1) + timedelta(days=n)).date()
+
+    days = spark.createDataFrame(
+        [("shoes", day(0), 1, D("10.00")), ("shoes", day(27), 1, D("20.00")), ("shoes", day(55), 2, D("90.00")), (None, day(60), 1, D("5.00"))],
+        "category string, sale_date date, units bigint, revenue decimal(38,2)",
+    )
+    assert rows(trends.sales_trends(days), "sale_date", "revenue_28d", "trend") == [
+        (day(0), D("10.00"), None), (day(27), D("30.00"), None), (day(55), D("90.00"), 3.0), (day(60), D("5.00"), None)
+    ]
+
+
+def test_stock_goes_to_the_oldest_orders(spark):
+    """Five pieces of variant 1: three for the older order, two of four for the next one.
+    Variant 9 is unknown, and the order without a date comes last."""
+    orders = made(spark, "shop_orders", [order(1, 1, FEB, "pending"), order(2, 1, JAN, "pending"), order(3, 1, None, "pending"),
+                                         order(4, 1, JAN), order(5, 1, JAN, "pending"), order(6, 1, MAR, "pending")])
+    lines = made(spark, "order_items", [line(1, 1, 1, 4), line(2, 2, 1, 3), line(2, 2, 1, 3), line(3, 3, 1), line(4, 4, 1, 9), line(5, 5, 9), line(6, 6, 2, 5)])
+    variants = made(spark, "product_variants", [variant(1, 1), variant(2, 1)])
+    products = made(spark, "products", [(1, "A", "hoodies", "P1", JAN, JAN)])
+    st = Staged.from_raw(made(spark, "customers", []), products, variants, orders, lines)
+    waiting = reservations.waiting_lines(st.orders, st.order_items).checkpoint()
+    reserved = reservations.reserve_lines(waiting, st.product_variants)
+    assert rows(reservations.shippable_orders(st.orders, reserved).drop("order_date")) == [
+        (1, 4, 2, False), (2, 3, 3, True), (3, 1, 0, False), (5, 1, 0, False), (6, 5, 5, True)
+    ]
+
+
+def test_later_orders_do_not_change_who_is_expected_back(spark, sf0001):
+    st = JobContext(spark, sf0001).staged
+    start = "2025-12-01 00:00:00"
+    found = rows(returning.predict_buyers(st.customers, st.orders, start))
+    assert found == rows(returning.predict_buyers(st.customers, st.orders.filter(F.col("order_date") < utc_instant(start)), start))
+    came = {r[0] for r in st.orders.filter(F.col("order_date") >= utc_instant(start)).filter("status IN ('paid', 'shipped')").select("customer_id").collect()}
+    share = len(came & {i for i, _ in found}) / len(found)
+    error = sum((p - (i in came)) ** 2 for i, p in found) / len(found)
+    assert all(0 <= p <= 1 for _, p in found) and error < 1.05 * share * (1 - share)
+
+
+def test_raw_tables_follow_a_changed_source(spark):
+    old = made(spark, "order_items", [line(1, 1, 1), line(2, 1, 1), line(3, 1, 1), line(4, 1, 1)])
+    new = made(spark, "order_items", [line(1, 1, 1), line(1, 1, 1), line(2, 1, 1, 7), line(4, 1, 1), line(5, 1, 1)])
+    assert pipeline.changed_ids(old, new).first().asDict() == {"added": 1, "deleted": 1, "changed": 1, "unchanged": 2, "differ": True}
+    assert not pipeline.changed_ids(old, old).first()["differ"]
+    assert pipeline.changed_ids(old.filter("id = 1"), new.filter("id = 1")).first()["differ"]
+
+
+def test_generated_window_is_replaced_by_a_rerun(spark, sf0001):
+    job = {"start": "2025-03-01 00:00:00", "end": "2025-03-31 23:59:59", "customers": 30, "products": 5, "orders": 200, "seed": 7}
+    counts = {r.metric: r for r in jobs.generate_shop_window(spark, sf0001, **job).collect()}
+    assert counts["orders"].after_count == 200
+    assert counts["customers"].after_count == counts["customers"].before_count + 30
+    assert all(counts[m].before_count == counts[m].after_count for m in ("other_orders", "other_items", "invalid_sizes"))
+    shop = JobContext(spark, sf0001, maintained=True)
+    window = shop.source.orders.filter(in_window("order_date", job["start"], job["end"])).withColumnRenamed("id", "order_id")
+    sums = shop.source.order_items.groupBy("order_id").agg(F.sum("total_price").alias("sum"))
+    assert window.join(sums, "order_id").filter("sum = total_amount").count() == 200
+    again = pipeline.generate_window(shop, *job.values(), jobs.GENERATED_AT).collect()
+    assert all(r.before_count == r.after_count for r in again)

@@ -8,7 +8,7 @@ import pytest
 from helpers import assert_same_rows
 
 from orderlake.operators import accounts, admission, baskets, costs, cube, kpis, maintenance, quality
-from orderlake.operators import segments, staging
+from orderlake.operators import reservations, segments, staging, trends
 from orderlake.plans import jobs, pipeline
 from orderlake.streaming import order_streams
 
@@ -22,6 +22,8 @@ CASES = {
     "customer_segments": (jobs.customer_segments, segments.CUSTOMER_SEGMENTS_SQL),
     "load_valid_shop": (jobs.load_valid_shop, admission.LOAD_VALID_SHOP_SQL),
     "merge_customer_accounts": (jobs.merge_customer_accounts, accounts.MERGE_ACCOUNTS_SQL),
+    "sales_trends": (jobs.sales_trends, trends.SALES_TRENDS_SQL),
+    "reserve_stock": (jobs.reserve_stock, reservations.RESERVE_STOCK_SQL),
     "stg_customers": (jobs.stg_customers, staging.STG_CUSTOMERS_SQL),
     "stg_products": (jobs.stg_products, staging.STG_PRODUCTS_SQL),
     "stg_product_variants": (jobs.stg_product_variants, staging.STG_PRODUCT_VARIANTS_SQL),
