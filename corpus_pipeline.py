@@ -10,6 +10,7 @@ rows that share a doc_id are each judged, compared and masked by their own text.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,21 @@ ROW = "row_of_stage"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a number each, written so that every later read sees the same numbers."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    """The rows of a Parquet table with a number each, the same whenever they are read.
+
+    A number is made of the file and the row's place in it, so nothing is written. Only
+    the names of the files are sent to every task. Rows that are not read from files as
+    they are get written first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        placed = docs.select("*", place.getField("file_path").alias("file_of_row"), place.getField("row_index").alias("place_of_row"))
+    except AnalysisException:
+        return numbered(stored(docs, "rows"))
+    names = sorted(row[0] for row in placed.select("file_of_row").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "number_of_file long, file_of_row string")
+    number = (F.shiftleft("number_of_file", 36) + F.col("place_of_row")).alias(ROW)
+    return placed.join(F.broadcast(files), "file_of_row").select(*docs.columns, number)
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:
@@ -41,10 +55,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of every group of near copies: the one with the smallest id, if any has one."""
     rows = numbered(docs)
-    groups = similarity.group_similar(rows, ROW).join(rows.select(ROW, "doc_id"), ROW)
+    groups = similarity.group_similar(rows, ROW)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
-    firsts = stored(groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}"), "firsts")
-    return rows.join(firsts, ROW, "left_semi").select(docs.columns)
+    firsts = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    copies = stored(groups.select(ROW).join(firsts, ROW, "left_anti"), "copies")
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

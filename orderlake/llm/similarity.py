@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import stored
+from .storage import result_only, stored
 from .text import flat, parts, runs, word_hashes
 
 SHINGLE_WORDS = 5
@@ -164,13 +164,13 @@ def subset_cost(size: int) -> int:
     return sum(comb(size, k) for k in range(needed(size), size + 1))
 
 
-def meeting_points(sets: DataFrame, small: int) -> DataFrame:
+def meeting_points(sets: DataFrame, subsets: bool = False) -> DataFrame:
     """The keys by which sets meet: any two that link have one in common.
 
-    The larger of two linked sets, of size n, shares ``needed(n)`` shingles with the other, so
-    sets of up to ``small`` shingles meet under a subset of that size. A larger one needs
-    only its rarest shingles: all but ``needed(n)`` - 1 of them. ``own`` counts the set's
-    shingles that no other has, and ``place`` those that come before the key.
+    The larger of two linked sets, of size n, shares ``needed(n)`` shingles with the other.
+    So each set needs to be listed under its rarest shingles only: all but ``needed(n)`` - 1
+    of them. Small sets can meet under ``subsets`` of that size instead. ``own`` counts the
+    set's shingles that no other has, and ``place`` those that come before the key.
     """
 
     names = ["key", "id", "size", "own", "place", *SKETCH]
@@ -180,10 +180,10 @@ def meeting_points(sets: DataFrame, small: int) -> DataFrame:
             columns: list[list[int]] = [[] for _ in names]
             for name, size, tokens in zip(*(batch.column(c).to_pylist() for c in ("id", "size", "tokens"))):
                 own = size - len(tokens)
-                keys = tokens[: size - needed(size) + 1 - own] if size > needed(small + 1) - 1 else []
+                keys = [] if subsets else tokens[: size - needed(size) + 1 - own]
                 places = list(range(own, own + len(keys)))
-                if size <= small:
-                    keys += [
+                if subsets:
+                    keys = [
                         int.from_bytes(blake2b(repr(s).encode(), digest_size=8).digest(), "little", signed=True)
                         for k in range(needed(size), size + 1)
                         for s in combinations(sorted(tokens), k)
@@ -228,6 +228,12 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     stay repeated. Ids are whole numbers. An empty table gives an empty table.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
+    groups = result_only(lambda: groups_of(rows), "groups")
+    return groups.select(F.col("id").alias(id_col), "n_shingles", "component_id")
+
+
+def groups_of(rows: DataFrame) -> DataFrame:
+    """The groups of rows that consist of an ``id`` and a ``text``."""
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = deal_out(rows, ranges).groupBy("range").applyInArrow(
         shared_only, "range long, batch long, owners binary, shingles binary, counts binary, ids binary, sizes binary"
@@ -243,12 +249,15 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     single = alive.join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti")
     single = stored(single.dropDuplicates(["id"]).select("id", "size", "tokens"), "single")
 
-    lists = stored(meeting_points(single, 0), "lists")
+    lists = stored(meeting_points(single), "lists")
     length = lists.groupBy("key").count().agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0] or 1
     small = 0
     while small < MOST_SMALL and subset_cost(small + 1) <= length * (small + 2 - needed(small + 1)):
         small += 1
-    lists = stored(meeting_points(single, small), "lists") if small else lists
+    if small:
+        # Sets meet larger ones under their rarest shingles, if some set that is not small may link with them.
+        subsets = stored(meeting_points(single.filter(F.col("size") <= small), subsets=True), "subsets")
+        lists = lists.filter(F.col("size") >= needed(small + 1)).union(subsets)
     typical = F.min(F.struct(F.col("own") / F.col("size"), "id", "size")).alias("typical")
     keys = stored(lists.groupBy("key").agg(F.count("*").alias("n"), typical).filter("n > 1"), "keys")
     short = lists.join(keys.filter(F.col("n") <= SHORT_LIST).select("key"), "key")
@@ -271,5 +280,5 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return (
         sets.select("id", F.col("size").alias("n_shingles"))
         .join(groups, "id", "left")
-        .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+        .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     )
