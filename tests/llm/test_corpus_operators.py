@@ -383,3 +383,27 @@ def test_pipeline_stages_decide_on_rows(spark, scratch):
     mails = (None, "mail ann@mail.example.com"), (1, "bob@mail.example.com wrote"), (1, "nothing of the kind here")
     masked = [(1, "<email> wrote"), (1, "nothing of the kind here"), (None, "mail <email>")]
     assert after(corpus_pipeline.mask_personal_data, *mails) == masked
+
+
+def test_rows_are_numbered_by_their_place_in_the_files(spark, scratch):
+    import corpus_pipeline
+
+    folder = f"{scratch}/numbered rows"
+    spark.range(1000).selectExpr("id AS doc_id", "'a b' AS text").repartition(3).write.parquet(folder)
+    rows = corpus_pipeline.numbered(spark.read.parquet(folder))
+    first, again = ({r[corpus_pipeline.ROW]: r.doc_id for r in df.collect()} for df in (rows, rows.repartition(5)))
+    assert first == again and sorted(first.values()) == list(range(1000))
+
+
+def test_tables_on_the_way_to_a_result_are_deleted(spark):
+    from orderlake.llm.storage import result_only, stored
+
+    on_the_way = []
+
+    def make():
+        on_the_way.append(stored(spark.range(5), "step"))
+        return on_the_way[0].filter("id > 2")
+
+    assert result_only(make, "result").count() == 2
+    path = on_the_way[0].inputFiles()[0].removeprefix("file://")
+    assert not os.path.exists(path)
