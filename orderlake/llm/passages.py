@@ -4,25 +4,28 @@ A passage is at least 50 words long, which is 46 runs of five words (shingles).
 steps:
 
 1. Only shingles that several documents hold can belong to a repeated passage, so each
-   document is reduced to the regions where such shingles are dense.
-2. For several hash functions a region's Cartesian tree is cut into compact windows:
-   all stretches of a window share one smallest shingle. Two similar passages lie in
-   windows with the same smallest shingle under most functions.
-3. Regions that meet in a window are compared shingle by shingle. Of the regions that
-   meet in one place all are compared with the first; then with the first of those that
-   had nothing in common with it, and so on. Once few pairs are left, all are compared.
+   document is reduced to the regions where such shingles are dense. Equal regions are
+   kept once, with a list of the places where they stand.
+2. Regions are cut into compact windows: stretches that share one smallest shingle.
+   Passages that are similar enough have ``RUN`` shingles in a row in common, and
+   there also a window, so their regions meet.
+3. Regions that meet are compared shingle by shingle. Of the regions that meet in one
+   place all are compared with the first; then with the first of those that had nothing
+   in common with it, and so on. Once few pairs are left, all are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .similarity import SHINGLE_WORDS, arrays, deal_out, shared_only
+from .similarity import LOW, SHINGLE_WORDS, arrays
 from .storage import stored
 from .text import flat, mix, parts, runs, word_hashes
 
@@ -30,12 +33,11 @@ PASSAGE_WORDS = 50
 LEAST = PASSAGE_WORDS - SHINGLE_WORDS + 1
 #: Share of shingles that two passages of one length have in common at a similarity of 0.75.
 DENSE = 6 / 7
-HASH_FUNCTIONS = 8
-#: Any passage that holds a place also holds two more at this distance from one another.
-STEP = (LEAST - 1) // 3
-#: Beside a window's smallest shingle, the smallest of so many places counts, which begin at
-#: these distances: inserted and deleted words shift places, but rarely change what is smallest.
-BESIDE, NEAR, FAR = 8, 12, 24
+#: Two passages of that similarity have so many shingles in a row in common: a word put in, left
+#: out or replaced costs them 9 shingles or more, which 50 words can bear once, 68 twice, and so on.
+RUN = 18
+#: Places whose smallest shingle is looked for; the rest of the run follows it and makes up the key.
+WINDOW = RUN // 2
 NOTHING = np.uint64(2**64 - 1)
 #: All pairs that are left are compared at once if there are no more than so many for each listed region.
 FEW_PAIRS = 4
@@ -57,89 +59,130 @@ def dense_stretches(hit: np.ndarray) -> list[tuple[int, int]]:
 def window_keys(shingles: np.ndarray) -> list[int]:
     """The keys under which a region meets others that may share a passage with it.
 
-    All stretches of a compact window have the same smallest shingle: the root of the
-    Cartesian tree over their hashes. The stretches to its left and right follow in the
-    same way while they are long enough for a passage. A key is made of three shingles that
-    lie well apart, so regions that share no more than a common line do not meet. There are
-    two sorts. A root with the shingles at every ``STEP`` places from it, on one side or on
-    both, is common to all regions that repeat a passage word for word. A root with the
-    smallest shingles of short stretches beside it stays the same where words were inserted
-    or deleted; one such key may change, but hardly those of all hash functions.
+    A key is the smallest shingle of a window together with those that follow it, so
+    regions that have no more than a short line in common do not meet. Any ``RUN``
+    shingles that two regions share give both the same key. 0 stands for a shingle that
+    no other document has.
     """
-    roots, keys = set(), []
-    for function in range(1, HASH_FUNCTIONS + 1):
-        order = mix(shingles.astype(np.uint64) ^ np.uint64(function * 0x9E3779B97F4A7C15 % 2**64))
-        own, waiting = [], [(0, len(order))]
-        while waiting:
-            start, end = waiting.pop()
-            if end - start >= LEAST:
-                root = start + int(order[start:end].argmin())
-                own.append(root)
-                waiting += [(start, root), (root + 1, end)]
-        roots.update(own)
-        margin = np.full(FAR + BESIDE, NOTHING)
-        smallest = np.lib.stride_tricks.sliding_window_view(np.concatenate([margin, order, margin]), BESIDE).min(1)
-        at = np.array(own, int) + len(margin)
-        before, after = ([smallest[at - d - BESIDE + 1] for d in (FAR, NEAR)], [smallest[at + d] for d in (NEAR, FAR)])
-        around = np.stack([*before, order[own], *after], 1)
-        keys += [around[:, k : k + 3] for k in range(3)]
-    firsts = np.array([r + k * STEP for r in roots for k in (-2, -1, 0)], int)
-    firsts = firsts[(firsts >= 0) & (firsts + 2 * STEP < len(shingles))]
-    keys.append(shingles[firsts[:, None] + STEP * np.arange(3)].astype(np.uint64))
-    every = np.concatenate(keys)
-    every = every[(every != NOTHING).all(1)]
-    return np.unique(runs(every.ravel(), 3)[::3].view(np.int64)).tolist()
-
-
-def widely_shared(table: pa.Table) -> pa.Table:
-    """Of one batch, the documents with shared shingles, and these shingles."""
-    ids = np.concatenate(arrays(table.column("ids"), np.int64))
-    owners = np.concatenate(arrays(table.column("owners"), np.uint16))
-    found = np.concatenate(arrays(table.column("shingles"), np.uint32)).view(np.int32)
-    order = np.argsort(owners, kind="stable")
-    own = np.split(found[order], np.searchsorted(owners[order], np.arange(1, len(ids))))
-    kept = [k for k, x in enumerate(own) if len(x)]
+    order = np.where(shingles == 0, NOTHING, mix(shingles.astype(np.uint64)))
+    smallest = np.lib.stride_tricks.sliding_window_view(order, WINDOW).argmin(1)
+    roots = np.unique(smallest + np.arange(len(smallest)))
+    length = RUN - WINDOW + 1
+    alone = np.concatenate([[0], np.cumsum(shingles == 0)])
+    roots = roots[roots + length <= len(shingles)]
+    roots = roots[alone[roots + length] == alone[roots]]
+    return np.unique(runs(shingles.astype(np.uint64), length)[roots].view(np.int64)).tolist()
+
+
+def deal_out_places(rows: DataFrame, ranges: int) -> DataFrame:
+    """One row for each hash range and batch of documents: the shingles in that range and their places.
+
+    Places count through the whole batch. They are doubled, plus one where the document has
+    the shingle before, and stored as differences, which mostly fit in two bytes.
+    """
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in enumerate(piece for big in batches for piece in parts([big])):
+            data, offsets = flat(part.column("text"))
+            words, _, ends = word_hashes(np.where((data >= 65) & (data <= 90), data + 32, data), offsets)
+            owner = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+            places = np.flatnonzero(owner[SHINGLE_WORDS - 1 :] == owner[: max(len(owner) - SHINGLE_WORDS + 1, 0)])
+            hashes = runs(words, SHINGLE_WORDS)[places]
+            of_text = mix(hashes + owner[places].astype(np.uint64))
+            order = np.argsort(of_text, kind="stable")
+            before = np.zeros(len(places), np.int64)
+            before[order[1:]] = of_text[order[1:]] == of_text[order[:-1]]
+            of_range = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.min_scalar_type(ranges))
+            order = np.argsort(of_range, kind="stable")
+            low, places = np.maximum(hashes & LOW, 1).astype(np.uint32)[order], (2 * places + before)[order]
+            bounds = np.searchsorted(of_range[order], np.arange(ranges + 1)).tolist()
+            batch = TaskContext.get().partitionId() << 32 | number
+            steps = [np.diff(places[a:b], prepend=0) for a, b in zip(bounds, bounds[1:])]
+            steps = [x.astype(np.uint16 if x.max(initial=0) < 2**16 else np.uint32).tobytes() for x in steps]
+            home = [r == batch % ranges for r in range(ranges)]
+            ids = part.column("id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.arange(ranges)),
+                    pa.array(np.full(ranges, batch)),
+                    pa.array(steps, pa.binary()),
+                    pa.array([low[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
+                    pa.array([ids if h else None for h in home], pa.binary()),
+                    pa.array([ends.astype(np.int64).tobytes() if h else None for h in home], pa.binary()),
+                ],
+                ["range", "batch", "places", "shingles", "ids", "ends"],
+            )
+
+    return rows.mapInArrow(dealt, DEALT)
+
+
+DEALT = "range long, batch long, places binary, shingles binary, ids binary, ends binary"
+
+
+def held_by_several(table: pa.Table) -> pa.Table:
+    """Keep the shingles of one hash range that several documents hold, with their places."""
+    found = arrays(table.column("shingles"), np.uint32)
+    places = [
+        np.cumsum(np.frombuffer(x, np.uint16 if len(x) < 4 * len(own) else np.uint32), dtype=np.int64)
+        for x, own in zip(table.column("places").to_pylist(), found)
+    ]
+    every = np.concatenate(found)
+    order = np.argsort(every, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(every[order]) != 0)) if len(every) else np.empty(0, int)
+    documents = np.add.reduceat(1 - np.concatenate(places)[order] % 2, first) if len(every) else first
+    several = np.empty(len(every), bool)
+    several[order] = np.repeat(documents > 1, np.diff(np.append(first, len(every))))
+    kept = np.split(several, np.cumsum([len(x) for x in found])[:-1])
+    columns = [[(x[k] // 2).astype(np.uint32).tobytes() for x, k in zip(places, kept)], [x[k].tobytes() for x, k in zip(found, kept)]]
     return pa.Table.from_arrays(
-        [pa.array(ids[kept]), pa.array([own[k].tobytes() for k in kept], pa.binary())], ["id", "shared"]
+        [*table.select(["range", "batch"]).columns, *(pa.array(c, pa.binary()) for c in columns), *table.select(["ids", "ends"]).columns],
+        ["range", "batch", "places", "shingles", "ids", "ends"],
     )
 
 
-def regions_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The regions of each document where shared shingles are dense."""
-    for part in parts(batches):
-        data, offsets = flat(part.column("text"))
-        data = np.where((data >= 65) & (data <= 90), data + 32, data)
-        words, _, ends = word_hashes(data, offsets)
-        grams = (runs(words, SHINGLE_WORDS) & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
-        columns: list[list] = [[], [], [], []]
-        for name, shared, start, end in zip(part.column("id").to_pylist(), part.column("shared").to_pylist(), ends, ends[1:]):
-            own = grams[start : max(end - SHINGLE_WORDS + 1, start)]
-            for a, b in dense_stretches(np.isin(own, np.frombuffer(shared, np.int32))):
-                for column, value in zip(columns, (name, a, own[a:b].tobytes(), window_keys(own[a:b]))):
-                    column.append(value)
-        types = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(*x) for x in zip(columns, types)], ["id", "start", "shingles", "keys"])
+def regions_of(table: pa.Table) -> pa.Table:
+    """The regions of one batch's documents where shared shingles are dense; 0 stands for the others."""
+    ids, ends = (np.concatenate(arrays(table.column(c), np.int64)) for c in ("ids", "ends"))
+    shingles = np.zeros(ends[-1], np.int32)
+    places = np.concatenate(arrays(table.column("places"), np.uint32))
+    shingles[places] = np.concatenate(arrays(table.column("shingles"), np.uint32)).view(np.int32)
+    hits = np.concatenate([[0], np.cumsum(shingles != 0)])[ends]
+    columns: list[list] = [[], [], [], []]
+    for k in np.flatnonzero(np.diff(hits) >= DENSE * LEAST).tolist():
+        own = shingles[ends[k] : ends[k + 1]]
+        for a, b in dense_stretches(own != 0):
+            region = own[a:b].tobytes()
+            name = int.from_bytes(blake2b(region, digest_size=8).digest(), "little", signed=True)
+            for column, value in zip(columns, (ids[k], a, name, region)):
+                column.append(value)
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    return pa.Table.from_arrays([pa.array(*x) for x in zip(columns, types)], ["id", "start", "region", "shingles"])
 
 
-PASSAGES = "id long, region long, start long, end long, other long, other_region long"
+def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each region under its keys."""
+    for batch in batches:
+        keys = [window_keys(np.frombuffer(x, np.int32)) for x in batch.column("shingles").to_pylist()]
+        owners = pa.array(np.repeat(np.arange(len(keys)), [len(x) for x in keys]))
+        found = pa.array([k for x in keys for k in x], pa.int64())
+        yield pa.RecordBatch.from_arrays([found, *(batch.column(c).take(owners) for c in ("low", "high", "region"))], ["key", "low", "high", "region"])
 
 
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages that two regions share, seen from either document."""
+    """The passages that two regions share, seen from either."""
     for batch in batches:
         rows = []
-        for row in batch.to_pylist():
-            first, second = (np.frombuffer(row[f"{x}_shingles"], np.int32) for x in "ab")
-            for one, other, mine, theirs in (("a", "b", first, second), ("b", "a", second, first)):
-                for start, end in dense_stretches(np.isin(mine, theirs)):
-                    place = row[f"{one}_start"] + start
-                    words = end - start + SHINGLE_WORDS - 1
-                    others = row[f"{other}_id"], row[f"{other}_start"]
-                    rows.append((row[f"{one}_id"], row[f"{one}_start"], place, place + words, *others))
-        columns = list(zip(*rows)) or [[]] * 6
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in columns], ["id", "region", "start", "end", "other", "other_region"]
-        )
+        for a, b, *both in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "a_shingles", "b_shingles"))):
+            first, second = (np.frombuffer(x, np.int32) for x in both)
+            for one, other, mine, theirs in ((a, b, first, second), (b, a, second, first)):
+                rows += [(one, start, end, other) for start, end in dense_stretches(np.isin(mine, theirs) & (mine != 0))]
+        columns = list(zip(*rows)) or [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["region", "begin", "stop", "other"])
+
+
+def two_smallest(ids: Column) -> Column:
+    """The two smallest different ids of a list, or the only one."""
+    return F.slice(F.array_sort(F.array_distinct(ids)), 1, 2)
 
 
 def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,44 +197,48 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = deal_out(rows, ranges).groupBy("range").applyInArrow(
-        shared_only, "range long, batch long, owners binary, shingles binary, counts binary, ids binary, sizes binary"
-    )
-    shared = stored(counted.groupBy("batch").applyInArrow(widely_shared, "id long, shared binary"), "shared")
-    regions = stored(
-        rows.join(shared, "id").mapInArrow(regions_of, "id long, start long, shingles binary, keys array<bigint>"), "regions"
-    )
+    shared = deal_out_places(rows, ranges).groupBy("range").applyInArrow(held_by_several, DEALT)
+    places = stored(shared.groupBy("batch").applyInArrow(regions_of, "id long, start long, region long, shingles binary"), "places")
+    # Two ids are enough to tell each document that holds a region of another one.
+    two = two_smallest(F.collect_set("id"))
+    regions = places.groupBy("region").agg(two.alias("two"), F.first("shingles").alias("shingles"))
+    regions = stored(regions.select("region", F.get("two", F.lit(0)).alias("low"), F.element_at("two", -1).alias("high"), "shingles"), "regions")
 
-    members = regions.select("id", "start", F.explode("keys").alias("key")).distinct()
-    several = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    members = stored(members.join(several.select("key"), "key"), "members")
-    lengths = stored(members.groupBy("key").agg(F.count("*").alias("n")), "lengths")
+    members = stored(regions.mapInArrow(listed, "key long, low long, high long, region long"), "listed")
+    lengths = stored(members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "lengths")
+    members = stored(members.join(lengths.select("key"), "key"), "members")
     most = FEW_PAIRS * members.count()
-    waiting, passages = members, []
+    waiting, found_so_far = members, []
     while True:
         lists = waiting.groupBy("key").agg(F.count("*").alias("waiting")).join(lengths, "key")
         few = (lists.agg(F.sum(F.col("n") * F.col("waiting"))).first()[0] or 0) <= most
-        if few:
-            firsts = waiting.select("key", F.col("id").alias("a_id"), F.col("start").alias("a_start"))
-        else:
-            firsts = waiting.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"))
-            firsts = stored(firsts.select("key", F.col("first.id").alias("a_id"), F.col("first.start").alias("a_start")), "firsts")
-        one, other = F.struct(F.col("a_id").alias("id"), F.col("a_start").alias("start")), F.struct("id", "start")
-        pairs = members.join(firsts, "key").filter("id <> a_id").select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-        pairs = pairs.select(*[F.col(f"{x}.{c}").alias(f"{x}_{c}") for x in "ab" for c in ("id", "start")]).distinct()
+        first = F.struct("low", "high", "region")
+        firsts = waiting.select("key", first.alias("first")) if few else waiting.groupBy("key").agg(F.min(first).alias("first"))
+        firsts = firsts if few else stored(firsts, "firsts")
+        # Two regions of one and the same document tell nothing.
+        met = "region <> first.region AND least(low, first.low) < greatest(high, first.high)"
+        pairs = members.join(firsts, "key").filter(met)
+        pairs = pairs.select(F.least("region", "first.region").alias("a"), F.greatest("region", "first.region").alias("b")).distinct()
         for side in "ab":
-            of_side = regions.select(*[F.col(c).alias(f"{side}_{c}") for c in ("id", "start", "shingles")])
-            pairs = pairs.join(of_side, [f"{side}_id", f"{side}_start"])
-        found = stored(pairs.mapInArrow(compared, PASSAGES), "passages")
-        passages.append(found)
+            pairs = pairs.join(regions.select(F.col("region").alias(side), F.col("shingles").alias(f"{side}_shingles")), side)
+        found = stored(pairs.mapInArrow(compared, "region long, begin long, stop long, other long"), "passages")
+        found_so_far.append(found)
         if few:
             break
-        alike = found.select("id", F.col("region").alias("start"), F.col("other").alias("a_id"), F.col("other_region").alias("a_start"))
-        left = waiting.join(firsts, "key").filter("id <> a_id OR start <> a_start")
-        waiting = stored(left.join(alike.distinct(), ["id", "start", "a_id", "a_start"], "left_anti").select("id", "start", "key"), "waiting")
-    every = passages[0]
-    for more in passages[1:]:
-        every = every.union(more)
+        alike = found.select("region", F.col("other").alias("first_region")).distinct()
+        left = waiting.join(firsts.withColumn("first_region", F.col("first.region")), "key").filter("region <> first_region")
+        waiting = stored(left.join(alike, ["region", "first_region"], "left_anti").select("key", "low", "high", "region"), "waiting")
+    whole = regions.filter("low < high").select("region", F.lit(0).alias("begin"), F.expr("length(shingles) div 4").alias("stop"), F.col("region").alias("other"))
+    for found in found_so_far:
+        whole = whole.union(found)
+    others = regions.select(F.col("region").alias("other"), F.array("low", "high").alias("ids"))
+    every = whole.join(others, "other").groupBy("region", "begin", "stop").agg(two_smallest(F.flatten(F.collect_set("ids"))).alias("two"))
+    every = every.join(places.select("region", "id", "start"), "region").select(
+        "id",
+        (F.col("start") + F.col("begin")).alias("start"),
+        (F.col("start") + F.col("stop") + SHINGLE_WORDS - 1).alias("end"),
+        F.when(F.get("two", F.lit(0)) != F.col("id"), F.get("two", F.lit(0))).otherwise(F.get("two", F.lit(1))).alias("other"),
+    ).filter("other IS NOT NULL")
     spans = F.sort_array(F.collect_set(F.struct("start", "end", "other")))
     joined = F.aggregate(
         "spans",

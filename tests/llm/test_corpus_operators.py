@@ -10,6 +10,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +177,17 @@ def test_passages_with_inserted_and_deleted_words_are_found(spark):
     assert got == {k: k ^ 1 for k in range(len(texts))}
 
 
+def test_regions_with_a_run_in_common_meet_under_few_keys():
+    draw = np.random.default_rng(3)
+    for _ in range(200):
+        one, other = draw.integers(1, 2**31, (2, 300), dtype=np.int32)
+        here, there = draw.integers(0, 300 - passages.RUN, 2)
+        other[there : there + passages.RUN] = one[here : here + passages.RUN]
+        keys = passages.window_keys(one)
+        assert set(keys) & set(passages.window_keys(other))
+        assert len(keys) < 100
+
+
 def test_quality_rules_measure_and_reject_junk(spark, docs, empty):
     junk = "\n".join(f"THE {w.upper()}!! ### {w}%%%" for w in WORDS * 2)
     texts = [prose(k) for k in range(60)] + [junk, "same words again and again now ok " * 20, "too short", None]
