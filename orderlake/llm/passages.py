@@ -170,12 +170,20 @@ def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The passages that two regions share, seen from either."""
+    known = None
     for batch in batches:
         rows = []
-        for a, b, *both in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "a_shingles", "b_shingles"))):
-            first, second = (np.frombuffer(x, np.int32) for x in both)
-            for one, other, mine, theirs in ((a, b, first, second), (b, a, second, first)):
-                rows += [(one, start, end, other) for start, end in dense_stretches(np.isin(mine, theirs) & (mine != 0))]
+        for a, b, mine, theirs in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "a_shingles", "b_shingles"))):
+            if b != known:
+                # Pairs mostly come in order of their second region.
+                known, (values, places) = b, np.unique(np.frombuffer(theirs, np.int32), return_inverse=True)
+            own = np.frombuffer(mine, np.int32)
+            at = np.minimum(np.searchsorted(values, own), len(values) - 1)
+            hit = (values[at] == own) & (own != 0)
+            common = np.zeros(len(values), bool)
+            common[at[hit]] = True
+            for one, other, shared in ((a, b, hit), (b, a, common[places])):
+                rows += [(one, start, end, other) for start, end in dense_stretches(shared)]
         columns = list(zip(*rows)) or [[]] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["region", "begin", "stop", "other"])
 
