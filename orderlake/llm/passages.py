@@ -9,20 +9,23 @@ steps:
 2. Regions are cut into compact windows: stretches that share one smallest shingle.
    Passages that are similar enough have ``RUN`` shingles in a row in common, and
    there also a window, so their regions meet.
-3. Regions that meet are compared shingle by shingle. Of the regions that meet in one
-   place all are compared with the first; then with the first of those that had nothing
-   in common with it, and so on. Once few pairs are left, all are compared.
+3. Regions that meet are compared shingle by shingle. Of the regions that meet under a
+   window all are compared with the first. Where the window then lies in a passage that
+   was found, that place is settled. The other regions wait: all are compared with the
+   first of them, and so on. Once few pairs are left, or hardly fewer than before, every
+   waiting region is compared with all that it meets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .similarity import LOW, SHINGLE_WORDS, arrays
@@ -56,21 +59,23 @@ def dense_stretches(hit: np.ndarray) -> list[tuple[int, int]]:
     return [(s, e) for s, e, _ in filter(None, [*found, current]) if e - s >= LEAST]
 
 
-def window_keys(shingles: np.ndarray) -> list[int]:
+def window_keys(shingles: np.ndarray, settled: Iterable[dict] = ()) -> list[int]:
     """The keys under which a region meets others that may share a passage with it.
 
     A key is the smallest shingle of a window together with those that follow it, so
     regions that have no more than a short line in common do not meet. Any ``RUN``
     shingles that two regions share give both the same key. 0 stands for a shingle that
-    no other document has.
+    no other document has. Windows that start in a ``settled`` passage are left out.
     """
     order = np.where(shingles == 0, NOTHING, mix(shingles.astype(np.uint64)))
     smallest = np.lib.stride_tricks.sliding_window_view(order, WINDOW).argmin(1)
     roots = np.unique(smallest + np.arange(len(smallest)))
     length = RUN - WINDOW + 1
-    alone = np.concatenate([[0], np.cumsum(shingles == 0)])
-    roots = roots[roots + length <= len(shingles)]
-    roots = roots[alone[roots + length] == alone[roots]]
+    breaks = np.concatenate([[-1], np.flatnonzero(shingles == 0), [len(shingles)]])
+    after = np.searchsorted(breaks, roots)
+    roots = roots[(roots + length <= breaks[after]) & (breaks[after] - breaks[after - 1] > RUN)]
+    for passage in settled:
+        roots = roots[(roots < passage["begin"]) | (roots >= passage["stop"])]
     return np.unique(runs(shingles.astype(np.uint64), length)[roots].view(np.int64)).tolist()
 
 
@@ -159,10 +164,14 @@ def regions_of(table: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(*x) for x in zip(columns, types)], ["id", "start", "region", "shingles"])
 
 
+LISTED = "key long, low long, high long, region long"
+
+
 def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each region under its keys."""
+    """Each region under its keys, but for those in settled passages."""
     for batch in batches:
-        keys = [window_keys(np.frombuffer(x, np.int32)) for x in batch.column("shingles").to_pylist()]
+        rows = zip(batch.column("shingles").to_pylist(), batch.column("settled").to_pylist())
+        keys = [window_keys(np.frombuffer(x, np.int32), settled or ()) for x, settled in rows]
         owners = pa.array(np.repeat(np.arange(len(keys)), [len(x) for x in keys]))
         found = pa.array([k for x in keys for k in x], pa.int64())
         yield pa.RecordBatch.from_arrays([found, *(batch.column(c).take(owners) for c in ("low", "high", "region"))], ["key", "low", "high", "region"])
@@ -212,35 +221,46 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     regions = places.groupBy("region").agg(two.alias("two"), F.first("shingles").alias("shingles"))
     regions = stored(regions.select("region", F.get("two", F.lit(0)).alias("low"), F.element_at("two", -1).alias("high"), "shingles"), "regions")
 
-    members = stored(regions.mapInArrow(listed, "key long, low long, high long, region long"), "listed")
+    nothing = F.lit(None).cast("array<struct<begin: bigint, stop: bigint>>").alias("settled")
+    members = stored(regions.select("*", nothing).mapInArrow(listed, LISTED), "listed")
     lengths = stored(members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "lengths")
     members = stored(members.join(lengths.select("key"), "key"), "members")
-    most = FEW_PAIRS * members.count()
+    most, before = FEW_PAIRS * members.count(), None
     waiting, found_so_far = members, []
     while True:
         lists = waiting.groupBy("key").agg(F.count("*").alias("waiting")).join(lengths, "key")
-        few = (lists.agg(F.sum(F.col("n") * F.col("waiting"))).first()[0] or 0) <= most
+        left = lists.agg(F.sum(F.col("n") * F.col("waiting"))).first()[0] or 0
+        last = left <= most or before is not None and 2 * left > before
+        before = left
         first = F.struct("low", "high", "region")
-        firsts = waiting.select("key", first.alias("first")) if few else waiting.groupBy("key").agg(F.min(first).alias("first"))
-        firsts = firsts if few else stored(firsts, "firsts")
+        firsts = waiting.select("key", first.alias("first")) if last else waiting.groupBy("key").agg(F.min(first).alias("first"))
+        firsts = firsts if last else stored(firsts, "firsts")
         # Two regions of one and the same document tell nothing.
         met = "region <> first.region AND least(low, first.low) < greatest(high, first.high)"
         pairs = members.join(firsts, "key").filter(met)
         pairs = pairs.select(F.least("region", "first.region").alias("a"), F.greatest("region", "first.region").alias("b")).distinct()
         for side in "ab":
             pairs = pairs.join(regions.select(F.col("region").alias(side), F.col("shingles").alias(f"{side}_shingles")), side)
-        found = stored(pairs.mapInArrow(compared, "region long, begin long, stop long, other long"), "passages")
-        found_so_far.append(found)
-        if few:
+        found_so_far.append(stored(pairs.mapInArrow(compared, "region long, begin long, stop long, other long"), "passages"))
+        if last:
             break
-        alike = found.select("region", F.col("other").alias("first_region")).distinct()
-        left = waiting.join(firsts.withColumn("first_region", F.col("first.region")), "key").filter("region <> first_region")
-        waiting = stored(left.join(alike, ["region", "first_region"], "left_anti").select("key", "low", "high", "region"), "waiting")
+        found = reduce(DataFrame.union, found_so_far)
+        settled = found.groupBy("region").agg(F.collect_set(F.struct("begin", "stop")).alias("settled"))
+        # A region that several documents hold is a passage as a whole.
+        open_places = regions.filter("low = high").join(settled, "region", "left").mapInArrow(listed, LISTED)
+        done = firsts.select("key", "first.region")
+        waiting = waiting.select("key", "region").join(done, ["key", "region"], "left_anti").join(open_places, ["key", "region"])
+        waiting = stored(waiting.select("key", "low", "high", "region"), "waiting")
     whole = regions.filter("low < high").select("region", F.lit(0).alias("begin"), F.expr("length(shingles) div 4").alias("stop"), F.col("region").alias("other"))
-    for found in found_so_far:
-        whole = whole.union(found)
+    whole = reduce(DataFrame.union, found_so_far, whole)
     others = regions.select(F.col("region").alias("other"), F.array("low", "high").alias("ids"))
     every = whole.join(others, "other").groupBy("region", "begin", "stop").agg(two_smallest(F.flatten(F.collect_set("ids"))).alias("two"))
+    # Regions of large groups have very many passages, and very many places: passages that touch become one first.
+    in_order = Window.partitionBy("region").orderBy("begin", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    every = every.withColumn("apart", F.when(reached + SHINGLE_WORDS - 1 >= F.col("begin"), 0).otherwise(1))
+    every = every.withColumn("part", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("region", "part")
+    every = every.agg(F.min("begin").alias("begin"), F.max("stop").alias("stop"), two_smallest(F.flatten(F.collect_set("two"))).alias("two"))
     every = every.join(places.select("region", "id", "start"), "region").select(
         "id",
         (F.col("start") + F.col("begin")).alias("start"),

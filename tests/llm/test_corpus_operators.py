@@ -160,6 +160,29 @@ def test_repeated_passages_are_found_and_others_left_alone(spark, empty):
     assert passages.find_repeated_passages(empty).count() == 0
 
 
+def test_members_of_large_groups_are_not_all_compared_with_each_other(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    bodies = [[f"w{n}" for n in draw.integers(0, 10**6, 120)] for _ in range(2)]
+    bodies[1][50:75] = bodies[0][50:75]  # both groups share a line that is too short for a passage
+    rows = []
+    for k in range(80):
+        words = list(bodies[k % 2])
+        words[draw.integers(5, 40)] = f"own{k}"
+        rows.append((k, " ".join(words)))
+    found, store = [], passages.stored
+
+    def counted(df, name, *partitions):
+        table = store(df, name, *partitions)
+        if name == "passages":
+            found.append(table.count())
+        return table
+
+    monkeypatch.setattr(passages, "stored", counted)
+    got = {r.doc_id: r.like_id for r in passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: k % 2 if k > 1 else k + 2 for k in range(80)}
+    assert sum(found) < 5 * len(rows)
+
+
 def test_passages_with_inserted_and_deleted_words_are_found(spark):
     def edited(text, step, insert):
         words = text.split()
