@@ -11,9 +11,11 @@ steps:
    there also a window, so their regions meet.
 3. Regions that meet are compared shingle by shingle. Of the regions that meet under a
    window all are compared with the first. Where the window then lies in a passage that
-   was found, that place is settled. The other regions wait: all are compared with the
-   first of them, and so on. Once few pairs are left, or hardly fewer than before, every
-   waiting region is compared with all that it meets.
+   was found, that place is settled. The other regions wait. A waiting region can only
+   share a passage there with a region that has one of the shingles which it has and the
+   first has not. So the list is split by these shingles, and each part is treated like a
+   list of its own. Once few pairs are left, or hardly fewer than before,
+   every waiting region is compared with all that it still meets. Large groups so take few comparisons for each of their members.
 """
 
 from __future__ import annotations
@@ -34,8 +36,9 @@ from .text import flat, mix, parts, runs, word_hashes
 
 PASSAGE_WORDS = 50
 LEAST = PASSAGE_WORDS - SHINGLE_WORDS + 1
-#: Share of shingles that two passages of one length have in common at a similarity of 0.75.
-DENSE = 6 / 7
+#: Two passages of one length have six shingles in common for each that differs at a similarity of 0.75.
+COMMON = 6
+DENSE = COMMON / (COMMON + 1)
 #: Two passages of that similarity have so many shingles in a row in common: a word put in, left
 #: out or replaced costs them 9 shingles or more, which 50 words can bear once, 68 twice, and so on.
 RUN = 18
@@ -47,16 +50,21 @@ FEW_PAIRS = 4
 
 
 def dense_stretches(hit: np.ndarray) -> list[tuple[int, int]]:
-    """Stretches of at least ``LEAST`` places that are hit as densely as ``DENSE``."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
-    found, current = [], None
-    for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        if current and current[2] + end - start >= DENSE * (end - current[0]):
-            current = (current[0], end, current[2] + end - start)
-        else:
-            found.append(current)
-            current = (start, end, end - start)
-    return [(s, e) for s, e, _ in filter(None, [*found, current]) if e - s >= LEAST]
+    """Where places lie in a stretch of at least ``LEAST`` that is hit as densely as ``DENSE``.
+
+    Stretches that overlap are joined. More hits never make less of a stretch.
+    """
+    places = np.flatnonzero(hit)
+    if len(places) < DENSE * LEAST:
+        return []
+    # hits less COMMON times the gaps, up to each hit: a stretch is dense if this does not fall
+    before = (COMMON + 1) * np.arange(len(places)) - COMMON * places
+    best_later = np.maximum.accumulate((before + 1)[::-1])
+    starts, ends = places, places[len(places) - 1 - np.searchsorted(best_later, before)] + 1
+    long = ends - starts >= LEAST
+    starts, ends = starts[long], np.maximum.accumulate(ends[long])
+    apart = np.flatnonzero(starts[1:] >= ends[:-1])
+    return list(zip(starts[np.append(0, apart + 1)].tolist(), ends[np.append(apart, -1)].tolist())) if len(starts) else []
 
 
 def window_keys(shingles: np.ndarray, settled: Iterable[dict] = ()) -> list[int]:
@@ -197,6 +205,46 @@ def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["region", "begin", "stop", "other"])
 
 
+LISTS = "key long, root long, low long, high long, region long, open boolean"
+
+
+def split_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each region under every shingle that it has and the leader of the list has not."""
+    for batch in batches:
+        made: list[tuple] = []
+        rows = 0
+        for low, high, region, leader, lists, mine, theirs in zip(*(batch.column(c).to_pylist() for c in SPLIT)):
+            own = np.unique(np.frombuffer(mine, np.int32))
+            lacking = mix(own[(own != 0) & ~np.isin(own, np.frombuffer(theirs, np.int32))].astype(np.uint64))
+            for each in lists if len(lacking) else ():
+                of_list = mix(np.array([each["key"], leader], np.int64).view(np.uint64))
+                made.append((mix(lacking ^ of_list[0] ^ mix(of_list[1:])).view(np.int64), each["root"], low, high, region, each["open"]))
+                rows += len(lacking)
+                if rows > 100_000:
+                    yield one_batch(made)
+                    made, rows = [], 0
+        if made:
+            yield one_batch(made)
+
+
+def one_batch(made: list[tuple]) -> pa.RecordBatch:
+    """Rows of ``LISTS`` from arrays of keys, each with the values that its rows have in common."""
+    keys, *same = zip(*made)
+    counts = [len(x) for x in keys]
+    columns = [np.concatenate(keys), *(np.repeat(x, counts) for x in same)]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "root", "low", "high", "region", "open"])
+
+
+SPLIT = ["low", "high", "region", "leader", "lists", "region_shingles", "leader_shingles"]
+
+
+def with_shingles(pairs: DataFrame, regions: DataFrame, *sides: str) -> DataFrame:
+    """Add the shingles of the regions that the given columns name."""
+    for side in sides:
+        pairs = pairs.join(regions.select(F.col("region").alias(side), F.col("shingles").alias(f"{side}_shingles")), side)
+    return pairs
+
+
 def two_smallest(ids: Column) -> Column:
     """The two smallest different ids of a list, or the only one."""
     return F.slice(F.array_sort(F.array_distinct(ids)), 1, 2)
@@ -223,24 +271,28 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     nothing = F.lit(None).cast("array<struct<begin: bigint, stop: bigint>>").alias("settled")
     members = stored(regions.select("*", nothing).mapInArrow(listed, LISTED), "listed")
-    lengths = stored(members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "lengths")
-    members = stored(members.join(lengths.select("key"), "key"), "members")
-    most, before = FEW_PAIRS * members.count(), None
-    waiting, found_so_far = members, []
+    lengths = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    lists = stored(members.join(lengths.select("key"), "key").select("key", F.col("key").alias("root"), "low", "high", "region", F.lit(True).alias("open")), "lists")
+    most, before, found_so_far = FEW_PAIRS * lists.count(), None, []
+    # Two regions of one and the same document tell nothing.
+    met = lambda other: F.expr(f"region <> {other}.region AND least(low, {other}.low) < greatest(high, {other}.high)")
     while True:
-        lists = waiting.groupBy("key").agg(F.count("*").alias("waiting")).join(lengths, "key")
-        left = lists.agg(F.sum(F.col("n") * F.col("waiting"))).first()[0] or 0
+        sizes = lists.groupBy("key").agg(F.count("*").alias("n"), F.count_if("open").alias("waiting"))
+        left = sizes.agg(F.sum(F.col("n") * F.col("waiting"))).first()[0] or 0
         last = left <= most or before is not None and 2 * left > before
         before = left
-        first = F.struct("low", "high", "region")
-        firsts = waiting.select("key", first.alias("first")) if last else waiting.groupBy("key").agg(F.min(first).alias("first"))
-        firsts = firsts if last else stored(firsts, "firsts")
-        # Two regions of one and the same document tell nothing.
-        met = "region <> first.region AND least(low, first.low) < greatest(high, first.high)"
-        pairs = members.join(firsts, "key").filter(met)
-        pairs = pairs.select(F.least("region", "first.region").alias("a"), F.greatest("region", "first.region").alias("b")).distinct()
-        for side in "ab":
-            pairs = pairs.join(regions.select(F.col("region").alias(side), F.col("shingles").alias(f"{side}_shingles")), side)
+        each = F.struct("low", "high", "region", "open")
+        if last:
+            led = lists.join(lists.filter("open").select("key", each.alias("first")), "key").filter(met("first"))
+            led = led.withColumn("leader", F.col("first.region"))
+        else:
+            # Where the first region is of the same document, the last one leads.
+            firsts = lists.groupBy("key").agg(F.min(each).alias("first"), F.max(each).alias("final"))
+            leader = F.when(met("first"), F.col("first.region")).when(met("final"), F.col("final.region"))
+            led = lists.join(firsts, "key").filter("region <> first.region AND (open OR first.open)").withColumn("leader", leader)
+            led = stored(led.filter("leader IS NOT NULL").select("key", "root", "region", "leader", "open"), "led")
+        pairs = led.select(F.least("region", "leader").alias("a"), F.greatest("region", "leader").alias("b")).distinct()
+        pairs = with_shingles(pairs, regions, "a", "b")
         found_so_far.append(stored(pairs.mapInArrow(compared, "region long, begin long, stop long, other long"), "passages"))
         if last:
             break
@@ -248,9 +300,14 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         settled = found.groupBy("region").agg(F.collect_set(F.struct("begin", "stop")).alias("settled"))
         # A region that several documents hold is a passage as a whole.
         open_places = regions.filter("low = high").join(settled, "region", "left").mapInArrow(listed, LISTED)
-        done = firsts.select("key", "first.region")
-        waiting = waiting.select("key", "region").join(done, ["key", "region"], "left_anti").join(open_places, ["key", "region"])
-        waiting = stored(waiting.select("key", "low", "high", "region"), "waiting")
+        open_places = open_places.select(F.col("key").alias("root"), "region")
+        waiting = stored(led.filter("open").join(open_places, ["root", "region"]).select("key", "leader", "region", "open"), "waiting")
+        split = lists.drop("open").join(waiting.select("key", "leader").distinct(), "key").filter("region <> leader")
+        split = split.join(waiting, ["key", "leader", "region"], "left").withColumn("open", F.coalesce("open", F.lit(False)))
+        split = split.groupBy("low", "high", "region", "leader").agg(F.collect_list(F.struct("key", "root", "open")).alias("lists"))
+        split = stored(with_shingles(split, regions, "region", "leader").select(SPLIT).mapInArrow(split_lists, LISTS), "split")
+        useful = split.groupBy("key").agg(F.count("*").alias("n"), F.max("open").alias("any")).filter("n > 1 AND any")
+        lists = stored(split.join(useful.select("key"), "key").select(lists.columns), "lists")
     whole = regions.filter("low < high").select("region", F.lit(0).alias("begin"), F.expr("length(shingles) div 4").alias("stop"), F.col("region").alias("other"))
     whole = reduce(DataFrame.union, found_so_far, whole)
     others = regions.select(F.col("region").alias("other"), F.array("low", "high").alias("ids"))

@@ -11,6 +11,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +184,54 @@ def test_members_of_large_groups_are_not_all_compared_with_each_other(spark, mon
     assert sum(found) < 5 * len(rows)
 
 
+def test_regions_with_only_a_line_in_common_are_not_all_compared(spark, monkeypatch):
+    # made-up texts: one line stands in all, and what follows it stands in one other text, without the line
+    line = " ".join(f"line{n}" for n in range(25))
+    texts = []
+    for k in range(60):
+        rest = " ".join(f"rest{k}x{n}" for n in range(30))
+        texts += [f"{line} {rest}", f"{rest} {prose(k)}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert passages.find_repeated_passages(rows).count() == 0
+    found, store = [], passages.stored
+
+    def pairs(batches):
+        for batch in batches:
+            none = pa.array(np.zeros(batch.num_rows, np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), none, none, batch.column("b")], ["region", "begin", "stop", "other"])
+
+    def counted(df, name, *partitions):
+        table = store(df, name, *partitions)
+        if name == "passages":
+            found.append(table.count())
+        return table
+
+    monkeypatch.setattr(passages, "compared", pairs)
+    monkeypatch.setattr(passages, "stored", counted)
+    passages.find_repeated_passages(rows)
+    assert 0 < sum(found) < 5 * len(texts)
+
+
+def test_more_common_places_never_make_less_of_a_passage():
+    hit = np.ones(100, bool)
+    hit[40:50] = False
+    assert passages.dense_stretches(hit) == [(0, 100)]
+    hit[:10] = hit[60:] = False
+    assert passages.dense_stretches(hit) == []
+    draw = np.random.default_rng(3)
+    for _ in range(300):
+        hit = np.repeat(draw.random(40) < 0.8, draw.integers(1, 12, 40))
+        sums = np.concatenate([[0], np.cumsum(hit)])
+        covered, got = np.zeros((2, len(hit)), bool)
+        for start in np.flatnonzero(hit):
+            for end in np.flatnonzero(hit) + 1:
+                if end - start >= passages.LEAST and 7 * (sums[end] - sums[start]) >= 6 * (end - start):
+                    covered[start:end] = True
+        for start, end in passages.dense_stretches(hit):
+            got[start:end] = True
+        assert (got == covered).all()
+
+
 def test_passages_with_inserted_and_deleted_words_are_found(spark):
     def edited(text, step, insert):
         words = text.split()
